@@ -1,0 +1,254 @@
+"""Parquet tables that change one whole load at a time.
+
+Plain appends and overwrites are not safe to interrupt: a repeated append doubles rows, and an
+overwrite removes the old files before the new ones are in place. Here every write goes to a
+folder of its own and counts only once its receipt exists::
+
+    <table>/load=00000001-5f3a9c/insurer=<insurer>/reporting_month=<MM-YYYY>/part-*.parquet
+    <table>/_receipts/00000001.json
+
+Nothing is ever deleted. ``Table.retired_paths`` tells a retention job what may go.
+"""
+
+import json
+import uuid
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rateatlas.runtime import cached, many_small_files
+from rateatlas.sources.hadoop import Folder
+
+# Spark's folder name for an empty partition value.
+EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+Partition = tuple[str, ...]
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first. The losing load is not part of the table."""
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """What one load wrote, and the partitions whose earlier rows it replaces."""
+
+    name: str | None
+    folder: str
+    paths: list[str]
+    replaces: list[list[str]]
+    counters: dict[str, int]
+
+
+def new_load_name() -> str:
+    return uuid.uuid4().hex
+
+
+def _partition_at(path: str) -> Partition:
+    values = (folder.split("=", 1)[1] for folder in path.split("/")[1:])
+    return tuple("" if value == EMPTY_VALUE else unquote(value) for value in values)
+
+
+class Table:
+    """A table whose loads add rows or replace partitions. An absent table is empty.
+
+    ``partition_by`` names text columns that are never null. Rows that are equal in
+    ``cluster_by`` lie together within each load.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+    ):
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema)
+        self.partition_by = list(partition_by)
+        self.cluster_by = list(cluster_by)
+        self._folder = Folder(spark, path)
+        self._receipts: list[Receipt] = []
+        self._refresh()
+
+    @property
+    def path(self) -> str:
+        return self._folder.uri
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def exists(self) -> bool:
+        return bool(self._refresh())
+
+    def has(self, name: str | None) -> bool:
+        """Whether a load of this name is part of the table."""
+        return name is not None and any(receipt.name == name for receipt in self._refresh())
+
+    def counters(self) -> Counter:
+        """The totals of the counters that were stored with the loads."""
+        return sum((Counter(receipt.counters) for receipt in self._refresh()), Counter())
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions into which ``rows`` fall: one small tuple per folder."""
+        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return {_partition_at(path) for _, paths in self._live() for path in paths}
+
+    def retired_paths(self) -> list[str]:
+        """Folders whose rows were replaced and are no longer read."""
+        return [
+            f"{self.path}/{path}"
+            for receipt, live in self._live()
+            for path in sorted(set(receipt.paths) - set(live))
+        ]
+
+    def read(
+        self, partitions: Collection[Partition] | None = None, without: str | None = None
+    ) -> DataFrame:
+        """The current rows, optionally of some partitions only or ``without`` one load."""
+        return self._scan(self._live_paths(partitions, without)).drop("load")
+
+    def read_load(self, name: str) -> DataFrame:
+        """The rows that the named load wrote."""
+        folders = [receipt.folder for receipt in self._refresh() if receipt.name == name]
+        return self._scan(folders).drop("load")
+
+    def append(self, rows: DataFrame, name: str | None = None, **counters: int) -> None:
+        """Add ``rows``. A named load is applied once, however often it is offered."""
+        if not self.has(name):
+            folder, paths = self._write(rows)
+            self._commit(Receipt(name, folder, paths, [], counters))
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[Partition] = (), **counters: int
+    ) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty any other ``partitions``."""
+        folder, paths = self._write(rows)
+        replaced = sorted({*partitions, *map(_partition_at, paths)})
+        self._commit(Receipt(None, folder, paths, [list(each) for each in replaced], counters))
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one load."""
+        self.replace(self.read())
+
+    def _refresh(self) -> list[Receipt]:
+        while (text := self._folder.read_text(self._next_receipt())) is not None:
+            self._receipts.append(Receipt(**json.loads(text)))
+        return self._receipts
+
+    def _next_receipt(self) -> str:
+        return f"_receipts/{len(self._receipts) + 1:08d}.json"
+
+    def _live(self) -> list[tuple[Receipt, list[str]]]:
+        """Each load with those of its paths that no later load replaced."""
+        live, replaced = [], set()
+        for receipt in reversed(self._refresh()):
+            paths = [path for path in receipt.paths if _partition_at(path) not in replaced]
+            live.append((receipt, paths))
+            replaced.update(map(tuple, receipt.replaces))
+        return live
+
+    def _live_paths(
+        self, partitions: Collection[Partition] | None, without: str | None = None
+    ) -> list[str]:
+        wanted = []
+        for receipt, paths in self._live():
+            if partitions is not None:
+                paths = [path for path in paths if _partition_at(path) in partitions]
+            if paths and (without is None or receipt.name != without):
+                wanted += [receipt.folder] if paths == receipt.paths else paths
+        return wanted
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        """The rows under ``paths``, with the ``load`` that wrote them; later loads sort last."""
+        schema = StructType(list(self.schema)).add("load", "string")
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        with many_small_files(self.spark):
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{path}" for path in paths))
+        restored = {name: F.coalesce(name, F.lit("")) for name in self.partition_by}
+        return rows.select(*(restored.get(name, F.col(name)).alias(name) for name in schema.names))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Give small partitions one file each and spread large ones over many tasks."""
+        order = self.partition_by + self.cluster_by
+        if self.cluster_by:
+            # The source task breaks ties, so a dominant key fills several neighbouring files.
+            spread = rows.withColumn("source_task", F.spark_partition_id())
+            rows = spread.repartitionByRange(*order, "source_task").drop("source_task")
+        elif self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        folder = f"load={len(self._receipts) + 1:08d}-{uuid.uuid4().hex[:12]}"
+        with many_small_files(rows.sparkSession):
+            arranged = self._arrange(rows.select(*self.schema.names))
+            arranged.write.partitionBy(self.partition_by).parquet(f"{self.path}/{folder}")
+        pattern = "/".join([folder, *(f"{name}=*" for name in self.partition_by)])
+        return folder, self._folder.glob(pattern)
+
+    def _commit(self, receipt: Receipt) -> None:
+        try:
+            self._folder.create_text(self._next_receipt(), json.dumps(asdict(receipt)))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"{self.path} changed during this write") from taken
+        self._receipts.append(receipt)
+
+
+class KeyedTable(Table):
+    """A table with one row per key, in which a row of a later load supersedes earlier ones.
+
+    An upsert therefore writes only the rows it touches. Key columns are never null, and they
+    decide the partition.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.key = list(dict.fromkeys([*key, *partition_by]))
+
+    def read(
+        self, partitions: Collection[Partition] | None = None, without: str | None = None
+    ) -> DataFrame:
+        return self._newest(self._scan(self._live_paths(partitions, without)))
+
+    def upsert(self, rows: DataFrame, name: str | None = None) -> None:
+        """Store ``rows``, one per key, in place of the stored rows with the same keys."""
+        self.append(rows, name)
+
+    def merge(self, rows: DataFrame, combine: Sequence[Column], name: str | None = None) -> None:
+        """Upsert ``rows``, each aggregated with the stored row of its key by ``combine``."""
+        if self.has(name):
+            return
+        if not self.exists():
+            self.upsert(rows, name)
+            return
+        with cached(rows):
+            nearby = self._scan(self._live_paths(self.partitions_of(rows)))
+            stored = self._newest(nearby.join(rows, self.key, "left_semi"))
+            both = rows.select(*stored.columns).unionByName(stored)
+            self.upsert(both.groupBy(*self.key).agg(*combine), name)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        if sum(bool(paths) for _, paths in self._live()) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
+            versions = versions.withColumn("age", age).where("age = 1")
+        return versions.select(*self.schema.names)
