@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.functions.months import reporting_month
-from rateatlas.operators.index import index_rows, without_repeats
+from rateatlas.operators.index import INDEX_KEY, index_rows, without_repeats
 from rateatlas.operators.links import plan_rows
 from rateatlas.operators.lookup import in_state, match_files_to_plans, of_type
 from rateatlas.runtime import side_by_side
@@ -68,8 +68,8 @@ def extend_index(
     delivery: Delivery, index: Table, processed_at: datetime, load: str | None = None
 ) -> None:
     """Append the URLs that the index lacks. Only the delivered months of it are read."""
-    rows = index_rows(delivery.objects, processed_at, index.read(delivery.months))
-    index.append(rows, load, undated_rows=delivery.undated_rows)
+    rows = index_rows(delivery.objects, processed_at)
+    index.append_missing(rows, INDEX_KEY, load, undated_rows=delivery.undated_rows)
 
 
 def extend_plans(delivery: Delivery, plan: Table, load: str | None = None) -> None:

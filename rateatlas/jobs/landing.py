@@ -73,8 +73,9 @@ def landed_objects(warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine(warehouse: Warehouse) -> Table:
-    """Documents that cannot be landed, with their bytes and the reason."""
-    return warehouse.table("quarantine", f"{SCHEMAS['index_documents']}, status string")
+    """Documents that cannot be landed, with their bytes or path and the reason."""
+    columns = f"{SCHEMAS['index_documents']}, path string, status string"
+    return warehouse.table("quarantine", columns)
 
 
 def audit_intake(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -82,8 +83,7 @@ def audit_intake(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
     verdicts = materialize(check_documents(documents))
     held = quarantine(warehouse)
     failed = verdicts.where(F.col("status") != OK).select("fetch_id", "status")
-    unseen = documents.join(failed.join(held.read(), "fetch_id", "left_anti"), "fetch_id")
-    held.append(union_all([unseen, held.read().limit(0)]))
+    held.append_missing(documents.join(failed, "fetch_id").to(held.schema), ["fetch_id"])
     return verdicts
 
 

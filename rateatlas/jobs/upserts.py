@@ -34,11 +34,10 @@ def upsert_objects(objects: DataFrame, warehouse: Warehouse) -> None:
     """
     load = objects.withColumn("month", month_folder("index_file_name"))
     ledger = warehouse.table("object_versions", f"{POSITION_COLUMNS}, object_id bigint", ["month"])
-    months = ledger.partitions_of(load)
-    delivered = load.select(*POSITION, "object_id").distinct()
-    ledger.append(delivered.join(ledger.read(months), "object_id", "left_anti"))
+    ledger.append_missing(load.select(*POSITION, "object_id").distinct(), ["object_id"])
 
-    versions = ledger.read(months).groupBy(*POSITION).agg(F.count("*").alias("versions"))
+    known = ledger.read(ledger.partitions_of(load))
+    versions = known.groupBy(*POSITION).agg(F.count("*").alias("versions"))
     latest = first_per_key(load, POSITION, [F.desc("landed_at"), F.desc("object_id")])
     content = ["object_id", "landed_at", *OBJECT_FIELDS]
     winner = F.max_by(F.struct(*content), F.struct("landed_at", "object_id"))

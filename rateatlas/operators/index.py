@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateatlas.functions.objects import URLS
 from rateatlas.functions.urls import canonical_url, file_name, first_piece, third_piece
-from rateatlas.operators.links import dated, links, listings
+from rateatlas.operators.links import dated, listings
 from rateatlas.operators.skew import join_hot, union_all
+from rateatlas.runtime import materialize
 from rateatlas.schemas import INSURER_MONTH, PLAN_FIELDS
 
-INDEX_KEY = (*INSURER_MONTH, "url")
+INDEX_KEY = [*INSURER_MONTH, "url"]
+BY_FILE_NAME = [*INSURER_MONTH, "network_file_name"]
 
 
 def complete_index(rows: DataFrame, *extra: str) -> DataFrame:
@@ -27,26 +30,13 @@ def complete_index(rows: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def index_rows(
-    objects: DataFrame, processed_at: datetime, stored: DataFrame | None = None
-) -> DataFrame:
-    """An index row for each linked URL that is not yet ``stored``.
-
-    The row names the document that brought the URL first. Stored keys enter the same
-    aggregation as the listings, so one pre-aggregated shuffle both deduplicates and subtracts.
-    """
-    arrival = F.struct("landed_at", "index_file_name").alias("arrival")
-    sightings = [listings(dated(objects)).select(*INDEX_KEY, arrival)]
-    if stored is not None:
-        sightings.append(stored.select(*INDEX_KEY))
+def index_rows(objects: DataFrame, processed_at: datetime) -> DataFrame:
+    """An index row for each linked URL, naming the document that brought it first."""
+    first = F.min(F.struct("landed_at", "index_file_name"))
     return complete_index(
-        union_all(sightings)
+        listings(dated(objects))
         .groupBy(*INDEX_KEY)
-        .agg(
-            F.min("arrival")["index_file_name"].alias("index_file_name"),
-            F.every(F.col("arrival").isNotNull()).alias("is_new"),
-        )
-        .where("is_new")
+        .agg(first["index_file_name"].alias("index_file_name"))
         .withColumn("date_index_processed", F.lit(processed_at))
     )
 
@@ -65,12 +55,21 @@ def linked_files(objects: DataFrame) -> DataFrame:
 def links_with_file_ids(objects: DataFrame) -> DataFrame:
     """Each link once per file that bears its file name, with that file's id.
 
-    The id is the URL's SHA-256, so it needs no coordination and is the same in every run.
+    The id is the URL's SHA-256, so it needs no coordination and is the same in every run. Most
+    names have just the link's own URL, so only the others are looked up, once per listed file.
     """
-    files = linked_files(objects).withColumn("file_id", F.sha2("file_url", 256))
+    files = linked_files(objects)
+    shared_names = files.groupBy(*BY_FILE_NAME).count().where("count > 1")
+    namesakes = materialize(join_hot(files, shared_names, BY_FILE_NAME, "left_semi"))
     return (
-        links(dated(objects), *PLAN_FIELDS)
-        .join(files, [*INSURER_MONTH, "network_file_name"])
+        dated(objects)
+        .select(*INSURER_MONTH, "reporting_plans", F.explode(URLS).alias("url"))
+        .where(F.col("url").isNotNull())
+        .withColumn("network_file_name", file_name("url"))
+        .join(namesakes, BY_FILE_NAME, "left")
+        .withColumn("file_url", F.coalesce("file_url", "url"))
+        .withColumn("file_id", F.sha2("file_url", 256))
+        .select("*", F.inline("reporting_plans"))
         .select(*INSURER_MONTH, *PLAN_FIELDS, "url", "network_file_name", "file_url", "file_id")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rateatlas.functions.objects import URLS, plans_with
 from rateatlas.functions.urls import address, bare_file_name, file_name, shows_state, state_pieces
-from rateatlas.operators.index import linked_files
+from rateatlas.operators.index import BY_FILE_NAME, linked_files
 from rateatlas.operators.links import dated, in_calendar, links
 from rateatlas.operators.skew import number_within
 from rateatlas.runtime import materialize
@@ -19,8 +19,6 @@ from rateatlas.schemas import DOCUMENT, INSURER_MONTH
 DEFAULT_STATE = "NY"
 DEFAULT_PLAN_TEXT = "PPO"
 
-BY_FILE_NAME = [*INSURER_MONTH, "network_file_name"]
-
 
 def in_state(rows: DataFrame, state: str) -> DataFrame:
     """The index rows or plan rows whose file is in ``state``."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rateatlas.jobs.landing import compact_chunks
 from rateatlas.operators.chunk_audits import chunk_gaps, schema_drift
-from rateatlas.operators.lookup import BY_FILE_NAME
+from rateatlas.operators.index import BY_FILE_NAME
 from rateatlas.plans.sql import CHUNK_VIEWS, name_of
 from rateatlas.sources.chunks import stream_chunk_files, write_chunk_files
 from rateatlas.sources.tables import read_table, stream_table

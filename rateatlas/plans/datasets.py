@@ -21,7 +21,7 @@ from rateatlas.operators.index import complete_index, links_with_file_ids
 from rateatlas.operators.links import allowed_amount_links, flatten
 from rateatlas.operators.lookup import DEFAULT_PLAN_TEXT, DEFAULT_STATE
 from rateatlas.plans.sql import NAME_COLUMNS, OBJECT_VIEWS, name_of, shows
-from rateatlas.sources.store import Table, new_load_name
+from rateatlas.sources.store import Table
 from rateatlas.sources.tables import read_objects, read_table, stream_table
 from rateatlas.sources.warehouse import Warehouse
 from rateatlas.streaming.datasets import stream_index, stream_plans, stream_result
@@ -102,9 +102,10 @@ def monthly_index_increment(
     processed_at: datetime = PROCESSED_AT,
 ) -> DataFrame:
     """Add to the stored index the files it lacks; return all of it with the new rows marked."""
-    index, load = _adopted_index(spark, data_dir, root), new_load_name()
-    extend_index(Delivery.of(read_objects(spark, data_dir)), index, processed_at, load)
-    earlier = index.read(without=load).withColumn("is_new", F.lit(False))
+    index = _adopted_index(spark, data_dir, root)
+    extend_index(Delivery.of(read_objects(spark, data_dir)), index, processed_at)
+    load = index.loads()[-1]
+    earlier = index.read(before=load).withColumn("is_new", F.lit(False))
     return earlier.union(index.read_load(load).withColumn("is_new", F.lit(True)))
 
 

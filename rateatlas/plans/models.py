@@ -5,7 +5,7 @@ No prediction has seen its own row's label, so the ``*_accuracy`` reports are he
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateatlas.operators import learning
+from rateatlas.operators import learning, sponsors, templates
 from rateatlas.operators.bayes import accuracy
 from rateatlas.sources.tables import read_objects, read_table
 
@@ -42,3 +42,14 @@ def predict_file_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_state_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the predicted state is the one in the file's name, per state and overall."""
     return accuracy(predict_file_state(spark, data_dir), "named_state", "predicted_state")
+
+
+def learn_file_name_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each insurer's schemes for naming rate files, and where state, date and code stand in them."""
+    codes = read_table(spark, data_dir, "state_codes")
+    return templates.name_templates(read_objects(spark, data_dir), codes)
+
+
+def match_plan_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan with its sponsoring employer, matched across insurers, typos and missing ids."""
+    return sponsors.plan_sponsors(read_objects(spark, data_dir))

@@ -13,7 +13,8 @@ Nothing is ever deleted. ``Table.retired_paths`` tells a retention job what may
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -38,22 +39,23 @@ class ConcurrentWriteError(RuntimeError):
 class Receipt:
     """What one load wrote, and the partitions whose earlier rows it replaces."""
 
-    name: str | None
+    name: str
     folder: str
     paths: list[str]
     replaces: list[list[str]]
     counters: dict[str, int]
 
 
-def new_load_name() -> str:
-    return uuid.uuid4().hex
-
-
 def _partition_at(path: str) -> Partition:
     values = (folder.split("=", 1)[1] for folder in path.split("/")[1:])
     return tuple("" if value == EMPTY_VALUE else unquote(value) for value in values)
 
 
+def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    theirs = others.select(*(F.col(name).alias(f"their_{name}") for name in key))
+    return rows.join(theirs, [F.col(name).eqNullSafe(F.col(f"their_{name}")) for name in key], how)
+
+
 class Table:
     """A table whose loads add rows or replace partitions. An absent table is empty.
 
@@ -74,60 +76,67 @@ class Table:
         self.partition_by = list(partition_by)
         self.cluster_by = list(cluster_by)
         self._folder = Folder(spark, path)
+        self.path = self._folder.uri
+        self.name = self.path.rpartition("/")[2]
         self._receipts: list[Receipt] = []
         self._refresh()
 
-    @property
-    def path(self) -> str:
-        return self._folder.uri
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-    def exists(self) -> bool:
-        return bool(self._refresh())
-
-    def has(self, name: str | None) -> bool:
-        """Whether a load of this name is part of the table."""
-        return name is not None and any(receipt.name == name for receipt in self._refresh())
+    def loads(self) -> list[str]:
+        """The names of the table's loads, oldest first."""
+        return [receipt.name for receipt in self._refresh()]
 
     def counters(self) -> Counter:
         """The totals of the counters that were stored with the loads."""
         return sum((Counter(receipt.counters) for receipt in self._refresh()), Counter())
 
+    def partitions(self, load: str | None = None) -> set[Partition]:
+        """The partitions that hold rows, or that one load wrote to."""
+        groups = self._live().values() if load is None else [self._receipt(load).paths]
+        return {_partition_at(path) for paths in groups for path in paths}
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which ``rows`` fall: one small tuple per folder."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
-
-    def partitions(self) -> set[Partition]:
-        """The partitions that hold rows."""
-        return {_partition_at(path) for _, paths in self._live() for path in paths}
+        counts = rows.groupBy(*self.partition_by).count().collect()
+        return {tuple(row[:-1]) for row in counts}
 
     def retired_paths(self) -> list[str]:
         """Folders whose rows were replaced and are no longer read."""
-        return [
-            f"{self.path}/{path}"
-            for receipt, live in self._live()
-            for path in sorted(set(receipt.paths) - set(live))
-        ]
+        live = {path for paths in self._live().values() for path in paths}
+        written = (path for receipt in self._receipts for path in receipt.paths)
+        return [f"{self.path}/{path}" for path in written if path not in live]
 
     def read(
-        self, partitions: Collection[Partition] | None = None, without: str | None = None
+        self, partitions: Collection[Partition] | None = None, before: str | None = None
     ) -> DataFrame:
-        """The current rows, optionally of some partitions only or ``without`` one load."""
-        return self._scan(self._live_paths(partitions, without)).drop("load")
-
-    def read_load(self, name: str) -> DataFrame:
-        """The rows that the named load wrote."""
-        folders = [receipt.folder for receipt in self._refresh() if receipt.name == name]
-        return self._scan(folders).drop("load")
+        """The rows, optionally of some partitions only or as they were ``before`` a load."""
+        return self._current(self._scan(self._live_paths(partitions, before)))
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one load wrote."""
+        return self._scan([self._receipt(load).folder]).drop("load")
+
+    @contextmanager
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+        """For use within the block, those of ``rows`` whose ``key`` the table does not hold."""
+        if not self.loads():
+            yield rows
+            return
+        with cached(rows):
+            held = self._same_keys(rows, key).select(*key).distinct()
+            yield _filter_by_key(rows, held, key, "left_anti")
 
-    def append(self, rows: DataFrame, name: str | None = None, **counters: int) -> None:
+    def append(self, rows: DataFrame, load: str | None = None, **counters: int) -> None:
         """Add ``rows``. A named load is applied once, however often it is offered."""
-        if not self.has(name):
+        if load not in self.loads():
             folder, paths = self._write(rows)
-            self._commit(Receipt(name, folder, paths, [], counters))
+            self._commit(Receipt(load or folder, folder, paths, [], counters))
+
+    def append_missing(
+        self, rows: DataFrame, key: Sequence[str], load: str | None = None, **counters: int
+    ) -> None:
+        """Add those of ``rows`` whose ``key`` the table does not hold."""
+        with self.missing(rows, key) as new_rows:
+            self.append(new_rows, load, **counters)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[Partition] = (), **counters: int
@@ -135,11 +144,13 @@ class Table:
         """Replace the partitions that ``rows`` fall into, and empty any other ``partitions``."""
         folder, paths = self._write(rows)
         replaced = sorted({*partitions, *map(_partition_at, paths)})
-        self._commit(Receipt(None, folder, paths, [list(each) for each in replaced], counters))
+        self._commit(Receipt(folder, folder, paths, [list(each) for each in replaced], counters))
 
     def compact(self) -> None:
-        """Rewrite the current rows as one load."""
-        self.replace(self.read())
+        """Rewrite as one load the partitions whose rows are spread over several."""
+        loads = Counter(_partition_at(path) for paths in self._live().values() for path in paths)
+        if scattered := {partition for partition, count in loads.items() if count > 1}:
+            self.replace(self.read(scattered))
 
     def _refresh(self) -> list[Receipt]:
         while (text := self._folder.read_text(self._next_receipt())) is not None:
@@ -149,24 +160,28 @@ class Table:
     def _next_receipt(self) -> str:
         return f"_receipts/{len(self._receipts) + 1:08d}.json"
 
-    def _live(self) -> list[tuple[Receipt, list[str]]]:
-        """Each load with those of its paths that no later load replaced."""
-        live, replaced = [], set()
-        for receipt in reversed(self._refresh()):
-            paths = [path for path in receipt.paths if _partition_at(path) not in replaced]
-            live.append((receipt, paths))
+    def _receipt(self, load: str) -> Receipt:
+        return self._receipts[self.loads().index(load)]
+
+    def _live(self, before: str | None = None) -> dict[str, list[str]]:
+        """Per load folder, those of its paths that no later load replaced."""
+        end = None if before is None else self.loads().index(before)
+        live, replaced = {}, set()
+        for receipt in reversed(self._refresh()[:end]):
+            if paths := [path for path in receipt.paths if _partition_at(path) not in replaced]:
+                live[receipt.folder] = paths
             replaced.update(map(tuple, receipt.replaces))
         return live
 
     def _live_paths(
-        self, partitions: Collection[Partition] | None, without: str | None = None
+        self, partitions: Collection[Partition] | None, before: str | None = None
     ) -> list[str]:
-        wanted = []
-        for receipt, paths in self._live():
+        live, wanted = self._live(before), []
+        for receipt in self._receipts:
+            paths = live.get(receipt.folder, [])
             if partitions is not None:
                 paths = [path for path in paths if _partition_at(path) in partitions]
-            if paths and (without is None or receipt.name != without):
-                wanted += [receipt.folder] if paths == receipt.paths else paths
+            wanted += [receipt.folder] if paths and paths == receipt.paths else paths
         return wanted
 
     def _scan(self, paths: list[str]) -> DataFrame:
@@ -178,7 +193,19 @@ class Table:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
             rows = reader.parquet(*(f"{self.path}/{path}" for path in paths))
         restored = {name: F.coalesce(name, F.lit("")) for name in self.partition_by}
-        return rows.select(*(restored.get(name, F.col(name)).alias(name) for name in schema.names))
+        return rows.withColumns(restored).select(*schema.names)
+
+    def _current(self, scanned: DataFrame) -> DataFrame:
+        return scanned.drop("load")
+
+    def _same_keys(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that have a key of the cached ``rows``.
+
+        Finding their partitions fills the cache, so Spark knows their true size. If they are few
+        it broadcasts their keys, and the table is scanned but not shuffled.
+        """
+        nearby = self._scan(self._live_paths(self.partitions_of(rows)))
+        return self._current(_filter_by_key(nearby, rows, key, "left_semi"))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Give small partitions one file each and spread large ones over many tasks."""
@@ -210,8 +237,7 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, in which a row of a later load supersedes earlier ones.
 
-    An upsert therefore writes only the rows it touches. Key columns are never null, and they
-    decide the partition.
+    An upsert therefore writes only the rows it touches. The key decides the partition.
     """
 
     def __init__(
@@ -225,30 +251,21 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, partition_by)
         self.key = list(dict.fromkeys([*key, *partition_by]))
 
-    def read(
-        self, partitions: Collection[Partition] | None = None, without: str | None = None
-    ) -> DataFrame:
-        return self._newest(self._scan(self._live_paths(partitions, without)))
-
-    def upsert(self, rows: DataFrame, name: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Store ``rows``, one per key, in place of the stored rows with the same keys."""
-        self.append(rows, name)
+        self.append(rows, load)
 
-    def merge(self, rows: DataFrame, combine: Sequence[Column], name: str | None = None) -> None:
-        """Upsert ``rows``, each aggregated with the stored row of its key by ``combine``."""
-        if self.has(name):
-            return
-        if not self.exists():
-            self.upsert(rows, name)
+    def merge(self, rows: DataFrame, combine: Sequence[Column], load: str | None = None) -> None:
+        """Upsert ``rows``, one per key, each aggregated with its stored row by ``combine``."""
+        if not self.loads():
+            self.upsert(rows, load)
             return
         with cached(rows):
-            nearby = self._scan(self._live_paths(self.partitions_of(rows)))
-            stored = self._newest(nearby.join(rows, self.key, "left_semi"))
-            both = rows.select(*stored.columns).unionByName(stored)
-            self.upsert(both.groupBy(*self.key).agg(*combine), name)
+            both = rows.select(*self.schema.names).union(self._same_keys(rows, self.key))
+            self.upsert(both.groupBy(*self.key).agg(*combine), load)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        if sum(bool(paths) for _, paths in self._live()) > 1:
+    def _current(self, scanned: DataFrame) -> DataFrame:
+        if len(self._live()) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
-            versions = versions.withColumn("age", age).where("age = 1")
-        return versions.select(*self.schema.names)
+            scanned = scanned.withColumn("age", age).where("age = 1")
+        return scanned.select(*self.schema.names)

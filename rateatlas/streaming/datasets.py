@@ -1,6 +1,6 @@
 """Streams that append to the index, plan and result datasets, each row exactly once."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,9 @@ from rateatlas.sources.tables import OBJECT_COLUMNS
 from rateatlas.sources.warehouse import Warehouse, variant
 from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, slim
 
+# A state and a plan text.
+Lookup = tuple[str, str]
+
 CHUNK = ["write_id", "insurer", "index_file_name", "chunk_name", "landed_at"]
 FILE_NAME_COLUMNS = "insurer string, reporting_month string, network_file_name string"
 
@@ -50,19 +53,18 @@ def stream_plans(
     return run_stream(needed, "plan", warehouse, pace, load_batch)
 
 
-def _new_matches(
-    files: Table,
-    plans: Table,
-    partitions: Collection[Partition],
-    load: str,
-    lookup: tuple[str, str],
-) -> DataFrame:
-    """The result rows that one load completed: those with a new plan row, or else a new file."""
-    new_files, old_files = files.read_load(load), files.read(partitions, without=load)
-    new_plans, old_plans = plans.read_load(load), plans.read(partitions, without=load)
-    return match_files_to_plans(old_files.union(new_files), new_plans, *lookup).union(
-        match_files_to_plans(new_files, old_plans, *lookup)
-    )
+def _complete_result(result: Table, files: Table, plans: Table, lookup: Lookup) -> None:
+    """For each load that files and plans have and the result lacks, add the pairs it completed.
+
+    Those are the pairs with a new plan row, and the pairs of an old plan row and a new file.
+    """
+    due = set(files.loads()) - set(result.loads())
+    for load in filter(due.__contains__, plans.loads()):
+        new_files, old_files = files.read_load(load), files.read(plans.partitions(load), load)
+        new_plans, old_plans = plans.read_load(load), plans.read(files.partitions(load), load)
+        of_new_plans = match_files_to_plans(old_files.union(new_files), new_plans, *lookup)
+        of_old_plans = match_files_to_plans(new_files, old_plans, *lookup)
+        result.append(of_new_plans.union(of_old_plans), load)
 
 
 def stream_result(
@@ -82,16 +84,14 @@ def stream_result(
     result = warehouse.result(state, plan_text)
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        delivery = Delivery.of(batch)
-        months = {(month,) for _, month in delivery.months}
         listed = in_state(linked_files(batch), state).withColumnRenamed("file_url", "url")
-        unseen = listed.join(files.read(months), list(INDEX_KEY), "left_anti")
         rows = of_type(in_state(links(dated(batch), "plan_id", "plan_name"), state), plan_text)
         side_by_side(
-            batch.sparkSession, lambda: files.append(unseen, load), lambda: plans.append(rows, load)
+            batch.sparkSession,
+            lambda: files.append_missing(listed, INDEX_KEY, load),
+            lambda: plans.append(rows, load),
         )
-        matches = _new_matches(files, plans, months, load, (state, plan_text))
-        result.append(matches, load, undated_rows=delivery.undated_rows)
+        _complete_result(result, files, plans, (state, plan_text))
 
     needed = slim(objects, list(DOCUMENT), "plan_id", "plan_name")
     return run_stream(needed, name, warehouse, pace, load_batch)
@@ -144,17 +144,21 @@ def stream_datasets(
     chunks: DataFrame,
     warehouse: Warehouse,
     processed_at: datetime,
-    lookups: Sequence[tuple[str, str]] = (),
+    lookups: Sequence[Lookup] = (),
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Load index and plan from one reading of the chunks, and a result per (state, plan text).
+    """Load index and plan from one reading of the chunks, and one result per lookup.
 
     Each dataset records the batches it has taken. After a stop between two of them, the replayed
-    batch goes to exactly those that lack it.
+    batch goes to exactly those that lack it, and a lookup that is new catches up on all of them.
     """
     index, plan, broken = warehouse.index(), warehouse.plan(), broken_chunks(warehouse)
     results = {lookup: warehouse.result(*lookup) for lookup in lookups}
 
+    def complete_results() -> None:
+        for lookup, result in results.items():
+            _complete_result(result, index, plan, lookup)
+
     def load_batch(parsed: DataFrame, load: str) -> None:
         with cached(parsed):
             delivery = Delivery.of(objects_of(parsed))
@@ -164,7 +168,7 @@ def stream_datasets(
                 lambda: extend_plans(delivery, plan, load),
                 lambda: _set_aside(parsed, broken, load),
             )
-        for lookup, result in results.items():
-            result.append(_new_matches(index, plan, delivery.months, load, lookup), load)
+        complete_results()
 
+    complete_results()
     return run_stream(parse_chunks(chunks, CHUNK), "datasets", warehouse, pace, load_batch)

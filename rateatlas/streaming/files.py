@@ -41,11 +41,11 @@ def stream_ids(
     ids = file_ids(warehouse)
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        known = ids.read()
-        last_id = known.agg(F.max("file_id")).first()[0] or 0
+        last_id = ids.read().agg(F.max("file_id")).first()[0] or 0
         urls = listings(batch).where(F.col("url").isNotNull()).select("url").distinct()
-        numbered = _number_from(urls.join(known, "url", "left_anti"), last_id + 1)
-        ids.append(numbered.withColumn("network_file_name", file_name("url")), load)
+        with ids.missing(urls, ["url"]) as new_urls:
+            numbered = _number_from(new_urls, last_id + 1)
+            ids.append(numbered.withColumn("network_file_name", file_name("url")), load)
 
     return run_stream(slim(objects, [], "plan_id"), "file_ids", warehouse, pace, load_batch)
 
@@ -71,14 +71,9 @@ def stream_alerts(
     indexed = stored_index.select(*file).distinct()
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        due = (
-            requested_links(batch, requests)
-            .select(*alert)
-            .distinct()
-            .join(sent.read(sent.partitions_of(batch)), alert, "left_anti")
-            .join(indexed, file, "left_anti")
-        )
-        sent.append(due.withColumn("network_file_name", file_name("url")), load)
+        matches = requested_links(batch, requests).select(*alert).distinct()
+        due = matches.join(indexed, file, "left_anti")
+        sent.append_missing(due.withColumn("network_file_name", file_name("url")), alert, load)
 
     needed = slim(objects, list(DOCUMENT), "plan_id", "plan_name")
     return run_stream(needed, "alerts", warehouse, pace, load_batch)

@@ -55,8 +55,7 @@ def _keep_totals(
     seen = warehouse.table(f"{totals.name}.seen", "object_id bigint, period string", ["period"])
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        before = seen.read(seen.partitions_of(batch))
-        with cached(batch.distinct().join(before, "object_id", "left_anti")) as fresh:
+        with seen.missing(batch.distinct(), ["object_id"]) as unseen, cached(unseen) as fresh:
             totals.merge(contributions(fresh).groupBy(*totals.key).agg(*combine), combine, load)
             seen.append(fresh, load)
 

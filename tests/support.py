@@ -1,17 +1,41 @@
-"""Reading test tables and comparing results as bags of rows."""
+"""Reading test tables, interrupting writes, and comparing results as bags of rows."""
 
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
+from itertools import count
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from rateatlas.sources.hadoop import Folder
 from rateatlas.sources.tables import SCHEMAS
 
 
+class Crash(Exception):
+    """A failure that a test brings about on purpose."""
+
+
+def crash_before_receipt(table: str, after_loads: int = 0):
+    """Within the block, ``table`` takes ``after_loads`` loads; the next dies with its files written."""
+    create_text, attempts = Folder.create_text, count()
+
+    def create_or_crash(folder: Folder, name: str, text: str) -> None:
+        if folder.uri.endswith(f"/{table}") and next(attempts) >= after_loads:
+            raise Crash(table)
+        create_text(folder, name, text)
+
+    return mock.patch.object(Folder, "create_text", create_or_crash)
+
+
+def local_path(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -21,8 +45,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        return connection.sql(sql).to_arrow_table()
 
 
 def frozen(value):

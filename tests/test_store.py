@@ -1,0 +1,119 @@
+"""Stored tables: whole loads or none, each name once, nothing deleted."""
+
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from rateatlas.runtime import many_small_files, materialize, scratch_path
+from rateatlas.sources.store import ConcurrentWriteError
+from tests.support import Crash, assert_same_rows, crash_before_receipt, local_path
+
+SCHEMA = "part string, key string, amount bigint"
+
+
+@pytest.fixture
+def rows(spark):
+    return lambda *values: spark.createDataFrame(list(values), SCHEMA)
+
+
+@pytest.fixture
+def table(warehouse):
+    return warehouse.table("amounts", SCHEMA, ["part"])
+
+
+def test_an_absent_table_is_empty(table):
+    assert table.read().columns == ["part", "key", "amount"]
+    assert table.read().isEmpty()
+
+
+def test_a_named_load_is_applied_once(warehouse, table, rows):
+    table.append(rows(("a", "x", 1)), "first", rejected=2)
+    reopened = warehouse.table("amounts", SCHEMA, ["part"])
+    reopened.append(rows(("a", "x", 1)), "first", rejected=2)
+    reopened.append(rows(("a", "x", 2)), "second", rejected=3)
+
+    assert_same_rows(table.read(), [("a", "x", 1), ("a", "x", 2)])
+    assert_same_rows(table.read(before="second"), [("a", "x", 1)])
+    assert_same_rows(table.read_load("second"), [("a", "x", 2)])
+    assert table.counters() == {"rejected": 5}
+
+
+def test_replacing_leaves_other_partitions_and_all_files_alone(table, rows):
+    table.append(rows(("a/%41", "x", 1), ("", "x", 2), ("007", "x", 3)))
+    before = set(local_path(table.path).rglob("*"))
+    table.replace(rows(("a/%41", "y", 4)), partitions=[("",)])
+
+    assert_same_rows(table.read(), [("a/%41", "y", 4), ("007", "x", 3)])
+    assert_same_rows(table.read([("a/%41",)]), [("a/%41", "y", 4)])
+    assert before < set(local_path(table.path).rglob("*"))
+    assert len(table.retired_paths()) == 2
+
+
+def test_only_the_wanted_partitions_are_listed(table, rows):
+    table.append(rows(("a", "x", 1), ("b}", "x", 2), ("c*", "x", 3), ("cc", "x", 4)))
+    assert len(table.read([("b}",), ("c*",)]).inputFiles()) == 2
+
+
+def test_an_interrupted_load_is_not_part_of_the_table(table, rows):
+    table.append(rows(("a", "x", 1)))
+    with crash_before_receipt("amounts"), pytest.raises(Crash):
+        table.replace(rows(("a", "x", 2)))
+    assert_same_rows(table.read(), [("a", "x", 1)])
+
+
+def test_a_rewrite_loses_against_a_load_it_has_not_seen(warehouse, table, rows):
+    table.append(rows(("a", "x", 1)))
+    snapshot = table.read()
+    warehouse.table("amounts", SCHEMA, ["part"]).append(rows(("a", "y", 2)))
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(snapshot)
+    assert table.read().count() == 2
+
+
+def test_only_missing_keys_are_appended_and_null_is_a_key(table, rows):
+    table.append_missing(rows(("a", "x", 1), ("a", None, 1)), ["part", "key"])
+    table.append_missing(rows(("a", None, 2), ("a", "", 2), ("b", "x", 2)), ["part", "key"])
+    assert_same_rows(table.read(), [("a", "x", 1), ("a", None, 1), ("a", "", 2), ("b", "x", 2)])
+
+
+def test_merged_rows_supersede_stored_ones_and_survive_compaction(warehouse, rows):
+    totals = warehouse.keyed_table("totals", SCHEMA, ["key"], ["part"])
+    add = [F.sum("amount").alias("amount")]
+    totals.merge(rows(("a", "x", 1), ("a", "y", 1), ("b", "z", 1)), add, "first")
+    for _ in range(2):
+        totals.merge(rows(("a", "x", 10), ("a", "w", 10)), add, "second")
+    totals.compact()
+    totals.merge(rows(("a", "x", 100)), add)
+
+    assert_same_rows(totals.read(), [("a", "x", 111), ("a", "y", 1), ("a", "w", 10), ("b", "z", 1)])
+    assert [path.rpartition("/")[2] for path in totals.retired_paths()] == ["part=a", "part=a"]
+
+
+def test_keys_lie_together_and_a_dominant_key_is_still_spread(spark, warehouse):
+    key = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 500).cast("string"))
+    many = spark.range(0, 40_000, 1, 16).select(F.lit("a"), key, "id").toDF("part", "key", "amount")
+    table = warehouse.table("amounts", SCHEMA, ["part"], cluster_by=["key"])
+    table.append(many)
+
+    paths = sorted(local_path(table.path).rglob("*.parquet"))
+    files = [pq.ParquetFile(path).read()["key"].to_pylist() for path in paths]
+    in_file_order = [key for keys in files for key in keys]
+    assert in_file_order == sorted(in_file_order)
+    assert max(map(len, files)) < 15_000
+
+
+def test_scratch_space_lies_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert local_path(scratch_path(spark, "any")).is_relative_to(shared)
+    assert all(str(shared) in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_tuning_respects_and_restores_the_sessions_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "123")
+    before = session.conf.getAll
+    with many_small_files(session):
+        assert session.conf.get("spark.sql.files.openCostInBytes") == "123"
+    assert session.conf.getAll == before
