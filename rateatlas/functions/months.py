@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A YYYY-MM-DD digit pattern. It is not checked against the calendar.
-DATE = r"\d{4}-\d{2}-\d{2}"
+DATE = r"(\d{4})-(\d{2})-\d{2}"
 UNDATED = "undated"
 
 
@@ -12,15 +12,10 @@ def is_dated(name: Column | str) -> Column:
     return F.rlike(name, F.lit(DATE))
 
 
-def _year_and_month(name: Column | str) -> tuple[Column, Column]:
-    date = F.regexp_substr(name, F.lit(DATE))
-    return F.substring(date, 1, 4), F.substring(date, 6, 2)
-
-
 def reporting_month(name: Column | str) -> Column:
     """``MM-YYYY``, or null for an undated name."""
-    year, month = _year_and_month(name)
-    return F.concat(month, F.lit("-"), year)
+    # Not regexp_substr: Spark gives it a projection of its own, which stops nested pruning.
+    return F.when(is_dated(name), F.regexp_replace(name, rf"(?s)\A.*?{DATE}.*", "$2-$1"))
 
 
 def month_folder(name: Column | str) -> Column:
@@ -28,10 +23,15 @@ def month_folder(name: Column | str) -> Column:
     return F.coalesce(reporting_month(name), F.lit(UNDATED))
 
 
+def is_calendar_month(name: Column | str) -> Column:
+    """Whether the name's first date has a month from 01 to 12."""
+    return F.rlike(F.regexp_extract(name, DATE, 2), F.lit("0[1-9]|1[0-2]"))
+
+
 def month_number(name: Column | str) -> Column:
-    """Months since year 0, which sort and subtract; null unless the month is 01 to 12."""
-    year, month = (part.cast("int") for part in _year_and_month(name))
-    return F.when(month.between(1, 12), year * 12 + month - 1)
+    """Calendar months counted from year 0, which unlike ``MM-YYYY`` sort and subtract."""
+    year, month = (F.regexp_extract(name, DATE, part).try_cast("int") for part in (1, 2))
+    return year * 12 + month - 1
 
 
 def month_label(number: Column) -> Column:

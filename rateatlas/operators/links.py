@@ -7,7 +7,7 @@ with null fields; a null or empty list gives no links. Everything here works on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateatlas.functions.months import is_dated, month_number, reporting_month
+from rateatlas.functions.months import is_calendar_month, is_dated, month_number, reporting_month
 from rateatlas.functions.objects import PLAN_IDS, URLS, known_values, plan_count, plans_with
 from rateatlas.functions.urls import file_name
 from rateatlas.schemas import INSURER_MONTH, OBJECT_FIELDS, PLAN_FIELDS
@@ -24,8 +24,8 @@ def dated(objects: DataFrame) -> DataFrame:
 
 def in_calendar(objects: DataFrame) -> DataFrame:
     """The rows of real calendar months, with the ``month`` as a number that sorts by time."""
-    numbered = objects.withColumn("month", month_number("index_file_name"))
-    return numbered.where(F.col("month").isNotNull())
+    real = objects.where(is_calendar_month("index_file_name"))
+    return real.withColumn("month", month_number("index_file_name"))
 
 
 def listings(objects: DataFrame) -> DataFrame:
