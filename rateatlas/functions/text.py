@@ -1,4 +1,4 @@
-"""Text expressions that touch ASCII only and leave all other characters as they are."""
+"""Text expressions. Those that change case touch ASCII letters only."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -28,3 +28,8 @@ def words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits in ``text``. ``P.P.O.`` reads as one word."""
     undotted = F.translate(text, ascii_uppercase + ".", ascii_lowercase)
     return F.regexp_extract_all(undotted, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def looked_up(table: dict[str, str], key: Column | str) -> Column:
+    """The value of ``key`` in a small fixed table, or null."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rateatlas.jobs.datasets import Delivery, rebuild_index
 from rateatlas.operators.links import PLAN_ROW_FIELDS, links
-from rateatlas.operators.skew import first_per_key
+from rateatlas.operators.skew import first_per_key, union_all
 from rateatlas.runtime import materialize, side_by_side
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
-from rateatlas.sources.documents import READABLE, parse_documents, with_names
+from rateatlas.sources.documents import read_documents, with_names
 from rateatlas.sources.store import Table
 from rateatlas.sources.tables import OBJECT_COLUMNS
 from rateatlas.sources.warehouse import Warehouse
@@ -49,8 +49,9 @@ def load_insurers(
         .where(F.col("reporting_month").isNotNull())
         .join(insurers.where("is_active"), "insurer", "left_semi")
     )
-    readable = parse_documents(wanted, FETCH).where(F.col("status") == READABLE)
-    offered = materialize(readable.select(*kept.schema.names))
+    reading = read_documents(wanted, FETCH)
+    # Each fetch has a heading row without an object, since even an empty document can win.
+    offered = union_all([reading.readable(), reading.objects()]).select(*kept.schema.names)
     known = offered.withColumn("is_new", F.lit(True)).unionByName(
         kept.read(kept.partitions_of(offered)).withColumn("is_new", F.lit(False))
     )

@@ -17,8 +17,6 @@ from rateatlas.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FETCH = ["fetch_id", "insurer", "index_file_name", "reporting_month", "status"]
-
 
 def landing_log(warehouse: Warehouse) -> Table:
     """One row per landed chunk, and one with the ``status`` of each rejected document."""
@@ -43,17 +41,10 @@ def land_documents(
     """
     history = landing_log(warehouse)
     fresh = documents.join(history.read().select("fetch_id").distinct(), "fetch_id", "left_anti")
-    pieces = materialize(cut_documents(fresh, chunk_size))
-    # A fault in the content, which alone has no chunk, goes before a fault in the name.
-    rejected = first_per_key(
-        pieces.where(F.col("status") != OK), ["fetch_id"], [F.asc_nulls_first("objects")]
-    ).select(*FETCH)
-    rejected = materialize(rejected)
-    chunks = pieces.join(rejected, "fetch_id", "left_anti")
-
+    chunks, rejected = cut_documents(fresh, chunk_size)
     write_chunk_files(chunks, warehouse.landing, write_id="fetch_id")
     rejects = dict(rejected.groupBy("status").count().collect())
-    history.append(union_all([chunks, rejected]), **rejects)
+    history.append(union_all([chunks.withColumn("status", F.lit(OK)), rejected]), **rejects)
     log.info("Landed documents in %s; rejected %s", warehouse.landing, rejects or "none")
     return rejects
 

@@ -1,26 +1,17 @@
 """Checks on landed chunks: which are missing, and what they hold beyond the fixed schema."""
 
-from collections import Counter
-from collections.abc import Iterator
-from typing import Any
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, VariantType
 
 from rateatlas.functions.chunks import CHUNK_SIZE, chunk_label, is_closing, label_number
+from rateatlas.functions.text import looked_up
 from rateatlas.schemas import DOCUMENT, FILE_FIELDS, PLAN_FIELDS
-from rateatlas.sources.chunks import chunk_bytes, measure_chunks
-from rateatlas.sources.json_text import Number, as_text, whole_array
-from rateatlas.tasks import expand_rows
+from rateatlas.sources.chunks import measure_chunks
+from rateatlas.sources.json_text import cast_json, json_type
 
-JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    Number: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+RECORD = MapType(StringType(), VariantType())
+# The JSON type that the fixed schema expects under each of its keys.
 EXPECTED_TYPES = {
     "allowed_amount_file": "object",
     "in_network_files": "array",
@@ -72,42 +63,37 @@ def chunk_gaps(chunks: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     )
 
 
-def _inner_objects(field: str, value: Any) -> list[dict]:
-    """The objects inside a field of the schema that has the shape it should have."""
-    if EXPECTED_TYPES.get(field) != JSON_TYPES[type(value)]:
-        return []
-    elements = value if isinstance(value, list) else [value]
-    return [element for element in elements if isinstance(element, dict)]
-
-
-def _count_keys(content: bytes) -> Iterator[tuple]:
-    seen = Counter()
-    for item in whole_array(content) or []:
-        for field, value in item.items() if isinstance(item, dict) else []:
-            seen[field, type(value)] += 1
-            seen.update(
-                (f"{field}.{key}", type(leaf))
-                for inner in _inner_objects(field, value)
-                for key, leaf in inner.items()
-            )
-    return ((as_text(path), JSON_TYPES[kind], count) for (path, kind), count in seen.items())
+def _key_occurrences(chunks: DataFrame) -> DataFrame:
+    """One row per key of an object, and per key of the records in its three known fields."""
+    field, value = F.col("field"), F.col("value")
+    records = F.when(field == "allowed_amount_file", F.array(value.try_cast(RECORD))).when(
+        field.isin("in_network_files", "reporting_plans"), value.try_cast(ArrayType(RECORD))
+    )
+    # The field itself goes first, as a record of its own whose key needs no prefix.
+    with_field = F.array_prepend(F.coalesce(records, F.array()), F.create_map(field, value))
+    key_path = F.when(F.col("at") == 0, field).otherwise(F.concat_ws(".", field, "key"))
+    chunk = ["write_id", "insurer"]
+    return (
+        cast_json(chunks, F.col("json_text"), ArrayType(RECORD))
+        .select(*chunk, F.explode("value").alias("item"))
+        .select(*chunk, F.explode("item").alias("field", "value"))
+        .select(*chunk, field, F.posexplode(with_field).alias("at", "record"))
+        .select(*chunk, field, "at", F.explode("record").alias("key", "value"))
+        .select(*chunk, key_path.alias("key_path"), json_type("value").alias("json_type"))
+    )
 
 
 def schema_drift(chunks: DataFrame) -> DataFrame:
     """Per insurer, every key and JSON type that it sends, and how the fixed schema takes it."""
-    expected = F.try_element_at(
-        F.map_from_arrays(F.lit(list(EXPECTED_TYPES)), F.lit(list(EXPECTED_TYPES.values()))),
-        "key_path",
-    )
+    expected = looked_up(EXPECTED_TYPES, "key_path")
     verdict = (
         F.when(expected.isNull(), "unknown")
         .when(F.col("json_type").isin("null", expected), "ok")
         .otherwise("wrong_type")
     )
-    counted = "key_path string, json_type string, count bigint"
     return (
-        expand_rows(chunks, ["insurer"], _count_keys, [chunk_bytes()], counted)
+        _key_occurrences(chunks)
         .groupBy("insurer", "key_path", "json_type")
-        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("chunks"))
+        .agg(F.count("*").alias("occurrences"), F.count_distinct("write_id").alias("chunks"))
         .withColumn("verdict", verdict)
     )

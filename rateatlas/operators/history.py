@@ -11,7 +11,7 @@ from rateatlas.operators.links import in_calendar, links, listings
 from rateatlas.operators.skew import join_hot, number_within, union_all
 from rateatlas.runtime import materialize
 from rateatlas.schemas import DOCUMENT
-from rateatlas.sources.documents import is_readable_heading, parse_documents, with_names
+from rateatlas.sources.documents import read_documents, with_names
 
 
 def _compare_periods(facts: DataFrame, key: list[str], period: Column, then: Column) -> DataFrame:
@@ -127,18 +127,14 @@ def fetch_differences(documents: DataFrame) -> DataFrame:
     """
     named = with_names(documents)
     refetched = materialize(named.groupBy(*DOCUMENT).count().where("count > 1"))
-    parsed = materialize(
-        parse_documents(
-            named.join(refetched, list(DOCUMENT), "left_semi"),
-            ["fetch_id", *DOCUMENT, "fetched_at"],
-        )
+    reading = read_documents(
+        named.join(refetched, list(DOCUMENT), "left_semi"), ["fetch_id", *DOCUMENT, "fetched_at"]
     )
-    readable = parsed.where(is_readable_heading()).select("fetch_id", *DOCUMENT, "fetched_at")
-    fetches = number_within(readable, DOCUMENT, ["fetched_at", "fetch_id"])
+    fetches = number_within(reading.readable(), DOCUMENT, ["fetched_at", "fetch_id"])
     number = F.col("number")
 
     mapping = [*DOCUMENT, "plan_id", "plan_name", "url"]
-    numbered = parsed.join(fetches.select("fetch_id", "number"), "fetch_id")
+    numbered = reading.objects().join(fetches.select("fetch_id", "number"), "fetch_id")
     changes = _compare_periods(links(numbered, "plan_id", "plan_name"), mapping, number, number + 1)
     ends = [
         fetches.select(*DOCUMENT, number.alias("period"), "fetch_id"),

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.functions.objects import URLS
@@ -30,13 +30,18 @@ def complete_index(rows: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def first_document() -> Column:
+    """The aggregate ``index_file_name`` of the rows that landed first."""
+    first = F.min(F.struct("landed_at", "index_file_name"))
+    return first["index_file_name"].alias("index_file_name")
+
+
 def index_rows(objects: DataFrame, processed_at: datetime) -> DataFrame:
     """An index row for each linked URL, naming the document that brought it first."""
-    first = F.min(F.struct("landed_at", "index_file_name"))
     return complete_index(
         listings(dated(objects))
         .groupBy(*INDEX_KEY)
-        .agg(first["index_file_name"].alias("index_file_name"))
+        .agg(first_document())
         .withColumn("date_index_processed", F.lit(processed_at))
     )
 

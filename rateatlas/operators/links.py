@@ -41,17 +41,22 @@ def listings(objects: DataFrame) -> DataFrame:
     )
 
 
-def links(objects: DataFrame, *plan_fields: str) -> DataFrame:
-    """One row per link, with ``plan_fields``, ``url`` and ``network_file_name``."""
+def files_with_plans(objects: DataFrame, *plan_fields: str) -> DataFrame:
+    """``listings`` with the ``network_file_name``, and with the ``plans`` as a list of records."""
     return (
         objects.withColumns({"plans": plans_with(*plan_fields), "urls": F.col(URLS)})
+        .where(F.array_size(f"reporting_plans.{plan_fields[0]}") > 0)
         .withColumn("url", F.explode("urls"))
         .withColumn("network_file_name", file_name("url"))
-        .select("*", F.inline("plans"))
-        .drop("plans", "urls", *OBJECT_FIELDS)
+        .drop("urls", *OBJECT_FIELDS)
     )
 
 
+def links(objects: DataFrame, *plan_fields: str) -> DataFrame:
+    """One row per link, with ``plan_fields``, ``url`` and ``network_file_name``."""
+    return files_with_plans(objects, *plan_fields).select("*", F.inline("plans")).drop("plans")
+
+
 def flatten(objects: DataFrame) -> DataFrame:
     """Every link with all plan fields and the object it came from."""
     return links(objects, *PLAN_FIELDS).select(

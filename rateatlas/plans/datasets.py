@@ -3,6 +3,7 @@
 The batch and the streaming query of one dataset give the same rows and share their SQL.
 """
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from rateatlas.sources.store import Table
 from rateatlas.sources.tables import read_objects, read_table, stream_table
 from rateatlas.sources.warehouse import Warehouse
 from rateatlas.streaming.datasets import stream_index, stream_plans, stream_result
+from rateatlas.streaming.runner import undated_rows
+
+log = logging.getLogger(__name__)
 
 # The processing time stamped on index rows unless the caller gives one. Being fixed, it makes
 # the queries repeatable.
@@ -61,7 +65,8 @@ def stream_monthly_index(
 ) -> DataFrame:
     """Bring the index of unique rate files up to date from the stream of objects."""
     warehouse = Warehouse(spark, root)
-    stream_index(stream_table(spark, data_dir, "toc_objects"), warehouse, processed_at)
+    query = stream_index(stream_table(spark, data_dir, "toc_objects"), warehouse, processed_at)
+    log.info("%d undated rows left out of the index", undated_rows(query))
     return warehouse.index().read()
 
 
@@ -136,7 +141,8 @@ FROM stored_index ORDER BY date_index_processed, index_file_name
 def stream_monthly_plans(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the mapping from plans to file names from the stream of objects."""
     warehouse = Warehouse(spark, root)
-    stream_plans(stream_table(spark, data_dir, "toc_objects"), warehouse)
+    query = stream_plans(stream_table(spark, data_dir, "toc_objects"), warehouse)
+    log.info("%d undated rows left out of the plan dataset", undated_rows(query))
     return warehouse.plan().read()
 
 

@@ -1,5 +1,6 @@
 """Queries on fetched documents (``index_documents``)."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from rateatlas.jobs.landing import audit_intake, land_documents, landed_chunks
 from rateatlas.operators.history import fetch_differences
 from rateatlas.operators.lookup import DEFAULT_PLAN_TEXT, DEFAULT_STATE
 from rateatlas.plans.sql import DATE, name_of
-from rateatlas.schemas import INSURER_MONTH
-from rateatlas.sources.documents import document_objects, routes
+from rateatlas.schemas import INSURER_MONTH, OBJECT_FIELDS
+from rateatlas.sources.documents import read_documents, routes
 from rateatlas.sources.tables import read_table
 from rateatlas.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def documents_to_datasets(
     spark: SparkSession,
@@ -40,7 +43,9 @@ def land_index_documents(spark: SparkSession, data_dir: str, root: str | None =
 
 def read_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered objects of every readable document, in the fixed schema."""
-    return document_objects(read_table(spark, data_dir, "index_documents"))
+    reading = read_documents(read_table(spark, data_dir, "index_documents"))
+    log.info("Unreadable documents: %s", reading.unreadable() or "none")
+    return reading.objects().select("fetch_id", "object_no", "insurer", *OBJECT_FIELDS)
 
 
 def document_intake_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

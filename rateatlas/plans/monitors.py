@@ -12,7 +12,7 @@ def stream_landing_rate(spark: SparkSession, data_dir: str, root: str | None = N
     """Objects landed and links to expect per insurer and hour, ignoring redeliveries."""
     warehouse = Warehouse(spark, root)
     monitors.stream_rate(stream_table(spark, data_dir, "toc_objects"), warehouse)
-    return monitors.landing_rate(warehouse).read().drop("period")
+    return monitors.landing_rate(warehouse).read()
 
 
 LANDING_RATE_SQL = f"""

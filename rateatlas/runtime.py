@@ -55,32 +55,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def many_small_files(spark: SparkSession) -> Iterator[None]:
-    """Within the block, size tasks for work whose cost is per file rather than per byte.
-
-    Only speed depends on these settings, and any that the session sets itself are left alone.
-    """
-    wanted = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, wanted[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
     """Submit independent steps together, so that one's idle cores serve the others."""
-    with many_small_files(spark), ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         for step in running:
             step.result()

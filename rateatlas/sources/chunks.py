@@ -4,11 +4,11 @@ A chunk lies at ``<landing>/<insurer>/<MM-YYYY>/report_objs/<write id>~<chunk na
 keeps the chunks of a refetched document apart; files without one are read just the same.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from rateatlas.functions.chunks import (
     LANDING_FOLDER,
@@ -18,12 +18,11 @@ from rateatlas.functions.chunks import (
     landing_folder,
 )
 from rateatlas.functions.months import month_folder
-from rateatlas.runtime import many_small_files
 from rateatlas.schemas import OBJECT
+from rateatlas.settings import configured
 from rateatlas.sources.files import CONTINUATION, path_segment, segment_text, write_files
-from rateatlas.sources.json_text import conform, whole_array
+from rateatlas.sources.json_text import OUTLINE, cast_json, conform_json
 from rateatlas.sources.tables import file_stream
-from rateatlas.tasks import expand_rows
 
 WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 JSON_FILES_BELOW = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
@@ -57,8 +56,7 @@ def _as_chunks(files: DataFrame) -> DataFrame:
 
 def read_chunk_files(spark: SparkSession, landing: str) -> DataFrame:
     """One row per chunk file, in the columns of ``landed_chunks``. Spark skips empty files."""
-    with many_small_files(spark):
-        return _as_chunks(spark.read.load(landing, "binaryFile", **JSON_FILES_BELOW))
+    return _as_chunks(configured(spark).read.load(landing, "binaryFile", **JSON_FILES_BELOW))
 
 
 def stream_chunk_files(
@@ -72,26 +70,17 @@ def stream_chunk_files(
     )
 
 
-def chunk_bytes() -> Column:
-    """The chunk's text as bytes, so that a file which is not UTF-8 counts as broken."""
-    return F.col("json_text").cast("binary")
-
-
-def _parse(content: bytes) -> Iterator[tuple]:
-    elements = whole_array(content)
-    if elements is None:
-        yield None, content
-    else:
-        yield [conform(element) for element in elements if isinstance(element, dict)], None
-
-
 def parse_chunks(chunks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Per chunk its ``objects`` in the fixed schema.
 
     A text that is not one whole JSON array has null instead and is kept in ``broken_content``.
     """
-    schema = StructType().add("objects", ArrayType(OBJECT)).add("broken_content", "binary")
-    return expand_rows(chunks, keep, _parse, [chunk_bytes()], schema)
+    text = F.col("json_text")
+    return conform_json(chunks, text, ArrayType(OBJECT)).select(
+        *keep,
+        F.array_compact("value").alias("objects"),
+        F.when(F.isnull("value"), text.cast("binary")).alias("broken_content"),
+    )
 
 
 def objects_of(parsed: DataFrame) -> DataFrame:
@@ -99,11 +88,7 @@ def objects_of(parsed: DataFrame) -> DataFrame:
     return parsed.select("*", F.inline("objects")).drop("objects", "broken_content")
 
 
-def _measure(content: bytes) -> Iterator[tuple]:
-    elements = whole_array(content)
-    yield (None if elements is None else len(elements),)
-
-
 def measure_chunks(chunks: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """Per chunk the number of its ``elements``; null unless the text is one whole JSON array."""
-    return expand_rows(chunks, keep, _measure, [chunk_bytes()], "elements bigint")
+    outlined = cast_json(chunks, F.col("json_text"), OUTLINE)
+    return outlined.select(*keep, F.array_size("value").cast("bigint").alias("elements"))

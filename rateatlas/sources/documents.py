@@ -1,30 +1,31 @@
-"""Index documents, plain or gzip, read into objects or cut into chunks.
+"""Index documents, plain or gzip, judged, read into objects or cut into chunks.
 
 A document is a row with ``fetch_id``, ``insurer``, ``source_url`` and either its bytes in
-``payload`` or, if it is too large for a row, the ``path`` of its file. Documents are read in
-parallel. Each is streamed, because gzip can only be read from its start, so memory use does
-not depend on a document's size.
+``payload`` or, if it is too large for a row, the ``path`` of its file. Its parts are parsed
+independently. Only one narrow row per part is then brought together, to tell whether all of the
+document is readable and how many objects come before each part.
 """
 
-import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from rateatlas.functions.chunks import CHUNK_SIZE, chunk_name, label_for, landing_folder
 from rateatlas.functions.months import is_dated, reporting_month
 from rateatlas.functions.urls import document_name, file_name, is_gzip
+from rateatlas.runtime import materialize
 from rateatlas.schemas import OBJECT, STRUCTURE_KEY
-from rateatlas.sources.files import open_file, segment_text, write_files
-from rateatlas.sources.json_text import Unreadable, conform, one_line, scan_document
-from rateatlas.tasks import expand_rows
+from rateatlas.sources.files import segment_text, write_files
+from rateatlas.sources.json_text import OUTLINE, cast_json, conform_json, numbers_as_text
+from rateatlas.sources.parts import BROKEN, EMPTY, PART_BYTES, WRONG_COMPRESSION, document_parts
 
-READABLE = "readable"
-OK = "ok"
-# Objects wait in memory for their document's end up to this size; beyond it, it is read twice.
-HELD_CHARS = 32 * 2**20
+NO_STRUCTURE, READABLE, OK = "no_structure", "readable", "ok"
+# A document's status is the last of these that any of its parts has.
+STATUSES = [NO_STRUCTURE, READABLE, BROKEN, WRONG_COMPRESSION, EMPTY]
+FETCH = ["fetch_id", "insurer", "index_file_name", "reporting_month"]
 
 
 def document_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,131 +58,146 @@ def routes(documents: DataFrame) -> DataFrame:
     )
 
 
-def _content(documents: DataFrame) -> list[Column | str]:
-    return ["payload" if "payload" in documents.columns else "path", is_gzip("source_url")]
+@dataclass(frozen=True)
+class Reading:
+    """Documents that were parsed once, and can be queried any number of times.
 
+    ``verdicts`` has each document's ``status`` and, if it is readable, its count of ``objects``.
+    ``items`` has the objects of the readable ones, each as ``item`` with its ``object_no``.
+    """
 
-def _scan(content: bytes | str | None, zipped: bool) -> Iterator[tuple[dict, str]]:
-    with open_file(content) if isinstance(content, str) else io.BytesIO(content) as stream:
-        yield from scan_document(stream, zipped)
+    verdicts: DataFrame
+    items: DataFrame
 
+    def readable(self) -> DataFrame:
+        return self.verdicts.where(F.col("status") == READABLE).drop("status")
 
-def _intake_status(objects: str) -> Column:
-    """The reading's ``status``, with readable documents judged on content and name."""
-    return (
-        F.when(F.col("status") != READABLE, F.col("status"))
-        .when(F.col(objects) == 0, "no_objects")
-        .when(~is_dated("index_file_name"), "undated")
-        .otherwise(OK)
-    )
+    def unreadable(self) -> dict[str, int]:
+        """The number of unreadable documents by status."""
+        failed = self.verdicts.where(F.col("status") != READABLE)
+        return dict(failed.groupBy("status").count().collect())
 
+    def objects(self) -> DataFrame:
+        """The items with their fields as columns."""
+        return self.items.select("*", "item.*").drop("item")
 
-def _check(content: bytes | str | None, zipped: bool) -> Iterator[tuple]:
-    try:
-        yield READABLE, sum(1 for _ in _scan(content, zipped))
-    except Unreadable as fault:
-        yield str(fault), None
 
+def _text() -> Column:
+    return F.col("content").cast("string")
 
-def check_documents(documents: DataFrame) -> DataFrame:
-    """Per document ``ok`` or the reason why it cannot be landed, and its number of objects."""
-    checked = expand_rows(
-        with_names(documents),
-        ["fetch_id", "insurer", "index_file_name"],
-        _check,
-        _content(documents),
-        "status string, objects bigint",
+
+def _holding(elements: DataType) -> StructType:
+    return StructType().add(STRUCTURE_KEY, elements)
+
+
+def _elements() -> Column:
+    return F.col("value")[STRUCTURE_KEY]
+
+
+def _judge_parts(parsed: DataFrame) -> DataFrame:
+    of_json = F.when(_elements().isNull(), NO_STRUCTURE).otherwise(READABLE)
+    status = F.coalesce("fault", F.when(F.col("is_json"), of_json).otherwise(BROKEN))
+    objects = F.array_size(F.array_compact(_elements()))
+    return parsed.withColumns({"status": status, "objects": objects})
+
+
+def _overall_status() -> Column:
+    return F.max_by("status", F.array_position(F.lit(STATUSES), F.col("status")))
+
+
+def _verdicts(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    status = _overall_status()
+    objects = F.when(status == READABLE, F.sum("objects"))
+    return parts.groupBy(*keep).agg(status.alias("status"), objects.alias("objects"))
+
+
+def _reading(parsed: DataFrame, keep: Sequence[str], items: Column) -> Reading:
+    part = ["fetch_id", "part_no"]
+    rows = materialize(
+        _judge_parts(parsed).select(
+            *keep,
+            *("part_no", "is_only_part", "status", "objects"),
+            F.posexplode_outer(F.array_compact(items)).alias("at", "item"),
+        )
+    )
+    parts = rows.where("at IS NULL OR at = 0")
+    document = Window.partitionBy("fetch_id")
+    offsets = parts.where("NOT is_only_part").select(
+        *part,
+        _overall_status().over(document).alias("status"),
+        (F.sum("objects").over(document.orderBy("part_no")) - F.col("objects")).alias("before"),
+    )
+    offsets = materialize(offsets.where(F.col("status") == READABLE).drop("status"))
+    before = F.when(F.col("is_only_part"), 0).otherwise(F.col("before"))
+    numbered = rows.join(offsets, part, "left").withColumn("object_no", before + F.col("at") + 1)
+    return Reading(
+        _verdicts(parts, keep),
+        numbered.where("object_no IS NOT NULL").select(*keep, "object_no", "item"),
     )
-    status = _intake_status("objects").alias("status")
-    return checked.select("fetch_id", "insurer", status, "objects")
-
-
-def _parse(content: bytes | str | None, zipped: bool, held_chars: int) -> Iterator[tuple]:
-    no_object = (None,) * (len(OBJECT) + 1)
-    held, chars = [], 0
-    try:
-        for item, text in _scan(content, zipped):
-            chars += len(text)
-            if chars <= held_chars:
-                held.append(conform(item))
-    except Unreadable as fault:
-        yield str(fault), *no_object
-        return
-    yield READABLE, *no_object
-    if chars > held_chars:
-        held = (conform(item) for item, _ in _scan(content, zipped))
-    for object_no, fields in enumerate(held, 1):
-        yield READABLE, object_no, *fields
-
-
-def parse_documents(
-    documents: DataFrame, keep: Sequence[str], held_chars: int = HELD_CHARS
-) -> DataFrame:
-    """Per document a heading row, and one row per object if the whole document is readable.
-
-    The heading has the document's ``status`` and a null ``object_no``.
-    """
-    schema = StructType([*StructType.fromDDL("status string, object_no bigint"), *OBJECT])
-    return expand_rows(documents, keep, _parse, [*_content(documents), F.lit(held_chars)], schema)
 
 
-def is_readable_heading() -> Column:
-    return F.col("object_no").isNull() & (F.col("status") == READABLE)
+def read_documents(
+    documents: DataFrame, keep: Sequence[str] = FETCH, part_bytes: int = PART_BYTES
+) -> Reading:
+    """Read documents into objects of the fixed schema. ``keep`` must include ``fetch_id``."""
+    parts = document_parts(with_names(documents), keep, part_bytes)
+    return _reading(conform_json(parts, _text(), _holding(ArrayType(OBJECT))), keep, _elements())
 
 
-def document_objects(documents: DataFrame, intake: Observation | str = "intake") -> DataFrame:
-    """The numbered objects of all readable documents.
+def _outlined(documents: DataFrame, part_bytes: int) -> DataFrame:
+    parts = document_parts(with_names(documents), FETCH, part_bytes)
+    return cast_json(parts, _text(), _holding(OUTLINE))
 
-    The others are counted in the observed metric ``unreadable_documents``.
-    """
-    unreadable = F.count_if(F.col("status") != READABLE).alias("unreadable_documents")
-    return (
-        parse_documents(documents, ["fetch_id", "insurer"])
-        .observe(intake, unreadable)
-        .where(F.col("object_no").isNotNull())
-        .select("fetch_id", "object_no", "insurer", *OBJECT.names)
+
+def _for_intake(verdicts: DataFrame) -> DataFrame:
+    """The verdicts, with readable documents judged on their content and name as well."""
+    status = (
+        F.when(F.col("status") != READABLE, F.col("status"))
+        .when(F.col("objects") == 0, "no_objects")
+        .when(~is_dated("index_file_name"), "undated")
+        .otherwise(OK)
     )
+    return verdicts.withColumn("status", status)
 
 
-def _cut(content: bytes | str | None, zipped: bool, chunk_size: int) -> Iterator[tuple]:
-    texts = (one_line(text) for _, text in _scan(content, zipped))
-    last_object_no, size = 0, chunk_size
-    try:
-        while size == chunk_size:
-            chunk = [text for _, text in zip(range(chunk_size), texts)]
-            size = len(chunk)
-            last_object_no += size
-            yield READABLE, last_object_no, size, f"[{','.join(chunk)}]"
-    except Unreadable as fault:
-        yield str(fault), None, None, None
+def check_documents(documents: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Per document ``ok`` or the reason why it cannot be landed, and its number of objects."""
+    verdicts = _verdicts(_judge_parts(_outlined(documents, part_bytes)), FETCH)
+    return _for_intake(verdicts).select("fetch_id", "insurer", "status", "objects")
 
 
-def cut_documents(documents: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """One row per chunk, its objects exactly as published, in one pass over each document.
+def cut_documents(
+    documents: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: int = PART_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The chunks of the documents that are ``ok``, and the other documents with their status.
 
-    A fault may show only after some chunks were cut. It adds a row whose ``status`` is not
-    ``ok``, and then no chunk of that document may be used.
+    A chunk's objects keep all their keys, also those that the fixed schema does not know.
     """
     if chunk_size < 1:
         raise ValueError("A chunk must hold at least one object.")
-    names = ["fetch_id", "insurer", "index_file_name", "reporting_month"]
-    chunks = expand_rows(
-        with_names(documents),
-        names,
-        _cut,
-        [*_content(documents), F.lit(chunk_size)],
-        "status string, last_object_no bigint, objects bigint, json_text string",
-    )
-    last, objects = F.col("last_object_no"), F.col("objects")
-    return chunks.select(
-        *names,
-        _intake_status("last_object_no").alias("status"),
-        chunk_name("index_file_name", label_for(last, objects, chunk_size)).alias("chunk_name"),
-        F.expr(f"(last_object_no - objects) div {chunk_size:d} + 1").alias("chunk_no"),
-        F.when(objects > 0, last - objects + 1).alias("first_object_no"),
-        "objects",
-        "json_text",
+    texts = F.from_json(numbers_as_text(_text()), _holding(ArrayType(StringType())))[STRUCTURE_KEY]
+    of_objects = F.zip_with(_elements(), texts, lambda shape, text: F.when(shape.isNotNull(), text))
+    reading = _reading(_outlined(documents, part_bytes), FETCH, of_objects)
+
+    # The place after each object is taken up too, so that a closing chunk exists even if empty.
+    number, objects, chunk_no = F.col("object_no"), F.col("objects"), F.col("chunk_no")
+    places = F.stack(F.lit(2), number - 1, "item", number, F.lit(None))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
+    before = (chunk_no - 1) * chunk_size
+    label = label_for(before + objects, objects, chunk_size)
+    chunks = (
+        reading.items.where(F.col("reporting_month").isNotNull())
+        .select(*FETCH, places.alias("place", "item"))
+        .where(F.col("item").isNotNull() | (F.col("place") % chunk_size == 0))
+        .groupBy(*FETCH, F.expr(f"place div {chunk_size:d} + 1").alias("chunk_no"))
+        .agg(
+            F.count("item").alias("objects"),
+            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json_text"),
+        )
+        .withColumn("chunk_name", chunk_name("index_file_name", label))
+        .withColumn("first_object_no", F.when(objects > 0, before + 1))
     )
+    return chunks, _for_intake(reading.verdicts).where(F.col("status") != OK).drop("objects")
 
 
 def write_documents(

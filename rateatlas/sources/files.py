@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateatlas.runtime import many_small_files
+from rateatlas.settings import configured
 from rateatlas.sources.hadoop import Folder
 from rateatlas.tasks import consume_rows
 
@@ -80,7 +80,7 @@ def write_files(
     A file is streamed out under a hidden name and then renamed, so readers never see half of
     it. Names ending in ``.gz`` are compressed. A file that is already there is left as it is.
     """
-    uri = Folder(parts.sparkSession, root).uri
+    uri = Folder(configured(parts.sparkSession), root).uri
     position = F.lit(0) if order is None else order
     arranged = (
         parts.select(path.alias("path"), position.alias("position"), text.alias("text"))
@@ -88,5 +88,4 @@ def write_files(
         .sortWithinPartitions("path", "position")
         .select("path", "text")
     )
-    with many_small_files(parts.sparkSession):
-        consume_rows(arranged, lambda rows: _write_parts(uri, rows))
+    consume_rows(arranged, lambda rows: _write_parts(uri, rows))

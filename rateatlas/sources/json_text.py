@@ -1,180 +1,107 @@
-"""Strict reading of JSON texts, for use inside tasks.
+"""JSON text read with Spark's own parsers: strict about syntax, forgiving about shape.
 
-Whether a file is whole decides whether any of it may be loaded, and Spark's JSON functions
-cannot tell: they accept text after the value, and they rewrite numbers such as ``1.50``. The
-standard library's C decoder gets both right and is no slower, so it does the decoding.
+Whether a file is whole decides whether any of it may be loaded. Spark's parsers stop at the end
+of the first value and ignore what follows, so each text is put into an envelope whose end they
+reach only if the text is exactly one value.
 """
 
-import gzip
-import io
-import json
-import re
-import zlib
-from collections.abc import Iterator
-from typing import Any, BinaryIO
+from collections.abc import Callable
 
-from rateatlas.schemas import FILE_FIELDS, PLAN_FIELDS, STRUCTURE_KEY
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
-GZIP_MAGIC = b"\x1f\x8b"
-BLOCK_CHARS = 2**20
-# A token cut off by the end of a block, other than a string, starts this close to that end.
-LONGEST_TOKEN = 16
-SPACE = re.compile(r"[ \t\r\n]*")
-LINE_BREAK = re.compile(r"[\r\n][ \t\r\n]*")
+from rateatlas.functions.text import looked_up
+from rateatlas.schemas import FILE_FIELDS, OBJECT_FIELDS, PLAN_FIELDS, STRUCTURE_KEY
+from rateatlas.settings import configured
 
+STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An array of which only the length matters, and which elements are objects (the others are null).
+OUTLINE = ArrayType(StructType())
 
-class Unreadable(Exception):
-    """A document that cannot be used. The message is its status."""
+NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+NUMBER_IN_TEXT_FIELD = rf'("(?:{"|".join(FILE_FIELDS + PLAN_FIELDS)})"\s*+:\s*+)({NUMBER})'
+# A value that is neither text nor null, under any key but those that hold lists and records.
+NOT_TEXT = rf'"(?=\s*+:\s*+[^"n])(?<!{"|".join([STRUCTURE_KEY, *OBJECT_FIELDS])})'
+# How schema_of_variant begins for each JSON type. Every other beginning is that of a number.
+JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
 
-class Number(str):
-    """A JSON number, kept as it was written."""
+def json_type(value: Column | str) -> Column:
+    """The JSON type of a variant."""
+    beginning = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.coalesce(looked_up(JSON_TYPES, beginning), F.lit("number"))
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def numbers_as_text(text: Column) -> Column:
+    """JSON with quotes around the numbers in text fields, so that ``1.50`` stays ``1.50``."""
+    quoted = F.regexp_replace(text, NUMBER_IN_TEXT_FIELD, '$1"$2"')
+    return F.when(text.rlike(NOT_TEXT), quoted).otherwise(text)
 
 
-def _decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
+def _envelope(text: Column) -> Column:
+    return F.concat(F.lit('{"values":['), text, F.lit(',null],"end":""}'))
 
 
-def whole_array(content: bytes) -> list | None:
-    """The elements, if ``content`` is exactly one JSON array in UTF-8."""
-    try:
-        value = _decoder().decode(content.decode())
-    except (ValueError, RecursionError):
-        return None
-    return value if isinstance(value, list) else None
+def _envelope_type(shape: DataType) -> StructType:
+    return StructType().add("values", ArrayType(shape)).add("end", "string")
 
 
-def as_text(value: Any) -> str | None:
-    """A string or number as text. An escaped half of a surrogate pair becomes ``?``."""
-    if not isinstance(value, str):
-        return None
-    return value if value.isascii() else value.encode(errors="replace").decode()
+def _opened(rows: DataFrame, text: Column, parsed: Column) -> DataFrame:
+    # As a generator the parse runs once. As a column it would be copied into later filters.
+    rows = rows.select("*", F.inline(F.array(parsed)))
+    intact = F.isnotnull("end") & (F.array_size("values") == 2) & F.get("values", 1).isNull()
+    return (
+        rows.withColumn("is_json", F.coalesce(intact & F.is_valid_utf8(text), F.lit(False)))
+        .withColumn("value", F.when(F.col("is_json"), F.get("values", 0)))
+        .drop("values", "end")
+    )
 
 
-def _record(value: Any, fields: tuple[str, ...]) -> tuple | None:
-    return tuple(map(as_text, map(value.get, fields))) if isinstance(value, dict) else None
+def cast_json(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
+    """Add ``is_json``, whether ``text`` is one whole JSON value, and that ``value`` as ``shape``.
 
+    Whatever cannot be cast is null, and spoils nothing around it.
+    """
+    configured(rows.sparkSession)
+    return _opened(rows, text, F.try_parse_json(_envelope(text)).try_cast(_envelope_type(shape)))
 
-def _records(value: Any, fields: tuple[str, ...]) -> list | None:
-    return [_record(element, fields) for element in value] if isinstance(value, list) else None
 
+def _variant_leaves(shape: DataType) -> DataType:
+    if isinstance(shape, ArrayType):
+        return ArrayType(_variant_leaves(shape.elementType))
+    if isinstance(shape, StructType):
+        return StructType([StructField(f.name, _variant_leaves(f.dataType)) for f in shape])
+    return VariantType()
 
-def conform(item: dict) -> tuple:
-    """An object in the fixed schema. Whatever has the wrong shape is null, and only that."""
-    return (
-        _record(item.get("allowed_amount_file"), FILE_FIELDS),
-        _records(item.get("in_network_files"), FILE_FIELDS),
-        _records(item.get("reporting_plans"), PLAN_FIELDS),
-    )
 
+def _text_leaves(value: Column, shape: DataType) -> Column:
+    if isinstance(shape, ArrayType):
+        return F.transform(value, lambda element: _text_leaves(element, shape.elementType))
+    if isinstance(shape, StructType):
+        fields = (_text_leaves(value[f.name], f.dataType).alias(f.name) for f in shape)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return F.when(json_type(value).isin("string", "number"), value.cast("string"))
 
-def one_line(text: str) -> str:
-    """Valid JSON without its line breaks, which can stand only between tokens."""
-    return LINE_BREAK.sub("", text) if "\n" in text or "\r" in text else text
-
-
-class _Cursor:
-    """A position in a text that is read block by block."""
-
-    def __init__(self, source: io.TextIOBase, block_chars: int):
-        self._source, self._block_chars = source, block_chars
-        self._decode = _decoder().raw_decode
-        self._text, self._at, self._ended = "", 0, False
-
-    def _read_on(self) -> None:
-        rest = self._text[self._at :]
-        block = self._source.read(max(self._block_chars, len(rest)))
-        self._text, self._at, self._ended = rest + block, 0, not block
-
-    def peek(self) -> str:
-        """The next character after white space; empty at the end."""
-        while True:
-            self._at = SPACE.match(self._text, self._at).end()
-            if self._at < len(self._text) or self._ended:
-                return self._text[self._at : self._at + 1]
-            self._read_on()
-
-    def take(self, *expected: str) -> str:
-        found = self.peek()
-        if found not in expected:
-            raise ValueError(f"expected one of {expected}")
-        self._at += 1
-        return found
-
-    def value(self) -> tuple[Any, str]:
-        """The next value and its text."""
-        self.peek()
-        while True:
-            safe_end = len(self._text) - (0 if self._ended else LONGEST_TOKEN)
-            try:
-                value, end = self._decode(self._text, self._at)
-            except json.JSONDecodeError as error:
-                may_go_on = error.pos > safe_end or error.msg.startswith("Unterminated string")
-                if self._ended or not may_go_on:
-                    raise
-            else:
-                if end <= safe_end:
-                    start, self._at = self._at, end
-                    return value, self._text[start:end]
-            self._read_on()
-
-    def members(self, opening: str, closing: str) -> Iterator[None]:
-        """Pause before each member of an array or object, for the caller to consume it."""
-        self.take(opening)
-        if self.peek() == closing:
-            self.take(closing)
-            return
-        yield
-        while self.take(",", closing) == ",":
-            yield
-
-
-def _structure(cursor: _Cursor) -> Iterator[tuple[Any, str]]:
-    """The elements of the first top-level structure array. The rest is only checked."""
-    found = False
-    if cursor.peek() == "{":
-        for _ in cursor.members("{", "}"):
-            key, _ = cursor.value()
-            if type(key) is not str:
-                raise ValueError("expected a key")
-            cursor.take(":")
-            if key == STRUCTURE_KEY and not found and cursor.peek() == "[":
-                found = True
-                yield from (cursor.value() for _ in cursor.members("[", "]"))
-            else:
-                _skip(cursor)
-    else:
-        _skip(cursor)
-    cursor.take("")
-    if not found:
-        raise Unreadable("no_structure")
-
-
-def _skip(cursor: _Cursor) -> None:
-    for _ in cursor.members("[", "]") if cursor.peek() == "[" else [None]:
-        cursor.value()
-
-
-def scan_document(
-    stream: BinaryIO, zipped: bool, block_chars: int = BLOCK_CHARS
-) -> Iterator[tuple[dict, str]]:
-    """Each object of a document with its text, holding only one block in memory.
-
-    Raises ``Unreadable`` as soon as a fault shows, which may be after the last object.
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def conform_json(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
+    """``cast_json`` for the fixed schema, whose text fields take strings and numbers only.
+
+    A text that fits the schema goes straight into it. Only the others take the slower way
+    through a variant, where the type of each value can be seen.
     """
-    start = stream.read(len(GZIP_MAGIC))
-    if not start:
-        raise Unreadable("empty")
-    if (start == GZIP_MAGIC) != zipped:
-        raise Unreadable("wrong_compression")
-    stream.seek(0)
-    content = gzip.GzipFile(fileobj=stream, mode="rb") if zipped else stream
-    cursor = _Cursor(io.TextIOWrapper(content, "utf-8", newline=""), block_chars)
-    try:
-        yield from (element for element in _structure(cursor) if isinstance(element[0], dict))
-    except (ValueError, RecursionError, EOFError, zlib.error, gzip.BadGzipFile) as fault:
-        raise Unreadable("broken") from fault
+    configured(rows.sparkSession)
+    wanted = _envelope_type(shape).add("misfit", "string")
+    options = STRICT_SYNTAX | {"columnNameOfCorruptRecord": "misfit"}
+    direct = F.from_json(F.when(~text.rlike(NOT_TEXT), _envelope(text)), wanted, options)
+    variant = F.try_parse_json(_envelope(numbers_as_text(text)))
+    parsed = F.coalesce(
+        _once(direct, lambda value: F.when(value.misfit.isNull(), value)),
+        _once(variant.try_cast(_variant_leaves(wanted)), lambda value: _text_leaves(value, wanted)),
+    )
+    return _opened(rows, text, parsed).drop("misfit")

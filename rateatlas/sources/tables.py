@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from rateatlas.schemas import OBJECT
+from rateatlas.settings import configured
 
 OBJECT_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in OBJECT)
 
@@ -28,7 +29,7 @@ BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return configured(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from rateatlas.runtime import scratch_path
 from rateatlas.schemas import INSURER_MONTH
+from rateatlas.settings import configured
 from rateatlas.sources.hadoop import Folder
 from rateatlas.sources.store import KeyedTable, Table
 
@@ -28,7 +29,7 @@ class Warehouse:
     """An output root. Without a path it is a scratch folder that ends with the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+        self.spark = configured(spark)
         self.root = Folder(spark, root or scratch_path(spark, "warehouse")).uri
 
     @property

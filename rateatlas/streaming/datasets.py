@@ -9,16 +9,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rateatlas.jobs.datasets import Delivery, extend_index, extend_plans
 from rateatlas.jobs.upserts import upsert_objects
-from rateatlas.operators.index import INDEX_KEY, linked_files
-from rateatlas.operators.links import PLAN_ROW_FIELDS, dated, links
+from rateatlas.operators.index import BY_FILE_NAME, INDEX_KEY, complete_index, first_document
+from rateatlas.operators.links import PLAN_ROW_FIELDS, dated, files_with_plans, listings, plan_rows
 from rateatlas.operators.lookup import in_state, match_files_to_plans, of_type
-from rateatlas.runtime import cached, side_by_side
+from rateatlas.runtime import side_by_side
 from rateatlas.schemas import DOCUMENT
 from rateatlas.sources.chunks import objects_of, parse_chunks
-from rateatlas.sources.store import Partition, Table
+from rateatlas.sources.store import Table
 from rateatlas.sources.tables import OBJECT_COLUMNS
-from rateatlas.sources.warehouse import Warehouse, variant
-from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, slim
+from rateatlas.sources.warehouse import Warehouse
+from rateatlas.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Pace,
+    counting_undated,
+    from_same_stream,
+    run_stream,
+    slim,
+)
+from rateatlas.streaming.state import first_sightings
 
 # A state and a plan text.
 Lookup = tuple[str, str]
@@ -30,14 +38,22 @@ FILE_NAME_COLUMNS = "insurer string, reporting_month string, network_file_name s
 def stream_index(
     objects: DataFrame, warehouse: Warehouse, processed_at: datetime, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Add each URL to its month's index when it first arrives."""
+    """Add each URL to its month's index when it first arrives.
+
+    The stream remembers what it has added. It reads the index only if other jobs wrote to it too.
+    """
     index = warehouse.index()
 
-    def load_batch(batch: DataFrame, load: str) -> None:
-        extend_index(Delivery.of(batch), index, processed_at, load)
+    def load_batch(new_rows: DataFrame, load: str) -> None:
+        if all(from_same_stream(load, earlier) for earlier in index.loads()):
+            index.append(new_rows, load)
+        else:
+            index.append_missing(new_rows, INDEX_KEY, load)
 
-    needed = slim(objects, [*DOCUMENT, "landed_at"], "plan_id")
-    return run_stream(needed, "index", warehouse, pace, load_batch)
+    needed = counting_undated(slim(objects, [*DOCUMENT, "landed_at"], "plan_id"))
+    urls = first_sightings(listings(dated(needed)), INDEX_KEY, first_document())
+    rows = complete_index(urls.withColumn("date_index_processed", F.lit(processed_at)))
+    return run_stream(rows, "index", warehouse, pace, load_batch, "update")
 
 
 def stream_plans(
@@ -47,23 +63,27 @@ def stream_plans(
     plan = warehouse.plan()
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        extend_plans(Delivery.of(batch), plan, load)
+        plan.append(plan_rows(batch), load)
 
-    needed = slim(objects, list(DOCUMENT), *PLAN_ROW_FIELDS)
+    needed = counting_undated(slim(objects, list(DOCUMENT), *PLAN_ROW_FIELDS))
     return run_stream(needed, "plan", warehouse, pace, load_batch)
 
 
 def _complete_result(result: Table, files: Table, plans: Table, lookup: Lookup) -> None:
     """For each load that files and plans have and the result lacks, add the pairs it completed.
 
-    Those are the pairs with a new plan row, and the pairs of an old plan row and a new file.
+    Those are the pairs with a new plan row, and the pairs of an old plan row and a new file. A
+    plan row comes with its file, so old ones are read only where a new file has an old name.
     """
+    state, _ = lookup
     due = set(files.loads()) - set(result.loads())
     for load in filter(due.__contains__, plans.loads()):
         new_files, old_files = files.read_load(load), files.read(plans.partitions(load), load)
-        new_plans, old_plans = plans.read_load(load), plans.read(files.partitions(load), load)
+        old_names = in_state(old_files, state).select(*BY_FILE_NAME)
+        namesakes = new_files.join(old_names, BY_FILE_NAME, "left_semi")
+        new_plans, old_plans = plans.read_load(load), plans.read(plans.partitions_of(namesakes), load)
         of_new_plans = match_files_to_plans(old_files.union(new_files), new_plans, *lookup)
-        of_old_plans = match_files_to_plans(new_files, old_plans, *lookup)
+        of_old_plans = match_files_to_plans(namesakes, old_plans, *lookup)
         result.append(of_new_plans.union(of_old_plans), load)
 
 
@@ -74,36 +94,41 @@ def stream_result(
     plan_text: str,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Pair the state's files with the type's plan rows, whichever of the two arrives first."""
-    name = variant("result", state, plan_text)
-    by_month = ["reporting_month"]
-    files = warehouse.table(f"{name}.files", f"{FILE_NAME_COLUMNS}, url string", by_month)
+    """Pair the state's files with the type's plan rows, whichever of the two arrives first.
+
+    Both sides must be kept for good. They are kept as Parquet, where a plan row costs a fraction
+    of what it does in the state of a stream-stream join, and where a hot file name can be split.
+    """
+    result, by_month = warehouse.result(state, plan_text), ["reporting_month"]
+    files = warehouse.table(f"{result.name}.files", f"{FILE_NAME_COLUMNS}, url string", by_month)
     plans = warehouse.table(
-        f"{name}.plans", f"{FILE_NAME_COLUMNS}, plan_name string, plan_id string", by_month
+        f"{result.name}.plans", f"{FILE_NAME_COLUMNS}, plan_name string, plan_id string", by_month
     )
-    result = warehouse.result(state, plan_text)
 
-    def load_batch(batch: DataFrame, load: str) -> None:
-        listed = in_state(linked_files(batch), state).withColumnRenamed("file_url", "url")
-        rows = of_type(in_state(links(dated(batch), "plan_id", "plan_name"), state), plan_text)
+    def load_batch(listed: DataFrame, load: str) -> None:
+        urls = listed.select(*files.schema.names).distinct()
+        rows = of_type(listed.select("*", F.inline("plans")), plan_text)
         side_by_side(
-            batch.sparkSession,
-            lambda: files.append_missing(listed, INDEX_KEY, load),
+            listed.sparkSession,
+            lambda: files.append_missing(urls, INDEX_KEY, load),
             lambda: plans.append(rows, load),
         )
         _complete_result(result, files, plans, (state, plan_text))
 
-    needed = slim(objects, list(DOCUMENT), "plan_id", "plan_name")
-    return run_stream(needed, name, warehouse, pace, load_batch)
+    listed = in_state(files_with_plans(dated(objects), "plan_id", "plan_name"), state)
+    needed = listed.select(*files.schema.names, "plans")
+    return run_stream(needed, result.name, warehouse, pace, load_batch)
 
 
 def stream_current_objects(
     objects: DataFrame, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Upsert each arriving batch into the table of current objects."""
-    return run_stream(
-        objects, "current_objects", warehouse, pace, lambda batch, _: upsert_objects(batch, warehouse)
-    )
+
+    def load_batch(batch: DataFrame, _: str) -> None:
+        upsert_objects(batch, warehouse)
+
+    return run_stream(objects, "current_objects", warehouse, pace, load_batch)
 
 
 def broken_chunks(warehouse: Warehouse) -> Table:
@@ -133,9 +158,8 @@ def stream_objects(
     objects, broken = chunk_objects(warehouse), broken_chunks(warehouse)
 
     def load_batch(parsed: DataFrame, load: str) -> None:
-        with cached(parsed):
-            objects.append(objects_of(parsed), load)
-            _set_aside(parsed, broken, load)
+        objects.append(objects_of(parsed), load)
+        _set_aside(parsed, broken, load)
 
     return run_stream(parse_chunks(chunks, CHUNK), "objects", warehouse, pace, load_batch)
 
@@ -160,14 +184,13 @@ def stream_datasets(
             _complete_result(result, index, plan, lookup)
 
     def load_batch(parsed: DataFrame, load: str) -> None:
-        with cached(parsed):
-            delivery = Delivery.of(objects_of(parsed))
-            side_by_side(
-                parsed.sparkSession,
-                lambda: extend_index(delivery, index, processed_at, load),
-                lambda: extend_plans(delivery, plan, load),
-                lambda: _set_aside(parsed, broken, load),
-            )
+        delivery = Delivery.of(objects_of(parsed))
+        side_by_side(
+            parsed.sparkSession,
+            lambda: extend_index(delivery, index, processed_at, load),
+            lambda: extend_plans(delivery, plan, load),
+            lambda: _set_aside(parsed, broken, load),
+        )
         complete_results()
 
     complete_results()

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rateatlas.functions.urls import file_name
 from rateatlas.operators.links import listings
 from rateatlas.operators.lookup import requested_links
-from rateatlas.schemas import DOCUMENT
 from rateatlas.sources.store import Table
 from rateatlas.sources.warehouse import Warehouse
-from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, slim
+from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
+from rateatlas.streaming.state import first_sightings
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
 ROW_BITS = 33
@@ -40,21 +40,20 @@ def stream_ids(
     """Give each linked URL a lasting numeric id. Ids are counted, as hashes could collide."""
     ids = file_ids(warehouse)
 
-    def load_batch(batch: DataFrame, load: str) -> None:
-        last_id = ids.read().agg(F.max("file_id")).first()[0] or 0
-        urls = listings(batch).where(F.col("url").isNotNull()).select("url").distinct()
-        with ids.missing(urls, ["url"]) as new_urls:
-            numbered = _number_from(new_urls, last_id + 1)
-            ids.append(numbered.withColumn("network_file_name", file_name("url")), load)
+    def load_batch(new_urls: DataFrame, load: str) -> None:
+        last_id = ids.counters()["ids_used"]
+        numbered = _number_from(new_urls, last_id + 1)
+        highest_id = numbered.agg(F.max("file_id")).first()[0] or last_id
+        named = numbered.withColumn("network_file_name", file_name("url"))
+        ids.append(named, load, ids_used=highest_id - last_id)
 
-    return run_stream(slim(objects, [], "plan_id"), "file_ids", warehouse, pace, load_batch)
+    urls = first_sightings(listings(objects).where(F.col("url").isNotNull()), ["url"])
+    return run_stream(urls, "file_ids", warehouse, pace, load_batch, "update")
 
 
 def alerts(warehouse: Warehouse) -> Table:
     return warehouse.table(
-        "alerts",
-        "request_id bigint, insurer string, url string, network_file_name string",
-        ["insurer"],
+        "alerts", "request_id bigint, insurer string, url string, network_file_name string"
     )
 
 
@@ -66,14 +65,13 @@ def stream_alerts(
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Alert each standing request once per matching URL that the stored index does not hold."""
-    sent = alerts(warehouse)
-    file, alert = ["insurer", "url"], ["request_id", "insurer", "url"]
-    indexed = stored_index.select(*file).distinct()
+    sent, file = alerts(warehouse), ["insurer", "url"]
 
-    def load_batch(batch: DataFrame, load: str) -> None:
-        matches = requested_links(batch, requests).select(*alert).distinct()
+    def load_batch(matches: DataFrame, load: str) -> None:
+        # Narrowed to the batch's files first, the stored index is scanned but not shuffled.
+        indexed = stored_index.join(matches, file, "left_semi").select(*file).distinct()
         due = matches.join(indexed, file, "left_anti")
-        sent.append_missing(due.withColumn("network_file_name", file_name("url")), alert, load)
+        sent.append(due.withColumn("network_file_name", file_name("url")), load)
 
-    needed = slim(objects, list(DOCUMENT), "plan_id", "plan_name")
-    return run_stream(needed, "alerts", warehouse, pace, load_batch)
+    new_matches = first_sightings(requested_links(objects, requests), ["request_id", *file])
+    return run_stream(new_matches, "alerts", warehouse, pace, load_batch, "update")

@@ -1,8 +1,9 @@
-"""Streams that keep running figures on landing, exact however late or often rows arrive."""
+"""Streams that keep running figures on landing, exact however late or often rows arrive.
 
-from collections.abc import Callable, Sequence
+Spark's state store holds the figures. Each batch upserts those that changed into a table.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,65 +12,27 @@ from rateatlas.functions.months import month_folder
 from rateatlas.functions.objects import URLS, link_count, plan_count
 from rateatlas.operators.links import dated
 from rateatlas.operators.skew import join_hot
-from rateatlas.runtime import cached
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
 from rateatlas.sources.chunks import measure_chunks
 from rateatlas.sources.store import KeyedTable
 from rateatlas.sources.warehouse import Warehouse
 from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
+from rateatlas.streaming.state import once_per
 
-MINUTE = 60_000_000
-HOUR = 60 * MINUTE
-SESSION_GAP = 30 * MINUTE
-# Tables that are keyed by landing time have one partition for each period of this length.
-PERIOD = 28 * 24 * HOUR
+SESSION_GAP_MINUTES = 30
 
 
-def _floor(time: Column | str, microseconds: int) -> Column:
-    """The start of the time's interval, counted from the epoch and so free of any time zone."""
-    since_epoch = F.unix_micros(time)
-    return since_epoch - F.pmod(since_epoch, microseconds)
-
-
-def _period(time: Column | str) -> Column:
-    return (_floor(time, PERIOD) / PERIOD).cast("bigint").cast("string")
-
-
-def _folded(**rules: Callable[[str], Column]) -> list[Column]:
-    return [rule(name).alias(name) for name, rule in rules.items()]
-
-
-def _keep_totals(
-    objects: DataFrame,
-    contributions: Callable[[DataFrame], DataFrame],
-    combine: Sequence[Column],
-    totals: KeyedTable,
-    warehouse: Warehouse,
-    pace: Pace,
+def _keep_current(
+    figures: DataFrame, table: KeyedTable, warehouse: Warehouse, pace: Pace
 ) -> StreamingQuery:
-    """Fold the ``contributions`` of each object into ``totals``, once per ``object_id``.
-
-    A redelivery repeats the landing time along with the id, so the ids seen before need only be
-    looked up in the periods in which the batch's objects landed.
-    """
-    seen = warehouse.table(f"{totals.name}.seen", "object_id bigint, period string", ["period"])
-
-    def load_batch(batch: DataFrame, load: str) -> None:
-        with seen.missing(batch.distinct(), ["object_id"]) as unseen, cached(unseen) as fresh:
-            totals.merge(contributions(fresh).groupBy(*totals.key).agg(*combine), combine, load)
-            seen.append(fresh, load)
-
-    with_period = objects.withColumn("period", _period("landed_at"))
-    return run_stream(with_period, totals.name, warehouse, pace, load_batch)
+    return run_stream(figures, table.name, warehouse, pace, table.upsert, "update")
 
 
 def landing_rate(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table(
         "landing_rate",
-        """insurer string, hour_start timestamp, objects bigint, links bigint,
-        empty_objects bigint, period string""",
+        "insurer string, hour_start timestamp, objects bigint, links bigint, empty_objects bigint",
         ["insurer", "hour_start"],
-        ["period"],
     )
 
 
@@ -77,19 +40,18 @@ def stream_rate(
     objects: DataFrame, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Count objects and their links per insurer and UTC hour of landing."""
-
-    def contributions(fresh: DataFrame) -> DataFrame:
-        return fresh.withColumns(
-            {
-                "hour_start": F.timestamp_micros(_floor("landed_at", HOUR)),
-                "objects": F.lit(1),
-                "empty_objects": (F.col("links") == 0).cast("int"),
-            }
-        )
-
     needed = objects.select("object_id", "insurer", "landed_at", link_count().alias("links"))
-    combine = _folded(objects=F.sum, links=F.sum, empty_objects=F.sum)
-    return _keep_totals(needed, contributions, combine, landing_rate(warehouse), warehouse, pace)
+    hours = (
+        once_per(needed, ["object_id"])
+        .groupBy("insurer", F.window("landed_at", "1 hour"))
+        .agg(
+            F.count("*").alias("objects"),
+            F.sum("links").alias("links"),
+            F.count_if(F.col("links") == 0).alias("empty_objects"),
+        )
+        .withColumn("hour_start", F.col("window.start"))
+    )
+    return _keep_current(hours, landing_rate(warehouse), warehouse, pace)
 
 
 def file_usage(warehouse: Warehouse) -> KeyedTable:
@@ -106,51 +68,33 @@ def stream_usage(
     objects: DataFrame, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Count the objects and links that refer to each URL of an insurer and month."""
-
-    def contributions(fresh: DataFrame) -> DataFrame:
-        # The list is sorted, so a URL that an object repeats follows itself.
-        repeated = F.col("url").eqNullSafe(F.get("urls", F.col("at") - 1))
-        return (
-            fresh.select("*", F.posexplode("urls").alias("at", "url"))
-            .where(F.col("url").isNotNull())
-            .withColumns(
-                {
-                    "objects": (~repeated).cast("int"),
-                    "first_landed_at": F.col("landed_at"),
-                    "last_landed_at": F.col("landed_at"),
-                }
-            )
-        )
-
+    origin = [*INSURER_MONTH, "landed_at"]
     needed = dated(objects.where(link_count() > 0)).select(
-        "object_id",
-        *INSURER_MONTH,
-        "landed_at",
-        plan_count().alias("links"),
-        F.sort_array(URLS).alias("urls"),
+        "object_id", *origin, plan_count().alias("plans"), F.sort_array(URLS).alias("urls")
     )
-    combine = _folded(objects=F.sum, links=F.sum, first_landed_at=F.min, last_landed_at=F.max)
-    return _keep_totals(needed, contributions, combine, file_usage(warehouse), warehouse, pace)
-
-
-def _session_figures() -> list[Column]:
-    return _folded(
-        session_start=F.min,
-        session_end=F.max,
-        objects=F.sum,
-        first_object_no=F.min,
-        last_object_no=F.max,
+    # The list is sorted, so a URL that an object repeats follows itself.
+    repeated = F.col("url").eqNullSafe(F.get("urls", F.col("at") - 1))
+    usage = (
+        once_per(needed, ["object_id"])
+        .select("*", F.posexplode("urls").alias("at", "url"))
+        .where(F.col("url").isNotNull())
+        .groupBy(*INSURER_MONTH, "url")
+        .agg(
+            F.count_if(~repeated).alias("objects"),
+            F.sum("plans").alias("links"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
     )
+    return _keep_current(usage, file_usage(warehouse), warehouse, pace)
 
 
 def _landing_slots(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table(
         "landing_slots",
-        """insurer string, index_file_name string, slot bigint, session_start timestamp,
-        session_end timestamp, objects bigint, first_object_no bigint, last_object_no bigint,
-        period string""",
+        """insurer string, index_file_name string, slot timestamp, first_at timestamp,
+        last_at timestamp, objects bigint, first_object_no bigint, last_object_no bigint""",
         [*DOCUMENT, "slot"],
-        ["period"],
     )
 
 
@@ -160,36 +104,41 @@ def stream_sessions(
     """Track each document's landing in slots as long as the gap that ends a session.
 
     No session can end within a slot, so one row per slot is all that ``landing_sessions`` needs.
+    A session window would not do: it gives its results only once late rows no longer count.
     """
-
-    def contributions(fresh: DataFrame) -> DataFrame:
-        return fresh.withColumns(
-            {
-                "slot": _floor("landed_at", SESSION_GAP),
-                "session_start": F.col("landed_at"),
-                "session_end": F.col("landed_at"),
-                "objects": F.lit(1),
-                "first_object_no": F.col("object_no"),
-                "last_object_no": F.col("object_no"),
-            }
-        )
-
     needed = objects.select("object_id", *DOCUMENT, "object_no", "landed_at")
-    slots = _landing_slots(warehouse)
-    return _keep_totals(needed, contributions, _session_figures(), slots, warehouse, pace)
+    slots = (
+        once_per(needed, ["object_id"])
+        .groupBy(*DOCUMENT, F.window("landed_at", f"{SESSION_GAP_MINUTES} minutes"))
+        .agg(
+            F.min("landed_at").alias("first_at"),
+            F.max("landed_at").alias("last_at"),
+            F.count("*").alias("objects"),
+            F.min("object_no").alias("first_object_no"),
+            F.max("object_no").alias("last_object_no"),
+        )
+        .withColumn("slot", F.col("window.start"))
+    )
+    return _keep_current(slots, _landing_slots(warehouse), warehouse, pace)
 
 
 def landing_sessions(warehouse: Warehouse) -> DataFrame:
     """The bursts in which each document has landed so far."""
     in_time = Window.partitionBy(*DOCUMENT).orderBy("slot")
-    pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_time))
+    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))
     return (
         _landing_slots(warehouse)
         .read()
-        .withColumn("opens", pause > SESSION_GAP)
+        .withColumn("opens", pause > SESSION_GAP_MINUTES * 60_000_000)
         .withColumn("session", F.count_if("opens").over(in_time))
         .groupBy(*DOCUMENT, "session")
-        .agg(*_session_figures())
+        .agg(
+            F.min("first_at").alias("session_start"),
+            F.max("last_at").alias("session_end"),
+            F.sum("objects").alias("objects"),
+            F.min("first_object_no").alias("first_object_no"),
+            F.max("last_object_no").alias("last_object_no"),
+        )
         .drop("session")
     )
 
@@ -215,7 +164,10 @@ def stream_completion(
     pace: Pace = UNTIL_CAUGHT_UP,
     chunk_size: int = CHUNK_SIZE,
 ) -> StreamingQuery:
-    """Remember each chunk's first whole write, and judge anew the documents a batch touches."""
+    """Remember each chunk's first whole write, and judge anew the documents a batch touches.
+
+    State is kept per chunk, so a document with millions of them is spread over all tasks.
+    """
     progress = _document_progress(warehouse)
     seen = warehouse.keyed_table(
         "document_progress.chunks",
@@ -235,23 +187,18 @@ def stream_completion(
     ]
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        earliest = _folded(first=F.min)
-        seen.merge(batch.groupBy(*seen.key).agg(*earliest), earliest, load)
+        seen.upsert(batch, load)
         touched = seen.read_load(load).select(*progress.key).distinct()
-        theirs = join_hot(seen.read(seen.partitions_of(touched)), touched, progress.key)
+        theirs = join_hot(seen.read(seen.partitions(load)), touched, progress.key)
         progress.upsert(theirs.groupBy(*progress.key).agg(*figures), load)
 
-    labelled = chunks.withColumn("label", chunk_label("chunk_name")).where(
-        closing | number.isNotNull()
-    )
-    writes = (
-        measure_chunks(labelled, [*DOCUMENT, "label", "landed_at", "write_id"])
+    labelled = chunks.withColumns(
+        {"label": chunk_label("chunk_name"), "month": month_folder("index_file_name")}
+    ).where(closing | number.isNotNull())
+    first_writes = (
+        measure_chunks(labelled, [*seen.key, "landed_at", "write_id"])
         .where(F.col("elements").isNotNull())
-        .select(
-            *DOCUMENT,
-            "label",
-            month_folder("index_file_name").alias("month"),
-            F.struct("landed_at", "write_id", "elements").alias("first"),
-        )
+        .groupBy(*seen.key)
+        .agg(F.min(F.struct("landed_at", "write_id", "elements")).alias("first"))
     )
-    return run_stream(writes, progress.name, warehouse, pace, load_batch)
+    return run_stream(first_writes, progress.name, warehouse, pace, load_batch, "update")

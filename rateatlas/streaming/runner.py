@@ -1,23 +1,27 @@
 """Starting, pacing and ending streams.
 
-Objects may come weeks late and must still count, so no watermark could ever release state. The
-streams therefore keep their state in partitioned tables, of which a batch reads only the months
-it touches. Every batch writes under a load name that stays the same when the batch is replayed,
-and a table takes each name once.
+Every batch is written under a load name that stays the same when the batch is replayed, and a
+table takes each name once. Together with Spark's checkpoint that stores each row exactly once.
 """
 
+import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from rateatlas.functions.months import is_dated
 from rateatlas.functions.objects import URLS, plans_with
-from rateatlas.runtime import many_small_files
+from rateatlas.runtime import cached
 from rateatlas.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -35,26 +39,15 @@ CONTINUOUSLY = Pace(interval="5 seconds")
 ONE_BATCH = Pace(interval="3650 days", single_batch=True)
 
 
-def run_writer(
-    writer: DataStreamWriter, name: str, warehouse: Warehouse, pace: Pace
-) -> StreamingQuery:
-    """Run a stream under ``name``, resuming from that name's checkpoint."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with many_small_files(warehouse.spark):
-        query = (
-            writer.outputMode("append")
-            .queryName(name)
-            .option("checkpointLocation", warehouse.checkpoint(name))
-            .trigger(**trigger)
-            .start()
-        )
-        if pace.single_batch:
-            while query.isActive and not query.status["message"].startswith("Waiting"):
-                time.sleep(0.05)
-            query.stop()
-        if pace.single_batch or not pace.interval:
-            query.awaitTermination()
-    return query
+@contextmanager
+def _adaptive_as(session: SparkSession, model: SparkSession) -> Iterator[None]:
+    """Stateful streams turn adaptive execution off. A batch's joins and writes need it back."""
+    own = session.conf.get(ADAPTIVE_SETTING)
+    session.conf.set(ADAPTIVE_SETTING, model.conf.get(ADAPTIVE_SETTING))
+    try:
+        yield
+    finally:
+        session.conf.set(ADAPTIVE_SETTING, own)
 
 
 def run_stream(
@@ -63,15 +56,40 @@ def run_stream(
     warehouse: Warehouse,
     pace: Pace,
     handle: Callable[[DataFrame, str], None],
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle(batch, load name)`` for each batch of ``rows``."""
+    """Call ``handle(batch, load name)`` for each batch, resuming from the checkpoint ``name``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The id lasts as long as the checkpoint, and batch numbers start anew only with a new one.
         query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-        handle(batch, f"{name}/{query_id}/{batch_id}")
+        # Spark can cache a sorted batch only under a projection, which the added column provides.
+        with cached(batch.withColumn("batch_id", F.lit(batch_id))) as held:
+            # Counting runs the batch once and in full, which its state needs even on a replay.
+            log.info("Stream %s: batch %d has %d rows", name, batch_id, held.count())
+            with _adaptive_as(batch.sparkSession, warehouse.spark):
+                handle(held, f"{name}/{query_id}/{batch_id}")
 
-    return run_writer(rows.writeStream.foreachBatch(on_batch), name, warehouse, pace)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    query = (
+        rows.writeStream.foreachBatch(on_batch)
+        .outputMode(output_mode)
+        .queryName(name)
+        .option("checkpointLocation", warehouse.checkpoint(name))
+        .trigger(**trigger)
+        .start()
+    )
+    if pace.single_batch:
+        while query.isActive and not query.status["message"].startswith("Waiting"):
+            time.sleep(0.05)
+        query.stop()
+    if pace.single_batch or not pace.interval:
+        query.awaitTermination()
+    return query
+
+
+def from_same_stream(load: str, other_load: str) -> bool:
+    return load.rpartition("/")[0] == other_load.rpartition("/")[0]
 
 
 def slim(objects: DataFrame, columns: list[str], *plan_fields: str) -> DataFrame:
@@ -84,3 +102,14 @@ def slim(objects: DataFrame, columns: list[str], *plan_fields: str) -> DataFrame
         F.arrays_zip(F.col(URLS).alias("location")).alias("in_network_files"),
         plans_with(*plan_fields).alias("reporting_plans"),
     )
+
+
+def counting_undated(objects: DataFrame) -> DataFrame:
+    """Report each batch's ``undated_rows`` in the stream's progress, where listeners get it."""
+    return objects.observe("input", F.count_if(~is_dated("index_file_name")).alias("undated_rows"))
+
+
+def undated_rows(query: StreamingQuery) -> int:
+    """The undated rows that the stream's recent batches left out."""
+    observed = (progress.observedMetrics.get("input") for progress in query.recentProgress)
+    return sum(metrics["undated_rows"] for metrics in observed if metrics)

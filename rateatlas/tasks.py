@@ -1,11 +1,11 @@
-"""The few places where Python runs on executors all go through here, in Arrow batches."""
+"""Help for the few steps that run Python on executors, always in Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -14,43 +14,14 @@ import rateatlas
 # Task code travels with the task, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(rateatlas)
 
-ROWS_PER_BATCH = 1000
 
-
-def _struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def expand_rows(
+def map_batches(
     rows: DataFrame,
-    keep: Sequence[Column | str],
-    produce: Callable[..., Iterable[tuple]],
-    arguments: Sequence[Column | str],
-    schema: StructType | str,
+    transform: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType,
 ) -> DataFrame:
-    """For each row, the tuples of ``produce(*arguments)`` next to the row's ``keep`` columns.
-
-    Output leaves in small batches, so one row may yield more than fits in memory.
-    """
-    added = _struct(schema)
-    added_type = to_arrow_type(added)
-    output = StructType([*rows.select(*keep).schema, *added])
-    names, kept = output.names, len(keep)
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            produced = (
-                (position, values)
-                for position, inputs in enumerate(zip(*batch.columns[kept:]))
-                for values in produce(*(scalar.as_py() for scalar in inputs))
-            )
-            while part := list(islice(produced, ROWS_PER_BATCH)):
-                positions, values = zip(*part)
-                carried = [column.take(pa.array(positions)) for column in batch.columns[:kept]]
-                yield pa.record_batch(carried + pa.array(values, added_type).flatten(), names)
-
-    inputs = rows.select(*keep, *arguments)
-    return inputs.toDF(*(f"c{n}" for n in range(len(inputs.columns)))).mapInArrow(expand, output)
+    """The batches that ``transform`` makes of each batch of ``rows``."""
+    return rows.mapInArrow(lambda batches: chain.from_iterable(map(transform, batches)), schema)
 
 
 def solve_groups(
@@ -58,13 +29,13 @@ def solve_groups(
     group: Sequence[str],
     solve: Callable[..., Iterable[tuple]],
     arguments: Sequence[str],
-    schema: StructType | str,
+    schema: str,
 ) -> DataFrame:
     """For each group, the tuples of ``solve(*arguments)``, each argument a list of values.
 
     A group is held in memory, so its size must have been checked: see ``split_by_size``.
     """
-    added = _struct(schema)
+    added = StructType.fromDDL(schema)
     added_type = to_arrow_type(added)
     output = StructType([*rows.select(*group).schema, *added])
     names = output.names

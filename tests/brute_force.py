@@ -7,7 +7,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
-from rateatlas.schemas import FILE_FIELDS, PLAN_FIELDS
+from rateatlas.schemas import FILE_FIELDS, OBJECT_FIELDS, PLAN_FIELDS
 
 
 def month_of(name: str) -> str | None:
@@ -49,6 +49,13 @@ def _shaped(value, shape):
     return None
 
 
+def conformed(elements: list) -> list[dict]:
+    """The objects among ``elements``, in the fixed schema."""
+    a_file, a_plan = dict.fromkeys(FILE_FIELDS, str), dict.fromkeys(PLAN_FIELDS, str)
+    shape = dict(zip(OBJECT_FIELDS, [a_file, [a_file], [a_plan]]))
+    return [each for each in _shaped(elements, [shape]) if each]
+
+
 def read_document(row: dict) -> tuple[str, list[dict] | None]:
     """A fetch's intake status and, if it is readable, its objects."""
     content = row["payload"]
@@ -63,9 +70,7 @@ def read_document(row: dict) -> tuple[str, list[dict] | None]:
         return "broken", None
     if not isinstance(value, dict) or not isinstance(value.get("reporting_structure"), list):
         return "no_structure", None
-    a_file, a_plan = dict.fromkeys(FILE_FIELDS, str), dict.fromkeys(PLAN_FIELDS, str)
-    shape = {"allowed_amount_file": a_file, "in_network_files": [a_file], "reporting_plans": [a_plan]}
-    items = [each for each in _shaped(value["reporting_structure"], [shape]) if each]
+    items = conformed(value["reporting_structure"])
     if not items:
         return "no_objects", items
     return "ok" if month_of(document_name(row)) else "undated", items

@@ -32,6 +32,18 @@ def crash_before_receipt(table: str, after_loads: int = 0):
     return mock.patch.object(Folder, "create_text", create_or_crash)
 
 
+def crash_after_receipt(table: str):
+    """Within the block, the next load of ``table`` succeeds but its writer dies right after."""
+    create_text = Folder.create_text
+
+    def create_and_crash(folder: Folder, name: str, text: str) -> None:
+        create_text(folder, name, text)
+        if folder.uri.endswith(f"/{table}"):
+            raise Crash(table)
+
+    return mock.patch.object(Folder, "create_text", create_and_crash)
+
+
 def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

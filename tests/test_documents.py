@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import Observation
 
 from rateatlas.jobs.export import export_documents
 from rateatlas.jobs.insurers import load_insurers, traced_plans
@@ -22,7 +21,13 @@ from rateatlas.operators.chunk_audits import chunk_gaps
 from rateatlas.plans import documents
 from rateatlas.schemas import OBJECT, OBJECT_FIELDS
 from rateatlas.sources.chunks import read_chunk_files
-from rateatlas.sources.documents import document_files, document_objects, parse_documents
+from rateatlas.sources.documents import (
+    check_documents,
+    cut_documents,
+    document_files,
+    read_documents,
+)
+from rateatlas.sources.parts import document_parts
 from rateatlas.sources.tables import read_objects, read_table
 from tests import brute_force as slow
 from tests.builders import FEBRUARY, JANUARY, START, chunk, document, fetch, frame, item
@@ -48,16 +53,25 @@ def test_readable_documents_give_their_objects_and_the_others_are_counted(spark,
     ]
     assert_same_rows(documents.read_index_documents(spark, data_dir), expected)
 
-    intake = Observation()
-    document_objects(read_table(spark, data_dir, "index_documents"), intake).count()
-    assert intake.get == {"unreadable_documents": len(fetches) - len([*slow.readable(fetches)])}
+    unreadable = read_documents(read_table(spark, data_dir, "index_documents")).unreadable()
+    verdicts = map(slow.read_document, fetches)
+    assert unreadable == Counter(status for status, items in verdicts if items is None)
 
 
-def test_documents_too_large_to_hold_give_the_same_rows(spark, odd_dir):
+def test_documents_of_many_parts_give_the_same_rows(spark, odd_dir):
     source = read_table(spark, odd_dir, "index_documents")
-    assert_same_rows(
-        parse_documents(source, ["fetch_id"], held_chars=500), parse_documents(source, ["fetch_id"])
-    )
+    assert document_parts(source, ["fetch_id"], 300).count() > 5 * source.count()
+    assert_same_rows(read_documents(source, part_bytes=300).items, read_documents(source).items)
+    assert_same_rows(check_documents(source, part_bytes=300), check_documents(source))
+    for in_parts, at_once in zip(cut_documents(source, part_bytes=300), cut_documents(source)):
+        assert_same_rows(in_parts, at_once)
+
+
+def test_landing_keeps_the_text_of_numbers(spark, warehouse):
+    content = b'{"reporting_structure": [{"reporting_plans": [{"plan_id": 1.50, "plan_name": 1e3}]}]}'
+    land_documents(frame(spark, "index_documents", [fetch(content)]), warehouse)
+    plans = landed_objects(warehouse).select("reporting_plans")
+    assert_same_rows(plans, [[[("1.50", None, None, "1e3")]]])
 
 
 def test_intake_audit_judges_every_fetch_and_quarantines_once(spark, data_dir, fetches, warehouse):

@@ -1,110 +1,80 @@
-"""The strict JSON reader. All documents, the corrupted ones too, are made up for the tests."""
+"""Reading JSON into the fixed schema. All texts, the corrupted ones too, are made up."""
 
-import gzip
-import io
 import json
-import tracemalloc
-
-import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-from rateatlas.sources.json_text import Unreadable, conform, one_line, scan_document, whole_array
-from tests.builders import document, item
-
-scalars = st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text()
-values = st.recursive(
-    scalars, lambda inner: st.lists(inner) | st.dictionaries(st.text(), inner), max_leaves=12
-)
-thorough = settings(max_examples=200, deadline=None, database=None, derandomize=True)
-
-
-def scan(content: bytes, zipped: bool = False, block_chars: int = 7) -> list[str]:
-    return [text for _, text in scan_document(io.BytesIO(content), zipped, block_chars)]
-
-
-@thorough
-@given(st.lists(values), values, st.sampled_from([None, 1]), st.booleans(), st.integers(1, 60))
-def test_objects_are_found_wherever_blocks_end(elements, other, indent, escaped, block_chars):
-    whole = {"before": other, "reporting_structure": elements, "after": other}
-    content = json.dumps(whole, indent=indent, ensure_ascii=escaped).encode()
-    texts = [one_line(text) for text in scan(content, block_chars=block_chars)]
-    assert [json.loads(text) for text in texts] == [e for e in elements if isinstance(e, dict)]
-    assert not any("\n" in text for text in texts)
-
-
-@thorough
-@given(st.data())
-def test_a_damaged_document_is_broken_exactly_when_it_is_no_longer_json(data):
-    content = bytearray(document([item(["1"], ["a"]), None, {"n": -1.5e3}]))
-    at = data.draw(st.integers(0, len(content) - 1))
-    content[at : at + 1] = data.draw(st.sampled_from([b"", *map(str.encode, '{}[],:"\\0 ')]))
-    try:
-        json.loads(content)
-    except ValueError:
-        with pytest.raises(Unreadable, match="broken"):
-            scan(bytes(content))
-    else:
-        if b'"reporting_structure"' in content:
-            assert scan(bytes(content))
-
-
-@pytest.mark.parametrize("zipped", [False, True])
-def test_every_cut_is_noticed(zipped):
-    content = document([item(["1"], ["a"]), item()])
-    content = gzip.compress(content) if zipped else content
-    assert len(scan(content, zipped)) == 2
-    for length in range(2, len(content)):
-        with pytest.raises(Unreadable, match="broken"):
-            scan(content[:length], zipped)
-
-
-def test_only_the_first_top_level_array_counts():
-    content = rb"""{"old": {"reporting_structure": [{"a": 0}]}, "note": "\"reporting_structure\":[",
-        "reporting_structure": [{"a": 1}], "reporting_structure": [{"a": 2}]}"""
-    assert scan(content) == ['{"a": 1}']
-
-
-def test_gzip_may_have_several_members():
-    content = document([item()] * 3)
-    assert len(scan(gzip.compress(content[:50]) + gzip.compress(content[50:]), True)) == 3
-
-
-def test_memory_does_not_grow_with_the_document():
-    content = gzip.compress(document([item(["1"], ["x" * 2000])] * 30_000), compresslevel=1)
-    tracemalloc.start()
-    objects = sum(1 for _ in scan_document(io.BytesIO(content), True))
-    peak = tracemalloc.get_traced_memory()[1]
-    tracemalloc.stop()
-    assert objects == 30_000
-    assert peak < 10 * 2**20
-
-
-def test_a_failing_disk_is_not_mistaken_for_a_broken_document():
-    class FailingDisk(io.BytesIO):
-        def read1(self, size=-1):
-            raise OSError("connection lost")
-
-    with pytest.raises(OSError, match="connection lost"):
-        list(scan_document(FailingDisk(document([item()])), False))
-
-
-def test_numbers_keep_their_text_and_other_shapes_become_null():
-    (parsed,) = whole_array(
-        rb"""[{"reporting_plans": [{"plan_id": 1.50, "plan_id_type": 1e3, "plan_name": "\ud800"},
-        {"plan_id": true, "plan_name": {}, "plan_id_type": "a", "plan_id_type": -0}, "plan"]}]"""
-    )
-    assert conform(parsed) == (
-        None,
-        None,
-        [("1.50", "1e3", None, "?"), (None, "-0", None, None), None],
-    )
+import random
+
+from rateatlas.schemas import FILE_FIELDS, OBJECT_FIELDS, PLAN_FIELDS
+from rateatlas.sources.chunks import measure_chunks, parse_chunks
+from tests import brute_force as slow
+from tests.builders import file, item, plan
+from tests.support import assert_same_rows
+
+NOT_ONE_ARRAY = [
+    *(b"", b" ", b"{}", b"null", b'"[]"', b"[{}] x", b"[{}][{}]", b"[{}],[{}]", b"[{}]]", b"[{}]]}"),
+    *(b"[{},]", b"[NaN]", b"['a']", b"[01]", b'["\xff"]', b'["\t"]', b"[{}] // end", b"[" * 100_000),
+    *(b'[],[]],"more":[[]', b'[{"reporting_plans": [{"plan_id": 01}]}]', b"\xef\xbb\xbf[]"),
+]
+
 
+def as_chunks(spark, contents):
+    rows = spark.createDataFrame(list(enumerate(contents)), "id int, content binary")
+    return rows.select("id", rows.content.cast("string").alias("json_text"))
 
-@pytest.mark.parametrize(
-    "content",
-    [b"", b"{}", b"[{}] x", b"[{}][{}]", b"[{},]", b"[NaN]", b"['a']", b'["\xff"]', b"[" * 100_000],
-    ids=range(9),
-)
-def test_anything_but_one_array_is_not_whole(content):
-    assert whole_array(content) is None
+
+def test_anything_but_one_array_is_not_whole(spark):
+    chunks = as_chunks(spark, NOT_ONE_ARRAY)
+    expected = [(n, None, content) for n, content in enumerate(NOT_ONE_ARRAY)]
+    assert_same_rows(parse_chunks(chunks, ["id"]), expected)
+    assert measure_chunks(chunks, ["id"]).dropna().isEmpty()
+
+
+def test_numbers_keep_their_text_and_other_shapes_become_null(spark):
+    content = rb"""[{"reporting_plans": [{"plan_id": 1.50, "plan_id_type" :1e3, "plan_name": "\ud800"},
+        {"plan_id": true, "plan_name": {}, "plan_id_type": "a", "plan_id_type": -0}, "plan",
+        {"plan_name": "say \"plan_id\": 1.50", "plan_id": 7}]}]"""
+    plans = [
+        ("1.50", "1e3", None, "?"),
+        (None, "-0", None, None),
+        None,
+        ("7", None, None, 'say "plan_id": 1.50'),
+    ]
+    assert_same_rows(parse_chunks(as_chunks(spark, [content]), []), [([(None, None, plans)], None)])
+
+
+def test_a_misshapen_value_spoils_nothing_around_it(spark):
+    dice = random.Random(4)
+    keys = [*OBJECT_FIELDS, *FILE_FIELDS, *PLAN_FIELDS, "unknown", "misfit", "end"]
+    strays = [None, "", "text", "{}", 5, True, [], {}, [[]], ["text"], file("x"), [plan()]]
+
+    def bent(value):
+        if dice.random() < 0.03:
+            return dice.choice(strays)
+        if isinstance(value, dict):
+            extra = {dice.choice(keys): dice.choice(strays)} if dice.random() < 0.03 else {}
+            return {key: bent(value[key]) for key in dice.sample(list(value), len(value))} | extra
+        return list(map(bent, value)) if isinstance(value, list) else value
+
+    arrays = [[bent(item(["1", "2"], ["a"], file("b"))) for _ in range(2)] for _ in range(3000)]
+    chunks = as_chunks(spark, [json.dumps(array).encode() for array in arrays])
+    expected = [(n, slow.conformed(array), None) for n, array in enumerate(arrays)]
+    assert_same_rows(parse_chunks(chunks, ["id"]), expected)
+
+
+def test_a_damaged_chunk_is_whole_exactly_when_it_is_still_an_array(spark):
+    sound = json.dumps([item([plan(-15)], ["a"]), None, {"n": "x\ty"}]).encode()
+    damaged = [
+        text[:at] + damage + text[at + 1 :]
+        for text in (sound, sound.replace(b"-15", b'"1"'))
+        for at in range(len(text))
+        for damage in [b"", *map(str.encode, '{}[],:"\\0 ')]
+    ]
+
+    def is_array(content):
+        try:
+            return isinstance(json.loads(content), list)
+        except ValueError:
+            return False
+
+    chunks, expected = as_chunks(spark, damaged), list(enumerate(map(is_array, damaged)))
+    assert_same_rows(parse_chunks(chunks, ["id"]).selectExpr("id", "objects IS NOT NULL"), expected)
+    assert_same_rows(measure_chunks(chunks, ["id"]).selectExpr("id", "elements IS NOT NULL"), expected)

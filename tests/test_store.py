@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rateatlas.runtime import many_small_files, materialize, scratch_path
+from rateatlas.runtime import materialize, scratch_path
+from rateatlas.settings import DEFAULTS, configured
 from rateatlas.sources.store import ConcurrentWriteError
 from tests.support import Crash, assert_same_rows, crash_before_receipt, local_path
 
@@ -110,10 +111,10 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(str(shared) in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_tuning_respects_and_restores_the_sessions_settings(spark):
+def test_defaults_leave_the_sessions_own_settings_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.openCostInBytes", "123")
     before = session.conf.getAll
-    with many_small_files(session):
-        assert session.conf.get("spark.sql.files.openCostInBytes") == "123"
-    assert session.conf.getAll == before
+    after = configured(session).conf.getAll
+    assert before.items() < after.items()
+    assert DEFAULTS.keys() <= after.keys()

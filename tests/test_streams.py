@@ -6,7 +6,11 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rateatlas.jobs.datasets import Delivery, rebuild_index
 from rateatlas.jobs.ingest import dataset_sizes, ingest
+from rateatlas.operators.index import INDEX_KEY
+from rateatlas.operators.links import dated, files_with_plans, plan_rows
+from rateatlas.operators.lookup import match_files_to_plans
 from rateatlas.plans import chunks, datasets, lookups, monitors
 from rateatlas.plans.datasets import PROCESSED_AT
 from rateatlas.sources.chunks import stream_chunk_files, write_chunk_files
@@ -14,24 +18,32 @@ from rateatlas.sources.tables import read_table, stream_table
 from rateatlas.streaming import datasets as loads
 from rateatlas.streaming import files
 from rateatlas.streaming import monitors as figures
-from rateatlas.streaming.runner import CONTINUOUSLY, ONE_BATCH
+from rateatlas.streaming.runner import (
+    CONTINUOUSLY,
+    ONE_BATCH,
+    UNTIL_CAUGHT_UP,
+    run_stream,
+    undated_rows,
+)
+from rateatlas.streaming.state import once_per
 from tests import brute_force as slow
 from tests.builders import JANUARY, START, add_file, at, chunk, fetch, frame, item, landed, plan
 from tests.support import (
     Crash,
     assert_matches_sql,
     assert_same_rows,
+    crash_after_receipt,
     crash_before_receipt,
     local_path,
     table_rows,
 )
 
 
-def run_with_crash(start, table: str, after_loads: int = 1) -> None:
+def run_with_crash(start, table: str, after_loads: int = 1):
     """Run a stream until it dies while writing to ``table``, then restart it."""
     with crash_before_receipt(table, after_loads), pytest.raises(StreamingQueryException, match="Crash"):
         start()
-    start()
+    return start()
 
 
 @pytest.fixture
@@ -40,22 +52,38 @@ def objects(spark, odd_dir):
     return stream_table(spark, odd_dir, "toc_objects", files_per_batch=1)
 
 
-@pytest.fixture
-def undated_rows(odd_dir):
-    return sum(not slow.month_of(row["index_file_name"]) for row in table_rows(odd_dir, "toc_objects"))
+def test_the_index_takes_each_url_once(objects, warehouse, odd_dir):
+    run_with_crash(partial(loads.stream_index, objects, warehouse, PROCESSED_AT), "index")
+    sql = f"SELECT * EXCLUDE index_file_name FROM ({datasets.MONTHLY_INDEX_SQL})"
+    assert_matches_sql(warehouse.index().read().drop("index_file_name"), sql, odd_dir)
 
 
-def test_the_index_takes_each_url_once(objects, warehouse, odd_dir, undated_rows):
-    run_with_crash(partial(loads.stream_index, objects, warehouse, PROCESSED_AT), "index")
+def test_the_index_stream_skips_urls_that_a_backfill_stored(spark, objects, warehouse, odd_dir):
+    earlier = read_table(spark, odd_dir, "toc_objects").where("object_no < 3")
+    rebuild_index(Delivery.of(earlier), warehouse, PROCESSED_AT)
+    loads.stream_index(objects, warehouse, PROCESSED_AT)
     sql = f"SELECT * EXCLUDE index_file_name FROM ({datasets.MONTHLY_INDEX_SQL})"
     assert_matches_sql(warehouse.index().read().drop("index_file_name"), sql, odd_dir)
-    assert warehouse.index().counters() == {"undated_rows": undated_rows}
 
 
-def test_plan_rows_are_neither_lost_nor_doubled(objects, warehouse, odd_dir, undated_rows):
+def test_plan_rows_are_neither_lost_nor_doubled(objects, warehouse, odd_dir):
     run_with_crash(partial(loads.stream_plans, objects, warehouse), "plan")
     assert_matches_sql(warehouse.plan().read(), datasets.MONTHLY_PLANS_SQL, odd_dir)
-    assert warehouse.plan().counters() == {"undated_rows": undated_rows}
+
+
+def test_both_streams_count_undated_rows(objects, warehouse, odd_dir):
+    rows = table_rows(odd_dir, "toc_objects")
+    expected = sum(not slow.month_of(row["index_file_name"]) for row in rows)
+    assert undated_rows(loads.stream_index(objects, warehouse, PROCESSED_AT)) == expected
+    assert undated_rows(loads.stream_plans(objects, warehouse)) == expected
+
+
+def test_the_lookup_also_joins_two_streams(objects, warehouse, odd_dir):
+    urls = once_per(files_with_plans(dated(objects), "plan_id").drop("plans"), INDEX_KEY)
+    pairs = match_files_to_plans(urls, plan_rows(objects), "NY", "PPO")
+    result = warehouse.result("NY", "PPO")
+    run_stream(pairs, "joined", warehouse, UNTIL_CAUGHT_UP, result.append)
+    assert_matches_sql(result.read(), datasets.STATE_PLAN_RESULT_SQL, odd_dir)
 
 
 @pytest.mark.parametrize("table", ["result+NY+PPO", "result+NY+PPO.plans"])
@@ -65,13 +93,15 @@ def test_files_and_plans_meet_across_batches(objects, warehouse, odd_dir, table)
 
 
 def test_landing_rate_counts_each_object_once(objects, warehouse, odd_dir):
-    run_with_crash(partial(figures.stream_rate, objects, warehouse), "landing_rate.seen")
-    rate = figures.landing_rate(warehouse).read().drop("period")
+    run_with_crash(partial(figures.stream_rate, objects, warehouse), "landing_rate")
+    rate = figures.landing_rate(warehouse).read()
     assert_matches_sql(rate, monitors.LANDING_RATE_SQL, odd_dir)
 
 
 def test_a_replayed_batch_changes_no_usage_total(objects, warehouse, odd_dir):
-    run_with_crash(partial(figures.stream_usage, objects, warehouse), "file_usage.seen")
+    with crash_after_receipt("file_usage"), pytest.raises(StreamingQueryException, match="Crash"):
+        figures.stream_usage(objects, warehouse)
+    run_with_crash(partial(figures.stream_usage, objects, warehouse), "file_usage", after_loads=0)
     assert_matches_sql(figures.file_usage(warehouse).read(), monitors.FILE_USAGE_SQL, odd_dir)
 
 
