@@ -1,30 +1,23 @@
-"""JSON text read with Spark's own parsers: strict about syntax, forgiving about shape.
+"""JSON text read with Spark's own parser: strict about syntax, forgiving about shape.
 
-Whether a file is whole decides whether any of it may be loaded. Spark's parsers stop at the end
-of the first value and ignore what follows, so each text is put into an envelope whose end they
-reach only if the text is exactly one value.
+Whether a file is whole decides whether any of it may be loaded. Spark's parser stops at the end
+of the first value and ignores what follows, so each text is put into an envelope whose end it
+reaches only if the text is exactly one value.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rateatlas.functions.text import looked_up
-from rateatlas.schemas import FILE_FIELDS, OBJECT_FIELDS, PLAN_FIELDS, STRUCTURE_KEY
+from rateatlas.schemas import FILE_FIELDS, OBJECT_FIELDS, PLAN_FIELDS
 from rateatlas.settings import configured
 
-STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # An array of which only the length matters, and which elements are objects (the others are null).
 OUTLINE = ArrayType(StructType())
-
-NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-NUMBER_IN_TEXT_FIELD = rf'("(?:{"|".join(FILE_FIELDS + PLAN_FIELDS)})"\s*+:\s*+)({NUMBER})'
-# A value that is neither text nor null, under any key but those that hold lists and records.
-NOT_TEXT = rf'"(?=\s*+:\s*+[^"n])(?<!{"|".join([STRUCTURE_KEY, *OBJECT_FIELDS])})'
 # How schema_of_variant begins for each JSON type. Every other beginning is that of a number.
 JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def json_type(value: Column | str) -> Column:
@@ -33,26 +26,40 @@ def json_type(value: Column | str) -> Column:
     return F.coalesce(looked_up(JSON_TYPES, beginning), F.lit("number"))
 
 
-def numbers_as_text(text: Column) -> Column:
-    """JSON with quotes around the numbers in text fields, so that ``1.50`` stays ``1.50``."""
-    quoted = F.regexp_replace(text, NUMBER_IN_TEXT_FIELD, '$1"$2"')
-    return F.when(text.rlike(NOT_TEXT), quoted).otherwise(text)
+def _any_spelling(key: str) -> str:
+    """A pattern for ``key`` in which each letter may also be written as a JSON escape."""
+    return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
 
 
-def _envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit(',null],"end":""}'))
+def _before_text_field(start: str) -> str:
+    """A pattern from the end of a text field's key up to its value, if that matches ``start``.
+
+    The cheap tests come first, so the key itself is looked at only where a value is unusual.
+    """
+    nested = "|".join(f'{key}"' for key in OBJECT_FIELDS)
+    keys = "|".join(map(_any_spelling, FILE_FIELDS + PLAN_FIELDS))
+    return rf'"(?=\s*+:\s*+{start})(?<!{nested})(?<="(?:{keys})")\s*+:\s*+'
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON with quotes around the numbers in text fields, so that ``1.50`` stays ``1.50``."""
+    return F.regexp_replace(text, f"({_before_text_field('[-0-9]')})({NUMBER})", '$1"$2"')
 
 
-def _envelope_type(shape: DataType) -> StructType:
-    return StructType().add("values", ArrayType(shape)).add("end", "string")
+def _other_shapes_as_null(text: Column) -> Column:
+    """JSON in which a record, list or boolean in a text field has moved under an unknown key."""
+    return F.regexp_replace(text, _before_text_field(r"[\[{tf]"), '$0null,"":')
 
 
-def _opened(rows: DataFrame, text: Column, parsed: Column) -> DataFrame:
-    # As a generator the parse runs once. As a column it would be copied into later filters.
-    rows = rows.select("*", F.inline(F.array(parsed)))
+def _parse(rows: DataFrame, text: Column, is_utf8: Column, shape: DataType) -> DataFrame:
+    configured(rows.sparkSession)
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(',null],"end":""}'))
+    envelope_type = StructType().add("values", ArrayType(shape)).add("end", "string")
     intact = F.isnotnull("end") & (F.array_size("values") == 2) & F.get("values", 1).isNull()
     return (
-        rows.withColumn("is_json", F.coalesce(intact & F.is_valid_utf8(text), F.lit(False)))
+        # As a generator the parse runs once. As a column it would be copied into later filters.
+        rows.select("*", F.inline(F.array(F.try_parse_json(envelope).try_cast(envelope_type))))
+        .withColumn("is_json", F.coalesce(intact & is_utf8, F.lit(False)))
         .withColumn("value", F.when(F.col("is_json"), F.get("values", 0)))
         .drop("values", "end")
     )
@@ -63,45 +70,14 @@ def cast_json(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
 
     Whatever cannot be cast is null, and spoils nothing around it.
     """
-    configured(rows.sparkSession)
-    return _opened(rows, text, F.try_parse_json(_envelope(text)).try_cast(_envelope_type(shape)))
-
-
-def _variant_leaves(shape: DataType) -> DataType:
-    if isinstance(shape, ArrayType):
-        return ArrayType(_variant_leaves(shape.elementType))
-    if isinstance(shape, StructType):
-        return StructType([StructField(f.name, _variant_leaves(f.dataType)) for f in shape])
-    return VariantType()
-
-
-def _text_leaves(value: Column, shape: DataType) -> Column:
-    if isinstance(shape, ArrayType):
-        return F.transform(value, lambda element: _text_leaves(element, shape.elementType))
-    if isinstance(shape, StructType):
-        fields = (_text_leaves(value[f.name], f.dataType).alias(f.name) for f in shape)
-        return F.when(value.isNotNull(), F.struct(*fields))
-    return F.when(json_type(value).isin("string", "number"), value.cast("string"))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    return _parse(rows, text, F.is_valid_utf8(text), shape)
 
 
 def conform_json(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
     """``cast_json`` for the fixed schema, whose text fields take strings and numbers only.
 
-    A text that fits the schema goes straight into it. Only the others take the slower way
-    through a variant, where the type of each value can be seen.
+    Left to itself, the cast would reformat numbers and turn records and lists into text.
     """
-    configured(rows.sparkSession)
-    wanted = _envelope_type(shape).add("misfit", "string")
-    options = STRICT_SYNTAX | {"columnNameOfCorruptRecord": "misfit"}
-    direct = F.from_json(F.when(~text.rlike(NOT_TEXT), _envelope(text)), wanted, options)
-    variant = F.try_parse_json(_envelope(numbers_as_text(text)))
-    parsed = F.coalesce(
-        _once(direct, lambda value: F.when(value.misfit.isNull(), value)),
-        _once(variant.try_cast(_variant_leaves(wanted)), lambda value: _text_leaves(value, wanted)),
-    )
-    return _opened(rows, text, parsed).drop("misfit")
+    misfits = text.rlike(_before_text_field('[^"n]'))
+    repaired = F.when(misfits, _other_shapes_as_null(numbers_as_text(text))).otherwise(text)
+    return _parse(rows, repaired, F.is_valid_utf8(text), shape)

@@ -10,8 +10,9 @@ from tests.builders import file, item, plan
 from tests.support import assert_same_rows
 
 NOT_ONE_ARRAY = [
-    *(b"", b" ", b"{}", b"null", b'"[]"', b"[{}] x", b"[{}][{}]", b"[{}],[{}]", b"[{}]]", b"[{}]]}"),
-    *(b"[{},]", b"[NaN]", b"['a']", b"[01]", b'["\xff"]', b'["\t"]', b"[{}] // end", b"[" * 100_000),
+    *(b"", b" ", b"{}", b"null", b'"[]"', b"[{}] x", b"[{}][{}]", b"[{}],[{}]", b"[{}]]"),
+    *(b"[{},]", b"[NaN]", b"['a']", b"[01]", b'["\xff"]', b'["\t"]', b"[{}] // end"),
+    *(b"[{}]]}", b"[" * 100_000),
     *(b'[],[]],"more":[[]', b'[{"reporting_plans": [{"plan_id": 01}]}]', b"\xef\xbb\xbf[]"),
 ]
 
@@ -29,7 +30,8 @@ def test_anything_but_one_array_is_not_whole(spark):
 
 
 def test_numbers_keep_their_text_and_other_shapes_become_null(spark):
-    content = rb"""[{"reporting_plans": [{"plan_id": 1.50, "plan_id_type" :1e3, "plan_name": "\ud800"},
+    content = rb"""[{"reporting_plans": [
+        {"plan_id": 1.50, "plan_id_type" :1e3, "plan_name": "\ud800"},
         {"plan_id": true, "plan_name": {}, "plan_id_type": "a", "plan_id_type": -0}, "plan",
         {"plan_name": "say \"plan_id\": 1.50", "plan_id": 7}]}]"""
     plans = [
@@ -41,6 +43,13 @@ def test_numbers_keep_their_text_and_other_shapes_become_null(spark):
     assert_same_rows(parse_chunks(as_chunks(spark, [content]), []), [([(None, None, plans)], None)])
 
 
+def test_escapes_in_keys_change_nothing(spark):
+    content = b'[{"reporting_plans": [{"plan_id": 1.50, "plan_name": ["PPO"]}]}]'
+    chunks = as_chunks(spark, [content, content.replace(b"_", b"\\u%04X" % ord("_"))])
+    objects = [(None, None, [("1.50", None, None, None)])]
+    assert_same_rows(parse_chunks(chunks, []), [(objects, None)] * 2)
+
+
 def test_a_misshapen_value_spoils_nothing_around_it(spark):
     dice = random.Random(4)
     keys = [*OBJECT_FIELDS, *FILE_FIELDS, *PLAN_FIELDS, "unknown", "misfit", "end"]
@@ -77,4 +86,5 @@ def test_a_damaged_chunk_is_whole_exactly_when_it_is_still_an_array(spark):
 
     chunks, expected = as_chunks(spark, damaged), list(enumerate(map(is_array, damaged)))
     assert_same_rows(parse_chunks(chunks, ["id"]).selectExpr("id", "objects IS NOT NULL"), expected)
-    assert_same_rows(measure_chunks(chunks, ["id"]).selectExpr("id", "elements IS NOT NULL"), expected)
+    measured = measure_chunks(chunks, ["id"])
+    assert_same_rows(measured.selectExpr("id", "elements IS NOT NULL"), expected)
