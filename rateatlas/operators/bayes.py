@@ -6,6 +6,8 @@ leave-one-out predictions for all items. The model is joined rather than collect
 no bound on the vocabulary.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,17 @@ from rateatlas.runtime import materialize
 PRIOR_TOKEN = ""
 
 
+@dataclass(frozen=True)
+class Learned:
+    """Items with their predictions, and how often those agree with the labels held out.
+
+    ``accuracy`` has one row per label and an overall one, whose label is null.
+    """
+
+    predictions: DataFrame
+    accuracy: DataFrame
+
+
 def single_vote(label: Column | str) -> Column:
     """The ``votes`` of an item that has one label, or none if it is null."""
     vote = F.struct(F.concat(label).alias("label"), F.lit(1).cast("bigint").alias("count"))
@@ -54,7 +67,8 @@ def _scores(profiles: DataFrame, smoothing: float, balanced: bool) -> DataFrame:
     own = F.coalesce(F.try_element_at("own", "label"), F.lit(0))
     prior = (F.col("of_label") - own) / F.col("other_votes")
     evidence = F.log1p((F.col("with_token") - own) / (smoothing * prior))
-    term = F.when(F.col("token") != PRIOR_TOKEN, evidence).otherwise(0 if balanced else F.log(prior))
+    start = F.lit(0) if balanced else F.log(prior)
+    term = F.when(F.col("token") == PRIOR_TOKEN, start).otherwise(evidence)
     return (
         join_hot(tokens, _token_counts(profiles), ["token"])
         .repartition("profile")
@@ -66,8 +80,22 @@ def _scores(profiles: DataFrame, smoothing: float, balanced: bool) -> DataFrame:
     )
 
 
-def predict_held_out(items: DataFrame, smoothing: float = 1.0, balanced: bool = False) -> DataFrame:
-    """Replace each item's ``tokens`` and ``votes`` with a ``prediction`` and its ``confidence``.
+def _accuracy(profiles: DataFrame, verdicts: DataFrame) -> DataFrame:
+    votes = F.col("items") * F.col("count")
+    agreeing = F.when(F.col("label") == F.col("prediction"), votes).otherwise(0)
+    return (
+        profiles.select("profile", "items", F.inline("votes"))
+        .join(verdicts, "profile", "left")
+        .rollup("label")
+        .agg(F.sum(votes).alias("held_out"), F.sum(agreeing).alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("held_out"))
+    )
+
+
+def predict_held_out(
+    items: DataFrame, output: str = "prediction", smoothing: float = 1.0, balanced: bool = False
+) -> Learned:
+    """Replace each item's ``tokens`` and ``votes`` with a label, ``output``, and a ``confidence``.
 
     ``votes`` lists the item's labels as (label, count) and is null or empty if it has none.
     ``smoothing`` is the number of sightings at which a token starts to outweigh the prior, and
@@ -85,7 +113,7 @@ def predict_held_out(items: DataFrame, smoothing: float = 1.0, balanced: bool =
     )
     best = F.col("best")
     odds = F.aggregate("scores", F.lit(0.0), lambda so_far, s: so_far + F.exp(s - best["score"]))
-    verdicts = (
+    verdicts = materialize(
         _scores(profiles, smoothing, balanced)
         .groupBy("profile")
         .agg(
@@ -94,15 +122,5 @@ def predict_held_out(items: DataFrame, smoothing: float = 1.0, balanced: bool =
         )
         .select("profile", best["label"].alias("prediction"), (1 / odds).alias("confidence"))
     )
-    return join_hot(items, verdicts, ["profile"], "left").drop("profile", "tokens", "votes")
-
-
-def accuracy(rows: DataFrame, truth: str, prediction: str) -> DataFrame:
-    """How many predictions are right, per true ``label`` and overall (null label)."""
-    return (
-        rows.where(F.col(truth).isNotNull())
-        .select(F.col(truth).alias("label"), (F.col(truth) == F.col(prediction)).alias("right"))
-        .rollup("label")
-        .agg(F.count("*").alias("held_out"), F.count_if("right").alias("correct"))
-        .withColumn("accuracy", F.col("correct") / F.col("held_out"))
-    )
+    judged = join_hot(items, verdicts, ["profile"], "left").drop("profile", "tokens", "votes")
+    return Learned(judged.withColumnRenamed("prediction", output), _accuracy(profiles, verdicts))

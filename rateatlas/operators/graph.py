@@ -15,6 +15,8 @@ from rateatlas.operators.skew import ROWS_PER_TASK, join_hot, split_by_size, uni
 from rateatlas.runtime import materialize
 from rateatlas.tasks import solve_groups
 
+ENDS = ("source", "target")
+
 
 def _union_find(sources: list[str], targets: list[str]) -> Iterator[tuple[str, str]]:
     parent = {node: node for node in sources + targets}
@@ -34,41 +36,41 @@ def _union_find(sources: list[str], targets: list[str]) -> Iterator[tuple[str, s
 def connected_components(
     edges: DataFrame, group: Sequence[str], rows_per_task: int = ROWS_PER_TASK, seed: int = 0
 ) -> DataFrame:
-    """Each ``node`` of the edges ``source``-``target`` with a ``component``, one of its nodes.
-
-    Large groups undergo randomised contraction (Bögeholz, Brand and Todor, 2020): every node
-    merges into the neighbour with the smallest hash. That removes a constant share of the nodes
-    whatever the graph's shape, so even a long chain takes logarithmically many passes.
-    """
-    small, large = split_by_size(edges.select(*group, "source", "target"), group, rows_per_task)
-    solved = solve_groups(
-        small, group, _union_find, ["source", "target"], "node string, component string"
-    )
+    """Each ``node`` of the edges ``source``-``target`` with a ``component``, one of its nodes."""
+    small, large = split_by_size(edges.select(*group, *ENDS), group, rows_per_task)
+    solved = solve_groups(small, group, _union_find, ENDS, "node string, component string")
     if large is None:
         return solved
+    return materialize(solved.unionByName(contracted_components(large, group, rows_per_task, seed)))
+
 
+def contracted_components(
+    edges: DataFrame, group: Sequence[str], rows_per_task: int = ROWS_PER_TASK, seed: int = 0
+) -> DataFrame:
+    """``connected_components`` of groups that may be large. The edges are read twice.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    neighbour with the smallest hash. That removes a constant share of the nodes whatever the
+    graph's shape, so even a long chain takes logarithmically many passes.
+    """
     source, target = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("hub"))
-        for end in ("source", "target")
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("hub")) for end in ENDS
     )
     hubs = materialize(
-        large.withColumn("node", F.explode(F.array("source", "target")))
-        .groupBy(*group, "node")
+        edges.withColumn("node", F.explode(F.array(*ENDS)))
+        .groupBy("node", *group)
         .agg(F.min(F.least(source, target))["hub"].alias("hub"))
     )
-    contracted = large
-    for end in ("source", "target"):
+    contracted = edges
+    for end in ENDS:
         with_hub = join_hot(contracted, hubs.withColumnRenamed("node", end), [*group, end])
         contracted = with_hub.withColumn(end, F.col("hub")).drop("hub")
-    contracted = contracted.where("source != target").select(
-        *group,
-        F.least("source", "target").alias("source"),
-        F.greatest("source", "target").alias("target"),
+    between_hubs = contracted.where("source != target").select(
+        *group, F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target")
     )
-    of_hubs = connected_components(contracted.distinct(), group, rows_per_task, seed + 1)
+    of_hubs = connected_components(between_hubs.distinct(), group, rows_per_task, seed + 1)
     expanded = join_hot(hubs, of_hubs.withColumnRenamed("node", "hub"), [*group, "hub"], "left")
-    component = F.coalesce("component", "hub").alias("component")
-    return materialize(solved.unionByName(expanded.select(*group, "node", component)))
+    return expanded.select(*group, "node", F.coalesce("component", "hub").alias("component"))
 
 
 def _search(sets: list, members: list[str], labels: list[str | None]) -> Iterator[tuple]:

@@ -6,20 +6,25 @@ from pyspark.sql import functions as F
 from rateatlas.functions.objects import PLAN_NAMES
 from rateatlas.functions.plan_fields import MARKETS, id_key
 from rateatlas.functions.text import ascii_lower, words
-from rateatlas.operators.bayes import predict_held_out, single_vote
+from rateatlas.operators.bayes import Learned, predict_held_out, single_vote
 from rateatlas.operators.skew import union_all
 from rateatlas.operators.states import with_named_state
 
+# Words are hashed into this many features, which bounds the row of a file that is described in
+# countless ways.
+DESCRIPTION_FEATURES = 2**18
+
 
 def _name_words(name: str) -> Column:
     """The words of a plan name without the amounts in it, which say nothing about its kind."""
     return words(F.regexp_replace(name, r"\b\d+\b", ""))
 
 
-def plan_types(labels: DataFrame, objects: DataFrame) -> DataFrame:
+def plan_types(labels: DataFrame, objects: DataFrame) -> Learned:
     """A type for every plan name, learned from the words of the labelled names."""
     labelled = F.col("plan_type").isNotNull()
     vote = F.when(labelled, F.struct(F.col("plan_type").alias("label"), "count"))
+    votes = F.sort_array(F.collect_list(vote))
     reported = objects.select(F.explode(PLAN_NAMES).alias("plan_name"))
     names = (
         union_all([labels.select("plan_name", "plan_type"), reported])
@@ -27,13 +32,13 @@ def plan_types(labels: DataFrame, objects: DataFrame) -> DataFrame:
         .groupBy("plan_name", "plan_type")
         .count()
         .groupBy("plan_name")
-        .agg(F.max(labelled).alias("is_labelled"), F.sort_array(F.collect_list(vote)).alias("votes"))
+        .agg(F.max(labelled).alias("is_labelled"), votes.alias("votes"))
         .withColumn("tokens", _name_words("plan_name"))
     )
-    return predict_held_out(names, smoothing=8.0).withColumnRenamed("prediction", "predicted_type")
+    return predict_held_out(names, "predicted_type", smoothing=8.0)
 
 
-def markets(objects: DataFrame) -> DataFrame:
+def markets(objects: DataFrame) -> Learned:
     """A market for every plan, learned from the plans whose market is stated unambiguously.
 
     The evidence is the words of the name, the id type, the id's shape and its leading digits,
@@ -58,11 +63,10 @@ def markets(objects: DataFrame) -> DataFrame:
         .withColumn("votes", single_vote("known_market"))
         .withColumn("tokens", F.concat(tagged, F.coalesce(_name_words("plan_name"), F.array())))
     )
-    predicted = predict_held_out(plans, balanced=True)
-    return predicted.withColumnRenamed("prediction", "predicted_market")
+    return predict_held_out(plans, "predicted_market", balanced=True)
 
 
-def file_states(objects: DataFrame, states: DataFrame) -> DataFrame:
+def file_states(objects: DataFrame, states: DataFrame) -> Learned:
     """A state for every file, learned from the descriptions and insurers of files that name one."""
     mentions = (
         objects.select("insurer", F.inline("in_network_files"))
@@ -73,10 +77,11 @@ def file_states(objects: DataFrame, states: DataFrame) -> DataFrame:
     clues = F.array_append(
         F.coalesce(words("description"), F.array()), F.concat(F.lit("#insurer:"), "insurer")
     )
+    feature = F.pmod(F.xxhash64("token"), F.lit(DESCRIPTION_FEATURES)).cast("string")
     files = (
         mentions.select("url", F.explode(clues).alias("token"))
         .groupBy("url")
-        .agg(F.collect_set("token").alias("tokens"))
+        .agg(F.collect_set(feature).alias("tokens"))
     )
     labelled = with_named_state(files, states).withColumn("votes", single_vote("named_state"))
-    return predict_held_out(labelled).withColumnRenamed("prediction", "predicted_state")
+    return predict_held_out(labelled, "predicted_state")

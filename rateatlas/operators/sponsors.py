@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rateatlas.functions.objects import plans_with
 from rateatlas.functions.plan_fields import PLAN_TYPES, id_key
 from rateatlas.functions.text import words
-from rateatlas.operators.graph import connected_components
+from rateatlas.operators.graph import contracted_components
 from rateatlas.operators.links import PLAN_ROW_FIELDS
 from rateatlas.operators.networks import DISTINCTIVE_NAME_IDS
 from rateatlas.operators.skew import ROWS_PER_TASK, join_hot
@@ -113,12 +113,12 @@ def plan_sponsors(objects: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
         )
     )
 
+    # All insurers share one graph, so it is contracted across the cluster whatever its size.
     ties = plans.where(F.col("source").isNotNull()).withColumn("graph", F.lit("sponsors"))
     edges = ties.select("graph", "source", "target").distinct()
-    nodes = connected_components(edges, ["graph"], rows_per_task)
-    members = materialize(
-        join_hot(plans, nodes.select(F.col("node").alias("source"), "component"), ["source"], "left")
-    )
+    nodes = contracted_components(edges, ["graph"], rows_per_task)
+    components = nodes.select(F.col("node").alias("source"), "component")
+    members = materialize(join_hot(plans, components, ["source"], "left"))
     most_used = F.min(F.when(F.col("own_name").isNotNull(), F.struct(-F.col("uses"), "own_name")))
     sponsors = (
         members.where(F.col("component").isNotNull())

@@ -1,51 +1,68 @@
 """Queries that learn from the data what its fields leave unsaid.
 
-No prediction has seen its own row's label, so the ``*_accuracy`` reports are held-out figures.
+No prediction has seen its own row's label. Each model logs its held-out accuracy when it runs,
+and the ``*_accuracy`` queries return the same figures as a table.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rateatlas.operators import learning, sponsors, templates
-from rateatlas.operators.bayes import accuracy
+from rateatlas.operators.bayes import Learned
 from rateatlas.sources.tables import read_objects, read_table
 
+log = logging.getLogger(__name__)
 
-def classify_plan_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A learned type for every plan name, which also catches what a search for 'PPO' gets wrong."""
+
+def _plan_types(spark: SparkSession, data_dir: str) -> Learned:
     labels = read_table(spark, data_dir, "plan_labels")
     return learning.plan_types(labels, read_objects(spark, data_dir))
 
 
+def _file_states(spark: SparkSession, data_dir: str) -> Learned:
+    codes = read_table(spark, data_dir, "state_codes")
+    return learning.file_states(read_objects(spark, data_dir), codes)
+
+
+def _reported(subject: str, learned: Learned) -> DataFrame:
+    for label, held_out, correct, _ in learned.accuracy.collect():
+        log.info("%s %s: %d of %d held out agree", subject, label or "overall", correct, held_out)
+    return learned.predictions
+
+
+def classify_plan_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned type for every plan name, also where a search for 'PPO' gets it wrong."""
+    return _reported("Plan type", _plan_types(spark, data_dir))
+
+
 def plan_type_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the learned plan types agree with the labels, per type and overall."""
-    labels = read_table(spark, data_dir, "plan_labels")
-    judged = labels.join(classify_plan_type(spark, data_dir), "plan_name")
-    return accuracy(judged, "plan_type", "predicted_type")
+    return _plan_types(spark, data_dir).accuracy
 
 
 def impute_market_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each plan is a group or an individual plan, also where it does not say."""
-    return learning.markets(read_objects(spark, data_dir))
+    return _reported("Market", learning.markets(read_objects(spark, data_dir)))
 
 
 def market_type_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the predicted market is the stated one, per market and overall."""
-    return accuracy(impute_market_type(spark, data_dir), "known_market", "predicted_market")
+    return learning.markets(read_objects(spark, data_dir)).accuracy
 
 
 def predict_file_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state that each rate file covers, going by its descriptions and insurers."""
-    codes = read_table(spark, data_dir, "state_codes")
-    return learning.file_states(read_objects(spark, data_dir), codes)
+    return _reported("State", _file_states(spark, data_dir))
 
 
 def file_state_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the predicted state is the one in the file's name, per state and overall."""
-    return accuracy(predict_file_state(spark, data_dir), "named_state", "predicted_state")
+    return _file_states(spark, data_dir).accuracy
 
 
 def learn_file_name_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each insurer's schemes for naming rate files, and where state, date and code stand in them."""
+    """Each insurer's naming schemes for rate files, and where state, date and code stand."""
     codes = read_table(spark, data_dir, "state_codes")
     return templates.name_templates(read_objects(spark, data_dir), codes)
 

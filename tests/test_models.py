@@ -21,12 +21,13 @@ ITEMS = "id int, tokens array<string>, votes array<struct<label: string, count:
 
 def test_each_prediction_equals_that_of_a_model_trained_without_the_item(spark):
     dice = random.Random(2)
-    items = [
-        (n, dice.sample("abcdef", dice.randint(0, 3)), [*Counter(dice.choices("XYZ", k=n % 4)).items()])
-        for n in range(60)
-    ]
+    items = []
+    for n in range(60):
+        tokens = dice.sample("abcdef", dice.randint(0, 3))
+        items.append((n, tokens, list(Counter(dice.choices("XYZ", k=n % 4)).items())))
     items.append((60, ["a", "own"], [("only mine", 9)]))
-    predicted = {row.id: row for row in predict_held_out(spark.createDataFrame(items, ITEMS)).collect()}
+    learned = predict_held_out(spark.createDataFrame(items, ITEMS))
+    predicted = {row.id: row for row in learned.predictions.collect()}
 
     for number, tokens, _ in items:
         labels, with_token = Counter(), Counter()
@@ -42,10 +43,19 @@ def test_each_prediction_equals_that_of_a_model_trained_without_the_item(spark):
         confidence = max(odds.values()) / sum(odds.values())
         assert predicted[number].confidence == pytest.approx(confidence, abs=1e-4)
 
+    held_out, correct = Counter(), Counter()
+    for number, _, votes in items:
+        for label, n in votes:
+            held_out.update({label: n, None: n})
+            if label == predicted[number].prediction:
+                correct.update({label: n, None: n})
+    expected = [(label, n, correct[label], correct[label] / n) for label, n in held_out.items()]
+    assert_same_rows(learned.accuracy, expected)
+
 
 def test_there_is_no_prediction_only_without_anything_to_learn_from(spark):
     items = spark.createDataFrame([(1, ["a"], [("X", 1)]), (2, None, None)], ITEMS)
-    assert_same_rows(predict_held_out(items), [(1, None, None), (2, "X", 1.0)])
+    assert_same_rows(predict_held_out(items).predictions, [(1, None, None), (2, "X", 1.0)])
 
 
 def assert_all_predicted(rows, allowed):
@@ -78,7 +88,8 @@ def test_every_plan_gets_a_market(spark, data_dir):
 
 def test_every_file_gets_a_state(spark, data_dir):
     codes = {row["state_code"] for row in table_rows(data_dir, "state_codes")}
-    urls = {url for row in table_rows(data_dir, "toc_objects") for url in slow.urls_of(row)} - {None}
+    objects = table_rows(data_dir, "toc_objects")
+    urls = {url for row in objects for url in slow.urls_of(row)} - {None}
 
     rows = models.predict_file_state(spark, data_dir).collect()
     named = [(url, next(filter(codes.__contains__, slow.state_pieces(url)), None)) for url in urls]
