@@ -15,7 +15,8 @@ def is_dated(name: Column | str) -> Column:
 def reporting_month(name: Column | str) -> Column:
     """``MM-YYYY``, or null for an undated name."""
     # Not regexp_substr: Spark gives it a projection of its own, which stops nested pruning.
-    return F.when(is_dated(name), F.regexp_replace(name, rf"(?s)\A.*?{DATE}.*", "$2-$1"))
+    date = F.regexp_extract(name, DATE, 0)
+    return F.when(date != "", F.concat(F.substring(date, 6, 3), F.substring(date, 1, 4)))
 
 
 def month_folder(name: Column | str) -> Column:

@@ -37,3 +37,12 @@ def plans_with(*fields: str) -> Column:
 def known_values(items: Column | str) -> Column:
     """The distinct non-null texts of a list."""
     return F.array_except(items, F.array(F.lit(None).cast("string")))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` for a row that is about to be exploded.
+
+    Spark's generated code computes a column where it is first used, which after an explode means
+    again for every element. As the output of a generator, it is computed before.
+    """
+    return F.explode(F.array(value))

@@ -30,6 +30,13 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(undotted, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def has_phrase(text: Column | str, phrase: str) -> Column:
+    """Whether the ``words`` of ``phrase`` follow each other somewhere among those of ``text``."""
+    whole, part = (F.array_join(words(each), " ") for each in (text, F.lit(phrase)))
+    gap = F.lit(" ")
+    return F.concat(gap, whole, gap).contains(F.concat(gap, part, gap))
+
+
 def looked_up(table: dict[str, str], key: Column | str) -> Column:
     """The value of ``key`` in a small fixed table, or null."""
     return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rateatlas.functions.text import ascii_lower
+from rateatlas.functions.text import ascii_lower, ascii_upper
 
 
 def file_name(url: Column | str) -> Column:
@@ -43,6 +43,34 @@ def canonical_url(url: Column | str) -> Column:
     return F.concat(ascii_lower(origin), F.substr(plain, F.length(origin) + 1))
 
 
+def _parameter(url: Column | str, name: str, value: str) -> Column:
+    """The value of a query parameter, both given as patterns; empty if there is none."""
+    return F.regexp_extract(url, rf"[?&]{name}=({value})(?:[&# ]|\z)", 1)
+
+
+def expires_at(url: Column | str) -> Column:
+    """When the URL's signature runs out; null if it does not say.
+
+    Object stores give that in one of three ways: as epoch seconds in ``Expires``, as a start and
+    a lifetime (``X-Amz-`` and ``X-Goog-``), or as a UTC time in ``se``.
+    """
+    epoch = _parameter(url, "Expires", r"\d{1,11}").try_cast("bigint")
+    start = _parameter(url, "X-(?:Amz|Goog)-Date", r"2\d{7}T\d{6}Z")
+    lifetime = _parameter(url, "X-(?:Amz|Goog)-Expires", r"\d{1,9}").try_cast("bigint")
+    end = _parameter(url, "se", r"2\d{3}-\d\d-\d\dT\d\d(?:(?::|%3[Aa])\d\d){2}Z")
+    started = F.regexp_replace(start, r"(\d\d)(\d\d)T(\d\d)(\d\d)", "-$1-$2T$3:$4:")
+    return F.coalesce(
+        F.timestamp_seconds(epoch),
+        F.timestamp_seconds(F.unix_seconds(started.try_cast("timestamp")) + lifetime),
+        F.url_decode(end).try_cast("timestamp"),
+    )
+
+
+def name_tokens(url: Column | str) -> Column:
+    """The runs of ASCII letters and digits in the bare file name, in upper case."""
+    return F.regexp_extract_all(ascii_upper(bare_file_name(url)), F.lit("[A-Z0-9]+"), 0)
+
+
 def first_piece(name: Column | str) -> Column:
     """The first ``_``-separated piece of a file name: one place where a state may stand."""
     return F.substring_index(name, "_", 1)

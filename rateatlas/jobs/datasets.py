@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rateatlas.functions.months import reporting_month
 from rateatlas.operators.index import INDEX_KEY, index_rows, without_repeats
-from rateatlas.operators.links import plan_rows
+from rateatlas.operators.links import packed_plan_rows
 from rateatlas.operators.lookup import in_state, match_files_to_plans, of_type
 from rateatlas.runtime import side_by_side
 from rateatlas.sources.store import Partition, Table
@@ -48,7 +48,7 @@ def rebuild_index(
 
 def rebuild_plans(delivery: Delivery, warehouse: Warehouse, plan_text: str | None = None) -> Table:
     """Replace the delivered months of the plan dataset, or of one plan type's dataset."""
-    rows = plan_rows(delivery.objects)
+    rows = packed_plan_rows(delivery.objects)
     plan = warehouse.plan(plan_text)
     wanted = rows if plan_text is None else of_type(rows, plan_text)
     plan.replace(wanted, delivery.months, undated_rows=delivery.undated_rows)
@@ -74,7 +74,7 @@ def extend_index(
 
 def extend_plans(delivery: Delivery, plan: Table, load: str | None = None) -> None:
     """Append one row per link. Repeats are kept, so only a named load is safe to offer twice."""
-    plan.append(plan_rows(delivery.objects), load, undated_rows=delivery.undated_rows)
+    plan.append(packed_plan_rows(delivery.objects), load, undated_rows=delivery.undated_rows)
 
 
 def answer_lookup(warehouse: Warehouse, state: str, plan_text: str) -> Table:

@@ -44,7 +44,8 @@ def dataset_sizes(warehouse: Warehouse, state: str, plan_text: str) -> DataFrame
         "result_rows": warehouse.result(state, plan_text),
     }
     rows = [
-        table.read().select(*INSURER_MONTH, F.lit(1).alias(name)) for name, table in datasets.items()
+        table.read().select(*INSURER_MONTH, F.lit(1).alias(name))
+        for name, table in datasets.items()
     ]
     return (
         union_all([landed_chunks(warehouse).select(*INSURER_MONTH, "objects"), *rows])

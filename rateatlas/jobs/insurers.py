@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.jobs.datasets import Delivery, rebuild_index
-from rateatlas.operators.links import PLAN_ROW_FIELDS, links
+from rateatlas.operators.links import packed_plan_rows
 from rateatlas.operators.skew import first_per_key, union_all
 from rateatlas.runtime import materialize, side_by_side
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
@@ -70,7 +70,7 @@ def load_insurers(
     delivery = Delivery(objects.withColumnRenamed("fetched_at", "landed_at"), months, 0)
     side_by_side(
         warehouse.spark,
-        lambda: plan.replace(links(objects, *PLAN_ROW_FIELDS), months),
+        lambda: plan.replace(packed_plan_rows(objects), months),
         lambda: rebuild_index(delivery, warehouse, processed_at),
     )
     # Last of all, so that the fetches of an interrupted run still count as new in the next.

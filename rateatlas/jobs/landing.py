@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rateatlas.functions.chunks import CHUNK_SIZE
 from rateatlas.operators.skew import first_per_key, union_all
 from rateatlas.runtime import materialize, side_by_side
-from rateatlas.schemas import INSURER_MONTH, OBJECT_FIELDS
+from rateatlas.schemas import INSURER_MONTH
 from rateatlas.sources.chunks import parse_chunks, read_chunk_files, write_chunk_files
 from rateatlas.sources.documents import OK, check_documents, cut_documents
 from rateatlas.sources.store import Table
@@ -23,7 +23,8 @@ def landing_log(warehouse: Warehouse) -> Table:
     return warehouse.table(
         "landing_log",
         """fetch_id bigint, insurer string, index_file_name string, reporting_month string,
-        status string, chunk_name string, chunk_no bigint, first_object_no bigint, objects bigint""",
+        status string, chunk_name string, chunk_no bigint, first_object_no bigint,
+        objects bigint""",
     )
 
 

@@ -95,7 +95,9 @@ def register_objects(objects: DataFrame, warehouse: Warehouse) -> None:
 def registry_changes(warehouse: Warehouse) -> DataFrame:
     """The registry, saying of each URL what landed objects changed about it."""
     change = (
-        F.when(~F.col("indexed"), "inserted").when(~F.col("landed"), "untouched").otherwise("updated")
+        F.when(~F.col("indexed"), "inserted")
+        .when(~F.col("landed"), "untouched")
+        .otherwise("updated")
     )
     return (
         file_registry(warehouse)

@@ -7,7 +7,7 @@ from rateatlas.functions.months import is_dated, month_label, series_name
 from rateatlas.functions.objects import URLS, file_count, length, plan_count, plans_with
 from rateatlas.functions.plan_fields import violations
 from rateatlas.functions.text import is_filled
-from rateatlas.operators.links import dated, in_calendar
+from rateatlas.operators.links import dated, in_calendar, unnest
 from rateatlas.operators.skew import join_hot
 from rateatlas.runtime import materialize
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
@@ -89,16 +89,15 @@ def plans_lacking_files(objects: DataFrame) -> DataFrame:
     """Plans that no object of their insurer and month lists together with a usable file."""
     plan = [*INSURER_MONTH, "plan_id", "plan_name"]
     usable = F.coalesce(F.exists(URLS, lambda url: is_filled(url)), F.lit(False))
+    reports = dated(objects).select(
+        *INSURER_MONTH,
+        # Objects with a usable file lose their id, so they collapse before the shuffle.
+        F.when(~usable, F.col("object_id")).alias("object_id"),
+        is_filled("allowed_amount_file.location").alias("allowed"),
+        plans_with("plan_id", "plan_name").alias("plans"),
+    )
     return (
-        dated(objects)
-        .select(
-            *INSURER_MONTH,
-            # Objects with a usable file lose their id, so they collapse before the shuffle.
-            F.when(~usable, F.col("object_id")).alias("object_id"),
-            is_filled("allowed_amount_file.location").alias("allowed"),
-            plans_with("plan_id", "plan_name").alias("plans"),
-        )
-        .select("*", F.inline("plans"))
+        unnest(reports, F.inline("plans"))
         .where(F.col("plan_id").isNotNull() | F.col("plan_name").isNotNull())
         .groupBy(*plan)
         .agg(

@@ -36,8 +36,9 @@ def chunk_gaps(chunks: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
         (whole & is_closing(label)).alias("closes"),
     )
     number, slot = F.col("number"), F.col("slot")
+    candidates = F.array(F.lit(chunk_size), number, number + chunk_size)
     slots = (
-        writes.withColumn("slot", F.explode(F.array(F.lit(chunk_size), number, number + chunk_size)))
+        writes.withColumn("slot", F.explode(candidates))
         .where(slot.isNotNull())
         .groupBy(*DOCUMENT, "slot")
         .agg(

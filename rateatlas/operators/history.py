@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateatlas.functions.months import month_label
-from rateatlas.functions.objects import PLAN_IDS, URLS, known_values, plans_with
-from rateatlas.functions.plan_fields import employer_id
+from rateatlas.functions.objects import PLAN_IDS, URLS, computed_once, known_values, plans_with
+from rateatlas.functions.plan_fields import employer_id, id_key, is_real_id, name_key
 from rateatlas.functions.urls import file_stem
-from rateatlas.operators.links import in_calendar, links, listings
+from rateatlas.operators.links import in_calendar, links, listings, unnest
 from rateatlas.operators.skew import join_hot, number_within, union_all
 from rateatlas.runtime import materialize
 from rateatlas.schemas import DOCUMENT
@@ -32,29 +32,37 @@ def _compare_periods(facts: DataFrame, key: list[str], period: Column, then: Col
     )
 
 
+def _runs(months: Column) -> Column:
+    """The ``first`` and ``last`` month of each unbroken run in a sorted list of months."""
+    firsts = F.filter(months, lambda month, at: ~F.get(months, at - 1).eqNullSafe(month - 1))
+    lasts = F.filter(months, lambda month, at: ~F.get(months, at + 1).eqNullSafe(month + 1))
+    return F.arrays_zip(firsts.alias("first"), lasts.alias("last"))
+
+
 def usage_periods(objects: DataFrame) -> DataFrame:
-    """The unbroken runs of months in which each plan used each file stem."""
-    files = (
+    """The unbroken runs of months in which each plan used each file stem.
+
+    However many links a plan and stem have, the calendar bounds the set of their months.
+    """
+    linking = (
         in_calendar(objects)
         .select("insurer", "month", known_values(PLAN_IDS).alias("ids"), F.col(URLS).alias("urls"))
-        .withColumn("url", F.explode("urls"))
-        .select("insurer", "month", "ids", file_stem("url").alias("file_stem"))
-        .where((F.col("file_stem") != "") & (F.array_size("ids") > 0))
-        .distinct()
+        .where(F.array_size("ids") > 0)
     )
-    latest = files.groupBy("insurer").agg(F.max("month").alias("latest"))
+    with_stem = F.when(F.exists("urls", lambda url: file_stem(url) != ""), F.col("month"))
+    latest = materialize(linking.groupBy("insurer").agg(F.max(with_stem).alias("latest")))
     use = ["insurer", "plan_id", "file_stem"]
-    # Months that follow each other keep the same distance to their rank.
-    run = F.col("month") - F.row_number().over(Window.partitionBy(*use).orderBy("month"))
     runs = (
-        files.select("insurer", F.explode("ids").alias("plan_id"), "file_stem", "month")
-        .distinct()
-        .withColumn("run", run)
-        .groupBy(*use, "run")
-        .agg(F.min("month").alias("first"), F.max("month").alias("last"))
+        unnest(linking, F.explode("urls").alias("url"))
+        .withColumn("file_stem", computed_once(file_stem("url")))
+        .where(F.col("file_stem") != "")
+        .withColumn("plan_id", F.explode("ids"))
+        .groupBy("plan_id", "file_stem", "insurer")
+        .agg(F.sort_array(F.collect_set("month")).alias("months"))
+        .select(*use, F.inline(_runs(F.col("months"))))
     )
     first, last = F.col("first"), F.col("last")
-    return join_hot(runs, latest, ["insurer"]).select(
+    return runs.join(latest, "insurer").select(
         *use,
         month_label(first).alias("first_month"),
         month_label(last).alias("last_month"),
@@ -98,11 +106,10 @@ def file_churn(objects: DataFrame) -> DataFrame:
 
 def insurer_switches(objects: DataFrame) -> DataFrame:
     """Employers who left one insurer and joined another from one calendar month to the next."""
+    plans = plans_with("plan_id", "plan_id_type").alias("plans")
     employers = (
-        in_calendar(objects)
-        .select("insurer", "month", plans_with("plan_id", "plan_id_type").alias("plans"))
-        .select("insurer", "month", F.inline("plans"))
-        .withColumn("employer_id", employer_id("plan_id", "plan_id_type"))
+        unnest(in_calendar(objects).select("insurer", "month", plans), F.inline("plans"))
+        .withColumn("employer_id", computed_once(employer_id("plan_id", "plan_id_type")))
         .where(F.col("employer_id").isNotNull())
     )
     month = F.col("month")
@@ -120,6 +127,35 @@ def insurer_switches(objects: DataFrame) -> DataFrame:
     )
 
 
+def renames(objects: DataFrame) -> DataFrame:
+    """Plan ids that lost exactly one name and gained exactly one since the month before.
+
+    An employer's plans share an id, so with more changes there is no telling which became which.
+    Ids and names are compared by their keys, under which a mere respelling is no change.
+    """
+    plans = plans_with("plan_id", "plan_name").alias("plans")
+    names = (
+        unnest(in_calendar(objects).select("insurer", "month", plans), F.inline("plans"))
+        .where(is_real_id("plan_id"))
+        .withColumn("name_key", computed_once(name_key("plan_name")))
+        .where(F.col("name_key") != "")
+        .withColumn("id_key", id_key("plan_id"))
+    )
+    month, now, before = F.col("month"), F.col("now"), F.col("before")
+    return (
+        _compare_periods(names, ["insurer", "id_key", "name_key"], month, month + 1)
+        .where(now != before)
+        .groupBy("insurer", "id_key", month_label(F.col("period")).alias("reporting_month"))
+        .agg(
+            F.min(F.when(before, F.col("name_key"))).alias("old_name_key"),
+            F.min(F.when(now, F.col("name_key"))).alias("new_name_key"),
+            ((F.count_if(before) == 1) & (F.count_if(now) == 1)).alias("one_for_one"),
+        )
+        .where("one_for_one")
+        .drop("one_for_one")
+    )
+
+
 def fetch_differences(documents: DataFrame) -> DataFrame:
     """For each readable refetch, the plan-to-file mappings it added, removed and kept.
 
@@ -138,7 +174,7 @@ def fetch_differences(documents: DataFrame) -> DataFrame:
     changes = _compare_periods(links(numbered, "plan_id", "plan_name"), mapping, number, number + 1)
     ends = [
         fetches.select(*DOCUMENT, number.alias("period"), "fetch_id"),
-        fetches.select(*DOCUMENT, (number + 1).alias("period"), F.col("fetch_id").alias("previous")),
+        fetches.selectExpr(*DOCUMENT, "number + 1 AS period", "fetch_id AS previous"),
     ]
     now, before = F.col("now"), F.col("before")
     return (

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateatlas.functions.objects import URLS
-from rateatlas.functions.urls import canonical_url, file_name, first_piece, third_piece
-from rateatlas.operators.links import dated, listings
+from rateatlas.functions.objects import computed_once
+from rateatlas.functions.urls import canonical_url, expires_at, file_name, first_piece, third_piece
+from rateatlas.operators.links import dated, files_with_plans, listings
 from rateatlas.operators.skew import join_hot, union_all
 from rateatlas.runtime import materialize
 from rateatlas.schemas import INSURER_MONTH, PLAN_FIELDS
@@ -67,14 +67,12 @@ def links_with_file_ids(objects: DataFrame) -> DataFrame:
     shared_names = files.groupBy(*BY_FILE_NAME).count().where("count > 1")
     namesakes = materialize(join_hot(files, shared_names, BY_FILE_NAME, "left_semi"))
     return (
-        dated(objects)
-        .select(*INSURER_MONTH, "reporting_plans", F.explode(URLS).alias("url"))
+        files_with_plans(dated(objects), *PLAN_FIELDS)
         .where(F.col("url").isNotNull())
-        .withColumn("network_file_name", file_name("url"))
         .join(namesakes, BY_FILE_NAME, "left")
         .withColumn("file_url", F.coalesce("file_url", "url"))
-        .withColumn("file_id", F.sha2("file_url", 256))
-        .select("*", F.inline("reporting_plans"))
+        .withColumn("file_id", computed_once(F.sha2("file_url", 256)))
+        .select("*", F.inline("plans"))
         .select(*INSURER_MONTH, *PLAN_FIELDS, "url", "network_file_name", "file_url", "file_id")
     )
 
@@ -108,6 +106,26 @@ def canonical_index(objects: DataFrame) -> DataFrame:
     )
 
 
+def download_deadlines(objects: DataFrame) -> DataFrame:
+    """The files that are listed under expiring URLs only, each with the URL that lasts longest.
+
+    ``hours_left`` runs from that URL's first landing, and is negative if it was dead on arrival.
+    """
+    longest = F.max(F.struct("expires_at", "url", "landed_at"))
+    hours_left = (F.unix_micros("expires_at") - F.unix_micros("landed_at")) / 3_600_000_000
+    return (
+        listings(dated(objects))
+        .groupBy(*INDEX_KEY)
+        .agg(F.min("landed_at").alias("landed_at"), expires_at("url").alias("expires_at"))
+        .groupBy(*INSURER_MONTH, canonical_url("url").alias("canonical_url"))
+        .agg(longest.alias("longest"), F.every(F.isnotnull("expires_at")).alias("all_expire"))
+        .where("all_expire")
+        .select(*INSURER_MONTH, "canonical_url", "longest.*")
+        .withColumnRenamed("url", "download_url")
+        .withColumn("hours_left", hours_left)
+    )
+
+
 def name_collisions(objects: DataFrame) -> DataFrame:
     """File names with several URLs, and the rows that they add to a join by name."""
     return (

@@ -4,11 +4,19 @@ An object links each of its plans to each of its in-network files. A null elemen
 with null fields; a null or empty list gives no links. Everything here works on streams too.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.functions.months import is_calendar_month, is_dated, month_number, reporting_month
-from rateatlas.functions.objects import PLAN_IDS, URLS, known_values, plan_count, plans_with
+from rateatlas.functions.objects import (
+    PLAN_IDS,
+    URLS,
+    computed_once,
+    file_count,
+    known_values,
+    plan_count,
+    plans_with,
+)
 from rateatlas.functions.urls import file_name
 from rateatlas.schemas import INSURER_MONTH, OBJECT_FIELDS, PLAN_FIELDS
 
@@ -17,9 +25,8 @@ PLAN_ROW_FIELDS = ("plan_id", "plan_id_type", "plan_name")
 
 def dated(objects: DataFrame) -> DataFrame:
     """The rows whose document name holds a date, with their ``reporting_month``."""
-    return objects.where(is_dated("index_file_name")).withColumn(
-        "reporting_month", reporting_month("index_file_name")
-    )
+    with_date = objects.where(is_dated("index_file_name"))
+    return with_date.withColumn("reporting_month", reporting_month("index_file_name"))
 
 
 def in_calendar(objects: DataFrame) -> DataFrame:
@@ -28,28 +35,32 @@ def in_calendar(objects: DataFrame) -> DataFrame:
     return real.withColumn("month", month_number("index_file_name"))
 
 
+def unnest(objects: DataFrame, generator: Column) -> DataFrame:
+    """Add the columns of ``generator``, working out an object's month once for all its rows."""
+    for month in ("reporting_month", "month"):
+        if month in objects.columns:
+            objects = objects.withColumn(month, computed_once(F.col(month)))
+    return objects.select("*", generator)
+
+
+def _per_file(objects: DataFrame, plans: Column) -> DataFrame:
+    lists = objects.withColumns({"plans": plans, "urls": F.col(URLS)}).drop(*OBJECT_FIELDS)
+    return unnest(lists, F.explode("urls").alias("url")).drop("urls")
+
+
 def listings(objects: DataFrame) -> DataFrame:
     """One row per file of each object that has plans: its ``url`` and the number of ``plans``.
 
     These are the links without their plans, for all work that does not need the product.
     """
-    return (
-        objects.withColumns({"plans": plan_count(), "urls": F.col(URLS)})
-        .where(F.col("plans") > 0)
-        .withColumn("url", F.explode("urls"))
-        .drop("urls", *OBJECT_FIELDS)
-    )
+    return _per_file(objects.where(F.array_size(PLAN_IDS) > 0), plan_count())
 
 
 def files_with_plans(objects: DataFrame, *plan_fields: str) -> DataFrame:
     """``listings`` with the ``network_file_name``, and with the ``plans`` as a list of records."""
-    return (
-        objects.withColumns({"plans": plans_with(*plan_fields), "urls": F.col(URLS)})
-        .where(F.array_size(f"reporting_plans.{plan_fields[0]}") > 0)
-        .withColumn("url", F.explode("urls"))
-        .withColumn("network_file_name", file_name("url"))
-        .drop("urls", *OBJECT_FIELDS)
-    )
+    linking = objects.where(F.array_size(f"reporting_plans.{plan_fields[0]}") > 0)
+    files = _per_file(linking, plans_with(*plan_fields))
+    return files.withColumn("network_file_name", computed_once(file_name("url")))
 
 
 def links(objects: DataFrame, *plan_fields: str) -> DataFrame:
@@ -71,6 +82,20 @@ def plan_rows(objects: DataFrame) -> DataFrame:
     )
 
 
+def packed_plan_rows(objects: DataFrame) -> DataFrame:
+    """``plan_rows`` with one row per plan of an object, whose ``network_file_name`` is a list.
+
+    In this form they are filtered, shuffled and sorted. The table they go to unpacks them.
+    """
+    lists = (
+        dated(objects)
+        .withColumns({"plans": plans_with(*PLAN_ROW_FIELDS), "urls": F.col(URLS)})
+        .drop(*OBJECT_FIELDS)
+        .withColumn("network_file_name", computed_once(F.transform("urls", file_name)))
+    )
+    return unnest(lists, F.inline("plans")).drop("plans", "urls")
+
+
 def id_and_url_sets(objects: DataFrame) -> DataFrame:
     """Each dated object's distinct non-null ``plan_ids`` and ``urls``, if it has both."""
     return (
@@ -96,16 +121,14 @@ def plan_urls(objects: DataFrame) -> DataFrame:
 
 def allowed_amount_links(objects: DataFrame) -> DataFrame:
     """The distinct pairs of a plan and its out-of-network file per insurer and month."""
+    files = dated(objects).select(
+        *INSURER_MONTH,
+        F.col("allowed_amount_file.location").alias("url"),
+        (file_count() > 0).alias("has_files"),
+        "reporting_plans",
+    )
     return (
-        dated(objects)
-        .select(
-            *INSURER_MONTH,
-            F.col("allowed_amount_file.location").alias("url"),
-            F.coalesce(F.array_size(URLS) > 0, F.lit(False)).alias("has_files"),
-            "reporting_plans",
-        )
-        .where(F.col("url").isNotNull())
-        .withColumn("plan", F.explode("reporting_plans"))
+        unnest(files.where(F.col("url").isNotNull()), F.explode("reporting_plans").alias("plan"))
         .where(F.col("plan").isNotNull())
         .select("*", "plan.*")
         .groupBy(*INSURER_MONTH, *PLAN_ROW_FIELDS, "url")

@@ -7,10 +7,18 @@ a type if its name contains the type's text. Both are literal and case-sensitive
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateatlas.functions.objects import URLS, plans_with
-from rateatlas.functions.urls import address, bare_file_name, file_name, shows_state, state_pieces
+from rateatlas.functions.objects import computed_once
+from rateatlas.functions.text import has_phrase
+from rateatlas.functions.urls import (
+    address,
+    bare_file_name,
+    file_name,
+    name_tokens,
+    shows_state,
+    state_pieces,
+)
 from rateatlas.operators.index import BY_FILE_NAME, linked_files
-from rateatlas.operators.links import dated, in_calendar, links
+from rateatlas.operators.links import dated, files_with_plans, in_calendar, links
 from rateatlas.operators.skew import number_within
 from rateatlas.runtime import materialize
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
@@ -51,6 +59,44 @@ def match_files_to_plans(
     )
 
 
+def lookup_mistakes(objects: DataFrame, state: str, plan_text: str) -> DataFrame:
+    """The files and plan names on which the literal lookup and a reader would disagree.
+
+    A reader finds the state as any token of the file name and the plan text as whole words,
+    both in either case. ``state_differs`` and ``plan_differs`` tell which rule is at fault.
+    """
+
+    def both_ways(literal: Column, as_read: Column) -> Column:
+        literal, as_read = literal.eqNullSafe(True), as_read.eqNullSafe(True)
+        return computed_once(F.struct(literal.alias("literal"), as_read.alias("as_read")))
+
+    of_file = both_ways(
+        shows_state("network_file_name", state), F.array_contains(name_tokens("url"), state.upper())
+    )
+    of_plan = both_ways(F.col("plan_name").contains(plan_text), has_phrase("plan_name", plan_text))
+    file, plan = F.col("file"), F.col("plan")
+    taken, wanted = file.literal & plan.literal, file.as_read & plan.as_read
+    return (
+        files_with_plans(dated(objects), "plan_name")
+        .where(F.upper("url").contains(state.upper()))
+        .withColumn("file", of_file)
+        .where(file.literal | file.as_read)
+        .select("*", F.inline("plans"))
+        .groupBy(*INSURER_MONTH, "url", "plan_name", "file")
+        .agg(F.count("*").alias("links"))
+        .withColumn("plan", of_plan)
+        .where(taken != wanted)
+        .withColumns(
+            {
+                "mistake": F.when(wanted, "missed").otherwise("wrongly_taken"),
+                "state_differs": file.literal != file.as_read,
+                "plan_differs": plan.literal != plan.as_read,
+            }
+        )
+        .drop("file", "plan")
+    )
+
+
 def _within(limit: str, value: str) -> Column:
     return F.col(limit).isNull() | (F.col(limit) == F.col(value))
 
@@ -65,10 +111,7 @@ def requested_links(objects: DataFrame, requests: DataFrame) -> DataFrame:
         {"insurer": "only_insurer", "reporting_month": "only_month"}
     )
     return (
-        dated(objects)
-        .withColumns({"plans": plans_with("plan_id", "plan_name"), "urls": F.col(URLS)})
-        .select(*INSURER_MONTH, "plans", F.explode("urls").alias("url"))
-        .withColumn("network_file_name", file_name("url"))
+        files_with_plans(dated(objects), "plan_id", "plan_name")
         .withColumn("state_code", F.explode(state_pieces("network_file_name")))
         .join(questions, "state_code")
         .where(_within("only_insurer", "insurer") & _within("only_month", "reporting_month"))

@@ -9,7 +9,7 @@ from rateatlas.functions.objects import plans_with
 from rateatlas.functions.plan_fields import is_real_id
 from rateatlas.functions.text import ascii_lower
 from rateatlas.operators.graph import connected_components
-from rateatlas.operators.links import id_and_url_sets, plan_urls
+from rateatlas.operators.links import id_and_url_sets, plan_urls, unnest
 from rateatlas.operators.skew import ROWS_PER_TASK, join_hot, number_within
 from rateatlas.runtime import materialize
 from rateatlas.schemas import INSURER_MONTH
@@ -64,13 +64,17 @@ def network_components(objects: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
     An object ties its plans to one of its files and its files to one of its plans. That connects
     the same things as all of its links do, with their sum instead of their product.
     """
-    sets = id_and_url_sets(objects)
-    ties = sets.select(*INSURER_MONTH, F.explode("plan_ids"), F.array_min("urls")).union(
-        sets.select(*INSURER_MONTH, F.array_min("plan_ids"), F.explode("urls"))
-    )
-    families = _plan_families(
-        ties.toDF(*INSURER_MONTH, "plan_id", "tie"), list(INSURER_MONTH), rows_per_task
+    sets = id_and_url_sets(objects).withColumns(
+        {"first_plan": F.array_min("plan_ids"), "first_url": F.array_min("urls")}
     )
+
+    def tie(plan_id: Column, url: Column) -> Column:
+        return F.struct(plan_id.alias("plan_id"), url.alias("tie"))
+
+    of_plans = F.transform("plan_ids", lambda plan_id: tie(plan_id, F.col("first_url")))
+    of_files = F.transform("urls", lambda url: tie(F.col("first_plan"), url))
+    ties = unnest(sets, F.inline(F.concat(of_plans, of_files)))
+    families = _plan_families(ties, list(INSURER_MONTH), rows_per_task)
     return families.withColumnsRenamed(
         {"first_plan": "component_id", "plans": "component_plans", "ties": "component_files"}
     )
@@ -141,15 +145,16 @@ def similar_sets(objects: DataFrame, threshold: float = 0.8) -> DataFrame:
         .where((F.col("sets") > 1) & _at_least(F.col("rest"), share, size))
         .select(*file, F.struct("size", "plan_id", "rest").alias("set"))
     )
-    smaller = prefixes.where(_at_least(F.col("set.rest"), 2 * share / (1 + share), F.col("set.size")))
+    # The smaller set of a pair must share more of itself, so a shorter prefix of it will do.
+    own_share = 2 * share / (1 + share)
+    smaller = prefixes.where(_at_least(F.col("set.rest"), own_share, F.col("set.size")))
     most_shared = F.least("one.rest", "other.rest")
     sizes = F.col("one.size") + F.col("other.size")
     candidates = (
         join_hot(smaller.toDF(*file, "one"), prefixes.toDF(*file, "other"), file)
         .where((F.col("one") < F.col("other")) & _at_least(most_shared, share, sizes - most_shared))
-        .select(
-            *INSURER_MONTH, "one.plan_id", F.col("other.plan_id").alias("other"), sizes.alias("sizes")
-        )
+        .withColumn("sizes", sizes)
+        .selectExpr(*INSURER_MONTH, "one.plan_id", "other.plan_id AS other", "sizes")
         .distinct()
     )
 

@@ -1,14 +1,12 @@
 """Exact figures on what insurers publish."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateatlas.functions.objects import PLAN_IDS, URLS, known_values, link_count, plans_with
+from rateatlas.functions.objects import PLAN_IDS, URLS, link_count, plans_with
 from rateatlas.functions.plan_fields import id_key, name_key
 from rateatlas.functions.urls import bare_file_name
-from rateatlas.operators.links import dated, id_and_url_sets, listings, plan_urls
+from rateatlas.operators.links import dated, id_and_url_sets, listings, plan_urls, unnest
 from rateatlas.operators.skew import join_hot, union_all
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
 
@@ -42,14 +40,12 @@ def total(name: str) -> Column:
 
 def linked_values(objects: DataFrame) -> DataFrame:
     """The non-null URLs (``is_file``) and plan ids of dated objects that have links."""
+    linking = dated(objects).where(link_count() > 0)
+    lists = linking.select(*INSURER_MONTH, F.array(URLS, PLAN_IDS).alias("lists"))
+    is_file = (F.col("side") == 0).alias("is_file")
     return (
-        dated(objects)
-        .where(link_count() > 0)
-        .select(*INSURER_MONTH, F.array(URLS, PLAN_IDS).alias("lists"))
-        .select(*INSURER_MONTH, F.posexplode("lists").alias("side", "values"))
-        .select(
-            *INSURER_MONTH, (F.col("side") == 0).alias("is_file"), F.explode("values").alias("value")
-        )
+        unnest(lists, F.posexplode("lists").alias("side", "values"))
+        .select(*INSURER_MONTH, is_file, F.explode("values").alias("value"))
         .where(F.col("value").isNotNull())
     )
 
@@ -88,8 +84,7 @@ def most_shared_files(objects: DataFrame, top: int = 10) -> DataFrame:
         .where(F.col("file_rank") <= top)
     )
     everyone = (
-        id_and_url_sets(objects)
-        .select(*INSURER_MONTH, F.explode("plan_ids").alias("plan_id"))
+        unnest(id_and_url_sets(objects), F.explode("plan_ids").alias("plan_id"))
         .groupBy(*INSURER_MONTH)
         .agg(F.count_distinct("plan_id").alias("all_plan_ids"))
     )

@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 
 from rateatlas.functions.objects import PLAN_NAMES, URLS, known_values, link_count, plans_with
 from rateatlas.functions.plan_fields import PLAN_TYPES
-from rateatlas.functions.text import ascii_upper
-from rateatlas.functions.urls import (
-    bare_file_name,
-    file_name,
-    first_piece,
-    state_pieces,
-    third_piece,
-)
+from rateatlas.functions.urls import file_name, first_piece, name_tokens, state_pieces, third_piece
 from rateatlas.operators.graph import nearest_labels
-from rateatlas.operators.links import dated
+from rateatlas.operators.links import dated, unnest
 from rateatlas.operators.skew import ROWS_PER_TASK, union_all
 from rateatlas.schemas import INSURER_MONTH
 
@@ -38,10 +31,8 @@ def states_in_names(objects: DataFrame, states: DataFrame) -> DataFrame:
     ``found_by_position`` tells whether the first-or-third-piece rule finds it too.
     """
     urls = objects.select(F.explode(URLS).alias("url")).where(F.col("url").isNotNull()).distinct()
-    tokens = F.regexp_extract_all(ascii_upper(bare_file_name("url")), F.lit("[A-Z0-9]+"), 0)
-    found = urls.withColumn("state_code", F.explode(F.array_distinct(tokens))).join(
-        states, "state_code"
-    )
+    tokens = urls.withColumn("state_code", F.explode(F.array_distinct(name_tokens("url"))))
+    found = tokens.join(states, "state_code")
     by_position = F.array_contains(state_pieces(file_name("url")), F.col("state_code"))
     return urls.join(found, "url", "left").select(
         "url",
@@ -58,7 +49,8 @@ def states_from_neighbours(
 
     Files that one object lists together are neighbours.
     """
-    listed = dated(objects).select(*INSURER_MONTH, "object_id", F.explode(URLS).alias("url"))
+    lists = dated(objects).select(*INSURER_MONTH, "object_id", F.col(URLS).alias("urls"))
+    listed = unnest(lists, F.explode("urls").alias("url")).drop("urls")
     memberships = with_named_state(listed.where(F.col("url").isNotNull()), states).toDF(
         *INSURER_MONTH, "set_id", "member", "label"
     )

@@ -93,7 +93,9 @@ def heavy_keys(objects: DataFrame, share: float = 0.002) -> DataFrame:
             length(partners).alias("weight"),
         )
 
-    sides = F.array(side("plan_name", PLAN_NAMES, URLS), side("network_file_name", URLS, PLAN_NAMES))
+    sides = F.array(
+        side("plan_name", PLAN_NAMES, URLS), side("network_file_name", URLS, PLAN_NAMES)
+    )
     value = F.col("value")
     key_value = F.when(F.col("key_kind") == "plan_name", value).otherwise(file_name(value))
     all_links = objects.agg(F.sum(length(PLAN_NAMES) * file_count())).scalar()
@@ -128,7 +130,8 @@ def url_filter(stored: DataFrame) -> DataFrame:
     filter can grow with the index without ever having to fit on one machine.
     """
     urls = stored.where(F.col("url").isNotNull())
-    words = F.lit(urls.count() * FILTER_BITS_PER_URL // 64 + 1).cast("bigint")
+    distinct = urls.agg(F.approx_count_distinct(F.xxhash64("insurer", "url"))).first()[0]
+    words = F.lit(distinct * FILTER_BITS_PER_URL // 64 + 1).cast("bigint")
     return urls.groupBy(_filter_word(words).alias("word")).agg(
         F.bit_or(_filter_bits()).alias("bits"), words.alias("words")
     )
@@ -144,4 +147,5 @@ def screen_urls(objects: DataFrame, bloom: DataFrame) -> DataFrame:
         .withColumn("wanted", _filter_bits())
     )
     all_set = F.col("bits").bitwiseAND(F.col("wanted")).eqNullSafe(F.col("wanted"))
-    return probes.join(bloom, "word", "left").select("insurer", "url", all_set.alias("maybe_stored"))
+    probed = probes.join(bloom, "word", "left")
+    return probed.select("insurer", "url", all_set.alias("maybe_stored"))

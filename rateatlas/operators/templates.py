@@ -40,9 +40,8 @@ def _quoted(text: Column) -> Column:
 
 def _tokens(name: Column, insurer: Column) -> Column:
     """Fields and words, with every other character as a token of its own."""
-    compounds = F.concat_ws(
-        "|", F.nullif(_quoted(insurer), F.lit("")), F.lit(FIELDS["{date}"]), F.lit(FIELDS["{month}"])
-    )
+    dates = (F.lit(FIELDS[field]) for field in ("{date}", "{month}"))
+    compounds = F.concat_ws("|", F.nullif(_quoted(insurer), F.lit("")), *dates)
     rest = F.lit(f"(?!{FIELDS['{code}']})|{FIELDS['{code}']}|{ESCAPE}|.")
     pattern = F.concat(F.lit("(?s)(?:"), compounds, F.lit(")"), rest)
     return F.regexp_extract_all(name, pattern, 0)
@@ -99,7 +98,8 @@ def _settle_words(drafts: DataFrame, states: DataFrame) -> DataFrame:
         | F.get("draft", F.col("at") - 1).eqNullSafe(".")
     )
     state = F.when(token == ascii_upper(token), "{STATE}").otherwise("{state}")
-    part = F.when(F.col("holds_state") & two_letters, state).when(is_fixed, token).otherwise("{code}")
+    is_state = F.col("holds_state") & two_letters
+    part = F.when(is_state, state).when(is_fixed, token).otherwise("{code}")
     in_order = F.sort_array(F.collect_list(F.struct("at", part.alias("part"))))
     return (
         join_hot(judged, company, ["token"])
@@ -109,7 +109,7 @@ def _settle_words(drafts: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _as_pattern(part: Column) -> Column:
-    pattern = F.when(part == "{insurer}", F.concat(F.lit("("), _quoted(F.col("insurer")), F.lit(")")))
+    pattern = F.when(part == "{insurer}", F.format_string("(%s)", _quoted(F.col("insurer"))))
     for field, matched in FIELDS.items():
         pattern = pattern.when(part == field, f"({matched})")
     return pattern.otherwise(_quoted(part))

@@ -55,8 +55,7 @@ def canonical_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.canonical_index(read_objects(spark, data_dir))
 
 
-CANONICAL_FILE_INDEX_SQL = f"""
-WITH {OBJECT_VIEWS},
+SPELLED_VIEW = f"""
 spelled AS (
     SELECT *, {address_of("trim(url, ' ')")} AS plain,
         CASE WHEN contains(plain, '://') THEN
@@ -64,24 +63,49 @@ spelled AS (
         ELSE 0 END AS origin,
         {lower("substr(plain, 1, origin)")} || substr(plain, origin + 1) AS canonical_url
     FROM links
-)
+)"""
+
+CANONICAL_FILE_INDEX_SQL = f"""
+WITH {OBJECT_VIEWS}, {SPELLED_VIEW}
 SELECT insurer, reporting_month, canonical_url, {name_of("canonical_url")} AS file_name,
     count(DISTINCT url) AS spellings, first(url ORDER BY landed_at DESC, url DESC) AS latest_url
 FROM spelled WHERE canonical_url <> '' GROUP BY ALL
 """
 
 
+def signed_url_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By when each rate file with signed URLs must be downloaded, and through which of them."""
+    return index.download_deadlines(read_objects(spark, data_dir))
+
+
+SIGNED_URL_DEADLINES_SQL = rf"""
+WITH {OBJECT_VIEWS}, {SPELLED_VIEW},
+signed AS (
+    SELECT insurer, reporting_month, canonical_url,
+        to_timestamp(nullif(regexp_extract(url, '[?&]Expires=(\d+)', 1), '')::BIGINT) AS expires_at,
+        url AS download_url, min(landed_at) AS landed_at
+    FROM spelled GROUP BY ALL
+)
+SELECT *, (epoch_us(expires_at) - epoch_us(landed_at)) / 3600e6 AS hours_left
+FROM signed WINDOW file AS (PARTITION BY insurer, reporting_month, canonical_url)
+QUALIFY count(expires_at) OVER file = count(*) OVER file
+    AND row_number() OVER (file ORDER BY expires_at DESC, download_url DESC) = 1
+"""
+
+
 def plan_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insurer's plans, merging spellings that differ in case, spacing or id punctuation."""
     return reports.directory(read_objects(spark, data_dir))
 
 
-PLAN_DIRECTORY_SQL = rf"""
+NAME_KEY = rf"trim(regexp_replace({lower('p.plan_name')}, '[ \t\r\n\xA0]+', ' ', 'g'), ' ')"
+
+PLAN_DIRECTORY_SQL = f"""
 WITH {OBJECT_VIEWS},
 keyed AS (
     SELECT insurer, landed_at, p.plan_name AS name, p.plan_market_type AS market,
         translate(p.plan_id, '- ', '') AS id_key,
-        trim(regexp_replace({lower("p.plan_name")}, '[ \t\r\n\xA0]+', ' ', 'g'), ' ') AS name_key
+        {NAME_KEY} AS name_key
     FROM (SELECT *, unnest(reporting_plans) AS p FROM objects_once)
 ),
 voted AS (
@@ -142,7 +166,8 @@ later AS (
 ),
 earlier AS (
     SELECT steps.insurer, steps.reporting_month, file_stem, previous_month
-    FROM steps JOIN stems ON stems.insurer = steps.insurer AND stems.reporting_month = previous_month
+    FROM steps JOIN stems
+    ON stems.insurer = steps.insurer AND stems.reporting_month = previous_month
 )
 SELECT *, 'added' AS change FROM (FROM later EXCEPT FROM earlier)
 UNION ALL
@@ -167,6 +192,31 @@ SELECT b.employer_id, b.reporting_month, a.insurer AS from_insurer, b.insurer AS
 FROM listed AS a JOIN listed AS b ON a.employer_id = b.employer_id AND a.month + 1 = b.month
 WHERE NOT EXISTS (
     SELECT 1 FROM listed AS c WHERE c.employer_id = a.employer_id
-        AND (c.insurer = a.insurer AND c.month = b.month OR c.insurer = b.insurer AND c.month = a.month)
+        AND (c.insurer = a.insurer AND c.month = b.month
+            OR c.insurer = b.insurer AND c.month = a.month)
+)
+"""
+
+
+def plan_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plans whose name changed from one month to the next, which lookups by name lose track of."""
+    return history.renames(read_objects(spark, data_dir))
+
+
+PLAN_RENAMES_SQL = f"""
+WITH {OBJECT_VIEWS},
+named AS (
+    SELECT insurer, translate(p.plan_id, '- ', '') AS id_key, month, reporting_month,
+        list(DISTINCT {NAME_KEY}) AS names
+    FROM (SELECT *, unnest(reporting_plans) AS p FROM objects WHERE month IS NOT NULL)
+    WHERE trim(p.plan_id, '0- ') <> '' AND {NAME_KEY} <> '' GROUP BY ALL
+),
+changes AS (
+    SELECT insurer, id_key, b.reporting_month,
+        list_filter(a.names, lambda name: NOT list_contains(b.names, name)) AS gone,
+        list_filter(b.names, lambda name: NOT list_contains(a.names, name)) AS come
+    FROM named AS a JOIN named AS b USING (insurer, id_key) WHERE a.month + 1 = b.month
 )
+SELECT insurer, id_key, reporting_month, gone[1] AS old_name_key, come[1] AS new_name_key
+FROM changes WHERE len(gone) = 1 AND len(come) = 1
 """

@@ -107,7 +107,8 @@ documents_seen AS (
 SELECT insurer, index_file_name, highest_label,
     highest_label // 10 - len(present) AS missing_chunks,
     CASE WHEN missing_chunks > 0
-        THEN 10 + 10 * len(list_filter(present, lambda n, place: n = 10 * place)) END AS first_missing,
+        THEN 10 + 10 * len(list_filter(present, lambda n, place: n = 10 * place))
+    END AS first_missing,
     has_closing, has_closing AND missing_chunks = 0 AS is_complete
 FROM documents_seen
 """
@@ -146,7 +147,8 @@ expected(key_path, fitting) AS (VALUES
 )
 SELECT insurer, key_path,
     CASE WHEN type = 'VARCHAR' THEN 'string'
-        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END AS json_type,
+        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(type) END AS json_type,
     count(*) AS occurrences, count(DISTINCT write_id) AS chunks,
     CASE WHEN fitting IS NULL THEN 'unknown'
         WHEN type IN ('NULL', fitting) THEN 'ok' ELSE 'wrong_type' END AS verdict

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rateatlas.jobs.export import export_documents
 from rateatlas.operators import lookup, states
 from rateatlas.operators.lookup import DEFAULT_PLAN_TEXT, DEFAULT_STATE
-from rateatlas.plans.sql import OBJECT_VIEWS, address_of, name_of, shows, upper
+from rateatlas.plans.sql import OBJECT_VIEWS, address_of, lower, name_of, shows, upper
 from rateatlas.sources.tables import read_objects, read_table, stream_table
 from rateatlas.sources.warehouse import Warehouse, variant
 from rateatlas.streaming.files import alerts, stream_alerts
@@ -74,6 +74,35 @@ GROUP BY ALL
 """
 
 
+def literal_lookup_mistakes(
+    spark: SparkSession,
+    data_dir: str,
+    state: str = DEFAULT_STATE,
+    plan_text: str = DEFAULT_PLAN_TEXT,
+) -> DataFrame:
+    """What the literal lookup misses, such as 'P.P.O.', and wrongly takes, such as 'SUPPORT'."""
+    return lookup.lookup_mistakes(read_objects(spark, data_dir), state, plan_text)
+
+
+LITERAL_LOOKUP_MISTAKES_SQL = rf"""
+WITH {OBJECT_VIEWS},
+judged AS (
+    SELECT insurer, reporting_month, url, plan_name, count(*) AS links,
+        coalesce({shows(name_of("url"), "'NY'")}, false) AS literal_state,
+        regexp_matches({name_of(address_of("url"))}, '(^|[^A-Za-z0-9])[Nn][Yy]($|[^A-Za-z0-9])')
+            AS read_state,
+        contains(plan_name, 'PPO') AS literal_plan,
+        regexp_matches({lower("replace(plan_name, '.', '')")},
+            '(^|[^\pL\pM\pN])ppo($|[^\pL\pM\pN])') AS read_plan
+    FROM links GROUP BY ALL
+)
+SELECT insurer, reporting_month, url, plan_name, links,
+    CASE WHEN read_state AND read_plan THEN 'missed' ELSE 'wrongly_taken' END AS mistake,
+    literal_state <> read_state AS state_differs, literal_plan <> read_plan AS plan_differs
+FROM judged WHERE (literal_state AND literal_plan) <> (read_state AND read_plan)
+"""
+
+
 def export_state_documents(
     spark: SparkSession,
     data_dir: str,

@@ -31,7 +31,8 @@ def upper(text: str) -> str:
 def _with_months(table: str) -> str:
     return f"""
     SELECT *, day[6:7] || '-' || day[1:4] AS reporting_month,
-        CASE WHEN day[6:7] BETWEEN '01' AND '12' THEN day[1:4]::INT * 12 + day[6:7]::INT END AS month
+        CASE WHEN day[6:7] BETWEEN '01' AND '12'
+            THEN day[1:4]::INT * 12 + day[6:7]::INT END AS month
     FROM (SELECT *, nullif(regexp_extract(index_file_name, '{DATE}'), '') AS day FROM {table})"""
 
 

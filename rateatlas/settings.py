@@ -17,14 +17,18 @@ DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def configured(spark: SparkSession) -> SparkSession:
     """The session, with the defaults filled in wherever it has no value of its own."""
-    listing_tasks = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        )
-    }
-    for key, value in (DEFAULTS | listing_tasks).items():
+    cores = str(spark.sparkContext.defaultParallelism)
+    sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if is_local(spark):
+        # A stream opens one state store per shuffle partition, and Spark's 200 suit a cluster.
+        sized["spark.sql.shuffle.partitions"] = cores
+    for key, value in (DEFAULTS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -20,7 +20,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from rateatlas.runtime import cached
 from rateatlas.sources.hadoop import Folder
@@ -51,6 +51,14 @@ def _partition_at(path: str) -> Partition:
     return tuple("" if value == EMPTY_VALUE else unquote(value) for value in values)
 
 
+def _lists(schema: StructType) -> set[str]:
+    return {field.name for field in schema if isinstance(field.dataType, ArrayType)}
+
+
+def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.sortWithinPartitions(*order) if order else rows
+
+
 def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     theirs = others.select(*(F.col(name).alias(f"their_{name}") for name in key))
     return rows.join(theirs, [F.col(name).eqNullSafe(F.col(f"their_{name}")) for name in key], how)
@@ -60,7 +68,8 @@ class Table:
     """A table whose loads add rows or replace partitions. An absent table is empty.
 
     ``partition_by`` names text columns that are never null. Rows that are equal in
-    ``cluster_by`` lie together within each load.
+    ``cluster_by`` lie together within each load. Where the table has a single value, a load may
+    give a list, which stands for one row per element and is unpacked after the shuffle.
     """
 
     def __init__(
@@ -215,7 +224,10 @@ class Table:
             rows = spread.repartitionByRange(*order, "source_task").drop("source_task")
         elif self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.sortWithinPartitions(*order) if order else rows
+        for name in _lists(rows.schema) - _lists(self.schema):
+            # Sorting the few packed rows leaves the sort of the many next to nothing to do.
+            rows = _in_order(rows, order).withColumn(name, F.explode(name))
+        return _in_order(rows, order)
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         folder = f"load={len(self._receipts) + 1:08d}-{uuid.uuid4().hex[:12]}"

@@ -10,8 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from rateatlas.jobs.datasets import Delivery, extend_index, extend_plans
 from rateatlas.jobs.upserts import upsert_objects
 from rateatlas.operators.index import BY_FILE_NAME, INDEX_KEY, complete_index, first_document
-from rateatlas.operators.links import PLAN_ROW_FIELDS, dated, files_with_plans, listings, plan_rows
+from rateatlas.operators.links import (
+    PLAN_ROW_FIELDS,
+    dated,
+    files_with_plans,
+    listings,
+    packed_plan_rows,
+)
 from rateatlas.operators.lookup import in_state, match_files_to_plans, of_type
+from rateatlas.operators.skew import join_hot
 from rateatlas.runtime import side_by_side
 from rateatlas.schemas import DOCUMENT
 from rateatlas.sources.chunks import objects_of, parse_chunks
@@ -63,7 +70,7 @@ def stream_plans(
     plan = warehouse.plan()
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        plan.append(plan_rows(batch), load)
+        plan.append(packed_plan_rows(batch), load)
 
     needed = counting_undated(slim(objects, list(DOCUMENT), *PLAN_ROW_FIELDS))
     return run_stream(needed, "plan", warehouse, pace, load_batch)
@@ -78,10 +85,12 @@ def _complete_result(result: Table, files: Table, plans: Table, lookup: Lookup)
     state, _ = lookup
     due = set(files.loads()) - set(result.loads())
     for load in filter(due.__contains__, plans.loads()):
-        new_files, old_files = files.read_load(load), files.read(plans.partitions(load), load)
-        old_names = in_state(old_files, state).select(*BY_FILE_NAME)
-        namesakes = new_files.join(old_names, BY_FILE_NAME, "left_semi")
-        new_plans, old_plans = plans.read_load(load), plans.read(plans.partitions_of(namesakes), load)
+        new_files = files.read_load(load)
+        old_files = files.read(files.partitions(load) | plans.partitions(load), before=load)
+        old_names = in_state(old_files, state).select(*BY_FILE_NAME).distinct()
+        namesakes = join_hot(in_state(new_files, state), old_names, BY_FILE_NAME, "left_semi")
+        new_plans = plans.read_load(load)
+        old_plans = plans.read(plans.partitions_of(namesakes), before=load)
         of_new_plans = match_files_to_plans(old_files.union(new_files), new_plans, *lookup)
         of_old_plans = match_files_to_plans(namesakes, old_plans, *lookup)
         result.append(of_new_plans.union(of_old_plans), load)
@@ -143,7 +152,8 @@ def broken_chunks(warehouse: Warehouse) -> Table:
 def chunk_objects(warehouse: Warehouse) -> Table:
     """The objects that ``stream_objects`` has read."""
     return warehouse.table(
-        "chunk_objects", f"write_id bigint, insurer string, index_file_name string, {OBJECT_COLUMNS}"
+        "chunk_objects",
+        f"write_id bigint, insurer string, index_file_name string, {OBJECT_COLUMNS}",
     )
 
 

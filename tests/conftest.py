@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from rateatlas.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # The inputs are too small for the optimising compiler to earn back its time.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # Half an hour off UTC, so that any reliance on the session's time zone shows.

@@ -76,7 +76,9 @@ MISSHAPEN = [
 def _random_item(dice: random.Random) -> dict:
     def some(make):
         size = dice.choice([None, 0, 1, 1, 2, 2, 3, 4])
-        return None if size is None else [make() if dice.random() > 0.08 else None for _ in range(size)]
+        if size is None:
+            return None
+        return [make() if dice.random() > 0.08 else None for _ in range(size)]
 
     def a_file():
         return file(dice.choice(URLS), dice.choice([None, "Hudson rates", "Bay rates"]))

@@ -21,7 +21,7 @@ class Crash(Exception):
 
 
 def crash_before_receipt(table: str, after_loads: int = 0):
-    """Within the block, ``table`` takes ``after_loads`` loads; the next dies with its files written."""
+    """Within the block, ``table`` takes ``after_loads`` loads; the next dies once written."""
     create_text, attempts = Folder.create_text, count()
 
     def create_or_crash(folder: Folder, name: str, text: str) -> None:

@@ -1,7 +1,5 @@
 """What batch jobs do to their tables over several runs."""
 
-from itertools import permutations
-
 import pytest
 
 from rateatlas.jobs import upserts
@@ -17,7 +15,6 @@ from rateatlas.jobs.datasets import (
 from rateatlas.operators.index import index_rows
 from rateatlas.plans import catalogs
 from rateatlas.sources.tables import read_table
-from rateatlas.sources.warehouse import Warehouse
 from tests.builders import FEBRUARY, START, at, landed, objects_frame, plan
 from tests.support import (
     Crash,
@@ -36,12 +33,17 @@ def deliver(spark):
 
 
 def test_a_backfill_replaces_its_months_and_leaves_others_alone(warehouse, deliver):
-    first = deliver(landed(["1"], ["a"]), landed(["1"], ["b"], FEBRUARY), landed(["1"], ["c"], MARCH))
+    first = deliver(
+        landed(["1"], ["a"]), landed(["1"], ["b"], FEBRUARY), landed(["1"], ["c"], MARCH)
+    )
     rebuild_index(first, warehouse, at(1))
-    second = deliver(landed(["1"], ["d"]), landed([], ["c"], MARCH), landed(["1"], ["e"], "undated"))
+    second = deliver(
+        landed(["1"], ["d"]), landed([], ["c"], MARCH), landed(["1"], ["e"], "undated")
+    )
     index = rebuild_index(second, warehouse, at(2))
 
-    assert_same_rows(index.read().select("url", "date_index_processed"), [("d", at(2)), ("b", at(1))])
+    stamped = index.read().select("url", "date_index_processed")
+    assert_same_rows(stamped, [("d", at(2)), ("b", at(1))])
     assert index.counters() == {"undated_rows": 1}
 
 
@@ -72,7 +74,8 @@ def test_lookups_and_subsets_follow_their_parameters(warehouse, deliver):
 
     assert_same_rows(new_york.read().select("file_url", "plan_id"), [("x/NY_1", "1")])
     assert_same_rows(
-        california.read().select("file_url", "plan_id"), [("x/a_b_CA_2", "2"), ("y/a_b_CA_2", "2")] * 2
+        california.read().select("file_url", "plan_id"),
+        [("x/a_b_CA_2", "2"), ("y/a_b_CA_2", "2")] * 2,
     )
     assert rebuild_index(delivery, warehouse, START, "CA").read().count() == 2
     assert rebuild_plans(delivery, warehouse, "HMO").read().count() == 3

@@ -3,7 +3,6 @@
 import pytest
 
 from rateatlas import cli
-from rateatlas.sources.tables import SCHEMAS
 from tests.builders import JANUARY, add_file, document, item, plan
 from tests.support import assert_same_rows
 
@@ -25,7 +24,8 @@ def test_ingest_look_up_and_compact(spark, run, tmp_path, capsys):
     run("compact", "--root", root)
     assert len(capsys.readouterr().out.splitlines()) == 4
     run("watch", "--once", "--root", root)
-    run("lookup", "--root", root, "--state", "CA", "--plan-text", "HMO", "--output", tmp_path / "out")
+    question = ["--state", "CA", "--plan-text", "HMO"]
+    run("lookup", "--root", root, *question, "--output", tmp_path / "out")
     answer = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(answer.select("file_url"), [["x/CA_a"], ["x/CA_b"]])
 

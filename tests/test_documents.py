@@ -68,7 +68,7 @@ def test_documents_of_many_parts_give_the_same_rows(spark, odd_dir):
 
 
 def test_landing_keeps_the_text_of_numbers(spark, warehouse):
-    content = b'{"reporting_structure": [{"reporting_plans": [{"plan_id": 1.50, "plan_name": 1e3}]}]}'
+    content = b'{"reporting_structure":[{"reporting_plans":[{"plan_id": 1.50, "plan_name":1e3}]}]}'
     land_documents(frame(spark, "index_documents", [fetch(content)]), warehouse)
     plans = landed_objects(warehouse).select("reporting_plans")
     assert_same_rows(plans, [[[("1.50", None, None, "1e3")]]])
@@ -142,7 +142,7 @@ def test_dataset_sizes_after_the_whole_way(spark, data_dir, fetches):
     for month, items in months.items():
         links = slow.links_of(items)
         urls = {url for _, url in links}
-        ppo = Counter(slow.name_of(url) for plan, url in links if "PPO" in (plan["plan_name"] or ""))
+        ppo = Counter(slow.name_of(url) for p, url in links if "PPO" in (p["plan_name"] or ""))
         results = sum(ppo[slow.name_of(url)] for url in urls if "NY" in slow.state_pieces(url))
         expected.append((*month, len(items), len(links), len(urls), results))
     assert_same_rows(documents.documents_to_datasets(spark, data_dir), expected)

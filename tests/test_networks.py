@@ -29,7 +29,8 @@ def expected_components(objects):
 
 
 def test_components(spark, data_dir, objects):
-    assert_same_rows(networks.plan_network_components(spark, data_dir), expected_components(objects))
+    found = networks.plan_network_components(spark, data_dir)
+    assert_same_rows(found, expected_components(objects))
 
 
 def test_components_of_a_month_too_large_for_a_task(spark):
@@ -74,7 +75,8 @@ def expected_states(objects, codes):
 
 def test_states_from_neighbours(spark, data_dir, objects):
     codes = {row["state_code"] for row in table_rows(data_dir, "state_codes")}
-    assert_same_rows(networks.propagate_file_states(spark, data_dir), expected_states(objects, codes))
+    found = networks.propagate_file_states(spark, data_dir)
+    assert_same_rows(found, expected_states(objects, codes))
 
 
 @pytest.mark.parametrize("rows_per_task", [2, 11, 1000])

@@ -46,13 +46,16 @@ STATED = {
     catalogs.upsert_corrected_objects: catalogs.UPSERT_CORRECTED_OBJECTS_SQL,
     catalogs.merge_file_registry: catalogs.MERGE_FILE_REGISTRY_SQL,
     catalogs.canonical_file_index: catalogs.CANONICAL_FILE_INDEX_SQL,
+    catalogs.signed_url_deadlines: catalogs.SIGNED_URL_DEADLINES_SQL,
     catalogs.plan_directory: catalogs.PLAN_DIRECTORY_SQL,
+    catalogs.plan_renames: catalogs.PLAN_RENAMES_SQL,
     catalogs.plan_file_history: catalogs.PLAN_FILE_HISTORY_SQL,
     catalogs.monthly_file_churn: catalogs.MONTHLY_FILE_CHURN_SQL,
     catalogs.plan_insurer_switches: catalogs.PLAN_INSURER_SWITCHES_SQL,
     lookups.answer_lookup_requests: lookups.ANSWER_LOOKUP_REQUESTS_SQL,
     lookups.stream_request_alerts: lookups.STREAM_REQUEST_ALERTS_SQL,
     lookups.download_manifest: lookups.DOWNLOAD_MANIFEST_SQL,
+    lookups.literal_lookup_mistakes: lookups.LITERAL_LOOKUP_MISTAKES_SQL,
     lookups.export_state_documents: lookups.EXPORT_STATE_DOCUMENTS_SQL,
     lookups.resolve_file_states: lookups.RESOLVE_FILE_STATES_SQL,
     lookups.state_plan_type_coverage: lookups.STATE_PLAN_TYPE_COVERAGE_SQL,

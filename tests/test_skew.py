@@ -1,4 +1,4 @@
-"""Plans that hold at scale: hot keys are split, scans are narrow, nothing unbounded is broadcast."""
+"""Plans that hold at scale: hot keys are split, scans are narrow and shuffles are few."""
 
 import io
 import re
@@ -62,8 +62,11 @@ def test_flattening_needs_no_shuffle(spark, sample_dir):
 
 
 def test_the_index_is_built_with_one_shuffle_and_without_forming_links(spark, sample_dir):
-    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(index_rows(read_objects(spark, sample_dir), START)), re.M)
-    assert (steps.count("Generate"), steps.count("Exchange")) == (1, 1)
+    plan = plan_of(index_rows(read_objects(spark, sample_dir), START))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    # A generator over a list of one value adds no rows: see ``computed_once``.
+    expansions = steps.count("Generate") - len(re.findall(r"explode\(array\(\w+#\d+\)\)", plan))
+    assert (expansions, steps.count("Exchange")) == (1, 1)
 
 
 @pytest.mark.parametrize(
@@ -76,9 +79,12 @@ def test_the_index_is_built_with_one_shuffle_and_without_forming_links(spark, sa
         catalogs.canonical_file_index,
         catalogs.plan_file_history,
         catalogs.plan_insurer_switches,
+        catalogs.plan_renames,
+        catalogs.signed_url_deadlines,
         documents.route_documents,
         lookups.answer_lookup_requests,
         lookups.download_manifest,
+        lookups.literal_lookup_mistakes,
         lookups.resolve_file_states,
         lookups.state_plan_type_coverage,
         networks.network_bundles,

@@ -92,6 +92,12 @@ def test_merged_rows_supersede_stored_ones_and_survive_compaction(warehouse, row
     assert [path.rpartition("/")[2] for path in totals.retired_paths()] == ["part=a", "part=a"]
 
 
+def test_a_list_in_place_of_a_value_stands_for_one_row_per_element(spark, table):
+    packed = [("a", "x", [1, 1, None]), ("a", "y", []), ("b", "z", None)]
+    table.append(spark.createDataFrame(packed, "part string, key string, amount array<bigint>"))
+    assert_same_rows(table.read(), [("a", "x", 1), ("a", "x", 1), ("a", "x", None)])
+
+
 def test_keys_lie_together_and_a_dominant_key_is_still_spread(spark, warehouse):
     key = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 500).cast("string"))
     many = spark.range(0, 40_000, 1, 16).select(F.lit("a"), key, "id").toDF("part", "key", "amount")

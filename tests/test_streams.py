@@ -1,4 +1,4 @@
-"""Streams give the rows of a single batch run, however the input is split and wherever they stop."""
+"""Streams give the rows of a single batch run, however they are split or interrupted."""
 
 import json
 from functools import partial
@@ -41,7 +41,8 @@ from tests.support import (
 
 def run_with_crash(start, table: str, after_loads: int = 1):
     """Run a stream until it dies while writing to ``table``, then restart it."""
-    with crash_before_receipt(table, after_loads), pytest.raises(StreamingQueryException, match="Crash"):
+    crash = crash_before_receipt(table, after_loads)
+    with crash, pytest.raises(StreamingQueryException, match="Crash"):
         start()
     return start()
 
@@ -89,7 +90,8 @@ def test_the_lookup_also_joins_two_streams(objects, warehouse, odd_dir):
 @pytest.mark.parametrize("table", ["result+NY+PPO", "result+NY+PPO.plans"])
 def test_files_and_plans_meet_across_batches(objects, warehouse, odd_dir, table):
     run_with_crash(partial(loads.stream_result, objects, warehouse, "NY", "PPO"), table)
-    assert_matches_sql(warehouse.result("NY", "PPO").read(), datasets.STATE_PLAN_RESULT_SQL, odd_dir)
+    result = warehouse.result("NY", "PPO")
+    assert_matches_sql(result.read(), datasets.STATE_PLAN_RESULT_SQL, odd_dir)
 
 
 def test_landing_rate_counts_each_object_once(objects, warehouse, odd_dir):
@@ -175,7 +177,8 @@ def test_index_and_plan_run_side_by_side_under_their_names(spark, objects, wareh
 
 
 def test_files_that_land_while_running_are_read_or_set_aside(spark, warehouse):
-    query = loads.stream_objects(stream_chunk_files(spark, warehouse.landing), warehouse, CONTINUOUSLY)
+    source = stream_chunk_files(spark, warehouse.landing)
+    query = loads.stream_objects(source, warehouse, CONTINUOUSLY)
     try:
         # The second text is cut short on purpose.
         writes = [chunk(10, [item(["1"])]), chunk(20, "[{}, {")]
