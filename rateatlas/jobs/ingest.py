@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.functions.chunks import CHUNK_SIZE
-from rateatlas.jobs.datasets import answer_lookup
 from rateatlas.jobs.landing import land_documents, landed_chunks
 from rateatlas.operators.lookup import DEFAULT_PLAN_TEXT, DEFAULT_STATE
 from rateatlas.operators.reports import total

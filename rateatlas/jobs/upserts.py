@@ -36,7 +36,9 @@ def upsert_objects(objects: DataFrame, warehouse: Warehouse) -> None:
     ledger = warehouse.table("object_versions", f"{POSITION_COLUMNS}, object_id bigint", ["month"])
     ledger.append_missing(load.select(*POSITION, "object_id").distinct(), ["object_id"])
 
-    known = ledger.read(ledger.partitions_of(load))
+    is_first_load = len(ledger.loads()) == 1
+    positions = load.select(*POSITION).distinct()
+    known = ledger.read() if is_first_load else ledger.matching(positions, POSITION)
     versions = known.groupBy(*POSITION).agg(F.count("*").alias("versions"))
     latest = first_per_key(load, POSITION, [F.desc("landed_at"), F.desc("object_id")])
     content = ["object_id", "landed_at", *OBJECT_FIELDS]

@@ -13,8 +13,7 @@ Nothing is ever deleted. ``Table.retired_paths`` tells a retention job what may
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -92,7 +91,12 @@ class Table:
 
     def loads(self) -> list[str]:
         """The names of the table's loads, oldest first."""
-        return [receipt.name for receipt in self._refresh()]
+        return list(dict.fromkeys(receipt.name for receipt in self._refresh()))
+
+    def last_load(self, before: str | None = None) -> str | None:
+        """The name of the newest load, or of the one ``before`` another; None if there is none."""
+        earlier = self._refresh()[: self._position(before)]
+        return earlier[-1].name if earlier else None
 
     def counters(self) -> Counter:
         """The totals of the counters that were stored with the loads."""
@@ -124,15 +128,14 @@ class Table:
         """The rows that one load wrote."""
         return self._scan([self._receipt(load).folder]).drop("load")
 
-    @contextmanager
-    def missing(self, rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
-        """For use within the block, those of ``rows`` whose ``key`` the table does not hold."""
-        if not self.loads():
-            yield rows
-            return
-        with cached(rows):
-            held = self._same_keys(rows, key).select(*key).distinct()
-            yield _filter_by_key(rows, held, key, "left_anti")
+    def matching(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share their ``key`` with one of ``rows``, which has each key once.
+
+        If ``rows`` are cached, finding their partitions tells Spark their true size. When they
+        are few it broadcasts their keys, and the table is scanned but not shuffled.
+        """
+        nearby = self._scan(self._live_paths(self.partitions_of(rows)))
+        return self._current(_filter_by_key(nearby, rows, key, "left_semi"))
 
     def append(self, rows: DataFrame, load: str | None = None, **counters: int) -> None:
         """Add ``rows``. A named load is applied once, however often it is offered."""
@@ -144,22 +147,34 @@ class Table:
         self, rows: DataFrame, key: Sequence[str], load: str | None = None, **counters: int
     ) -> None:
         """Add those of ``rows`` whose ``key`` the table does not hold."""
-        with self.missing(rows, key) as new_rows:
-            self.append(new_rows, load, **counters)
+        if not self.loads():
+            self.append(rows, load, **counters)
+            return
+        with cached(rows):
+            held = self.matching(rows, key).select(*key).distinct()
+            self.append(_filter_by_key(rows, held, key, "left_anti"), load, **counters)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[Partition] = (), **counters: int
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] = (),
+        load: str | None = None,
+        **counters: int,
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and empty any other ``partitions``."""
         folder, paths = self._write(rows)
-        replaced = sorted({*partitions, *map(_partition_at, paths)})
-        self._commit(Receipt(folder, folder, paths, [list(each) for each in replaced], counters))
+        replaced = sorted(map(list, {*partitions, *map(_partition_at, paths)}))
+        self._commit(Receipt(load or folder, folder, paths, replaced, counters))
 
     def compact(self) -> None:
-        """Rewrite as one load the partitions whose rows are spread over several."""
+        """Rewrite in one go the partitions whose rows are spread over several loads.
+
+        As that changes no row, it goes under the name of the last load.
+        """
         loads = Counter(_partition_at(path) for paths in self._live().values() for path in paths)
         if scattered := {partition for partition, count in loads.items() if count > 1}:
-            self.replace(self.read(scattered))
+            last_load = self.last_load()
+            self.replace(self.read(scattered), load=last_load)
 
     def _refresh(self) -> list[Receipt]:
         while (text := self._folder.read_text(self._next_receipt())) is not None:
@@ -169,14 +184,16 @@ class Table:
     def _next_receipt(self) -> str:
         return f"_receipts/{len(self._receipts) + 1:08d}.json"
 
+    def _position(self, load: str | None) -> int | None:
+        return None if load is None else [each.name for each in self._refresh()].index(load)
+
     def _receipt(self, load: str) -> Receipt:
-        return self._receipts[self.loads().index(load)]
+        return self._receipts[self._position(load)]
 
     def _live(self, before: str | None = None) -> dict[str, list[str]]:
         """Per load folder, those of its paths that no later load replaced."""
-        end = None if before is None else self.loads().index(before)
         live, replaced = {}, set()
-        for receipt in reversed(self._refresh()[:end]):
+        for receipt in reversed(self._refresh()[: self._position(before)]):
             if paths := [path for path in receipt.paths if _partition_at(path) not in replaced]:
                 live[receipt.folder] = paths
             replaced.update(map(tuple, receipt.replaces))
@@ -206,15 +223,6 @@ class Table:
     def _current(self, scanned: DataFrame) -> DataFrame:
         return scanned.drop("load")
 
-    def _same_keys(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that have a key of the cached ``rows``.
-
-        Finding their partitions fills the cache, so Spark knows their true size. If they are few
-        it broadcasts their keys, and the table is scanned but not shuffled.
-        """
-        nearby = self._scan(self._live_paths(self.partitions_of(rows)))
-        return self._current(_filter_by_key(nearby, rows, key, "left_semi"))
-
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Give small partitions one file each and spread large ones over many tasks."""
         order = self.partition_by + self.cluster_by
@@ -271,7 +279,7 @@ class KeyedTable(Table):
             self.upsert(rows, load)
             return
         with cached(rows):
-            both = rows.select(*self.schema.names).union(self._same_keys(rows, self.key))
+            both = rows.select(*self.schema.names).union(self.matching(rows, self.key))
             self.upsert(both.groupBy(*self.key).agg(*combine), load)
 
     def _current(self, scanned: DataFrame) -> DataFrame:

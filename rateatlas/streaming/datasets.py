@@ -76,24 +76,34 @@ def stream_plans(
     return run_stream(needed, "plan", warehouse, pace, load_batch)
 
 
-def _complete_result(result: Table, files: Table, plans: Table, lookup: Lookup) -> None:
-    """For each load that files and plans have and the result lacks, add the pairs it completed.
+def _new_pairs(files: Table, plans: Table, lookup: Lookup, load: str) -> DataFrame:
+    """The pairs with a plan row of ``load``, and those of an older plan row with a file of it.
 
-    Those are the pairs with a new plan row, and the pairs of an old plan row and a new file. A
-    plan row comes with its file, so old ones are read only where a new file has an old name.
+    A plan row comes with its file, so old ones are read only where a new file has an old name.
     """
     state, _ = lookup
-    due = set(files.loads()) - set(result.loads())
-    for load in filter(due.__contains__, plans.loads()):
-        new_files = files.read_load(load)
-        old_files = files.read(files.partitions(load) | plans.partitions(load), before=load)
-        old_names = in_state(old_files, state).select(*BY_FILE_NAME).distinct()
-        namesakes = join_hot(in_state(new_files, state), old_names, BY_FILE_NAME, "left_semi")
-        new_plans = plans.read_load(load)
-        old_plans = plans.read(plans.partitions_of(namesakes), before=load)
-        of_new_plans = match_files_to_plans(old_files.union(new_files), new_plans, *lookup)
-        of_old_plans = match_files_to_plans(namesakes, old_plans, *lookup)
-        result.append(of_new_plans.union(of_old_plans), load)
+    new_files = in_state(files.read_load(load), state)
+    old_files = in_state(files.read(files.partitions(load) | plans.partitions(load), load), state)
+    old_names = old_files.select(*BY_FILE_NAME).distinct()
+    namesakes = join_hot(new_files, old_names, BY_FILE_NAME, "left_semi")
+    old_plans = plans.read(plans.partitions_of(namesakes), before=load)
+    of_new_plans = match_files_to_plans(old_files.union(new_files), plans.read_load(load), *lookup)
+    return of_new_plans.union(match_files_to_plans(namesakes, old_plans, *lookup))
+
+
+def _update_result(result: Table, files: Table, plans: Table, lookup: Lookup, load: str) -> None:
+    """Bring ``result`` up to ``load``, the newest of both ``files`` and ``plans``.
+
+    If it was in step with them, the new pairs are added. If not, because the lookup is new or
+    another job wrote to one of the three, it is answered afresh.
+    """
+    if load in result.loads():
+        return
+    if result.last_load() == files.last_load(before=load) == plans.last_load(before=load):
+        result.append(_new_pairs(files, plans, lookup, load), load)
+    else:
+        pairs = match_files_to_plans(files.read(), plans.read(), *lookup)
+        result.replace(pairs, result.partitions(), load)
 
 
 def stream_result(
@@ -122,7 +132,7 @@ def stream_result(
             lambda: files.append_missing(urls, INDEX_KEY, load),
             lambda: plans.append(rows, load),
         )
-        _complete_result(result, files, plans, (state, plan_text))
+        _update_result(result, files, plans, (state, plan_text), load)
 
     listed = in_state(files_with_plans(dated(objects), "plan_id", "plan_name"), state)
     needed = listed.select(*files.schema.names, "plans")
@@ -184,14 +194,14 @@ def stream_datasets(
     """Load index and plan from one reading of the chunks, and one result per lookup.
 
     Each dataset records the batches it has taken. After a stop between two of them, the replayed
-    batch goes to exactly those that lack it, and a lookup that is new catches up on all of them.
+    batch goes to exactly those that lack it, and a lookup that is new catches up at the start.
     """
     index, plan, broken = warehouse.index(), warehouse.plan(), broken_chunks(warehouse)
     results = {lookup: warehouse.result(*lookup) for lookup in lookups}
 
-    def complete_results() -> None:
+    def update_results(load: str) -> None:
         for lookup, result in results.items():
-            _complete_result(result, index, plan, lookup)
+            _update_result(result, index, plan, lookup, load)
 
     def load_batch(parsed: DataFrame, load: str) -> None:
         delivery = Delivery.of(objects_of(parsed))
@@ -201,7 +211,8 @@ def stream_datasets(
             lambda: extend_plans(delivery, plan, load),
             lambda: _set_aside(parsed, broken, load),
         )
-        complete_results()
+        update_results(load)
 
-    complete_results()
+    if (last_load := plan.last_load()) and last_load == index.last_load():
+        update_results(last_load)
     return run_stream(parse_chunks(chunks, CHUNK), "datasets", warehouse, pace, load_batch)

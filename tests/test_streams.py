@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rateatlas.jobs.datasets import Delivery, rebuild_index
+from rateatlas.jobs.datasets import Delivery, answer_lookup, rebuild_index
 from rateatlas.jobs.ingest import dataset_sizes, ingest
 from rateatlas.operators.index import INDEX_KEY
 from rateatlas.operators.links import dated, files_with_plans, plan_rows
@@ -221,6 +221,34 @@ def test_a_load_resumes_where_it_stopped_and_a_new_lookup_catches_up(spark, ware
     assert warehouse.result("NY", "PPO").read().count() == 4 * 6
 
 
+def test_a_result_stays_right_when_other_jobs_write_between_batches(spark, warehouse):
+    def land_and_load(number, *lookups):
+        writes = [chunk(10 * number, [item([str(number)], [f"host{number}/NY_1"])])]
+        write_chunk_files(frame(spark, "landed_chunks", writes), warehouse.landing)
+        source = stream_chunk_files(spark, warehouse.landing)
+        loads.stream_datasets(source, warehouse, START, lookups)
+
+    land_and_load(1)
+    result = answer_lookup(warehouse, "NY", "PPO")
+    land_and_load(2, ("NY", "PPO"))
+    assert result.read().count() == 2 * 2
+
+    for table in (warehouse.index(), warehouse.plan(), result):
+        table.compact()
+    land_and_load(3, ("NY", "PPO"))
+    assert result.read().count() == 3 * 3
+    assert result.read_load(result.last_load()).count() == 3 * 3 - 2 * 2
+
+
+def test_a_late_mirror_gets_old_plan_rows_even_if_it_brings_none(spark, warehouse, tmp_path):
+    add_file(tmp_path, "toc_objects", [landed([plan("1", "A PPO")], ["x/NY_1"])])
+    add_file(tmp_path, "toc_objects", [landed([plan("2", "B HMO")], ["y/NY_1"])])
+    source = stream_table(spark, str(tmp_path), "toc_objects", files_per_batch=1)
+    loads.stream_result(source, warehouse, "NY", "PPO")
+    pairs = warehouse.result("NY", "PPO").read().select("file_url", "plan_id")
+    assert_same_rows(pairs, [("x/NY_1", "1"), ("y/NY_1", "1")])
+
+
 def test_ingesting_again_adds_only_what_is_missing(spark, warehouse):
     first = [fetch([item([plan("1", "A HMO")], ["x/CA_1"])] * 12), fetch(b"")]
     more = [fetch([item([plan("2", "B PPO")], ["x/CA_1", "y/CA_1"])])]
