@@ -11,9 +11,11 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from rateatlas import plans
-from rateatlas.jobs.datasets import answer_lookup
+from rateatlas.functions.chunks import CHUNK_SIZE
+from rateatlas.jobs.datasets import Delivery, answer_lookup, rebuild_datasets
 from rateatlas.jobs.ingest import dataset_sizes, ingest
 from rateatlas.jobs.insurers import load_insurers, traced_plans
+from rateatlas.jobs.landing import land_documents, landing_log
 from rateatlas.operators.lookup import DEFAULT_PLAN_TEXT, DEFAULT_STATE
 from rateatlas.sources.chunks import stream_chunk_files
 from rateatlas.sources.documents import document_files
@@ -44,9 +46,22 @@ def _documents(spark: SparkSession, source: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Land documents and load the index, plan and result datasets."""
+    warehouse, lookup = Warehouse(spark, options.root), (options.state, options.plan_text)
+    ingest(_documents(spark, options.documents), warehouse, *lookup, chunk_size=options.chunk_size)
+    return dataset_sizes(warehouse, *lookup)
+
+
+def _land(spark: SparkSession, options: Options) -> DataFrame:
+    """Only cut documents into chunk files, for a running watch to pick up."""
     warehouse = Warehouse(spark, options.root)
-    ingest(_documents(spark, options.documents), warehouse, options.state, options.plan_text)
-    return dataset_sizes(warehouse, options.state, options.plan_text)
+    land_documents(_documents(spark, options.documents), warehouse, options.chunk_size)
+    return landing_log(warehouse).read()
+
+
+def _backfill(spark: SparkSession, options: Options) -> None:
+    """Rebuild the index and plan datasets of the months that a table of objects covers."""
+    delivery = Delivery.of(spark.read.parquet(options.objects))
+    rebuild_datasets(delivery, Warehouse(spark, options.root), datetime.now(UTC))
 
 
 def _load_insurers(spark: SparkSession, options: Options) -> DataFrame:
@@ -86,33 +101,49 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     return query(spark, **{key: value for key, value in vars(options).items() if key in accepted})
 
 
+def _option(name: str, **details) -> argparse.ArgumentParser:
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(name, **details)
+    return holder
+
+
 def parse(arguments: Sequence[str] | None = None) -> Options:
+    root = _option("--root", required=True, help="folder for datasets and checkpoints")
+    state = _option("--state", default=DEFAULT_STATE, help="default: %(default)s")
+    plan_text = _option("--plan-text", default=DEFAULT_PLAN_TEXT, help="default: %(default)s")
+    output = _option("--output", help="write the outcome to this new Parquet folder")
+    documents = _option(
+        "documents", help="a Parquet table of fetches, or a folder of <insurer>/<document> files"
+    )
+    chunk_size = _option(
+        "--chunk-size", type=int, default=CHUNK_SIZE, help="objects per file; default: %(default)s"
+    )
+
     parser = argparse.ArgumentParser(prog="rateatlas", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, needs_root: bool = True) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Callable, *options) -> argparse.ArgumentParser:
+        about = action.__doc__
+        sub = commands.add_parser(name, parents=options, help=about, description=about)
         sub.set_defaults(action=action)
-        sub.add_argument("--root", required=needs_root, help="folder for datasets and checkpoints")
-        sub.add_argument("--state", default=DEFAULT_STATE, help="default: %(default)s")
-        sub.add_argument("--plan-text", default=DEFAULT_PLAN_TEXT, help="default: %(default)s")
-        sub.add_argument("--output", help="write the outcome to this new Parquet folder")
         return sub
 
-    source = "a Parquet table of fetches, or a folder of <insurer>/<document> files"
-    command("ingest", _ingest).add_argument("documents", help=source)
-    listed = command("load-insurers", _load_insurers)
-    listed.add_argument("documents", help=source)
-    listed.add_argument("insurers", help="a Parquet table with insurer and is_active")
-    watch = command("watch", _watch)
+    command("ingest", _ingest, documents, root, state, plan_text, chunk_size, output)
+    command("land", _land, documents, root, chunk_size, output)
+    watch = command("watch", _watch, root, state, plan_text)
     watch.add_argument("--landing", help="the landing folder, if not that under the root")
     watch.add_argument("--once", action="store_true", help="end when all present files are loaded")
-    command("lookup", _lookup)
-    command("compact", _compact)
-    query = command("query", _query, needs_root=False)
+    backfill = command("backfill", _backfill, root)
+    backfill.add_argument("objects", help="a Parquet table of landed objects")
+    listed = command("load-insurers", _load_insurers, documents, root, output)
+    listed.add_argument("insurers", help="a Parquet table with insurer and is_active")
+    command("lookup", _lookup, root, state, plan_text, output)
+    command("compact", _compact, root, state, plan_text)
+    query = command("query", _query, state, plan_text, output)
     names = sorted(available_queries())
     query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
     query.add_argument("data_dir", help="the folder of input tables")
+    query.add_argument("--root", help="keep what the query writes in this folder")
     return parser.parse_args(arguments)
 
 

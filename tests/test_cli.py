@@ -3,7 +3,7 @@
 import pytest
 
 from rateatlas import cli
-from tests.builders import JANUARY, add_file, document, item, plan
+from tests.builders import JANUARY, add_file, document, fetch, item, landed, plan
 from tests.support import assert_same_rows
 
 
@@ -30,6 +30,19 @@ def test_ingest_look_up_and_compact(spark, run, tmp_path, capsys):
     assert_same_rows(answer.select("file_url"), [["x/CA_a"], ["x/CA_b"]])
 
 
+def test_landing_takes_a_chunk_size(run, tmp_path):
+    add_file(tmp_path, "index_documents", [fetch([item()] * 7)])
+    run("land", tmp_path / "index_documents.parquet", "--root", tmp_path, "--chunk-size", 3)
+    labels = {path.stem.rpartition("-")[2] for path in (tmp_path / "landing").rglob("*.json")}
+    assert labels == {"3", "6", "leftover"}
+
+
+def test_backfill(run, warehouse, tmp_path):
+    add_file(tmp_path, "toc_objects", [landed(["1", "2"], ["a"])])
+    run("backfill", tmp_path / "toc_objects.parquet", "--root", warehouse.root)
+    assert (warehouse.index().read().count(), warehouse.plan().read().count()) == (1, 2)
+
+
 def test_a_query_gets_the_options_it_takes(run, odd_dir, capsys):
     run("query", "download_manifest", odd_dir, "--state", "TX", "--plan-text", "")
     printed = capsys.readouterr().out
