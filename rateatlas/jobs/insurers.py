@@ -1,5 +1,6 @@
 """The load for a list of insurers, in which a document's newest readable fetch counts."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from rateatlas.jobs.datasets import Delivery, rebuild_index
 from rateatlas.operators.links import packed_plan_rows
 from rateatlas.operators.skew import first_per_key, union_all
-from rateatlas.runtime import materialize, side_by_side
+from rateatlas.runtime import cached, materialize, side_by_side
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
 from rateatlas.sources.documents import read_documents, with_names
 from rateatlas.sources.store import Table
 from rateatlas.sources.tables import OBJECT_COLUMNS
 from rateatlas.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FETCH = [*INSURER_MONTH, "index_file_name", "fetch_id", "fetched_at"]
 FETCH_COLUMNS = "insurer string, reporting_month string, index_file_name string, fetch_id bigint"
 
@@ -66,12 +69,13 @@ def load_insurers(
     if not months:
         return
     to_rebuild = winners.join(changed.select(*INSURER_MONTH).distinct(), list(INSURER_MONTH))
-    objects = known.join(to_rebuild, ["fetch_id", "is_new"], "left_semi")
-    delivery = Delivery(objects.withColumnRenamed("fetched_at", "landed_at"), months, 0)
-    side_by_side(
-        warehouse.spark,
-        lambda: plan.replace(packed_plan_rows(objects), months),
-        lambda: rebuild_index(delivery, warehouse, processed_at),
-    )
-    # Last of all, so that the fetches of an interrupted run still count as new in the next.
-    kept.append(objects.where("is_new"))
+    with cached(known.join(to_rebuild, ["fetch_id", "is_new"], "left_semi")) as objects:
+        log.info("Rebuilding %d insurer-months from %d rows", len(months), objects.count())
+        delivery = Delivery(objects.withColumnRenamed("fetched_at", "landed_at"), months, 0)
+        side_by_side(
+            warehouse.spark,
+            lambda: plan.replace(packed_plan_rows(objects), months),
+            lambda: rebuild_index(delivery, warehouse, processed_at),
+        )
+        # Last of all, so that the fetches of an interrupted run still count as new in the next.
+        kept.append(objects.where("is_new"))

@@ -119,6 +119,7 @@ def volume_anomalies(objects: DataFrame) -> DataFrame:
         .agg(F.count_distinct("object_no").alias("objects"))
         .withColumn("series_name", series_name("index_file_name"))
     )
+    # The median keeps a count per distinct size, and n objects make under 2 * sqrt(n) of those.
     usual = (
         sizes.groupBy(*series)
         .agg(F.median("objects").alias("median_objects"), F.count("*").alias("documents"))

@@ -21,10 +21,13 @@ DISTINCTIVE_NAME_IDS = 5
 
 
 def bundles(objects: DataFrame) -> DataFrame:
-    """Plans with exactly the same files, per insurer and month, as lists of plan ids and URLs."""
+    """Plans with exactly the same files, per insurer and month, as lists of plan ids and URLs.
+
+    Repeats are dropped first, so nothing is gathered but the lists that make up a result row.
+    """
     return (
         plan_urls(objects)
-        .groupBy(*INSURER_MONTH, "plan_id")
+        .groupBy("plan_id", *INSURER_MONTH)
         .agg(F.sort_array(F.collect_list("url")).alias("urls"))
         .groupBy(*INSURER_MONTH, "urls")
         .agg(F.sort_array(F.collect_list("plan_id")).alias("plan_ids"))
@@ -136,13 +139,15 @@ def similar_sets(objects: DataFrame, threshold: float = 0.8) -> DataFrame:
     file, plan = [*INSURER_MONTH, "url"], [*INSURER_MONTH, "plan_id"]
     size = F.col("size")
 
+    # A set must be large enough to be similar to one with a single file more.
     members = materialize(_distinct_sets(objects).where(_at_least(size, share, size + 1)))
-    popularity = members.groupBy(*file).agg(F.count("*").alias("sets"))
-    ranked = number_within(join_hot(members, popularity, file), plan, ["sets", "url"])
+    popularity = members.groupBy(*file).agg(F.count("*").alias("sets")).where("sets > 1")
+    shareable = materialize(join_hot(members, popularity, file))
     # From a file on, a set has `rest` files left: the most it can share if that is the first.
-    prefixes = (
-        ranked.withColumn("rest", size - F.col("number") + 1)
-        .where((F.col("sets") > 1) & _at_least(F.col("rest"), share, size))
+    prefixes = materialize(
+        number_within(shareable, plan, ["sets", "url"])
+        .withColumn("rest", F.col("total") - F.col("number") + 1)
+        .where(_at_least(F.col("rest"), share, size))
         .select(*file, F.struct("size", "plan_id", "rest").alias("set"))
     )
     # The smaller set of a pair must share more of itself, so a shorter prefix of it will do.
@@ -158,7 +163,7 @@ def similar_sets(objects: DataFrame, threshold: float = 0.8) -> DataFrame:
         .distinct()
     )
 
-    files_of = members.select(*plan, "url")
+    files_of = shareable.select(*plan, "url")
     files_of_other = files_of.withColumnRenamed("plan_id", "other")
     shared, union = F.col("shared_files"), F.col("sizes") - F.col("shared_files")
     return (

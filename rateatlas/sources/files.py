@@ -4,10 +4,12 @@ Spark's writers pick their own file names. Chunks and exported documents are kno
 a fixed name is also what makes writing them a second time harmless.
 """
 
+import gzip
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,6 +28,8 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # File systems limit the length of a name, so longer ones continue in a subfolder.
 LONGEST_NAME = 200
 CONTINUATION = "~/~"
+# One task compresses a whole file, so speed counts for more than the last few percent of size.
+GZIP_LEVEL = 3
 
 
 def path_segment(text: Column | str) -> Column:
@@ -57,18 +61,22 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
-def _write_parts(root: str, parts: Iterator[tuple[str, str]]) -> None:
+def _write_parts(root: str, parts: Iterator[tuple[str, bytes]]) -> None:
     files, top = _locate(root)
+    ensure_folder = cache(files.create_dir)
     for name, own_parts in groupby(parts, itemgetter(0)):
-        path = f"{top}/{name}"
+        path, contents = f"{top}/{name}", map(itemgetter(1), own_parts)
         if files.get_file_info(path).type != FileType.NotFound:
             continue
         folder = posixpath.dirname(path)
-        files.create_dir(folder)
+        ensure_folder(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        with files.open_output_stream(draft, "gzip" if name.endswith(".gz") else None) as stream:
-            for _, text in own_parts:
-                stream.write(text.encode())
+        with files.open_output_stream(draft) as stream:
+            if name.endswith(".gz"):
+                with gzip.GzipFile("", "wb", GZIP_LEVEL, stream, mtime=0) as zipped:
+                    zipped.writelines(contents)
+            else:
+                stream.writelines(contents)
         files.move(draft, path)
 
 
@@ -86,6 +94,6 @@ def write_files(
         parts.select(path.alias("path"), position.alias("position"), text.alias("text"))
         .repartition("path")
         .sortWithinPartitions("path", "position")
-        .select("path", "text")
+        .select("path", F.col("text").cast("binary"))
     )
     consume_rows(arranged, lambda rows: _write_parts(uri, rows))

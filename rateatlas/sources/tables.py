@@ -9,17 +9,23 @@ from rateatlas.settings import configured
 OBJECT_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in OBJECT)
 
 SCHEMAS = {
+    # One row per delivery of a landed object. Rows with the same object_id are copies.
     "toc_objects": f"""object_id bigint, insurer string, index_file_name string,
         object_no bigint, landed_at timestamp, {OBJECT_COLUMNS}""",
+    # One row per download of a document, with the bytes received: plain, gzip or broken.
     "index_documents": """fetch_id bigint, insurer string, source_url string,
         fetched_at timestamp, payload binary""",
+    # One row per write of a chunk file, with its content. A name may be written again.
     "landed_chunks": """write_id bigint, insurer string, index_file_name string,
         chunk_name string, landed_at timestamp, json_text string""",
+    # Index rows that earlier runs appended, repeats included.
     "stored_index": """insurer string, reporting_month string, index_file_name string,
         date_index_processed timestamp, url string""",
+    # Plan types that people gave to plan names. They may be null or contradict each other.
     "plan_labels": "label_id bigint, plan_name string, plan_type string, labelled_at timestamp",
     "insurers": "insurer string, display_name string, is_active boolean",
     "state_codes": "state_code string, service_zone string",
+    # Standing lookups. A null insurer or month means any.
     "lookup_requests": """request_id bigint, state_code string, plan_text string,
         insurer string, reporting_month string""",
 }
