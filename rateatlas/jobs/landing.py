@@ -42,10 +42,11 @@ def land_documents(
     """
     history = landing_log(warehouse)
     fresh = documents.join(history.read().select("fetch_id").distinct(), "fetch_id", "left_anti")
-    chunks, rejected = cut_documents(fresh, chunk_size)
-    write_chunk_files(chunks, warehouse.landing, write_id="fetch_id")
+    pieces, rejected = cut_documents(fresh, chunk_size)
+    write_chunk_files(pieces, warehouse.landing, "fetch_id", F.col("piece_no"))
     rejects = dict(rejected.groupBy("status").count().collect())
-    history.append(union_all([chunks.withColumn("status", F.lit(OK)), rejected]), **rejects)
+    chunks = pieces.where("piece_no = 0").withColumn("status", F.lit(OK))
+    history.append(union_all([chunks, rejected]), **rejects)
     log.info("Landed documents in %s; rejected %s", warehouse.landing, rejects or "none")
     return rejects
 

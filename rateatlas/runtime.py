@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rateatlas.settings import is_local
@@ -48,8 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached within the block. Lost partitions are computed again."""
-    rows.persist()
+    """Keep ``rows`` cached within the block. Lost partitions are computed again.
+
+    They are read only a few times, so they go to disk and leave the heap to parsing and sorting.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
     finally:

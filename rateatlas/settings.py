@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A row can hold a whole chunk or thousands of URLs, so fewer than usual are read at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Chunks and small months cost time per file rather than per byte.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.files.openCostInBytes": "256k",
@@ -28,6 +30,9 @@ def configured(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # A stream opens one state store per shuffle partition, and Spark's 200 suit a cluster.
         sized["spark.sql.shuffle.partitions"] = cores
+        # URLs compress so well that the usual 64 MB would leave millions of rows to one core.
+        sized["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
+        sized["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "32m"
     for key, value in (DEFAULTS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

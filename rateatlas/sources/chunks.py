@@ -29,8 +29,13 @@ JSON_FILES_BELOW = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 CHUNK_PATH = rf"([^/]+)/[^/]+/{LANDING_FOLDER}/(?:(-?\d+)~)?([^/]+)\z"
 
 
-def write_chunk_files(chunks: DataFrame, landing: str, write_id: str = "write_id") -> None:
-    """Put each row's ``json_text`` into the landing folder of its insurer and month."""
+def write_chunk_files(
+    chunks: DataFrame, landing: str, write_id: str = "write_id", order: Column | None = None
+) -> None:
+    """Put each chunk's ``json_text`` into the landing folder of its insurer and month.
+
+    With an ``order``, a chunk's text may be spread over several rows.
+    """
     path = F.concat(
         landing_folder(path_segment("insurer"), month_folder("index_file_name")),
         F.lit("/"),
@@ -38,7 +43,7 @@ def write_chunk_files(chunks: DataFrame, landing: str, write_id: str = "write_id
         F.lit("~"),
         path_segment(chunk_name("index_file_name", chunk_label("chunk_name"))),
     )
-    write_files(chunks, landing, path, F.col("json_text"))
+    write_files(chunks, landing, path, F.col("json_text"), order)
 
 
 def _as_chunks(files: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ class Reading:
     """Documents that were parsed once, and can be queried any number of times.
 
     ``verdicts`` has each document's ``status`` and, if it is readable, its count of ``objects``.
-    ``items`` has the objects of the readable ones, each as ``item`` with its ``object_no``.
+    ``items`` has the objects of the readable ones, each as ``item``, ``object_no`` of ``total``.
     """
 
     verdicts: DataFrame
@@ -79,7 +79,7 @@ class Reading:
 
     def objects(self) -> DataFrame:
         """The items with their fields as columns."""
-        return self.items.select("*", "item.*").drop("item")
+        return self.items.select("*", "item.*").drop("item", "total")
 
 
 def _text() -> Column:
@@ -126,14 +126,17 @@ def _reading(parsed: DataFrame, keep: Sequence[str], items: Column) -> Reading:
         *part,
         _overall_status().over(document).alias("status"),
         (F.sum("objects").over(document.orderBy("part_no")) - F.col("objects")).alias("before"),
+        F.sum("objects").over(document).alias("total"),
     )
     offsets = materialize(offsets.where(F.col("status") == READABLE).drop("status"))
     before = F.when(F.col("is_only_part"), 0).otherwise(F.col("before"))
-    numbered = rows.join(offsets, part, "left").withColumn("object_no", before + F.col("at") + 1)
-    return Reading(
-        _verdicts(parts, keep),
-        numbered.where("object_no IS NOT NULL").select(*keep, "object_no", "item"),
+    numbered = rows.join(offsets, part, "left").select(
+        *keep,
+        (before + F.col("at") + 1).alias("object_no"),
+        F.coalesce("total", "objects").alias("total"),
+        "item",
     )
+    return Reading(_verdicts(parts, keep), numbered.where("object_no IS NOT NULL"))
 
 
 def read_documents(
@@ -166,38 +169,46 @@ def check_documents(documents: DataFrame, part_bytes: int = PART_BYTES) -> DataF
     return _for_intake(verdicts).select("fetch_id", "insurer", "status", "objects")
 
 
+def _chunk_pieces(items: DataFrame, chunk_size: int) -> DataFrame:
+    number, total, objects = F.col("object_no"), F.col("total"), F.col("objects")
+    # A document that fills its last chunk gets one more piece, for the empty closing chunk.
+    with_spare = F.stack(F.lit(2), number, "item", number + 1, F.lit(None))
+    piece_no = (number - 1) % chunk_size
+    before = number - 1 - piece_no
+    label = label_for(before + objects, objects, chunk_size)
+    opening = F.when(piece_no == 0, "[").otherwise(",")
+    closing = F.when(piece_no + 1 >= objects, "]")
+    return (
+        items.select(*FETCH, total, with_spare.alias("object_no", "item"))
+        .where(F.col("item").isNotNull() | ((number > total) & (piece_no == 0)))
+        .withColumn("objects", F.least(total - before, F.lit(chunk_size)))
+        .select(
+            *FETCH,
+            chunk_name("index_file_name", label).alias("chunk_name"),
+            F.ceil(number / chunk_size).alias("chunk_no"),
+            F.when(objects > 0, before + 1).alias("first_object_no"),
+            objects,
+            piece_no.alias("piece_no"),
+            F.concat_ws("", opening, "item", closing).alias("json_text"),
+        )
+    )
+
+
 def cut_documents(
     documents: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: int = PART_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """The chunks of the documents that are ``ok``, and the other documents with their status.
 
-    A chunk's objects keep all their keys, also those that the fixed schema does not know.
+    A chunk's ``json_text`` comes in pieces of one object, from ``piece_no`` 0, so that no chunk
+    is held in memory. Objects keep all their keys, also those that the fixed schema does not know.
     """
     if chunk_size < 1:
         raise ValueError("A chunk must hold at least one object.")
     texts = F.from_json(numbers_as_text(_text()), _holding(ArrayType(StringType())))[STRUCTURE_KEY]
     of_objects = F.zip_with(_elements(), texts, lambda shape, text: F.when(shape.isNotNull(), text))
     reading = _reading(_outlined(documents, part_bytes), FETCH, of_objects)
-
-    # The place after each object is taken up too, so that a closing chunk exists even if empty.
-    number, objects, chunk_no = F.col("object_no"), F.col("objects"), F.col("chunk_no")
-    places = F.stack(F.lit(2), number - 1, "item", number, F.lit(None))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
-    before = (chunk_no - 1) * chunk_size
-    label = label_for(before + objects, objects, chunk_size)
-    chunks = (
-        reading.items.where(F.col("reporting_month").isNotNull())
-        .select(*FETCH, places.alias("place", "item"))
-        .where(F.col("item").isNotNull() | (F.col("place") % chunk_size == 0))
-        .groupBy(*FETCH, F.expr(f"place div {chunk_size:d} + 1").alias("chunk_no"))
-        .agg(
-            F.count("item").alias("objects"),
-            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json_text"),
-        )
-        .withColumn("chunk_name", chunk_name("index_file_name", label))
-        .withColumn("first_object_no", F.when(objects > 0, before + 1))
-    )
-    return chunks, _for_intake(reading.verdicts).where(F.col("status") != OK).drop("objects")
+    pieces = _chunk_pieces(reading.items.where(F.col("reporting_month").isNotNull()), chunk_size)
+    return pieces, _for_intake(reading.verdicts).where(F.col("status") != OK).drop("objects")
 
 
 def write_documents(

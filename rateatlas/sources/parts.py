@@ -8,8 +8,11 @@ if the document is. Most documents are a single part and are passed on untouched
 
 import gzip
 import io
+import re
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import ior
 from typing import BinaryIO
 
 import numpy as np
@@ -31,17 +34,18 @@ PART_BYTES = 4 * 2**20
 LONGEST_PART = 128 * 2**20
 PART_COLUMNS = "part_no bigint, is_only_part boolean, fault string, content binary"
 
-IS_MARK = bytes(byte in b'"[]{},' for byte in range(256))
+ESCAPE = re.compile(rb"\\.")
+MARKS = b'"[]{},'
 NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 
 
 def _outline(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The places of the brackets and commas outside strings, and their steps in depth."""
-    unescaped = text.replace(b"\\\\", b"__").replace(b'\\"', b"__") if b"\\" in text else text
-    places = np.flatnonzero(np.frombuffer(unescaped.translate(IS_MARK), bool))
-    marks = np.frombuffer(unescaped, np.uint8)[places]
+    unescaped = np.frombuffer(ESCAPE.sub(b"__", text), np.uint8)
+    places = np.flatnonzero(reduce(ior, (unescaped == mark for mark in MARKS)))
+    marks = unescaped[places]
     quotes = marks == ord('"')
-    outside = ~(quotes | np.logical_xor.accumulate(quotes))
+    outside = np.flatnonzero(~(quotes | np.logical_xor.accumulate(quotes)))
     return places[outside], NESTING[marks[outside]]
 
 
@@ -60,7 +64,7 @@ def _split(text: bytes) -> tuple[bytes | None, bytes]:
     places, steps = _outline(text)
     depths = steps.cumsum()
     commas = np.flatnonzero((steps == 0) & (depths > 0))
-    # Only where the last resort lies under some other key is it safe at any depth.
+    # Objects lie at depth 3 and below. A deeper comma will do only under some other key.
     for cut in [*commas[depths[commas] <= 2][-1:], *commas[-1:]]:
         opened = _open_members(text, places, steps[:cut])
         key = b"".join(opened[1:2])
