@@ -18,7 +18,7 @@ from rateatlas.jobs.insurers import load_insurers, traced_plans
 from rateatlas.jobs.landing import land_documents, landing_log
 from rateatlas.operators.lookup import DEFAULT_PLAN_TEXT, DEFAULT_STATE
 from rateatlas.sources.chunks import stream_chunk_files
-from rateatlas.sources.documents import document_files
+from rateatlas.sources.documents import document_files, document_urls
 from rateatlas.sources.warehouse import Warehouse
 from rateatlas.streaming.datasets import stream_datasets
 from rateatlas.streaming.runner import CONTINUOUSLY, UNTIL_CAUGHT_UP
@@ -40,8 +40,11 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
-    is_table = source.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(source) if is_table else document_files(spark, source)
+    if source.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(source)
+    if source.endswith(".csv"):
+        return document_urls(spark.read.csv(source, header=True))
+    return document_files(spark, source)
 
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
@@ -113,7 +116,9 @@ def parse(arguments: Sequence[str] | None = None) -> Options:
     plan_text = _option("--plan-text", default=DEFAULT_PLAN_TEXT, help="default: %(default)s")
     output = _option("--output", help="write the outcome to this new Parquet folder")
     documents = _option(
-        "documents", help="a Parquet table of fetches, or a folder of <insurer>/<document> files"
+        "documents",
+        help="""a folder of <insurer>/<document> files, a .parquet table of fetches,
+        or a .csv list of the insurer and source_url of documents to download""",
     )
     chunk_size = _option(
         "--chunk-size", type=int, default=CHUNK_SIZE, help="objects per file; default: %(default)s"

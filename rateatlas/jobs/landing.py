@@ -11,6 +11,7 @@ from rateatlas.runtime import materialize, side_by_side
 from rateatlas.schemas import INSURER_MONTH
 from rateatlas.sources.chunks import parse_chunks, read_chunk_files, write_chunk_files
 from rateatlas.sources.documents import OK, check_documents, cut_documents
+from rateatlas.sources.parts import EMPTY
 from rateatlas.sources.store import Table
 from rateatlas.sources.tables import OBJECT_COLUMNS, SCHEMAS
 from rateatlas.sources.warehouse import Warehouse
@@ -38,11 +39,17 @@ def land_documents(
     """Cut the fetches that no earlier run handled into chunk files; count rejects by status.
 
     A document lands only if all of it is readable. A run that was interrupted can simply be
-    repeated: it finds the files it had already written under their names.
+    repeated: it finds the files it had already written under their names. A document that was
+    empty is looked at again, as it may have been published since.
     """
     history = landing_log(warehouse)
-    fresh = documents.join(history.read().select("fetch_id").distinct(), "fetch_id", "left_anti")
+    judged = history.read().select("fetch_id", "status").distinct()
+    if history.loads():
+        # With the size of the ids known, Spark need not shuffle payloads to meet a few of them.
+        judged = materialize(judged)
+    fresh = documents.join(judged.where(F.col("status") != EMPTY), "fetch_id", "left_anti")
     pieces, rejected = cut_documents(fresh, chunk_size)
+    rejected = rejected.join(judged, ["fetch_id", "status"], "left_anti")
     write_chunk_files(pieces, warehouse.landing, "fetch_id", F.col("piece_no"))
     rejects = dict(rejected.groupBy("status").count().collect())
     chunks = pieces.where("piece_no = 0").withColumn("status", F.lit(OK))
@@ -75,7 +82,7 @@ def audit_intake(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Judge every document, quarantine those that are not ok, and return the verdicts."""
     verdicts = materialize(check_documents(documents))
     held = quarantine(warehouse)
-    failed = verdicts.where(F.col("status") != OK).select("fetch_id", "status")
+    failed = materialize(verdicts.where(F.col("status") != OK).select("fetch_id", "status"))
     held.append_missing(documents.join(failed, "fetch_id").to(held.schema), ["fetch_id"])
     return verdicts
 

@@ -1,13 +1,14 @@
 """Index documents, plain or gzip, judged, read into objects or cut into chunks.
 
 A document is a row with ``fetch_id``, ``insurer``, ``source_url`` and either its bytes in
-``payload`` or, if it is too large for a row, the ``path`` of its file. Its parts are parsed
-independently. Only one narrow row per part is then brought together, to tell whether all of the
-document is readable and how many objects come before each part.
+``payload`` or, if it is too large for a row, the ``path`` of its file or web address. Its parts are
+parsed independently. Only one narrow row per part is then brought together, to tell whether all
+of the document is readable and how many objects come before each part.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,16 @@ STATUSES = [NO_STRUCTURE, READABLE, BROKEN, WRONG_COMPRESSION, EMPTY]
 FETCH = ["fetch_id", "insurer", "index_file_name", "reporting_month"]
 
 
+def _fetch_id(*columns: str) -> Column:
+    """An id that is the same in every run, so that a document is landed only once."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 1).alias("fetch_id")
+
+
 def document_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<insurer>/<document>`` as documents. Their content is not loaded."""
     files = spark.read.format("binaryFile").load(f"{folder}/*/*")
     return files.select(
-        F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("fetch_id"),
+        _fetch_id("path", "modificationTime"),
         segment_text(F.element_at(F.split("path", "/"), -2)).alias("insurer"),
         F.col("path").alias("source_url"),
         F.col("modificationTime").alias("fetched_at"),
@@ -40,6 +46,22 @@ def document_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_urls(listed: DataFrame) -> DataFrame:
+    """Rows of ``insurer`` and ``source_url`` as documents, which tasks download side by side."""
+    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        listed.select("insurer", "source_url")
+        .repartition(tasks, "source_url")
+        .distinct()
+        .select(
+            _fetch_id("insurer", "source_url"),
+            "*",
+            F.lit(datetime.now(UTC)).alias("fetched_at"),
+            F.col("source_url").alias("path"),
+        )
+    )
+
+
 def with_names(documents: DataFrame) -> DataFrame:
     """Add ``index_file_name`` and ``reporting_month``, both taken from the URL."""
     named = documents.withColumn("index_file_name", document_name("source_url"))

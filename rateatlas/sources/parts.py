@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from rateatlas.functions.urls import is_gzip
 from rateatlas.schemas import STRUCTURE_KEY
 from rateatlas.sources.files import open_file
+from rateatlas.sources.web import download, is_web_address
 from rateatlas.tasks import map_batches
 
 EMPTY, WRONG_COMPRESSION, BROKEN = "empty", "wrong_compression", "broken"
@@ -76,13 +77,20 @@ def _split(text: bytes) -> tuple[bytes | None, bytes]:
     return None, text
 
 
+def _first_bytes(stream: BinaryIO, count: int) -> bytes:
+    if not stream.seekable():
+        return stream.peek(count)[:count]
+    start = stream.read(count)
+    stream.seek(0)
+    return start
+
+
 def unpack(stream: BinaryIO, zipped: bool, part_bytes: int = PART_BYTES) -> Iterator[tuple]:
     """The rows of ``PART_COLUMNS`` for one document. A fault may show only in the last."""
-    start = stream.read(len(GZIP_MAGIC))
+    start = _first_bytes(stream, len(GZIP_MAGIC))
     if not start or (start == GZIP_MAGIC) != zipped:
         yield 0, True, WRONG_COMPRESSION if start else EMPTY, None
         return
-    stream.seek(0)
     content = gzip.GzipFile(fileobj=stream, mode="rb") if zipped else stream
     part_no, fault = 0, None
     try:
@@ -100,10 +108,15 @@ def unpack(stream: BinaryIO, zipped: bool, part_bytes: int = PART_BYTES) -> Iter
     yield part_no, part_no == 0, fault, rest
 
 
+def _opened(source: str | bytes | None) -> BinaryIO:
+    if not isinstance(source, str):
+        return io.BytesIO(source)
+    return download(source) if is_web_address(source) else open_file(source)
+
+
 def _parts_of(batch: pa.RecordBatch, part_bytes: int) -> Iterator[tuple[int, tuple]]:
     for row, (source, zipped) in enumerate(zip(batch["source"], batch["zipped"].to_pylist())):
-        content = source.as_py()
-        with open_file(content) if isinstance(content, str) else io.BytesIO(content) as stream:
+        with _opened(source.as_py()) as stream:
             yield from ((row, part) for part in unpack(stream, zipped, part_bytes))
 
 

@@ -1,5 +1,6 @@
 """The command line, from its arguments to what it writes and prints."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from rateatlas import cli
@@ -37,6 +38,19 @@ def test_landing_takes_a_chunk_size(run, tmp_path):
     assert labels == {"3", "6", "leftover"}
 
 
+def test_a_listed_document_is_landed_once_when_it_has_appeared(run, tmp_path):
+    published, listing = tmp_path / f"{JANUARY}.json", tmp_path / "documents.csv"
+    listing.write_text("insurer,source_url\n" + f"acme,file:{published}\n" * 2)
+    published.touch()
+    run("land", listing, "--root", tmp_path)
+
+    published.write_bytes(document([item()]))
+    for attempt in ("first", "second"):
+        run("land", listing, "--root", tmp_path, "--output", tmp_path / attempt)
+        log = pq.read_table(tmp_path / attempt, columns=["status", "chunk_name", "objects"])
+        assert_same_rows(log, [("empty", None, None), ("ok", f"{JANUARY}-0.json", 1)])
+
+
 def test_backfill(run, warehouse, tmp_path):
     add_file(tmp_path, "toc_objects", [landed(["1", "2"], ["a"])])
     run("backfill", tmp_path / "toc_objects.parquet", "--root", warehouse.root)
