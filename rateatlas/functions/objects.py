@@ -40,9 +40,9 @@ def known_values(items: Column | str) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """``value`` for a row that is about to be exploded.
+    """A costly ``value``, computed once per row and at this point of the plan.
 
-    Spark's generated code computes a column where it is first used, which after an explode means
-    again for every element. As the output of a generator, it is computed before.
+    Spark copies an ordinary column into the filters on it, and after an explode computes it again
+    for every element. It does neither with the output of a generator.
     """
     return F.explode(F.array(value))

@@ -8,6 +8,7 @@ the same greedy choices many at a time across the cluster, until the rest fits.
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from rateatlas.tasks import solve_groups
 
 FILE = [*INSURER_MONTH, "url"]
 PLAN = [*INSURER_MONTH, "plan_id"]
+# After this many passes, ties go by lot. By URL, a chain of equal files takes a pass per file.
+ORDERED_PASSES = 6
 
 
 def _choose(plan_ids: list[str], urls: list[str]) -> Iterator[tuple[str, int]]:
@@ -72,15 +75,17 @@ def _uncovered(pairs: DataFrame, files: DataFrame) -> DataFrame:
     return join_hot(pairs, covered, PLAN, "left_anti")
 
 
-def _greedy_choice(pairs: DataFrame | None, rows_per_task: int) -> DataFrame:
+def _greedy_choice(pairs: DataFrame, rows_per_task: int) -> DataFrame:
     """A file that beats all files it shares a plan with is one that greedy would take anyway."""
     chosen = []
-    while pairs is not None:
-        bids = join_hot(pairs, _plan_counts(pairs), FILE).withColumn("bid", -F.col("plan_ids"))
-        winners = _unrivalled(bids)
+    for passes in count():
+        lot = F.lit(0) if passes < ORDERED_PASSES else F.xxhash64(F.lit(passes), "url")
+        bid = F.struct(-F.col("plan_ids"), lot)
+        winners = _unrivalled(join_hot(pairs, _plan_counts(pairs), FILE).withColumn("bid", bid))
         small, pairs = split_by_size(_uncovered(pairs, winners), INSURER_MONTH, rows_per_task)
         chosen += [winners, _choose_per_task(small).select(*FILE)]
-    return materialize(union_all(chosen))
+        if pairs is None:
+            return materialize(union_all(chosen))
 
 
 def _needed_files(pairs: DataFrame, rows_per_task: int) -> DataFrame:

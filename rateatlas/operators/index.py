@@ -90,12 +90,13 @@ def canonical_index(objects: DataFrame) -> DataFrame:
         listings(dated(objects))
         .groupBy(*INDEX_KEY)
         .agg(F.max("landed_at").alias("landed_at"))
-        .groupBy(*INSURER_MONTH, canonical_url("url").alias("canonical_url"))
+        .withColumn("canonical_url", computed_once(canonical_url("url")))
+        .where(F.col("canonical_url") != "")
+        .groupBy(*INSURER_MONTH, "canonical_url")
         .agg(
             F.count("*").alias("spellings"),
             F.max(F.struct("landed_at", "url"))["url"].alias("latest_url"),
         )
-        .where(F.col("canonical_url") != "")
         .select(
             *INSURER_MONTH,
             "canonical_url",

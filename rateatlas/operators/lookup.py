@@ -4,6 +4,8 @@ A file is in a state if the first or third piece of its name is the state's code
 a type if its name contains the type's text. Both are literal and case-sensitive.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +80,7 @@ def lookup_mistakes(objects: DataFrame, state: str, plan_text: str) -> DataFrame
     taken, wanted = file.literal & plan.literal, file.as_read & plan.as_read
     return (
         files_with_plans(dated(objects), "plan_name")
-        .where(F.upper("url").contains(state.upper()))
+        .where(F.col("url").rlike(f"(?i){re.escape(state)}"))
         .withColumn("file", of_file)
         .where(file.literal | file.as_read)
         .select("*", F.inline("plans"))

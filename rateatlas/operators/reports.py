@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateatlas.functions.objects import PLAN_IDS, URLS, link_count, plans_with
+from rateatlas.functions.objects import PLAN_IDS, URLS, computed_once, link_count, plans_with
 from rateatlas.functions.plan_fields import id_key, name_key
 from rateatlas.functions.urls import bare_file_name
 from rateatlas.operators.links import dated, id_and_url_sets, listings, plan_urls, unnest
@@ -103,7 +103,7 @@ def file_overlap(objects: DataFrame) -> DataFrame:
     month = "reporting_month"
     alliances = (
         listings(dated(objects))
-        .select(month, bare_file_name("url").alias("name"), "insurer")
+        .select(month, computed_once(bare_file_name("url")).alias("name"), "insurer")
         .where(F.col("name") != "")
         .distinct()
         .groupBy(month, "name")
@@ -141,7 +141,8 @@ def directory(objects: DataFrame) -> DataFrame:
             F.min("landed_at").alias("first"),
             F.max("landed_at").alias("last"),
         )
-        .withColumns({"id_key": id_key("plan_id"), "name_key": name_key("plan_name")})
+        .withColumn("id_key", id_key("plan_id"))
+        .withColumn("name_key", computed_once(name_key("plan_name")))
         .where((F.col("id_key") != "") & (F.col("name_key") != ""))
     )
     # Name and market are elected in the same two aggregations, as ballots 0 and 1.

@@ -12,7 +12,7 @@ their form alone. What the remaining words are is learned from all names togethe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateatlas.functions.objects import URLS
+from rateatlas.functions.objects import URLS, computed_once
 from rateatlas.functions.text import ascii_upper, matches_whole
 from rateatlas.functions.urls import bare_file_name, state_pieces
 from rateatlas.operators.skew import join_hot
@@ -59,7 +59,7 @@ def _drafts(objects: DataFrame) -> DataFrame:
     name = F.col("name")
     return (
         objects.select("insurer", F.explode(URLS).alias("url"))
-        .select("insurer", bare_file_name(F.trim("url")).alias("name"))
+        .select("insurer", computed_once(bare_file_name(F.trim("url"))).alias("name"))
         .where(name != "")
         .distinct()
         .groupBy("insurer", F.transform(_tokens(name, F.col("insurer")), _by_form).alias("draft"))

@@ -23,17 +23,21 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _for_one_machine(cores: int) -> dict[str, str]:
+    return {
+        # Spark's 200 partitions and 10,000 listing tasks suit a cluster.
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # URLs compress so well that the usual sizes would leave millions of rows to one core.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    }
+
+
 def configured(spark: SparkSession) -> SparkSession:
     """The session, with the defaults filled in wherever it has no value of its own."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    if is_local(spark):
-        # A stream opens one state store per shuffle partition, and Spark's 200 suit a cluster.
-        sized["spark.sql.shuffle.partitions"] = cores
-        # URLs compress so well that the usual 64 MB would leave millions of rows to one core.
-        sized["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
-        sized["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"] = "32m"
-    for key, value in (DEFAULTS | sized).items():
+    local = _for_one_machine(spark.sparkContext.defaultParallelism) if is_local(spark) else {}
+    for key, value in (DEFAULTS | local).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -45,9 +45,11 @@ def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of new files whose batches are bounded by file count or else by size."""
+    # By default Spark skips a new file whose time is a week behind, as a copied one's may be.
+    reader = configured(spark).readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
-        return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def stream_table(

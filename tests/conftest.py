@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         # The inputs are too small for the optimising compiler to earn back its time.
         .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         # Half an hour off UTC, so that any reliance on the session's time zone shows.

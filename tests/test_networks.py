@@ -120,6 +120,14 @@ def test_the_cover_of_a_month_too_large_for_a_task(spark, rows_per_task):
     assert_good_cover(download_cover(objects_frame(spark, rows), rows_per_task), rows)
 
 
+def test_a_long_chain_of_equal_files_is_covered_without_a_pass_per_file(spark):
+    rows = [landed([str(n), str(n + 1)], [f"{n:04}"]) for n in range(1999)]
+    chosen = {int(row.url) for row in download_cover(objects_frame(spark, rows), 1500).collect()}
+    assert all(n - 1 in chosen or n in chosen for n in range(2000))
+    assert not any({n - 1, n + 1} <= chosen for n in chosen)
+    assert len(chosen) <= 1.25 * 1000
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_no_similar_pair_is_missed(spark, threshold):
     dice = random.Random(5)

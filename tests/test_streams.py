@@ -1,6 +1,7 @@
 """Streams give the rows of a single batch run, however they are split or interrupted."""
 
 import json
+import os
 from functools import partial
 
 import pytest
@@ -72,6 +73,15 @@ def test_plan_rows_are_neither_lost_nor_doubled(objects, warehouse, odd_dir):
     assert_matches_sql(warehouse.plan().read(), datasets.MONTHLY_PLANS_SQL, odd_dir)
 
 
+def test_a_file_that_arrives_with_an_old_time_is_still_read(spark, warehouse, tmp_path):
+    for number, minute in enumerate([0, -100_000]):
+        add_file(tmp_path, "toc_objects", [landed(["1"], ["a"])])
+        added = tmp_path / "toc_objects.parquet" / f"part-{number}.parquet"
+        os.utime(added, (at(minute).timestamp(),) * 2)
+        loads.stream_plans(stream_table(spark, str(tmp_path), "toc_objects"), warehouse)
+    assert warehouse.plan().read().count() == 2
+
+
 def test_both_streams_count_undated_rows(objects, warehouse, odd_dir):
     rows = table_rows(odd_dir, "toc_objects")
     expected = sum(not slow.month_of(row["index_file_name"]) for row in rows)
