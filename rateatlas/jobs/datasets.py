@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rateatlas.functions.months import reporting_month
 from rateatlas.operators.index import INDEX_KEY, index_rows, without_repeats

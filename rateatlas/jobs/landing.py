@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rateatlas.functions.chunks import CHUNK_SIZE
 from rateatlas.operators.skew import first_per_key, union_all
-from rateatlas.runtime import materialize, side_by_side
+from rateatlas.runtime import cached, materialize
 from rateatlas.schemas import INSURER_MONTH
 from rateatlas.sources.chunks import parse_chunks, read_chunk_files, write_chunk_files
 from rateatlas.sources.documents import OK, check_documents, cut_documents
@@ -102,17 +102,9 @@ def compact_chunks(chunks: DataFrame, warehouse: Warehouse) -> tuple[Table, Tabl
         chunks, ["write_id", "insurer", "index_file_name", "chunk_name", "landed_at"]
     ).drop("broken_content")
     broken = F.col("objects").isNull()
-    newest = materialize(
-        first_per_key(
-            writes, ["insurer", "chunk_name"], [broken, F.desc("landed_at"), F.desc("write_id")]
-        )
-    )
-    elements = newest.select("*", F.posexplode("objects").alias("at", "item")).select(
-        "*", "item.*", (F.col("at") + 1).alias("element_no")
-    )
-    side_by_side(
-        warehouse.spark,
-        lambda: objects.replace(elements),
-        lambda: unusable.replace(newest.where(broken)),
-    )
+    best_first = [broken, F.desc("landed_at"), F.desc("write_id")]
+    with cached(first_per_key(writes, ["chunk_name", "insurer"], best_first)) as newest:
+        elements = newest.select("*", F.posexplode("objects").alias("at", "item"))
+        objects.replace(elements.select("*", "item.*", (F.col("at") + 1).alias("element_no")))
+        unusable.replace(newest.where(broken).hint("rebalance"))
     return objects, unusable

@@ -60,28 +60,28 @@ def _content_digest() -> Column:
         F.when(F.array_size(name) > 0, F.sort_array(name)).alias(name)
         for name in ("in_network_files", "reporting_plans")
     )
-    return F.sha2(F.to_json(F.struct(*DOCUMENT, "allowed_amount_file", *lists)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*DOCUMENT, "allowed_amount_file", *lists)), 256))
 
 
 def object_copies(objects: DataFrame) -> DataFrame:
     """Objects whose content an object with a smaller id in the same document already has."""
-    digests = objects.select(
-        "object_id", *DOCUMENT, "object_no", _content_digest().alias("digest")
-    ).distinct()
+    digest = _content_digest().alias("digest")
+    digests = materialize(objects.select("object_id", *DOCUMENT, "object_no", digest))
     originals = (
         digests.groupBy("digest")
         .agg(
             F.min("object_id").alias("original_id"),
             F.min_by("object_no", "object_id").alias("original_no"),
-            F.count("*").alias("copies"),
+            F.max("object_id").alias("last_id"),
         )
-        .where(F.col("copies") > 1)
+        .where(F.col("last_id") != F.col("original_id"))
     )
     same_position = F.col("object_no") == F.col("original_no")
     return (
         join_hot(digests, originals, ["digest"])
         .where(F.col("object_id") != F.col("original_id"))
         .select("object_id", *DOCUMENT, "original_id", same_position.alias("same_position"))
+        .distinct()
     )
 
 

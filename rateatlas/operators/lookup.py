@@ -158,14 +158,11 @@ def reduced_objects(objects: DataFrame, state: str, plan_text: str) -> DataFrame
     files = F.filter("in_network_files", lambda file: shows_state(file_name(file.location), state))
     plans = F.filter("reporting_plans", lambda plan: plan.plan_name.contains(plan_text))
     kept = (
-        objects.select(
-            "object_id",
-            *DOCUMENT,
-            "object_no",
-            files.alias("in_network_files"),
-            plans.alias("reporting_plans"),
-        )
-        .where((F.array_size("in_network_files") > 0) & (F.array_size("reporting_plans") > 0))
+        objects.withColumn("reporting_plans", computed_once(plans))
+        .where(F.array_size("reporting_plans") > 0)
+        .withColumn("in_network_files", computed_once(files))
+        .where(F.array_size("in_network_files") > 0)
+        .select("object_id", *DOCUMENT, "object_no", "in_network_files", "reporting_plans")
         .distinct()
     )
     return number_within(kept, DOCUMENT, ["object_no", "object_id"])

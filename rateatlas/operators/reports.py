@@ -58,7 +58,9 @@ def publication_totals(objects: DataFrame) -> DataFrame:
         .groupBy(*DOCUMENT)
         .agg(F.lit(1).alias("documents"), F.count("*").alias("objects"), total("links"))
     )
-    values = at_every_grain(linked_values(objects).distinct()).distinct()
+    # With a value's insurer-months in one task, the coarser grains need no shuffle of their own.
+    together = linked_values(objects).distinct().repartition("value")
+    values = at_every_grain(together).distinct()
     return (
         with_overall_row(union_all([at_every_grain(dated(counts)), values]))
         .groupBy("grain", *INSURER_MONTH)

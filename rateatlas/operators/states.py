@@ -10,7 +10,7 @@ from rateatlas.functions.plan_fields import PLAN_TYPES
 from rateatlas.functions.urls import file_name, first_piece, name_tokens, state_pieces, third_piece
 from rateatlas.operators.graph import nearest_labels
 from rateatlas.operators.links import dated, unnest
-from rateatlas.operators.skew import ROWS_PER_TASK, union_all
+from rateatlas.operators.skew import ROWS_PER_TASK
 from rateatlas.schemas import INSURER_MONTH
 
 

@@ -109,7 +109,7 @@ def monthly_index_increment(
     """Add to the stored index the files it lacks; return all of it with the new rows marked."""
     index = _adopted_index(spark, data_dir, root)
     extend_index(Delivery.of(read_objects(spark, data_dir)), index, processed_at)
-    load = index.loads()[-1]
+    load = index.last_load()
     earlier = index.read(before=load).withColumn("is_new", F.lit(False))
     return earlier.union(index.read_load(load).withColumn("is_new", F.lit(True)))
 
