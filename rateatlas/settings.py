@@ -17,6 +17,12 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.files.openCostInBytes": "256k",
 }
+# Spark estimates a side by its Parquet bytes, and URLs take up some 40 times that in memory. So
+# an estimate must be far lower than a measured size before the side is broadcast.
+BROADCAST_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -36,8 +42,15 @@ def _for_one_machine(cores: int) -> dict[str, str]:
 
 def configured(spark: SparkSession) -> SparkSession:
     """The session, with the defaults filled in wherever it has no value of its own."""
-    local = _for_one_machine(spark.sparkContext.defaultParallelism) if is_local(spark) else {}
-    for key, value in (DEFAULTS | local).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+
+    def is_unset(key: str) -> bool:
+        return spark.conf.get(key, None) is None
+
+    wanted = dict(DEFAULTS)
+    if all(map(is_unset, BROADCAST_LIMITS)):
+        wanted |= BROADCAST_LIMITS
+    if is_local(spark):
+        wanted |= _for_one_machine(spark.sparkContext.defaultParallelism)
+    for key in filter(is_unset, wanted):
+        spark.conf.set(key, wanted[key])
     return spark

@@ -124,3 +124,9 @@ def test_defaults_leave_the_sessions_own_settings_alone(spark):
     after = configured(session).conf.getAll
     assert before.items() < after.items()
     assert DEFAULTS.keys() <= after.keys()
+
+
+def test_broadcasts_that_the_session_turned_off_stay_off(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "spark.sql.adaptive.autoBroadcastJoinThreshold" not in configured(session).conf.getAll
