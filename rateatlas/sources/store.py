@@ -140,19 +140,18 @@ class Table:
     def append(self, rows: DataFrame, load: str | None = None, **counters: int) -> None:
         """Add ``rows``. A named load is applied once, however often it is offered."""
         if load not in self.loads():
-            folder, paths = self._write(rows)
-            self._commit(Receipt(load or folder, folder, paths, [], counters))
+            self._add(rows, load, counters)
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], load: str | None = None, **counters: int
     ) -> None:
         """Add those of ``rows`` whose ``key`` the table does not hold."""
-        if not self.loads():
-            self.append(rows, load, **counters)
-            return
-        with cached(rows):
-            held = self.matching(rows, key).select(*key).distinct()
-            self.append(_filter_by_key(rows, held, key, "left_anti"), load, **counters)
+        if not (loads := self.loads()):
+            self._add(rows, load, counters)
+        elif load not in loads:
+            with cached(rows):
+                held = self.matching(rows, key).select(*key).distinct()
+                self._add(_filter_by_key(rows, held, key, "left_anti"), load, counters)
 
     def replace(
         self,
@@ -244,6 +243,11 @@ class Table:
         pattern = "/".join([folder, *(f"{name}=*" for name in self.partition_by)])
         return folder, self._folder.glob(pattern)
 
+    def _add(self, rows: DataFrame, load: str | None, counters: dict[str, int]) -> None:
+        """Add to the table as it was last read, and fail if it has changed since."""
+        folder, paths = self._write(rows)
+        self._commit(Receipt(load or folder, folder, paths, [], counters))
+
     def _commit(self, receipt: Receipt) -> None:
         try:
             self._folder.create_text(self._next_receipt(), json.dumps(asdict(receipt)))
@@ -275,12 +279,12 @@ class KeyedTable(Table):
 
     def merge(self, rows: DataFrame, combine: Sequence[Column], load: str | None = None) -> None:
         """Upsert ``rows``, one per key, each aggregated with its stored row by ``combine``."""
-        if not self.loads():
-            self.upsert(rows, load)
-            return
-        with cached(rows):
-            both = rows.select(*self.schema.names).union(self.matching(rows, self.key))
-            self.upsert(both.groupBy(*self.key).agg(*combine), load)
+        if not (loads := self.loads()):
+            self._add(rows, load, {})
+        elif load not in loads:
+            with cached(rows):
+                both = rows.select(*self.schema.names).union(self.matching(rows, self.key))
+                self._add(both.groupBy(*self.key).agg(*combine), load, {})
 
     def _current(self, scanned: DataFrame) -> DataFrame:
         if len(self._live()) > 1:

@@ -79,6 +79,21 @@ def test_only_missing_keys_are_appended_and_null_is_a_key(table, rows):
     assert_same_rows(table.read(), [("a", "x", 1), ("a", None, 1), ("a", "", 2), ("b", "x", 2)])
 
 
+def test_a_key_that_another_writer_adds_meanwhile_is_not_doubled(warehouse, table, rows):
+    look_up = table.matching
+
+    def overtaken(*arguments):
+        held = look_up(*arguments)
+        warehouse.table("amounts", SCHEMA, ["part"]).append(rows(("a", "y", 2)))
+        return held
+
+    table.append(rows(("a", "x", 1)))
+    table.matching = overtaken
+    with pytest.raises(ConcurrentWriteError):
+        table.append_missing(rows(("a", "y", 3)), ["part", "key"])
+    assert_same_rows(table.read(), [("a", "x", 1), ("a", "y", 2)])
+
+
 def test_merged_rows_supersede_stored_ones_and_survive_compaction(warehouse, rows):
     totals = warehouse.keyed_table("totals", SCHEMA, ["key"], ["part"])
     add = [F.sum("amount").alias("amount")]
