@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.operators.skew import ROWS_PER_TASK, join_hot, split_by_size, union_all
@@ -44,18 +44,12 @@ def connected_components(
     return materialize(solved.unionByName(contracted_components(large, group, rows_per_task, seed)))
 
 
-def contracted_components(
-    edges: DataFrame, group: Sequence[str], rows_per_task: int = ROWS_PER_TASK, seed: int = 0
-) -> DataFrame:
-    """``connected_components`` of groups that may be large. The edges are read twice.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the smallest hash. That removes a constant share of the nodes whatever the
-    graph's shape, so even a long chain takes logarithmically many passes.
-    """
-    source, target = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("hub")) for end in ENDS
-    )
+def _merge_neighbours(
+    edges: DataFrame, group: Sequence[str], lots: dict[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with its ``hub``, the neighbour or itself with the smallest lot, and the
+    distinct edges that are left between hubs."""
+    source, target = (F.struct(lots[end].alias("lot"), F.col(end).alias("hub")) for end in ENDS)
     hubs = materialize(
         edges.withColumn("node", F.explode(F.array(*ENDS)))
         .groupBy("node", *group)
@@ -68,11 +62,48 @@ def contracted_components(
     between_hubs = contracted.where("source != target").select(
         *group, F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target")
     )
-    of_hubs = connected_components(between_hubs.distinct(), group, rows_per_task, seed + 1)
+    return hubs, between_hubs.distinct()
+
+
+def contracted_components(
+    edges: DataFrame, group: Sequence[str], rows_per_task: int = ROWS_PER_TASK, seed: int = 0
+) -> DataFrame:
+    """``connected_components`` of groups that may be large. The edges are read twice.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    neighbour with the smallest hash. That removes a constant share of the nodes whatever the
+    graph's shape, so even a long chain takes logarithmically many passes.
+    """
+    lots = {end: F.xxhash64(F.lit(seed), end) for end in ENDS}
+    hubs, between_hubs = _merge_neighbours(edges, group, lots)
+    of_hubs = connected_components(between_hubs, group, rows_per_task, seed + 1)
     expanded = join_hot(hubs, of_hubs.withColumnRenamed("node", "hub"), [*group, "hub"], "left")
     return expanded.select(*group, "node", F.coalesce("component", "hub").alias("component"))
 
 
+def _contracted(edges: DataFrame, depth: int = 0) -> DataFrame:
+    """Each ``node`` with a ``hub`` that its whole component shares. The edges are read twice."""
+    # Merging into the smallest neighbour ends a star at once, and merging by lot shortens a chain.
+    lots = {end: F.xxhash64(F.lit(depth), end) if depth % 2 else F.lit(0) for end in ENDS}
+    hubs, between_hubs = _merge_neighbours(edges, [], lots)
+    between_hubs = materialize(between_hubs)
+    if between_hubs.isEmpty():
+        return hubs
+    of_hubs = _contracted(between_hubs, depth + 1).toDF("hub", "upper")
+    expanded = join_hot(hubs, of_hubs, ["hub"], "left")
+    return expanded.select("node", F.coalesce("upper", "hub").alias("hub"))
+
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of one graph of any size, with the smallest node of its ``component``.
+
+    The edges ``source``-``target`` are read twice, and contracted by joins until none is left.
+    """
+    hubs = materialize(_contracted(edges))
+    smallest = hubs.groupBy("hub").agg(F.min("node").alias("component"))
+    return join_hot(hubs, smallest, ["hub"]).drop("hub")
+
+
 def _search(sets: list, members: list[str], labels: list[str | None]) -> Iterator[tuple]:
     waiting_in, sets_of, frontier = defaultdict(list), defaultdict(list), {}
 

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -21,6 +21,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder that every executor can reach and that is gone at the end of the block."""
+    return Folder(spark, _scratch_root(spark, _shared_folder(spark))).subfolder_for_now(purpose)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:

@@ -1,6 +1,8 @@
 """Small bookkeeping files on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,16 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.uri}/{name}"
 
+    @contextmanager
+    def subfolder_for_now(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder under a new name, and remove it at the end of the block."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._files.delete(self._at(name), True)
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match ``pattern``."""
         found = self._files.globStatus(self._at(pattern)) or []

@@ -15,6 +15,15 @@ import rateatlas
 cloudpickle.register_pickle_by_value(rateatlas)
 
 
+def map_partitions(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """The batches that ``transform`` makes of all batches of each partition of ``rows``."""
+    return rows.mapInArrow(transform, schema)
+
+
 def map_batches(
     rows: DataFrame,
     transform: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
