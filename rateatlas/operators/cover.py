@@ -2,46 +2,66 @@
 
 Files are chosen greedily, by the most plans not yet covered, and then those that later choices
 made superfluous are dropped. A month of checked size does both in one task. A larger one makes
-the same greedy choices many at a time across the cluster, until the rest fits.
+the very same greedy choices, many at a time, across the cluster.
 """
 
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.operators.links import plan_urls
-from rateatlas.operators.skew import ROWS_PER_TASK, join_hot, split_by_size, union_all
-from rateatlas.runtime import materialize
+from rateatlas.operators.skew import (
+    ROWS_PER_TASK,
+    join_hot,
+    number_within,
+    split_by_size,
+    union_all,
+)
+from rateatlas.runtime import cached, materialize
 from rateatlas.schemas import INSURER_MONTH
 from rateatlas.tasks import solve_groups
 
 FILE = [*INSURER_MONTH, "url"]
 PLAN = [*INSURER_MONTH, "plan_id"]
-# After this many passes, ties go by lot. By URL, a chain of equal files takes a pass per file.
-ORDERED_PASSES = 6
 
 
-def _choose(plan_ids: list[str], urls: list[str]) -> Iterator[tuple[str, int]]:
+def _plans_by_url(plan_ids: list[str], urls: list[str]) -> dict[str, list[str]]:
     plans_of = defaultdict(list)
     for plan_id, url in zip(plan_ids, urls):
         plans_of[url].append(plan_id)
+    return plans_of
+
 
+def _greedy(plans_of: dict[str, list[str]]) -> Iterator[tuple[int, str]]:
+    """Greedy's choices in turn, each as its bid: minus the plans it gains, and its URL."""
     # Gains only fall, so a file whose remembered gain is still right is the best one.
-    queue = sorted((-len(plans), url) for url, plans in plans_of.items())
-    chosen, covered = [], Counter()
+    queue, covered = sorted((-len(plans), url) for url, plans in plans_of.items()), set()
     while queue:
         remembered, url = heapq.heappop(queue)
         gain = sum(plan not in covered for plan in plans_of[url])
         if gain == -remembered:
-            chosen.append(url)
+            yield remembered, url
             covered.update(plans_of[url])
         elif gain:
             heapq.heappush(queue, (-gain, url))
 
+
+def _choose_among_best(plan_ids: list[str], urls: list[str], totals: list[int]) -> Iterator[tuple]:
+    """Given the best of ``totals`` files, choose for as long as none of the others could win."""
+    plans_of = _plans_by_url(plan_ids, urls)
+    worst = max((-len(plans), url) for url, plans in plans_of.items())
+    certain = takewhile(lambda bid: bid <= worst or len(plans_of) == totals[0], _greedy(plans_of))
+    return ((url,) for _, url in certain)
+
+
+def _choose(plan_ids: list[str], urls: list[str]) -> Iterator[tuple[str, int]]:
+    plans_of = _plans_by_url(plan_ids, urls)
+    chosen = [url for _, url in _greedy(plans_of)]
+    covered = Counter(plan for url in chosen for plan in plans_of[url])
     for url in reversed(chosen):
         if all(covered[plan] > 1 for plan in plans_of[url]):
             covered.subtract(plans_of[url])
@@ -75,17 +95,31 @@ def _uncovered(pairs: DataFrame, files: DataFrame) -> DataFrame:
     return join_hot(pairs, covered, PLAN, "left_anti")
 
 
+def _next_choices(uncovered: DataFrame, rows_per_task: int) -> DataFrame:
+    """Files that greedy is certain to take, found in two ways.
+
+    A file that beats all files it shares a plan with is taken sooner or later, which settles
+    most of a loosely knit month at once. And one task plays greedy on as many of the best files as
+    it can hold, which settles a chain of equal files a whole range at a time.
+    """
+    gains = _plan_counts(uncovered).withColumn("bid", -F.col("plan_ids"))
+    ranked = materialize(number_within(gains, INSURER_MONTH, ["bid", "url"]))
+    room = F.greatest(rows_per_task / F.col("plan_ids"), F.lit(1)).alias("room")
+    rooms = ranked.where("number = 1").select(*INSURER_MONTH, room)
+    bids = join_hot(uncovered, join_hot(ranked, rooms, INSURER_MONTH), FILE)
+    best, arguments = bids.where("number <= room"), ["plan_id", "url", "total"]
+    in_turn = solve_groups(best, INSURER_MONTH, _choose_among_best, arguments, "url string")
+    return in_turn.union(_unrivalled(bids)).distinct()
+
+
 def _greedy_choice(pairs: DataFrame, rows_per_task: int) -> DataFrame:
-    """A file that beats all files it shares a plan with is one that greedy would take anyway."""
-    chosen = []
-    for passes in count():
-        lot = F.lit(0) if passes < ORDERED_PASSES else F.xxhash64(F.lit(passes), "url")
-        bid = F.struct(-F.col("plan_ids"), lot)
-        winners = _unrivalled(join_hot(pairs, _plan_counts(pairs), FILE).withColumn("bid", bid))
-        small, pairs = split_by_size(_uncovered(pairs, winners), INSURER_MONTH, rows_per_task)
-        chosen += [winners, _choose_per_task(small).select(*FILE)]
-        if pairs is None:
-            return materialize(union_all(chosen))
+    """The pairs stay as they are stored. Only the list of chosen files is written anew."""
+    chosen = pairs.select(*FILE).limit(0)
+    while True:
+        with cached(_uncovered(pairs, chosen)) as uncovered:
+            if uncovered.isEmpty():
+                return chosen
+            chosen = materialize(chosen.union(_next_choices(uncovered, rows_per_task)))
 
 
 def _needed_files(pairs: DataFrame, rows_per_task: int) -> DataFrame:

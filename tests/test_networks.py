@@ -128,6 +128,11 @@ def test_a_long_chain_of_equal_files_is_covered_without_a_pass_per_file(spark):
     assert len(chosen) <= 1.25 * 1000
 
 
+def test_overlapping_files_across_the_cluster_need_no_more_than_greedy(spark):
+    rows = [landed(map(str, range(n, n + 40)), [f"{n:04}"]) for n in range(600)]
+    assert_good_cover(download_cover(objects_frame(spark, rows), rows_per_task=6_000), rows)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_no_similar_pair_is_missed(spark, threshold):
     dice = random.Random(5)
