@@ -1,7 +1,7 @@
 """Graph searches over many independent groups, such as one per insurer and month.
 
 A group whose counted size is within ``rows_per_task`` is solved by a single task. Larger groups
-are shrunk by joins across the cluster, pass after pass, until they fit or are done.
+are worked on by joins across the cluster, pass after pass, until they fit or are done.
 """
 
 from collections import defaultdict
@@ -11,8 +11,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateatlas.operators.skew import ROWS_PER_TASK, join_hot, split_by_size, union_all
-from rateatlas.runtime import materialize
+from rateatlas.operators.skew import ROWS_PER_TASK, join_hot, split_by_size
+from rateatlas.runtime import materialize, scratch_path
 from rateatlas.tasks import solve_groups
 
 ENDS = ("source", "target")
@@ -131,6 +131,26 @@ def _search(sets: list, members: list[str], labels: list[str | None]) -> Iterato
     yield from ((member, None, None) for member in sets_of)
 
 
+def _search_by_joins(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``nearest_labels`` of stored memberships. A hop writes only the members that it reaches."""
+    member, of_set, smallest = [*group, "member"], [*group, "set_id"], F.min("label").alias("label")
+    waiting = memberships.where("label is null").drop("label")
+    offers, recent = memberships.where("label is not null"), []
+    folder = scratch_path(memberships.sparkSession, "reached")
+    for hops in count(1):
+        frontier = offers.groupBy(*of_set).agg(smallest)
+        reached = join_hot(waiting, frontier, of_set).groupBy(*member).agg(smallest)
+        # A neighbour that was reached before is at most two hops back.
+        for earlier in recent:
+            reached = join_hot(reached, earlier, member, "left_anti")
+        reached = materialize(reached, f"{folder}/hops={hops}")
+        if reached.isEmpty():
+            break
+        offers, recent = join_hot(waiting, reached, member), [*recent[-1:], reached]
+    found = memberships.sparkSession.read.parquet(folder)
+    return join_hot(waiting.select(*member).distinct(), found, member, "left")
+
+
 def nearest_labels(
     memberships: DataFrame, group: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -140,29 +160,7 @@ def nearest_labels(
     ``hops`` apart. The search moves from sets to members and back and never pairs up members.
     Label and hops are null for a member that is out of reach.
     """
-    labelled, found = F.col("label").isNotNull(), []
-    for distance in count():
-        small, large = split_by_size(memberships, group, rows_per_task)
-        searched = solve_groups(
-            small,
-            group,
-            _search,
-            ["set_id", "member", "label"],
-            "member string, label string, hops int",
-        )
-        found.append(searched.withColumn("hops", F.col("hops") + distance))
-        if large is None:
-            break
-
-        waiting = large.where(~labelled).drop("label")
-        smallest = F.min("label").alias("label")
-        frontier = large.where(labelled).groupBy(*group, "set_id").agg(smallest)
-        reached = materialize(
-            join_hot(waiting, frontier, [*group, "set_id"]).groupBy(*group, "member").agg(smallest)
-        )
-        if reached.isEmpty():
-            found.append(waiting.select(*group, "member").distinct())
-            break
-        found.append(reached.withColumn("hops", F.lit(distance + 1)))
-        memberships = join_hot(waiting, reached, [*group, "member"], "left")
-    return union_all(found)
+    small, large = split_by_size(memberships, group, rows_per_task)
+    arguments, found = ["set_id", "member", "label"], "member string, label string, hops int"
+    searched = solve_groups(small, group, _search, arguments, found)
+    return searched if large is None else searched.unionByName(_search_by_joins(large, group))

@@ -4,18 +4,22 @@ A plan points to its sponsor in two ways, and either may be missing or damaged:
 and through the start of its name, before the words that describe the product. Plans that are
 connected through any chain of these belong to one sponsor. A marketplace plan has no employer,
 so its issuer stands in for one.
+
+An employer may change its id, but a plan has only one at a time. So a name ties nothing together
+if one insurer reports the same plan name under two ids in the same month: it is a namesake's too.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rateatlas.functions.months import reporting_month
 from rateatlas.functions.objects import plans_with
 from rateatlas.functions.plan_fields import PLAN_TYPES, id_key
 from rateatlas.functions.text import words
-from rateatlas.operators.graph import contracted_components
-from rateatlas.operators.links import PLAN_ROW_FIELDS
+from rateatlas.operators.graph import smallest_reachable
+from rateatlas.operators.links import PLAN_ROW_FIELDS, unnest
 from rateatlas.operators.networks import DISTINCTIVE_NAME_IDS
-from rateatlas.operators.skew import ROWS_PER_TASK, join_hot
+from rateatlas.operators.skew import join_hot
 from rateatlas.runtime import materialize
 
 # An employer's nine digits, or the issuer and state with which a HIOS id starts.
@@ -24,8 +28,8 @@ SPONSOR_ID = r"\A(?:(?!0{9})\d{9}\z|\d{5}[A-Z]{2})"
 # have it in only some of their plan names.
 VARYING_SPONSORS = 3
 VARYING_SHARE = 0.4
-# In shorter names one letter is a real difference, and longer texts are not names.
-TYPO_LENGTHS = (8, 120)
+# In shorter names one letter is a real difference.
+SHORTEST_MISTYPED_NAME = 8
 
 
 def _product_words(plans: DataFrame) -> DataFrame:
@@ -57,16 +61,14 @@ def _stated_names(plans: DataFrame) -> DataFrame:
     )
 
 
-def _typo_keys(name: Column) -> Column:
+def _typo_keys(name: Column, shortest: int) -> Column:
     """The name, and the name less each one letter. Names one slip apart share one of these."""
     places = F.sequence(F.lit(1), F.length(name) + 1)
     shortened = F.transform(places, lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, F.lit(1))))
-    return F.when(F.length(name).between(*TYPO_LENGTHS), shortened).otherwise(
-        F.array(F.xxhash64(name))
-    )
+    return F.when(F.length(name) >= shortest, shortened).otherwise(F.array(F.xxhash64(name)))
 
 
-def _usual_spellings(plans: DataFrame) -> DataFrame:
+def _usual_spellings(plans: DataFrame, shortest: int, most_ids: int) -> DataFrame:
     """Per ``stated`` sponsor, the ``own_name`` that it stands for, unless that is generic.
 
     A spelling that never comes with an id is taken for the most used one within one slip. One
@@ -77,7 +79,7 @@ def _usual_spellings(plans: DataFrame) -> DataFrame:
         plans.where(F.col("stated").isNotNull())
         .groupBy("stated")
         .agg(F.count("*").alias("uses"), F.count_distinct("own_id").alias("ids"))
-        .withColumn("key", F.explode(_typo_keys(F.replace("stated", F.lit(" ")))))
+        .withColumn("key", F.explode(_typo_keys(F.replace("stated", F.lit(" ")), shortest)))
     )
     best = spellings.groupBy("key").agg(F.max(F.struct("uses", "stated", "ids")).alias("best"))
     own_name = F.when(F.col("ids") > 0, F.col("stated")).otherwise(F.col("best.stated"))
@@ -85,39 +87,60 @@ def _usual_spellings(plans: DataFrame) -> DataFrame:
         join_hot(spellings, best, ["key"])
         .groupBy("stated", "ids")
         .agg(F.max("best").alias("best"))
-        .where(F.col("best.ids") <= DISTINCTIVE_NAME_IDS)
+        .where(F.col("best.ids") <= most_ids)
         .select("stated", own_name.alias("own_name"))
     )
 
 
-def plan_sponsors(objects: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def _namesakes(plans: DataFrame) -> DataFrame:
+    """The values of ``own_name`` that several sponsors have."""
+    return (
+        plans.dropna(subset=["own_id", "own_name"])
+        .withColumn("month", F.explode("months"))
+        .groupBy("own_name", "insurer", "plan_name", "month")
+        .agg((F.min("own_id") < F.max("own_id")).alias("is_shared"))
+        .where("is_shared")
+        .select("own_name", "is_shared")
+        .distinct()
+    )
+
+
+def plan_sponsors(
+    objects: DataFrame,
+    shortest_mistyped_name: int = SHORTEST_MISTYPED_NAME,
+    most_ids_per_name: int = DISTINCTIVE_NAME_IDS,
+) -> DataFrame:
     """Each insurer's distinct plans with their sponsor, null where nothing points to one.
 
     ``sponsor_id`` is the sponsor's smallest id, or its name if it has none, and ``sponsor_name``
     its most used name. ``matched_by`` tells what tied this plan to it.
+
+    Names of ``shortest_mistyped_name`` letters or more may differ by one slip. A name that comes
+    with over ``most_ids_per_name`` ids is generic, and its plans are matched by id alone.
     """
-    plan = ["insurer", *PLAN_ROW_FIELDS]
+    plan, month = ["insurer", *PLAN_ROW_FIELDS], reporting_month("index_file_name").alias("month")
+    lists = objects.select("insurer", month, plans_with(*PLAN_ROW_FIELDS).alias("plans"))
     plans = materialize(
-        objects.select("insurer", plans_with(*PLAN_ROW_FIELDS).alias("plans"))
-        .select("insurer", F.inline("plans"))
+        unnest(lists, F.inline("plans"))
         .dropna(how="all", subset=["plan_id", "plan_name"])
-        .distinct()
+        .groupBy(*plan)
+        .agg(F.collect_set("month").alias("months"))
         .withColumn("own_id", F.regexp_substr(id_key("plan_id"), F.lit(SPONSOR_ID)))
         .withColumn("words", words("plan_name"))
     )
     plans = materialize(join_hot(plans, _stated_names(plans), ["words"], "left").drop("words"))
-    by_id, by_name = F.concat(F.lit("id:"), "own_id"), F.concat(F.lit("name:"), "own_name")
+    spellings = _usual_spellings(plans, shortest_mistyped_name, most_ids_per_name)
+    plans = materialize(join_hot(plans, spellings, ["stated"], "left"))
+    by_id = F.concat(F.lit("id:"), "own_id")
+    by_name = F.when(F.isnull("is_shared"), F.concat(F.lit("name:"), "own_name"))
     plans = materialize(
-        join_hot(plans, _usual_spellings(plans), ["stated"], "left").withColumns(
+        join_hot(plans, _namesakes(plans), ["own_name"], "left").withColumns(
             {"source": F.coalesce(by_id, by_name), "target": F.coalesce(by_name, by_id)}
         )
     )
 
-    # All insurers share one graph, so it is contracted across the cluster whatever its size.
-    ties = plans.where(F.col("source").isNotNull()).withColumn("graph", F.lit("sponsors"))
-    edges = ties.select("graph", "source", "target").distinct()
-    nodes = contracted_components(edges, ["graph"], rows_per_task)
-    components = nodes.select(F.col("node").alias("source"), "component")
+    ties = materialize(plans.select("source", "target").dropna().distinct())
+    components = smallest_reachable(ties).withColumnRenamed("node", "source")
     members = materialize(join_hot(plans, components, ["source"], "left"))
     most_used = F.min(F.when(F.col("own_name").isNotNull(), F.struct(-F.col("uses"), "own_name")))
     sponsors = (
@@ -132,7 +155,7 @@ def plan_sponsors(objects: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
         )
     )
     kind = F.when(F.length("first_id") == 9, "employer").when(F.length("first_id") > 0, "issuer")
-    clues = (F.when(F.col(f"own_{clue}").isNotNull(), clue) for clue in ("id", "name"))
+    clues = F.when(by_id.isNotNull(), "id"), F.when(by_name.isNotNull(), "name")
     return join_hot(members, sponsors, ["component"], "left").select(
         *plan,
         F.coalesce("first_id", "sponsor_name").alias("sponsor_id"),

@@ -40,13 +40,17 @@ def _scratch_root(spark: SparkSession, shared: str) -> str:
     return Folder(spark, shared).make_temporary("rateatlas")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new folder, by default in shared scratch space, and read them back.
 
     The copy outlives any executor and ends the lineage. Its size is known too, so Spark
     broadcasts it only when it really is small.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    path = path or scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

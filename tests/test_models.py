@@ -13,7 +13,7 @@ from rateatlas.operators.sponsors import plan_sponsors
 from rateatlas.operators.templates import name_templates
 from rateatlas.plans import models
 from tests import brute_force as slow
-from tests.builders import landed, objects_frame, plan, states_frame
+from tests.builders import FEBRUARY, landed, objects_frame, plan, states_frame
 from tests.support import assert_same_rows, table_rows
 
 ITEMS = "id int, tokens array<string>, votes array<struct<label: string, count: bigint>>"
@@ -168,6 +168,20 @@ def test_sponsors_are_matched_through_ids_names_and_typos(spark):
     assert {(row.plan_id, row.plan_name): row.sponsor_id for row in matched} == hard
 
 
+def test_employers_of_the_same_name_stay_apart_and_a_changed_id_does_not(spark):
+    firms = [f"{first} {second}" for first in ("Alder", "Birch") for second in ("Farms", "Mills")]
+    ids = [str(111111111 + n) for n in range(2 * len(firms))]
+    namesakes = [plan(plan_id, f"{firm} PPO") for plan_id, firm in zip(ids, firms * 2)]
+    long_name = "Association of " + "Very " * 30 + "Large Orchards"
+    rows = [
+        landed([*namesakes, plan("222222222", "Cedar Labs PPO"), plan("333333333", long_name)]),
+        landed([plan("444444444", "Cedar Labs PPO"), plan(None, long_name[:-1])], name=FEBRUARY),
+    ]
+    sponsors = plan_sponsors(objects_frame(spark, rows)).select("plan_id", "sponsor_id")
+    apart = [(plan_id, plan_id) for plan_id in [*ids, "222222222", "333333333"]]
+    assert_same_rows(sponsors, [*apart, ("444444444", "222222222"), (None, "333333333")])
+
+
 def test_plans_whose_ids_are_withheld_find_their_sponsor_by_name(spark, sample_dir):
     objects = table_rows(sample_dir, "toc_objects")
     named = {
