@@ -16,14 +16,19 @@ from rateatlas.jobs.datasets import Delivery, answer_lookup, rebuild_datasets
 from rateatlas.jobs.ingest import dataset_sizes, ingest
 from rateatlas.jobs.insurers import load_insurers, traced_plans
 from rateatlas.jobs.landing import land_documents, landing_log
+from rateatlas.jobs.sync import sync_documents, sync_report, urls_to_retry
 from rateatlas.operators.lookup import DEFAULT_PLAN_TEXT, DEFAULT_STATE
-from rateatlas.sources.chunks import stream_chunk_files
+from rateatlas.settings import configured
+from rateatlas.sources.chunks import announce, find_chunk_files, stream_chunk_files
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.documents import document_files, document_urls
 from rateatlas.sources.warehouse import Warehouse
 from rateatlas.streaming.datasets import stream_datasets
 from rateatlas.streaming.runner import CONTINUOUSLY, UNTIL_CAUGHT_UP
 
 Options = argparse.Namespace
+# How long a watch waits between two listings of a folder in which another tool lands chunks.
+LISTING_PAUSE_SECONDS = 30
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -39,25 +44,32 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _documents(spark: SparkSession, source: str) -> DataFrame:
+def _urls(spark: SparkSession, options: Options) -> DataFrame:
+    if options.insurer is None:
+        return spark.read.csv(options.documents, header=True).select("insurer", "source_url")
+    return spark.createDataFrame([(options.insurer, options.documents)], ["insurer", "source_url"])
+
+
+def _documents(spark: SparkSession, options: Options) -> DataFrame:
+    source = options.documents
+    if options.insurer is not None or source.endswith(".csv"):
+        return document_urls(_urls(spark, options))
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(source)
-    if source.endswith(".csv"):
-        return document_urls(spark.read.csv(source, header=True))
     return document_files(spark, source)
 
 
 def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     """Land documents and load the index, plan and result datasets."""
     warehouse, lookup = Warehouse(spark, options.root), (options.state, options.plan_text)
-    ingest(_documents(spark, options.documents), warehouse, *lookup, chunk_size=options.chunk_size)
+    ingest(_documents(spark, options), warehouse, *lookup, chunk_size=options.chunk_size)
     return dataset_sizes(warehouse, *lookup)
 
 
 def _land(spark: SparkSession, options: Options) -> DataFrame:
     """Only cut documents into chunk files, for a running watch to pick up."""
     warehouse = Warehouse(spark, options.root)
-    land_documents(_documents(spark, options.documents), warehouse, options.chunk_size)
+    land_documents(_documents(spark, options), warehouse, options.chunk_size)
     return landing_log(warehouse).read()
 
 
@@ -70,30 +82,56 @@ def _backfill(spark: SparkSession, options: Options) -> None:
 def _load_insurers(spark: SparkSession, options: Options) -> DataFrame:
     """Load the newest readable fetch of each document of the active insurers."""
     warehouse, insurers = Warehouse(spark, options.root), spark.read.parquet(options.insurers)
-    load_insurers(_documents(spark, options.documents), insurers, warehouse, datetime.now(UTC))
+    load_insurers(_documents(spark, options), insurers, warehouse, datetime.now(UTC))
     return traced_plans(warehouse).read()
 
 
+def _sync(spark: SparkSession, options: Options) -> DataFrame:
+    """Download documents, and those that failed last time, and load the ones that changed."""
+    warehouse = Warehouse(spark, options.root)
+    urls = _urls(spark, options).union(urls_to_retry(warehouse).select("insurer", "source_url"))
+    sync_documents(document_urls(urls), warehouse, datetime.now(UTC))
+    return sync_report(warehouse)
+
+
 def _watch(spark: SparkSession, options: Options) -> None:
     """Load the datasets from chunk files as they land, looking every 5 seconds."""
     warehouse, lookup = Warehouse(spark, options.root), (options.state, options.plan_text)
-    chunks = stream_chunk_files(spark, options.landing or warehouse.landing)
-    pace = UNTIL_CAUGHT_UP if options.once else CONTINUOUSLY
-    stream_datasets(chunks, warehouse, datetime.now(UTC), [lookup], pace).awaitTermination()
+
+    def look_for_files() -> None:
+        if options.landing:
+            announce(find_chunk_files(warehouse, options.landing, options.only), warehouse)
+
+    look_for_files()
+    chunks, pace = stream_chunk_files(warehouse), UNTIL_CAUGHT_UP if options.once else CONTINUOUSLY
+    query = stream_datasets(chunks, warehouse, datetime.now(UTC), [lookup], pace)
+    while not query.awaitTermination(LISTING_PAUSE_SECONDS):
+        look_for_files()
 
 
 def _lookup(spark: SparkSession, options: Options) -> DataFrame:
     """Answer from the stored datasets which files hold a plan type in a state."""
-    return answer_lookup(Warehouse(spark, options.root), options.state, options.plan_text).read()
+    warehouse = Warehouse(spark, options.root)
+    months = options.only and set(map(tuple, options.only))
+    return answer_lookup(warehouse, options.state, options.plan_text, months).read(months)
 
 
-def _compact(spark: SparkSession, options: Options) -> None:
-    """Merge the datasets' small loads, and print the folders that may now be removed."""
+def _main_datasets(spark: SparkSession, options: Options) -> list[Dataset]:
     warehouse = Warehouse(spark, options.root)
-    result = warehouse.result(options.state, options.plan_text)
-    for table in (warehouse.index(), warehouse.plan(), result):
-        table.compact()
-        for path in table.retired_paths():
+    return [warehouse.index(), warehouse.plan(), warehouse.result(options.state, options.plan_text)]
+
+
+def _paths(spark: SparkSession, options: Options) -> None:
+    """Print the folders in which any Parquet reader finds the index, plan and result datasets."""
+    for dataset in _main_datasets(spark, options):
+        print(dataset.path)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the datasets' small files, and print the folders that may now be removed."""
+    for dataset in _main_datasets(spark, options):
+        dataset.compact()
+        for path in dataset.retired_paths():
             print(path)
 
 
@@ -118,8 +156,9 @@ def parse(arguments: Sequence[str] | None = None) -> Options:
     documents = _option(
         "documents",
         help="""a folder of <insurer>/<document> files, a .parquet table of fetches,
-        or a .csv list of the insurer and source_url of documents to download""",
+        a .csv list of the insurer and source_url of documents to download, or one such URL""",
     )
+    documents.add_argument("--insurer", help="whose document it is, if a single URL is given")
     chunk_size = _option(
         "--chunk-size", type=int, default=CHUNK_SIZE, help="objects per file; default: %(default)s"
     )
@@ -135,20 +174,29 @@ def parse(arguments: Sequence[str] | None = None) -> Options:
 
     command("ingest", _ingest, documents, root, state, plan_text, chunk_size, output)
     command("land", _land, documents, root, chunk_size, output)
+    command("sync", _sync, documents, root, output)
     watch = command("watch", _watch, root, state, plan_text)
-    watch.add_argument("--landing", help="the landing folder, if not that under the root")
+    watch.add_argument("--landing", help="a folder in which another tool lands chunks")
+    watch.add_argument("--only", default="*", help="the part of it to list, such as */01-2025")
     watch.add_argument("--once", action="store_true", help="end when all present files are loaded")
     backfill = command("backfill", _backfill, root)
     backfill.add_argument("objects", help="a Parquet table of landed objects")
     listed = command("load-insurers", _load_insurers, documents, root, output)
     listed.add_argument("insurers", help="a Parquet table with insurer and is_active")
-    command("lookup", _lookup, root, state, plan_text, output)
+    lookup = command("lookup", _lookup, root, state, plan_text, output)
+    lookup.add_argument(
+        "--only", nargs=2, action="append", metavar=("INSURER", "MM-YYYY"), help="may be repeated"
+    )
+    command("paths", _paths, root, state, plan_text)
     command("compact", _compact, root, state, plan_text)
     query = command("query", _query, state, plan_text, output)
     names = sorted(available_queries())
     query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
     query.add_argument("data_dir", help="the folder of input tables")
     query.add_argument("--root", help="keep what the query writes in this folder")
+    query.add_argument(
+        "--processed-at", type=datetime.fromisoformat, help="the time to stamp on new index rows"
+    )
     return parser.parse_args(arguments)
 
 
@@ -165,4 +213,4 @@ def main() -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rateatlas").setLevel(logging.INFO)
     with SparkSession.builder.appName("rateatlas").getOrCreate() as spark:
-        run(spark, options)
+        run(configured(spark), options)

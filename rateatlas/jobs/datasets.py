@@ -1,6 +1,7 @@
 """Batch loads of the index, plan and result datasets."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,8 +11,8 @@ from rateatlas.functions.months import reporting_month
 from rateatlas.operators.index import INDEX_KEY, index_rows, without_repeats
 from rateatlas.operators.links import packed_plan_rows
 from rateatlas.operators.lookup import in_state, match_files_to_plans, of_type
-from rateatlas.runtime import side_by_side
-from rateatlas.sources.store import Partition, Table
+from rateatlas.runtime import materialize, side_by_side
+from rateatlas.sources.dataset import Dataset, Partition
 from rateatlas.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ class Delivery:
 
     objects: DataFrame
     months: frozenset[Partition]
-    undated_rows: int
+    undated_rows: int = 0
 
     @classmethod
     def of(cls, objects: DataFrame) -> "Delivery":
@@ -33,25 +34,33 @@ class Delivery:
         log.info("Loading %d insurer-months; %d undated rows left out", len(months), undated_rows)
         return cls(objects, months, undated_rows)
 
+    def index_rows(self, processed_at: datetime, state: str | None = None) -> DataFrame:
+        rows = index_rows(self.objects, processed_at)
+        return rows if state is None else in_state(rows, state)
+
+    def plan_rows(self, plan_text: str | None = None) -> DataFrame:
+        rows = packed_plan_rows(self.objects)
+        return rows if plan_text is None else of_type(rows, plan_text)
+
+
+def _rebuild(dataset: Dataset, rows: DataFrame, delivery: Delivery) -> Dataset:
+    dataset.replace(rows, delivery.months)
+    dataset.record(dataset.version, undated_rows=delivery.undated_rows)
+    return dataset
+
 
 def rebuild_index(
     delivery: Delivery, warehouse: Warehouse, processed_at: datetime, state: str | None = None
-) -> Table:
+) -> Dataset:
     """Replace the delivered months of the index, or of one state's index."""
-    rows = index_rows(delivery.objects, processed_at)
-    index = warehouse.index(state)
-    wanted = rows if state is None else in_state(rows, state)
-    index.replace(wanted, delivery.months, undated_rows=delivery.undated_rows)
-    return index
+    return _rebuild(warehouse.index(state), delivery.index_rows(processed_at, state), delivery)
 
 
-def rebuild_plans(delivery: Delivery, warehouse: Warehouse, plan_text: str | None = None) -> Table:
+def rebuild_plans(
+    delivery: Delivery, warehouse: Warehouse, plan_text: str | None = None
+) -> Dataset:
     """Replace the delivered months of the plan dataset, or of one plan type's dataset."""
-    rows = packed_plan_rows(delivery.objects)
-    plan = warehouse.plan(plan_text)
-    wanted = rows if plan_text is None else of_type(rows, plan_text)
-    plan.replace(wanted, delivery.months, undated_rows=delivery.undated_rows)
-    return plan
+    return _rebuild(warehouse.plan(plan_text), delivery.plan_rows(plan_text), delivery)
 
 
 def rebuild_datasets(delivery: Delivery, warehouse: Warehouse, processed_at: datetime) -> None:
@@ -63,28 +72,58 @@ def rebuild_datasets(delivery: Delivery, warehouse: Warehouse, processed_at: dat
     )
 
 
-def extend_index(
-    delivery: Delivery, index: Table, processed_at: datetime, load: str | None = None
+def stage_index(
+    delivery: Delivery, index: Dataset, processed_at: datetime, load: str, state: str | None = None
 ) -> None:
-    """Append the URLs that the index lacks. Only the delivered months of it are read."""
-    rows = index_rows(delivery.objects, processed_at)
-    index.append_missing(rows, INDEX_KEY, load, undated_rows=delivery.undated_rows)
+    """Stage the URLs that the index lacks. Only the delivered months of it are read."""
+    rows = delivery.index_rows(processed_at, state)
+    index.stage(index.missing(rows, INDEX_KEY, delivery.months), load)
+    index.record(load, undated_rows=delivery.undated_rows)
+
+
+def stage_plans(delivery: Delivery, plan: Dataset, load: str, plan_text: str | None = None) -> None:
+    """Stage one row per link, repeats included."""
+    plan.stage(delivery.plan_rows(plan_text), load)
+    plan.record(load, undated_rows=delivery.undated_rows)
+
 
+def extend_index(delivery: Delivery, index: Dataset, processed_at: datetime) -> DataFrame:
+    """Append the URLs that the index lacks, and return their rows."""
+    rows = delivery.index_rows(processed_at)
+    added = materialize(index.missing(rows, INDEX_KEY, delivery.months))
+    index.append(added)
+    index.record(None, undated_rows=delivery.undated_rows)
+    return added
 
-def extend_plans(delivery: Delivery, plan: Table, load: str | None = None) -> None:
-    """Append one row per link. Repeats are kept, so only a named load is safe to offer twice."""
-    plan.append(packed_plan_rows(delivery.objects), load, undated_rows=delivery.undated_rows)
 
+def extend_datasets(
+    delivery: Delivery, warehouse: Warehouse, processed_at: datetime, load: str
+) -> None:
+    """Append to both the index and the plan dataset. The name makes it safe to do so again."""
+    index, plan = warehouse.index(), warehouse.plan()
+    side_by_side(
+        warehouse.spark,
+        lambda: stage_index(delivery, index, processed_at, load),
+        lambda: stage_plans(delivery, plan, load),
+    )
+    index.add(load)
+    plan.add(load)
 
-def answer_lookup(warehouse: Warehouse, state: str, plan_text: str) -> Table:
-    """Answer one lookup from the stored index and plan datasets and store the result."""
+
+def answer_lookup(
+    warehouse: Warehouse, state: str, plan_text: str, months: Collection[Partition] | None = None
+) -> Dataset:
+    """Answer one lookup from the stored index and plan datasets and store the result.
+
+    With ``months``, pairs of insurer and month, only those are read and their results replaced.
+    """
+    index, plan = warehouse.index().read(months), warehouse.plan().read(months)
     result = warehouse.result(state, plan_text)
-    rows = match_files_to_plans(warehouse.index().read(), warehouse.plan().read(), state, plan_text)
-    result.replace(rows, result.partitions())
+    result.replace(match_files_to_plans(index, plan, state, plan_text), months)
     return result
 
 
-def compact_index(index: Table) -> DataFrame:
+def compact_index(index: Dataset) -> DataFrame:
     """Replace the index with its rows without repeats, and return those with their ``copies``.
 
     The old rows count until the new ones are all written, so a stop midway loses nothing.

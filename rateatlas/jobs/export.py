@@ -1,25 +1,37 @@
 """Index documents republished for one state and plan type."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateatlas.operators.lookup import reduced_objects
 from rateatlas.schemas import DOCUMENT
+from rateatlas.sources.dataset import next_version
 from rateatlas.sources.documents import write_documents
 from rateatlas.sources.files import path_segment
 from rateatlas.sources.hadoop import Folder
 
 LISTS = ["in_network_files", "reporting_plans"]
+COMPLETE = "_SUCCESS"
+
+
+def latest_export(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete export below ``folder``."""
+    exports = Folder(spark, folder)
+    marker = exports.last(f"v*/{COMPLETE}")
+    return marker and f"{exports.uri}/{marker.removesuffix(f'/{COMPLETE}')}"
 
 
 def export_documents(objects: DataFrame, folder: str, state: str, plan_text: str) -> DataFrame:
-    """Write ``<folder>/<insurer>/<document>.json`` with only the matching files and plans.
+    """Write ``<insurer>/<document>.json`` with only the matching files and plans.
 
-    Returns the exported objects. The folder must be new, since no file is ever overwritten.
+    Every run has a new numbered folder below ``folder``, which gets a marker once it is complete.
+    Returns the exported objects.
     """
-    if Folder(objects.sparkSession, folder).glob("*"):
-        raise FileExistsError(f"{folder} is not empty")
+    exports = Folder(objects.sparkSession, folder)
+    version = next_version(exports.last("v*"))
     exported = reduced_objects(objects, state, plan_text)
     path = F.format_string("%s/%s.json", *map(path_segment, DOCUMENT))
-    write_documents(exported, folder, path, F.struct(*LISTS), F.col("number"), F.col("total"))
+    target, item = exports.make(version), F.struct(*LISTS)
+    write_documents(exported, target, path, item, F.col("number"), F.col("total"))
+    exports.create_text(f"{version}/{COMPLETE}", "")
     return exported.select("object_id", *DOCUMENT, F.col("number").alias("export_no"), *LISTS)

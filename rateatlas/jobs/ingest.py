@@ -1,5 +1,6 @@
 """The whole way from fetched index documents to the index, plan and result datasets."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from rateatlas.operators.skew import union_all
 from rateatlas.schemas import INSURER_MONTH
 from rateatlas.sources.chunks import stream_chunk_files
 from rateatlas.sources.warehouse import Warehouse
-from rateatlas.streaming.datasets import stream_datasets
+from rateatlas.streaming.datasets import broken_chunks, stream_datasets
+
+log = logging.getLogger(__name__)
 
 
 def ingest(
@@ -27,11 +30,15 @@ def ingest(
     """Land ``documents`` and stream the chunks into the datasets; count rejects by status.
 
     Ends when everything is written. Run again, after a failure or with more documents, it adds
-    only what is missing.
+    only what is missing. Chunk files that the run set aside are counted as ``broken_chunk``.
     """
     rejects = land_documents(documents, warehouse, chunk_size)
-    chunks = stream_chunk_files(warehouse.spark, warehouse.landing)
+    chunks, broken = stream_chunk_files(warehouse), broken_chunks(warehouse)
+    before = broken.read().count()
     stream_datasets(chunks, warehouse, processed_at or datetime.now(UTC), [(state, plan_text)])
+    if set_aside := broken.read().count() - before:
+        log.warning("Set %d broken chunk files aside in %s", set_aside, broken.path)
+        rejects["broken_chunk"] = set_aside
     return rejects
 
 

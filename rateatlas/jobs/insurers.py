@@ -12,7 +12,7 @@ from rateatlas.operators.skew import first_per_key, union_all
 from rateatlas.runtime import cached, materialize, side_by_side
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
 from rateatlas.sources.documents import read_documents, with_names
-from rateatlas.sources.store import Table
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.tables import OBJECT_COLUMNS
 from rateatlas.sources.warehouse import Warehouse
 
@@ -22,9 +22,14 @@ FETCH = [*INSURER_MONTH, "index_file_name", "fetch_id", "fetched_at"]
 FETCH_COLUMNS = "insurer string, reporting_month string, index_file_name string, fetch_id bigint"
 
 
-def traced_plans(warehouse: Warehouse) -> Table:
+def listed(warehouse: Warehouse) -> Warehouse:
+    """Where ``load_insurers`` keeps its datasets."""
+    return warehouse.section("listed_insurers")
+
+
+def traced_plans(warehouse: Warehouse) -> Dataset:
     """The plan dataset, with the document and fetch from which each row came."""
-    return warehouse.table(
+    return listed(warehouse).dataset(
         "plan",
         f"""{FETCH_COLUMNS}, plan_id string, plan_id_type string, plan_name string,
         network_file_name string""",
@@ -42,7 +47,7 @@ def load_insurers(
     are kept, so that a month in which one document changed is rebuilt without fetching the others
     again. Months in which nothing changed are not touched.
     """
-    kept = warehouse.table(
+    kept = listed(warehouse).dataset(
         "fetched_objects",
         f"{FETCH_COLUMNS}, fetched_at timestamp, object_no bigint, {OBJECT_COLUMNS}",
         ["reporting_month"],
@@ -69,13 +74,14 @@ def load_insurers(
     if not months:
         return
     to_rebuild = winners.join(changed.select(*INSURER_MONTH).distinct(), list(INSURER_MONTH))
-    with cached(known.join(to_rebuild, ["fetch_id", "is_new"], "left_semi")) as objects:
+    version = ["fetch_id", "fetched_at", "is_new"]
+    with cached(known.join(to_rebuild, version, "left_semi")) as objects:
         log.info("Rebuilding %d insurer-months from %d rows", len(months), objects.count())
-        delivery = Delivery(objects.withColumnRenamed("fetched_at", "landed_at"), months, 0)
+        delivery = Delivery(objects.withColumnRenamed("fetched_at", "landed_at"), months)
         side_by_side(
             warehouse.spark,
             lambda: plan.replace(packed_plan_rows(objects), months),
-            lambda: rebuild_index(delivery, warehouse, processed_at),
+            lambda: rebuild_index(delivery, listed(warehouse), processed_at),
         )
         # Last of all, so that the fetches of an interrupted run still count as new in the next.
         kept.append(objects.where("is_new"))

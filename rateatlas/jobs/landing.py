@@ -9,19 +9,20 @@ from rateatlas.functions.chunks import CHUNK_SIZE
 from rateatlas.operators.skew import first_per_key, union_all
 from rateatlas.runtime import cached, materialize
 from rateatlas.schemas import INSURER_MONTH
-from rateatlas.sources.chunks import parse_chunks, read_chunk_files, write_chunk_files
+from rateatlas.sources.chunks import chunk_path, parse_chunks, write_chunk_files
 from rateatlas.sources.documents import OK, check_documents, cut_documents
-from rateatlas.sources.parts import EMPTY
-from rateatlas.sources.store import Table
+from rateatlas.sources.files import read_files
+from rateatlas.sources.parts import UNREACHABLE
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.tables import OBJECT_COLUMNS, SCHEMAS
 from rateatlas.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def landing_log(warehouse: Warehouse) -> Table:
+def landing_log(warehouse: Warehouse) -> Dataset:
     """One row per landed chunk, and one with the ``status`` of each rejected document."""
-    return warehouse.table(
+    return warehouse.dataset(
         "landing_log",
         """fetch_id bigint, insurer string, index_file_name string, reporting_month string,
         status string, chunk_name string, chunk_no bigint, first_object_no bigint,
@@ -39,62 +40,61 @@ def land_documents(
     """Cut the fetches that no earlier run handled into chunk files; count rejects by status.
 
     A document lands only if all of it is readable. A run that was interrupted can simply be
-    repeated: it finds the files it had already written under their names. A document that was
-    empty is looked at again, as it may have been published since.
+    repeated: it finds the files it had already written under their names. A document that is out
+    of reach is counted in every run that misses it.
     """
-    history = landing_log(warehouse)
-    judged = history.read().select("fetch_id", "status").distinct()
-    if history.loads():
+    history, fresh = landing_log(warehouse), documents
+    if history.exists():
+        judged = history.read().where(F.col("status") != UNREACHABLE).select("fetch_id").distinct()
         # With the size of the ids known, Spark need not shuffle payloads to meet a few of them.
-        judged = materialize(judged)
-    fresh = documents.join(judged.where(F.col("status") != EMPTY), "fetch_id", "left_anti")
+        fresh = documents.join(materialize(judged), "fetch_id", "left_anti")
     pieces, rejected = cut_documents(fresh, chunk_size)
-    rejected = rejected.join(judged, ["fetch_id", "status"], "left_anti")
-    write_chunk_files(pieces, warehouse.landing, "fetch_id", F.col("piece_no"))
+    write_chunk_files(pieces, warehouse, "fetch_id", F.col("piece_no"))
     rejects = dict(rejected.groupBy("status").count().collect())
     chunks = pieces.where("piece_no = 0").withColumn("status", F.lit(OK))
-    history.append(union_all([chunks, rejected]), **rejects)
+    history.append(union_all([chunks, rejected]))
     log.info("Landed documents in %s; rejected %s", warehouse.landing, rejects or "none")
     return rejects
 
 
 def landed_objects(warehouse: Warehouse) -> DataFrame:
     """The objects in the landed files, each with its position in its document."""
-    files = read_chunk_files(warehouse.spark, warehouse.landing)
-    chunks = files.select(F.col("write_id").alias("fetch_id"), "chunk_name", "json_text").join(
-        landed_chunks(warehouse), ["fetch_id", "chunk_name"]
-    )
+    path = F.concat(F.lit(f"{warehouse.landing}/"), chunk_path("fetch_id"))
+    files = read_files(landed_chunks(warehouse).withColumn("path", path))
+    chunks = files.withColumn("json_text", F.col("content").cast("string"))
     origin = ["fetch_id", *INSURER_MONTH, "index_file_name", "chunk_no"]
+    damaged = F.raise_error(F.concat(F.lit("A landed chunk is no longer whole: "), "path"))
     return (
-        parse_chunks(chunks, [*origin, "first_object_no"])
-        .select("*", F.posexplode("objects").alias("at", "item"))
+        parse_chunks(chunks, [*origin, "first_object_no", "path"])
+        .select("*", F.posexplode(F.coalesce("objects", damaged)).alias("at", "item"))
         .select(*origin, (F.col("first_object_no") + F.col("at")).alias("object_no"), "item.*")
     )
 
 
-def quarantine(warehouse: Warehouse) -> Table:
+def quarantine(warehouse: Warehouse) -> Dataset:
     """Documents that cannot be landed, with their bytes or path and the reason."""
     columns = f"{SCHEMAS['index_documents']}, path string, status string"
-    return warehouse.table("quarantine", columns)
+    return warehouse.dataset("quarantine", columns)
 
 
 def audit_intake(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Judge every document, quarantine those that are not ok, and return the verdicts."""
     verdicts = materialize(check_documents(documents))
     held = quarantine(warehouse)
-    failed = materialize(verdicts.where(F.col("status") != OK).select("fetch_id", "status"))
-    held.append_missing(documents.join(failed, "fetch_id").to(held.schema), ["fetch_id"])
+    failed = verdicts.where(F.col("status") != OK).select("fetch_id", "status")
+    failed = materialize(held.missing(failed, ["fetch_id"]))
+    held.append(documents.join(failed, "fetch_id").to(held.schema))
     return verdicts
 
 
-def compact_chunks(chunks: DataFrame, warehouse: Warehouse) -> tuple[Table, Table]:
+def compact_chunks(chunks: DataFrame, warehouse: Warehouse) -> tuple[Dataset, Dataset]:
     """Store the objects of each chunk's newest whole write, and list chunks that have none."""
-    objects = warehouse.table(
+    objects = warehouse.dataset(
         "compacted_objects",
         f"""insurer string, chunk_name string, element_no int, write_id bigint,
         index_file_name string, {OBJECT_COLUMNS}""",
     )
-    unusable = warehouse.table(
+    unusable = warehouse.dataset(
         "unusable_chunks",
         "insurer string, chunk_name string, index_file_name string, landed_at timestamp",
     )

@@ -4,26 +4,25 @@ from pyspark.sql import DataFrame
 
 from rateatlas.operators.summaries import distinct_sketches, url_filter
 from rateatlas.schemas import INSURER_MONTH
-from rateatlas.sources.store import KeyedTable, Table
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.warehouse import Warehouse
 
 
-def monthly_sketches(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table(
+def monthly_sketches(warehouse: Warehouse) -> Dataset:
+    return warehouse.dataset(
         "monthly_sketches",
         """insurer string, reporting_month string, links bigint, file_sketch binary,
         plan_id_sketch binary""",
-        INSURER_MONTH,
     )
 
 
 def store_sketches(objects: DataFrame, warehouse: Warehouse) -> None:
     """Summarise each insurer and month of ``objects`` anew. Other months keep their summary."""
-    monthly_sketches(warehouse).upsert(distinct_sketches(objects))
+    monthly_sketches(warehouse).upsert(distinct_sketches(objects), INSURER_MONTH)
 
 
-def stored_url_filter(warehouse: Warehouse) -> Table:
-    return warehouse.table("url_filter", "word bigint, bits bigint, words bigint")
+def stored_url_filter(warehouse: Warehouse) -> Dataset:
+    return warehouse.dataset("url_filter", "word bigint, bits bigint, words bigint")
 
 
 def store_url_filter(stored_index: DataFrame, warehouse: Warehouse) -> None:

@@ -6,23 +6,24 @@ from pyspark.sql import functions as F
 from rateatlas.functions.months import month_folder
 from rateatlas.operators.links import dated, listings
 from rateatlas.operators.skew import first_per_key
-from rateatlas.schemas import DOCUMENT, OBJECT_FIELDS
-from rateatlas.sources.store import KeyedTable
+from rateatlas.runtime import materialize
+from rateatlas.schemas import DOCUMENT
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.tables import OBJECT_COLUMNS
 from rateatlas.sources.warehouse import Warehouse
 
 POSITION = [*DOCUMENT, "object_no", "month"]
 POSITION_COLUMNS = "insurer string, index_file_name string, object_no bigint, month string"
+FOLDERS = ["insurer", "month"]
 
 
-def current_objects(warehouse: Warehouse) -> KeyedTable:
+def current_objects(warehouse: Warehouse) -> Dataset:
     """The latest landing of each position in a document, with the number of its versions."""
-    return warehouse.keyed_table(
+    return warehouse.dataset(
         "current_objects",
         f"""{POSITION_COLUMNS}, object_id bigint, landed_at timestamp, {OBJECT_COLUMNS},
         versions bigint""",
-        POSITION,
-        ["month"],
+        FOLDERS,
     )
 
 
@@ -33,35 +34,31 @@ def upsert_objects(objects: DataFrame, warehouse: Warehouse) -> None:
     redelivered version is not counted again.
     """
     load = objects.withColumn("month", month_folder("index_file_name"))
-    ledger = warehouse.table("object_versions", f"{POSITION_COLUMNS}, object_id bigint", ["month"])
-    ledger.append_missing(load.select(*POSITION, "object_id").distinct(), ["object_id"])
-
-    is_first_load = len(ledger.loads()) == 1
-    positions = load.select(*POSITION).distinct()
-    known = ledger.read() if is_first_load else ledger.matching(positions, POSITION)
-    versions = known.groupBy(*POSITION).agg(F.count("*").alias("versions"))
-    latest = first_per_key(load, POSITION, [F.desc("landed_at"), F.desc("object_id")])
-    content = ["object_id", "landed_at", *OBJECT_FIELDS]
-    winner = F.max_by(F.struct(*content), F.struct("landed_at", "object_id"))
-    current_objects(warehouse).merge(
-        latest.join(versions, POSITION),
-        [*(winner[name].alias(name) for name in content), F.max("versions").alias("versions")],
-    )
+    current = current_objects(warehouse)
+    ledger = warehouse.dataset("object_versions", f"{POSITION_COLUMNS}, object_id bigint", FOLDERS)
+    months = current.partitions_of(load)
+    landings = load.select(*POSITION, "object_id").distinct()
+    ledger.append(ledger.missing(landings, ["object_id"], months))
+
+    versions = ledger.read(months).groupBy(*POSITION).agg(F.count("*").alias("versions"))
+    stored = current.read(months).drop("versions")
+    rivals = stored.union(load.select(*stored.columns))
+    latest = first_per_key(rivals, POSITION, [F.desc("landed_at"), F.desc("object_id")])
+    current.replace(latest.join(versions, POSITION), months)
 
 
-def file_registry(warehouse: Warehouse) -> KeyedTable:
+def file_registry(warehouse: Warehouse) -> Dataset:
     """When, in which months and through which source each insurer's URL was seen."""
-    return warehouse.keyed_table(
+    return warehouse.dataset(
         "file_registry",
         """insurer string, url string, first_seen timestamp, last_seen timestamp,
         months array<string>, indexed boolean, landed boolean""",
-        ["insurer", "url"],
         ["insurer"],
     )
 
 
 def _register(sightings: DataFrame, seen_at: str, landed: bool, warehouse: Warehouse) -> None:
-    entries = (
+    entries = materialize(
         sightings.where(F.col("url").isNotNull())
         .groupBy("insurer", "url")
         .agg(
@@ -72,16 +69,19 @@ def _register(sightings: DataFrame, seen_at: str, landed: bool, warehouse: Wareh
             F.lit(landed).alias("landed"),
         )
     )
-    file_registry(warehouse).merge(
-        entries,
-        [
+    registry, key = file_registry(warehouse), ["insurer", "url"]
+    merged = (
+        entries.unionByName(registry.matching(entries, key))
+        .groupBy(*key)
+        .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("months")))).alias("months"),
             F.max("indexed").alias("indexed"),
             F.max("landed").alias("landed"),
-        ],
+        )
     )
+    registry.upsert(merged, key)
 
 
 def register_index(stored_index: DataFrame, warehouse: Warehouse) -> None:

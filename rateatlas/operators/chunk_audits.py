@@ -75,7 +75,7 @@ def _key_occurrences(chunks: DataFrame) -> DataFrame:
     key_path = F.when(F.col("at") == 0, field).otherwise(F.concat_ws(".", field, "key"))
     chunk = ["write_id", "insurer"]
     return (
-        cast_json(chunks, F.col("json_text"), ArrayType(RECORD))
+        cast_json(chunks, F.col("json_text"), ArrayType(RECORD), "chunk_name")
         .select(*chunk, F.explode("value").alias("item"))
         .select(*chunk, F.explode("item").alias("field", "value"))
         .select(*chunk, field, F.posexplode(with_field).alias("at", "record"))

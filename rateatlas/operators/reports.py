@@ -1,5 +1,7 @@
 """Exact figures on what insurers publish."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,13 @@ from rateatlas.operators.skew import join_hot, union_all
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
 
 
+def row_counts(tables: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key that any of the tables has, its number of rows in each, by table name."""
+    named = [rows.select(*key, F.lit(name).alias("table")) for name, rows in tables.items()]
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    return union_all(named).groupBy(*key).agg(*counts)
+
+
 def at_every_grain(rows: DataFrame) -> DataFrame:
     """Each row of an insurer and month, and again for its insurer, its month and ``all``."""
     insurer, month, summed = F.col("insurer"), F.col("reporting_month"), F.lit(None).cast("string")

@@ -7,7 +7,7 @@ from rateatlas.operators import history, index, reports
 from rateatlas.plans.sql import OBJECT_VIEWS, STEM_DATE, address_of, lower, name_of
 from rateatlas.sources.tables import read_objects, read_table, stream_table
 from rateatlas.sources.warehouse import Warehouse
-from rateatlas.streaming.datasets import stream_current_objects
+from rateatlas.streaming.corrections import stream_current_objects
 
 
 def upsert_corrected_objects(

@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 from rateatlas.jobs.landing import compact_chunks
 from rateatlas.operators.chunk_audits import chunk_gaps, schema_drift
 from rateatlas.operators.index import BY_FILE_NAME
+from rateatlas.operators.reports import row_counts
 from rateatlas.plans.sql import CHUNK_VIEWS, name_of
-from rateatlas.sources.chunks import stream_chunk_files, write_chunk_files
+from rateatlas.sources.chunks import (
+    announce,
+    chunk_path,
+    find_chunk_files,
+    stream_chunk_files,
+    write_chunk_files,
+)
+from rateatlas.sources.files import write_files
 from rateatlas.sources.tables import read_table, stream_table
 from rateatlas.sources.warehouse import Warehouse
 from rateatlas.streaming.datasets import chunk_objects, stream_datasets, stream_objects
 from rateatlas.streaming.monitors import complete_documents, stream_completion
-from rateatlas.streaming.runner import ONE_BATCH
 
 
 def stream_landed_chunks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replay the logged chunk writes into a landing folder and stream their objects out of it."""
     warehouse = Warehouse(spark, root)
-    write_chunk_files(read_table(spark, data_dir, "landed_chunks"), warehouse.landing)
-    stream_objects(stream_chunk_files(spark, warehouse.landing), warehouse)
+    write_chunk_files(read_table(spark, data_dir, "landed_chunks"), warehouse)
+    stream_objects(stream_chunk_files(warehouse), warehouse)
     return chunk_objects(warehouse).read()
 
 
@@ -37,24 +44,19 @@ def resume_chunk_load(
 ) -> DataFrame:
     """Load index and plan from chunk files in two sittings; count their rows per file name.
 
-    The first sitting takes ``trial_share`` of the files and stops. The second resumes from the
-    saved progress and takes all the others.
+    The first sitting takes about ``trial_share`` of the files and stops. The second resumes from
+    the saved progress and takes all the others.
     """
     warehouse, now = Warehouse(spark, root), datetime.now(UTC)
     chunks = read_table(spark, data_dir, "landed_chunks")
-    write_chunk_files(chunks, warehouse.landing)
-    trial = stream_chunk_files(spark, warehouse.landing, int(chunks.count() * trial_share) + 1)
-    stream_datasets(trial, warehouse, now, pace=ONE_BATCH)
-    stream_datasets(stream_chunk_files(spark, warehouse.landing), warehouse, now)
+    write_files(chunks, warehouse.landing, chunk_path("write_id"), F.col("json_text"))
+    files = find_chunk_files(warehouse)
+    for offered in files.where(F.pmod(F.xxhash64("name"), F.lit(1000)) < 1000 * trial_share), files:
+        announce(offered, warehouse)
+        stream_datasets(stream_chunk_files(warehouse), warehouse, now)
 
-    index = warehouse.index().read().select(*BY_FILE_NAME, F.lit(True).alias("in_index"))
-    plan = warehouse.plan().read().select(*BY_FILE_NAME, F.lit(False))
-    in_index = F.col("in_index")
-    return (
-        index.union(plan)
-        .groupBy(*BY_FILE_NAME)
-        .agg(F.count_if(in_index).alias("index_rows"), F.count_if(~in_index).alias("plan_rows"))
-    )
+    stored = {"index_rows": warehouse.index().read(), "plan_rows": warehouse.plan().read()}
+    return row_counts(stored, BY_FILE_NAME)
 
 
 RESUME_CHUNK_LOAD_SQL = f"""
@@ -163,7 +165,7 @@ def stream_document_completion(
     """Follow arriving chunks and list the documents that have landed in full."""
     warehouse = Warehouse(spark, root)
     stream_completion(stream_table(spark, data_dir, "landed_chunks"), warehouse)
-    return complete_documents(warehouse)
+    return complete_documents(warehouse).read()
 
 
 STREAM_DOCUMENT_COMPLETION_SQL = f"""

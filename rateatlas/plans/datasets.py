@@ -13,26 +13,34 @@ from rateatlas.jobs.datasets import (
     Delivery,
     answer_lookup,
     compact_index,
+    extend_datasets,
     extend_index,
     rebuild_datasets,
     rebuild_index,
     rebuild_plans,
 )
-from rateatlas.operators.index import complete_index, links_with_file_ids
-from rateatlas.operators.links import allowed_amount_links, flatten
+from rateatlas.operators.index import BY_FILE_NAME, complete_index, links_with_file_ids
+from rateatlas.operators.links import allowed_amount_links, dated, flatten
 from rateatlas.operators.lookup import DEFAULT_PLAN_TEXT, DEFAULT_STATE
+from rateatlas.operators.reports import row_counts
 from rateatlas.plans.sql import NAME_COLUMNS, OBJECT_VIEWS, name_of, shows
-from rateatlas.sources.store import Table
+from rateatlas.schemas import INSURER_MONTH
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.tables import read_objects, read_table, stream_table
 from rateatlas.sources.warehouse import Warehouse
-from rateatlas.streaming.datasets import stream_index, stream_plans, stream_result
-from rateatlas.streaming.runner import undated_rows
+from rateatlas.streaming.corrections import corrected, stream_corrected_datasets, withdrawn_urls
+from rateatlas.streaming.datasets import stream_index, stream_plans, stream_result, stream_subsets
 
 log = logging.getLogger(__name__)
 
-# The processing time stamped on index rows unless the caller gives one. Being fixed, it makes
-# the queries repeatable.
+# The processing time of trial runs, which keep nothing. Being fixed, it makes them repeatable.
 PROCESSED_AT = datetime(2025, 6, 1, tzinfo=UTC)
+SECOND_LOAD_FROM = datetime(2025, 2, 3, tzinfo=UTC)
+
+
+def _stamp(root: str | None, processed_at: datetime | None) -> datetime:
+    """The time for index rows: the given one, or else the present if they are kept in a root."""
+    return processed_at or (datetime.now(UTC) if root else PROCESSED_AT)
 
 
 def flatten_plan_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,23 +58,23 @@ def backfill_monthly_index(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    processed_at: datetime = PROCESSED_AT,
+    processed_at: datetime | None = None,
 ) -> DataFrame:
     """Rebuild the index of unique rate files for all insurers and months in one run."""
     delivery = Delivery.of(read_objects(spark, data_dir))
-    return rebuild_index(delivery, Warehouse(spark, root), processed_at).read()
+    return rebuild_index(delivery, Warehouse(spark, root), _stamp(root, processed_at)).read()
 
 
 def stream_monthly_index(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    processed_at: datetime = PROCESSED_AT,
+    processed_at: datetime | None = None,
 ) -> DataFrame:
     """Bring the index of unique rate files up to date from the stream of objects."""
-    warehouse = Warehouse(spark, root)
-    query = stream_index(stream_table(spark, data_dir, "toc_objects"), warehouse, processed_at)
-    log.info("%d undated rows left out of the index", undated_rows(query))
+    warehouse, objects = Warehouse(spark, root), stream_table(spark, data_dir, "toc_objects")
+    stream_index(objects, warehouse, _stamp(root, processed_at))
+    log.info("Left out of the index so far: %s", warehouse.index().counts() or "nothing")
     return warehouse.index().read()
 
 
@@ -83,17 +91,17 @@ def state_index_dataset(
     data_dir: str,
     root: str | None = None,
     state: str = DEFAULT_STATE,
-    processed_at: datetime = PROCESSED_AT,
+    processed_at: datetime | None = None,
 ) -> DataFrame:
     """Write the monthly index of one state's rate files."""
-    delivery = Delivery.of(read_objects(spark, data_dir))
-    return rebuild_index(delivery, Warehouse(spark, root), processed_at, state).read()
+    delivery, warehouse = Delivery.of(read_objects(spark, data_dir)), Warehouse(spark, root)
+    return rebuild_index(delivery, warehouse, _stamp(root, processed_at), state).read()
 
 
 STATE_INDEX_DATASET_SQL = f"SELECT * FROM ({MONTHLY_INDEX_SQL}) WHERE 'NY' IN (state1, state2)"
 
 
-def _adopted_index(spark: SparkSession, data_dir: str, root: str | None) -> Table:
+def _adopted_index(spark: SparkSession, data_dir: str, root: str | None) -> Dataset:
     """The index under ``root``, into which the rows of ``stored_index`` are taken over once."""
     index = Warehouse(spark, root).index()
     index.append(complete_index(read_table(spark, data_dir, "stored_index")), "stored_index")
@@ -104,14 +112,13 @@ def monthly_index_increment(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
-    processed_at: datetime = PROCESSED_AT,
+    processed_at: datetime | None = None,
 ) -> DataFrame:
     """Add to the stored index the files it lacks; return all of it with the new rows marked."""
     index = _adopted_index(spark, data_dir, root)
-    extend_index(Delivery.of(read_objects(spark, data_dir)), index, processed_at)
-    load = index.last_load()
-    earlier = index.read(before=load).withColumn("is_new", F.lit(False))
-    return earlier.union(index.read_load(load).withColumn("is_new", F.lit(True)))
+    earlier, delivery = index.read(), Delivery.of(read_objects(spark, data_dir))
+    added = extend_index(delivery, index, _stamp(root, processed_at))
+    return earlier.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
 
 MONTHLY_INDEX_INCREMENT_SQL = f"""
@@ -141,8 +148,8 @@ FROM stored_index ORDER BY date_index_processed, index_file_name
 def stream_monthly_plans(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the mapping from plans to file names from the stream of objects."""
     warehouse = Warehouse(spark, root)
-    query = stream_plans(stream_table(spark, data_dir, "toc_objects"), warehouse)
-    log.info("%d undated rows left out of the plan dataset", undated_rows(query))
+    stream_plans(stream_table(spark, data_dir, "toc_objects"), warehouse)
+    log.info("Left out of the plan dataset so far: %s", warehouse.plan().counts() or "nothing")
     return warehouse.plan().read()
 
 
@@ -169,11 +176,11 @@ def state_plan_lookup(
     root: str | None = None,
     state: str = DEFAULT_STATE,
     plan_text: str = DEFAULT_PLAN_TEXT,
-    processed_at: datetime = PROCESSED_AT,
+    processed_at: datetime | None = None,
 ) -> DataFrame:
     """Store index and plan, and answer from them which files hold a plan type in a state."""
-    warehouse = Warehouse(spark, root)
-    rebuild_datasets(Delivery.of(read_objects(spark, data_dir)), warehouse, processed_at)
+    delivery, warehouse = Delivery.of(read_objects(spark, data_dir)), Warehouse(spark, root)
+    rebuild_datasets(delivery, warehouse, _stamp(root, processed_at))
     return answer_lookup(warehouse, state, plan_text).read()
 
 
@@ -199,6 +206,114 @@ WHERE {shows("network_file_name", "'NY'")} AND contains(plan_name, 'PPO')
 """
 
 
+def refresh_monthly_results(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    state: str = DEFAULT_STATE,
+    plan_text: str = DEFAULT_PLAN_TEXT,
+    second_load_from: datetime = SECOND_LOAD_FROM,
+) -> DataFrame:
+    """Load the objects in two parts, and after each answer the lookup anew where it brought any.
+
+    Returns per insurer and month the last load that touched it, and its result rows after each.
+    """
+    warehouse, objects = Warehouse(spark, root), read_objects(spark, data_dir)
+    load, results = F.when(F.col("landed_at") < second_load_from, 1).otherwise(2), {}
+    for number, column in enumerate(["rows_before", "rows_after"], 1):
+        delivery = Delivery.of(objects.where(load == number))
+        name = f"{second_load_from:%Y%m%d%H%M%S}-{number}"
+        extend_datasets(delivery, warehouse, datetime.now(UTC), name)
+        results[column] = answer_lookup(warehouse, state, plan_text, delivery.months).read()
+    months = dated(objects).groupBy(*INSURER_MONTH).agg(F.max(load).alias("last_load"))
+    sizes = row_counts(results, INSURER_MONTH)
+    return months.join(sizes, list(INSURER_MONTH), "left").fillna(0, list(results))
+
+
+def _result_rows(condition: str) -> str:
+    return f"""
+    SELECT insurer, reporting_month, sum(pairs) AS pairs
+    FROM (
+        SELECT insurer, reporting_month,
+            count(DISTINCT url) * count(*) FILTER (contains(plan_name, 'PPO')) AS pairs
+        FROM links WHERE {shows("network_file_name", "'NY'")} AND {condition}
+        GROUP BY insurer, reporting_month, network_file_name
+    ) GROUP BY ALL"""
+
+
+REFRESHED_RESULT_SIZES_SQL = f"""
+WITH {OBJECT_VIEWS},
+earlier AS ({_result_rows(f"landed_at < TIMESTAMPTZ '{SECOND_LOAD_FROM}'")}),
+later AS ({_result_rows("true")}),
+months AS (
+    SELECT insurer, reporting_month,
+        if(max(landed_at) < TIMESTAMPTZ '{SECOND_LOAD_FROM}', 1, 2) AS last_load
+    FROM objects WHERE reporting_month IS NOT NULL GROUP BY ALL
+)
+SELECT months.*, coalesce(earlier.pairs, 0)::BIGINT AS rows_before,
+    coalesce(later.pairs, 0)::BIGINT AS rows_after
+FROM months LEFT JOIN earlier USING (insurer, reporting_month)
+    LEFT JOIN later USING (insurer, reporting_month)
+"""
+
+
+def stream_state_plan_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    state: str = DEFAULT_STATE,
+    plan_text: str = DEFAULT_PLAN_TEXT,
+) -> DataFrame:
+    """Stream one state's index and one plan type's mapping in one run; return the rows of both."""
+    warehouse, objects = Warehouse(spark, root), stream_table(spark, data_dir, "toc_objects")
+    stream_subsets(objects, warehouse, state, plan_text, datetime.now(UTC))
+    index = warehouse.index(state).read().withColumn("dataset", F.lit("index"))
+    plan = warehouse.plan(plan_text).read().withColumn("dataset", F.lit("plan"))
+    files = index.select("dataset", *BY_FILE_NAME, "url", "state1", "state2")
+    return files.unionByName(plan, allowMissingColumns=True)
+
+
+STATE_AND_PLAN_DATASETS_SQL = f"""
+SELECT 'index' AS dataset, insurer, reporting_month, network_file_name, url, state1, state2
+FROM ({STATE_INDEX_DATASET_SQL})
+UNION ALL BY NAME
+SELECT 'plan' AS dataset, * FROM ({PLAN_TYPE_DATASET_SQL})
+"""
+
+
+def stream_dataset_retractions(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Keep index and plan true to corrections; count per file name their rows and withdrawals."""
+    warehouse, objects = Warehouse(spark, root), stream_table(spark, data_dir, "toc_objects")
+    stream_corrected_datasets(objects, warehouse, datetime.now(UTC))
+    stored = {
+        "plan_rows": corrected(warehouse).plan().read(),
+        "index_rows": corrected(warehouse).index().read(),
+        "withdrawn_urls": withdrawn_urls(warehouse).read(),
+    }
+    return row_counts(stored, BY_FILE_NAME)
+
+
+CORRECTED_DATASET_SIZES_SQL = f"""
+WITH {OBJECT_VIEWS},
+current AS (
+    SELECT DISTINCT ON (insurer, index_file_name, object_no) object_id
+    FROM objects ORDER BY landed_at DESC, object_id DESC
+),
+urls AS (
+    SELECT insurer, reporting_month, {name_of("f.location")} AS network_file_name, f.location,
+        sum(if(object_id IN (FROM current), plans, 0)) AS current_links
+    FROM (SELECT *, unnest(in_network_files) AS f FROM objects_once)
+    WHERE reporting_month IS NOT NULL AND plans > 0 GROUP BY ALL
+)
+SELECT insurer, reporting_month, network_file_name, sum(current_links)::BIGINT AS plan_rows,
+    count(*) FILTER (current_links > 0) AS index_rows,
+    count(*) FILTER (current_links = 0) AS withdrawn_urls
+FROM urls GROUP BY ALL
+"""
+
+
 def plan_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan rows with the id of each rate file that bears their file name."""
     return links_with_file_ids(read_objects(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rateatlas.jobs.ingest import dataset_sizes, ingest
 from rateatlas.jobs.insurers import load_insurers, traced_plans
 from rateatlas.jobs.landing import audit_intake, land_documents, landed_chunks
+from rateatlas.jobs.sync import sync_documents, sync_report
 from rateatlas.operators.history import fetch_differences
 from rateatlas.operators.lookup import DEFAULT_PLAN_TEXT, DEFAULT_STATE
 from rateatlas.plans.sql import DATE, name_of
@@ -44,7 +45,8 @@ def land_index_documents(spark: SparkSession, data_dir: str, root: str | None =
 def read_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered objects of every readable document, in the fixed schema."""
     reading = read_documents(read_table(spark, data_dir, "index_documents"))
-    log.info("Unreadable documents: %s", reading.unreadable() or "none")
+    if log.isEnabledFor(logging.INFO):
+        log.info("Unreadable documents: %s", reading.unreadable() or "none")
     return reading.objects().select("fetch_id", "object_no", "insurer", *OBJECT_FIELDS)
 
 
@@ -61,6 +63,13 @@ def load_listed_insurers(spark: SparkSession, data_dir: str, root: str | None =
     return traced_plans(warehouse).read()
 
 
+def sync_document_urls(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take each fetch as an attempt to download its URL; say what it changed or if it failed."""
+    warehouse = Warehouse(spark, root)
+    sync_documents(read_table(spark, data_dir, "index_documents"), warehouse, datetime.now(UTC))
+    return sync_report(warehouse)
+
+
 def refetch_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each refetch of a document changed, so that unchanged ones can be skipped."""
     return fetch_differences(read_table(spark, data_dir, "index_documents"))

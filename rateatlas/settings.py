@@ -1,16 +1,17 @@
-"""The Spark settings that the jobs are written for."""
+"""The Spark settings that the jobs are written for.
+
+Programs that own their session apply them once, through ``configured``. Jobs do not tune a session
+that they are given.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 DEFAULTS = {
-    # JSON may repeat a key. Without this, Spark takes such a text for broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Objects may come weeks late, so streams keep their state for good, and on disk.
-    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A row can hold a whole chunk or thousands of URLs, so fewer than usual are read at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Chunks and small months cost time per file rather than per byte.
@@ -23,34 +24,61 @@ BROADCAST_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
+# Objects may come weeks late, so streams keep their state for good, and on disk.
+STREAM_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _for_one_machine(cores: int) -> dict[str, str]:
+def _for_one_machine(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return {}
+    cores = str(spark.sparkContext.defaultParallelism)
     return {
         # Spark's 200 partitions and 10,000 listing tasks suit a cluster.
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         # URLs compress so well that the usual sizes would leave millions of rows to one core.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     }
 
 
+def _unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    return [key for key in settings if spark.conf.get(key, None) is None]
+
+
+def _fill_in(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    for key in (filled := _unset(spark, settings)):
+        spark.conf.set(key, settings[key])
+    return filled
+
+
 def configured(spark: SparkSession) -> SparkSession:
     """The session, with the defaults filled in wherever it has no value of its own."""
+    if _unset(spark, BROADCAST_LIMITS) == list(BROADCAST_LIMITS):
+        _fill_in(spark, BROADCAST_LIMITS)
+    _fill_in(spark, DEFAULTS | _for_one_machine(spark))
+    return spark
 
-    def is_unset(key: str) -> bool:
-        return spark.conf.get(key, None) is None
 
-    wanted = dict(DEFAULTS)
-    if all(map(is_unset, BROADCAST_LIMITS)):
-        wanted |= BROADCAST_LIMITS
-    if is_local(spark):
-        wanted |= _for_one_machine(spark.sparkContext.defaultParallelism)
-    for key in filter(is_unset, wanted):
-        spark.conf.set(key, wanted[key])
-    return spark
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Defaults for the streams started in the block, which keep a copy of the settings."""
+    filled = _fill_in(spark, STREAM_STATE | DEFAULTS | _for_one_machine(spark))
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """JSON may repeat a key. Only a setting of the session makes Spark's parser accept that."""
+    _fill_in(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})

@@ -2,11 +2,14 @@
 
 A chunk lies at ``<landing>/<insurer>/<MM-YYYY>/report_objs/<write id>~<chunk name>``. The id
 keeps the chunks of a refetched document apart; files without one are read just the same.
+
+Streams never list the landing folder, which may hold millions of files. They follow its manifest,
+to which a path is added once the file is complete.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,61 +21,95 @@ from rateatlas.functions.chunks import (
     landing_folder,
 )
 from rateatlas.functions.months import month_folder
+from rateatlas.runtime import cached
 from rateatlas.schemas import OBJECT
-from rateatlas.settings import configured
-from rateatlas.sources.files import CONTINUATION, path_segment, segment_text, write_files
+from rateatlas.sources.files import (
+    CONTINUATION,
+    list_files,
+    path_segment,
+    read_files,
+    segment_text,
+    write_files,
+)
 from rateatlas.sources.json_text import OUTLINE, cast_json, conform_json
 from rateatlas.sources.tables import file_stream
+from rateatlas.sources.warehouse import Warehouse
 
-WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-JSON_FILES_BELOW = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+# A backlog is worked off in batches of this many files of the manifest.
+MANIFEST_FILES_PER_BATCH = 100
 CHUNK_PATH = rf"([^/]+)/[^/]+/{LANDING_FOLDER}/(?:(-?\d+)~)?([^/]+)\z"
 
 
-def write_chunk_files(
-    chunks: DataFrame, landing: str, write_id: str = "write_id", order: Column | None = None
-) -> None:
-    """Put each chunk's ``json_text`` into the landing folder of its insurer and month.
-
-    With an ``order``, a chunk's text may be spread over several rows.
-    """
-    path = F.concat(
+def chunk_path(write_id: str) -> Column:
+    """Where the chunk of a row lies within the landing folder."""
+    return F.concat(
         landing_folder(path_segment("insurer"), month_folder("index_file_name")),
         F.lit("/"),
         F.col(write_id).cast("string"),
         F.lit("~"),
         path_segment(chunk_name("index_file_name", chunk_label("chunk_name"))),
     )
-    write_files(chunks, landing, path, F.col("json_text"), order)
+
+
+def announce(files: DataFrame, warehouse: Warehouse) -> None:
+    """Add the ``path`` of each of the distinct ``files`` to the manifest, unless it is there."""
+    manifest = warehouse.manifest()
+    with cached(manifest.missing(files.select("path"), ["path"], [()]).hint("rebalance")) as new:
+        if not new.isEmpty():
+            manifest.append(new)
+
+
+def find_chunk_files(
+    warehouse: Warehouse, landing: str | None = None, only: str = "*"
+) -> DataFrame:
+    """The chunk files in a landing folder, for ``announce`` if another tool put them there.
+
+    ``only`` narrows the listing to matching folders, such as ``acme/01-2025`` or ``*/01-2025``.
+    """
+    files = list_files(warehouse.spark, landing or warehouse.landing, only)
+    is_chunk = F.replace("path", F.lit(CONTINUATION)).rlike(CHUNK_PATH)
+    return files.where(is_chunk & F.col("path").endswith(".json"))
+
+
+def write_chunk_files(
+    chunks: DataFrame, warehouse: Warehouse, write_id: str = "write_id", order: Column | None = None
+) -> None:
+    """Put each chunk's ``json_text`` into the folder of its insurer and month, and announce it.
+
+    With an ``order``, from 0, a chunk's text may be spread over several rows.
+    """
+    write_files(chunks, warehouse.landing, chunk_path(write_id), F.col("json_text"), order)
+    path = F.concat(F.lit(f"{warehouse.landing}/"), chunk_path(write_id)).alias("path")
+    announce((chunks if order is None else chunks.where(order == 0)).select(path), warehouse)
 
 
 def _as_chunks(files: DataFrame) -> DataFrame:
     path = F.replace("path", F.lit(CONTINUATION))
     insurer, write_id, name = (F.regexp_extract(path, CHUNK_PATH, part) for part in (1, 2, 3))
-    return files.where(path.rlike(CHUNK_PATH)).select(
+    return read_files(files).select(
         write_id.try_cast("bigint").alias("write_id"),
         segment_text(insurer).alias("insurer"),
         chunk_document(segment_text(name)).alias("index_file_name"),
         segment_text(name).alias("chunk_name"),
-        F.col("modificationTime").alias("landed_at"),
+        F.col("modified_at").alias("landed_at"),
         F.col("content").cast("string").alias("json_text"),
     )
 
 
-def read_chunk_files(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per chunk file, in the columns of ``landed_chunks``. Spark skips empty files."""
-    return _as_chunks(configured(spark).read.load(landing, "binaryFile", **JSON_FILES_BELOW))
+def read_chunk_files(warehouse: Warehouse) -> DataFrame:
+    """One row per announced chunk file, in the columns of ``landed_chunks``."""
+    return _as_chunks(warehouse.manifest().read())
 
 
 def stream_chunk_files(
-    spark: SparkSession, landing: str, files_per_batch: int | None = None
+    warehouse: Warehouse, manifest_files_per_batch: int = MANIFEST_FILES_PER_BATCH
 ) -> DataFrame:
-    """``read_chunk_files`` as a stream. The folder need not exist yet."""
-    parent, _, name = landing.rstrip("/").rpartition("/")
-    reader = file_stream(spark, files_per_batch)
-    return _as_chunks(
-        reader.load(f"{parent}/{{{name}}}", "binaryFile", WHOLE_FILES, **JSON_FILES_BELOW)
-    )
+    """``read_chunk_files`` as a stream."""
+    manifest = warehouse.manifest()
+    # As a pattern, the folder need not exist yet.
+    parent, _, name = manifest.path.rpartition("/")
+    reader = file_stream(warehouse.spark, manifest_files_per_batch).schema(manifest.schema)
+    return _as_chunks(reader.parquet(f"{parent}/{{{name}}}"))
 
 
 def parse_chunks(chunks: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -81,7 +118,7 @@ def parse_chunks(chunks: DataFrame, keep: Sequence[str]) -> DataFrame:
     A text that is not one whole JSON array has null instead and is kept in ``broken_content``.
     """
     text = F.col("json_text")
-    return conform_json(chunks, text, ArrayType(OBJECT)).select(
+    return conform_json(chunks, text, ArrayType(OBJECT), "chunk_name").select(
         *keep,
         F.array_compact("value").alias("objects"),
         F.when(F.isnull("value"), text.cast("binary")).alias("broken_content"),
@@ -95,5 +132,5 @@ def objects_of(parsed: DataFrame) -> DataFrame:
 
 def measure_chunks(chunks: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """Per chunk the number of its ``elements``; null unless the text is one whole JSON array."""
-    outlined = cast_json(chunks, F.col("json_text"), OUTLINE)
+    outlined = cast_json(chunks, F.col("json_text"), OUTLINE, "chunk_name")
     return outlined.select(*keep, F.array_size("value").cast("bigint").alias("elements"))

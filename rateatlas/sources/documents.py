@@ -1,9 +1,9 @@
 """Index documents, plain or gzip, judged, read into objects or cut into chunks.
 
 A document is a row with ``fetch_id``, ``insurer``, ``source_url`` and either its bytes in
-``payload`` or, if it is too large for a row, the ``path`` of its file or web address. Its parts are
-parsed independently. Only one narrow row per part is then brought together, to tell whether all
-of the document is readable and how many objects come before each part.
+``payload`` or, if it is too large for a row, the ``path`` of its file. Its parts are parsed
+independently. Only one narrow row per part is then brought together, to tell whether all of the
+document is readable and how many objects come before each part.
 """
 
 from collections.abc import Sequence
@@ -17,49 +17,59 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from rateatlas.functions.chunks import CHUNK_SIZE, chunk_name, label_for, landing_folder
 from rateatlas.functions.months import is_dated, reporting_month
 from rateatlas.functions.urls import document_name, file_name, is_gzip
-from rateatlas.runtime import materialize
+from rateatlas.runtime import materialize, shuffle_partitions
 from rateatlas.schemas import OBJECT, STRUCTURE_KEY
-from rateatlas.sources.files import segment_text, write_files
+from rateatlas.sources.files import list_files, segment_text, write_files
 from rateatlas.sources.json_text import OUTLINE, cast_json, conform_json, numbers_as_text
-from rateatlas.sources.parts import BROKEN, EMPTY, PART_BYTES, WRONG_COMPRESSION, document_parts
+from rateatlas.sources.parts import (
+    BROKEN,
+    EMPTY,
+    PART_BYTES,
+    UNREACHABLE,
+    WRONG_COMPRESSION,
+    document_parts,
+)
+from rateatlas.sources.web import PAUSES, download_all
 
 NO_STRUCTURE, READABLE, OK = "no_structure", "readable", "ok"
 # A document's status is the last of these that any of its parts has.
-STATUSES = [NO_STRUCTURE, READABLE, BROKEN, WRONG_COMPRESSION, EMPTY]
+STATUSES = [NO_STRUCTURE, READABLE, BROKEN, WRONG_COMPRESSION, EMPTY, UNREACHABLE]
 FETCH = ["fetch_id", "insurer", "index_file_name", "reporting_month"]
 
 
 def _fetch_id(*columns: str) -> Column:
-    """An id that is the same in every run, so that a document is landed only once."""
+    """An id that stays the same until the document changes, so that each version lands once."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 1).alias("fetch_id")
 
 
+def _one_by_one(documents: DataFrame) -> DataFrame:
+    """Spread rows that are small but stand for large files."""
+    return documents.repartition(shuffle_partitions(documents.sparkSession), "fetch_id")
+
+
 def document_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<insurer>/<document>`` as documents. Their content is not loaded."""
-    files = spark.read.format("binaryFile").load(f"{folder}/*/*")
-    return files.select(
-        _fetch_id("path", "modificationTime"),
-        segment_text(F.element_at(F.split("path", "/"), -2)).alias("insurer"),
+    files = materialize(list_files(spark, folder, "*")).select(
+        _fetch_id("path", "modified_at"),
+        segment_text(F.regexp_replace("name", "/[^/]*\\z", "")).alias("insurer"),
         F.col("path").alias("source_url"),
-        F.col("modificationTime").alias("fetched_at"),
+        F.col("modified_at").alias("fetched_at"),
         "path",
     )
+    return _one_by_one(files)
 
 
-def document_urls(listed: DataFrame) -> DataFrame:
-    """Rows of ``insurer`` and ``source_url`` as documents, which tasks download side by side."""
-    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        listed.select("insurer", "source_url")
-        .repartition(tasks, "source_url")
-        .distinct()
-        .select(
-            _fetch_id("insurer", "source_url"),
-            "*",
-            F.lit(datetime.now(UTC)).alias("fetched_at"),
-            F.col("source_url").alias("path"),
-        )
+def document_urls(listed: DataFrame, pauses: Sequence[float] = PAUSES) -> DataFrame:
+    """Rows of ``insurer`` and ``source_url`` as documents, which are downloaded at once.
+
+    One that is still out of reach after the ``pauses`` between attempts has no ``path``.
+    """
+    fetches = download_all(listed, pauses).select(
+        _fetch_id("insurer", "source_url", "digest"),
+        *("insurer", "source_url", "path", "failure"),
+        F.lit(datetime.now(UTC)).alias("fetched_at"),
     )
+    return _one_by_one(fetches)
 
 
 def with_names(documents: DataFrame) -> DataFrame:
@@ -84,7 +94,8 @@ def routes(documents: DataFrame) -> DataFrame:
 class Reading:
     """Documents that were parsed once, and can be queried any number of times.
 
-    ``verdicts`` has each document's ``status`` and, if it is readable, its count of ``objects``.
+    ``verdicts`` has each document's ``status`` and, if it is readable, its count of ``objects``
+    and a ``digest`` of its unpacked bytes.
     ``items`` has the objects of the readable ones, each as ``item``, ``object_no`` of ``total``.
     """
 
@@ -120,7 +131,8 @@ def _judge_parts(parsed: DataFrame) -> DataFrame:
     of_json = F.when(_elements().isNull(), NO_STRUCTURE).otherwise(READABLE)
     status = F.coalesce("fault", F.when(F.col("is_json"), of_json).otherwise(BROKEN))
     objects = F.array_size(F.array_compact(_elements()))
-    return parsed.withColumns({"status": status, "objects": objects})
+    digest = F.xxhash64("part_no", "content")
+    return parsed.withColumns({"status": status, "objects": objects, "digest": digest})
 
 
 def _overall_status() -> Column:
@@ -129,8 +141,11 @@ def _overall_status() -> Column:
 
 def _verdicts(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
     status = _overall_status()
-    objects = F.when(status == READABLE, F.sum("objects"))
-    return parts.groupBy(*keep).agg(status.alias("status"), objects.alias("objects"))
+    return parts.groupBy(*keep).agg(
+        status.alias("status"),
+        F.when(status == READABLE, F.sum("objects")).alias("objects"),
+        F.when(status == READABLE, F.bit_xor("digest")).alias("digest"),
+    )
 
 
 def _reading(parsed: DataFrame, keep: Sequence[str], items: Column) -> Reading:
@@ -138,7 +153,7 @@ def _reading(parsed: DataFrame, keep: Sequence[str], items: Column) -> Reading:
     rows = materialize(
         _judge_parts(parsed).select(
             *keep,
-            *("part_no", "is_only_part", "status", "objects"),
+            *("part_no", "is_only_part", "status", "objects", "digest"),
             F.posexplode_outer(F.array_compact(items)).alias("at", "item"),
         )
     )
@@ -164,14 +179,15 @@ def _reading(parsed: DataFrame, keep: Sequence[str], items: Column) -> Reading:
 def read_documents(
     documents: DataFrame, keep: Sequence[str] = FETCH, part_bytes: int = PART_BYTES
 ) -> Reading:
-    """Read documents into objects of the fixed schema. ``keep`` must include ``fetch_id``."""
+    """Read documents into the fixed schema. ``keep`` needs ``fetch_id`` and ``index_file_name``."""
     parts = document_parts(with_names(documents), keep, part_bytes)
-    return _reading(conform_json(parts, _text(), _holding(ArrayType(OBJECT))), keep, _elements())
+    parsed = conform_json(parts, _text(), _holding(ArrayType(OBJECT)), "index_file_name")
+    return _reading(parsed, keep, _elements())
 
 
 def _outlined(documents: DataFrame, part_bytes: int) -> DataFrame:
     parts = document_parts(with_names(documents), FETCH, part_bytes)
-    return cast_json(parts, _text(), _holding(OUTLINE))
+    return cast_json(parts, _text(), _holding(OUTLINE), "index_file_name")
 
 
 def _for_intake(verdicts: DataFrame) -> DataFrame:
@@ -182,7 +198,7 @@ def _for_intake(verdicts: DataFrame) -> DataFrame:
         .when(~is_dated("index_file_name"), "undated")
         .otherwise(OK)
     )
-    return verdicts.withColumn("status", status)
+    return verdicts.withColumn("status", status).drop("digest")
 
 
 def check_documents(documents: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:

@@ -1,26 +1,29 @@
-"""Files with names of our choosing, read and written by tasks.
+"""Files with names of our choosing, listed, read and written by tasks.
 
 Spark's writers pick their own file names. Chunks and exported documents are known by name, and
 a fixed name is also what makes writing them a second time harmless.
 """
 
 import gzip
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rateatlas.settings import configured
+from rateatlas.runtime import shuffle_partitions
 from rateatlas.sources.hadoop import Folder
-from rateatlas.tasks import consume_rows
+from rateatlas.tasks import consume_rows, in_batches, map_batches
 
 URI = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.DOTALL)
 # Hadoop's URI schemes that Arrow knows under another name.
@@ -30,6 +33,7 @@ LONGEST_NAME = 200
 CONTINUATION = "~/~"
 # One task compresses a whole file, so speed counts for more than the last few percent of size.
 GZIP_LEVEL = 3
+INSTANT = pa.timestamp("us", "UTC")
 
 
 def path_segment(text: Column | str) -> Column:
@@ -61,6 +65,85 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def create_file(uri: str) -> pa.NativeFile:
+    files, path = _locate(uri)
+    files.create_dir(posixpath.dirname(path))
+    return files.open_output_stream(path, compression=None)
+
+
+def _spread(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    table = pa.table({"folder": pa.array(folders, pa.string())})
+    return spark.createDataFrame(table).repartition(shuffle_partitions(spark), "folder")
+
+
+def list_files(spark: SparkSession, root: str, folders: str) -> DataFrame:
+    """The visible files, empty ones too, anywhere below the folders that match a pattern.
+
+    Each has its ``path``, its ``name`` relative to ``root`` and the time it was ``modified_at``.
+    Tasks do the listing, a folder each.
+    """
+    top, schema = Folder(spark, root), StructType.fromDDL("name string, modified_at timestamp")
+    uri, names = top.uri, schema.names
+
+    def list_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        files, path = _locate(uri)
+        for name in batch["folder"].to_pylist():
+            if files.get_file_info(f"{path}/{name}").is_file:
+                continue
+            below = files.get_file_info(FileSelector(f"{path}/{name}", recursive=True))
+            found = [file for file in below if file.is_file]
+            relative = pa.array([file.path.removeprefix(f"{path}/") for file in found], pa.string())
+            times = pa.array([file.mtime_ns // 1000 for file in found], INSTANT)
+            yield pa.record_batch([relative, times], names)
+
+    listed = map_batches(_spread(spark, top.glob(folders)), list_batch, schema)
+    visible = listed.where(~F.col("name").rlike("(^|/)[._]"))
+    return visible.withColumn("path", F.concat(F.lit(f"{uri}/"), "name"))
+
+
+def read_files(rows: DataFrame) -> DataFrame:
+    """Add the ``content`` of the file at each row's ``path``, and when it was ``modified_at``."""
+    schema = StructType(list(rows.schema)).add("content", "binary").add("modified_at", "timestamp")
+    names = schema.names
+
+    def read_one(uri: str) -> tuple[bytes, int]:
+        files, path = _locate(uri)
+        with files.open_input_file(path) as stream:
+            return stream.read(), files.get_file_info(path).mtime_ns // 1000
+
+    def read_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for some in in_batches(map(read_one, batch["path"].to_pylist()), lambda file: len(file[0])):
+            contents, times = zip(*some)
+            added = [pa.array(contents, pa.binary()), pa.array(times, INSTANT)]
+            yield pa.record_batch(batch[: len(some)].columns + added, names)
+            batch = batch[len(some) :]
+
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "path")
+    return map_batches(spread, read_batch, schema)
+
+
+def link_folders(spark: SparkSession, source: str, target: str, folders: Sequence[str]) -> None:
+    """Make the files in ``source + folder`` appear in ``target + folder`` as well.
+
+    A mounted file system links them. Any other is asked for a copy, which object stores make
+    without handing out the bytes.
+    """
+
+    def link(rows: Iterator[tuple[str]]) -> None:
+        (files, old), (_, new) = _locate(source), _locate(target)
+        duplicate = os.link if isinstance(files, LocalFileSystem) else files.copy_file
+        for (folder,) in rows:
+            files.create_dir(new + folder)
+            for file in files.get_file_info(FileSelector(old + folder)):
+                if not file.base_name.startswith(("_", ".")):
+                    # A task that is run again meets the links of its first attempt.
+                    with suppress(FileExistsError):
+                        duplicate(file.path, f"{new}{folder}/{file.base_name}")
+
+    if folders:
+        consume_rows(_spread(spark, folders), link)
+
+
 def _write_parts(root: str, parts: Iterator[tuple[str, bytes]]) -> None:
     files, top = _locate(root)
     ensure_folder = cache(files.create_dir)
@@ -88,7 +171,7 @@ def write_files(
     A file is streamed out under a hidden name and then renamed, so readers never see half of
     it. Names ending in ``.gz`` are compressed. A file that is already there is left as it is.
     """
-    uri = Folder(configured(parts.sparkSession), root).uri
+    uri = Folder(parts.sparkSession, root).uri
     position = F.lit(0) if order is None else order
     arranged = (
         parts.select(path.alias("path"), position.alias("position"), text.alias("text"))

@@ -1,4 +1,4 @@
-"""Small bookkeeping files on any file system that the Spark session can reach."""
+"""Folders and small files on any file system that the Spark session can reach."""
 
 import uuid
 from collections.abc import Iterator
@@ -18,45 +18,70 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._at(pattern)) or []
+
+    def _relative(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.uri}/")
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths that match ``pattern``, in ascending order."""
+        return list(map(self._relative, self._matches(pattern)))
+
+    def last(self, pattern: str) -> str | None:
+        found = self._matches(pattern)
+        return self._relative(found[len(found) - 1]) if found else None
+
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
+    def make(self, name: str) -> str:
+        self._files.mkdirs(self._at(name))
+        return f"{self.uri}/{name}"
+
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder under a new name, to be removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(name))
+        path = self.make(name)
         self._files.deleteOnExit(self._at(name))
-        return f"{self.uri}/{name}"
+        return path
 
     @contextmanager
     def subfolder_for_now(self, prefix: str) -> Iterator[str]:
         """Create a subfolder under a new name, and remove it at the end of the block."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(name))
         try:
-            yield f"{self.uri}/{name}"
+            yield self.make(name)
         finally:
             self._files.delete(self._at(name), True)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The relative paths that match ``pattern``."""
-        found = self._files.globStatus(self._at(pattern)) or []
-        return [status.getPath().toString().removeprefix(f"{self.uri}/") for status in found]
-
-    def read_text(self, name: str) -> str | None:
-        """The file's content, or None if there is no such file."""
-        if not self._files.exists(self._at(name)):
-            return None
-        stream = self._files.open(self._at(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, but never over or into an existing one."""
+        if self.exists(target):
+            raise FileExistsError(f"{self.uri}/{target}")
+        self._files.mkdirs(self._at(target).getParent())
+        if not self._files.rename(self._at(source), self._at(target)):
+            raise OSError(f"Could not move {source} to {target} in {self.uri}")
+
+    def move_contents(self, source: str, target: str) -> None:
+        """Move the visible files below ``source`` to the same places below ``target``."""
+        self.make(target)
+        for status in self._files.listStatus(self._at(source)):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                both_have_it = status.isDirectory() and self.exists(f"{target}/{name}")
+                move = self.move_contents if both_have_it else self.move
+                move(f"{source}/{name}", f"{target}/{name}")
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never over an existing one."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._at(name)) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.move(draft, name)

@@ -3,21 +3,30 @@
 Whether a file is whole decides whether any of it may be loaded. Spark's parser stops at the end
 of the first value and ignores what follows, so each text is put into an envelope whose end it
 reaches only if the text is exactly one value.
+
+Values are read as variants, whose casts forgive. An array is read element by element, so its size
+does not matter. An element too large for a variant is read straight into its shape, and if it
+does not fit that, the job fails with the name of its text: valid JSON is never taken for broken.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from rateatlas.functions.text import looked_up
 from rateatlas.schemas import FILE_FIELDS, OBJECT_FIELDS, PLAN_FIELDS
-from rateatlas.settings import configured
+from rateatlas.settings import allow_repeated_json_keys
 
 # An array of which only the length matters, and which elements are objects (the others are null).
 OUTLINE = ArrayType(StructType())
 # How schema_of_variant begins for each JSON type. Every other beginning is that of a number.
 JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def json_type(value: Column | str) -> Column:
@@ -26,7 +35,7 @@ def json_type(value: Column | str) -> Column:
     return F.coalesce(looked_up(JSON_TYPES, beginning), F.lit("number"))
 
 
-def _any_spelling(key: str) -> str:
+def any_spelling(key: str) -> str:
     """A pattern for ``key`` in which each letter may also be written as a JSON escape."""
     return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
 
@@ -37,7 +46,7 @@ def _before_text_field(start: str) -> str:
     The cheap tests come first, so the key itself is looked at only where a value is unusual.
     """
     nested = "|".join(f'{key}"' for key in OBJECT_FIELDS)
-    keys = "|".join(map(_any_spelling, FILE_FIELDS + PLAN_FIELDS))
+    keys = "|".join(map(any_spelling, FILE_FIELDS + PLAN_FIELDS))
     return rf'"(?=\s*+:\s*+{start})(?<!{nested})(?<="(?:{keys})")\s*+:\s*+'
 
 
@@ -51,33 +60,53 @@ def _other_shapes_as_null(text: Column) -> Column:
     return F.regexp_replace(text, _before_text_field(r"[\[{tf]"), '$0null,"":')
 
 
-def _parse(rows: DataFrame, text: Column, is_utf8: Column, shape: DataType) -> DataFrame:
-    configured(rows.sparkSession)
+def _open_envelope(envelope: Column, shape: DataType | None) -> Column:
+    """The envelope with its ``values`` as ``shape``, or skipped; null if any part does not fit."""
+    contents = StructType() if shape is None else StructType().add("values", ArrayType(shape))
+    opened = F.from_json(envelope, contents.add("end", "string").add("unparsed", "string"), STRICT)
+    whole = F.filter(F.array(opened), lambda it: it["end"].isNotNull() & it["unparsed"].isNull())
+    return F.get(whole, 0)
+
+
+def _parse(rows: DataFrame, text: Column, is_utf8: Column, shape: DataType, name: str) -> DataFrame:
+    allow_repeated_json_keys(rows.sparkSession)
     envelope = F.concat(F.lit('{"values":['), text, F.lit(',null],"end":""}'))
-    envelope_type = StructType().add("values", ArrayType(shape)).add("end", "string")
-    intact = F.isnotnull("end") & (F.array_size("values") == 2) & F.get("values", 1).isNull()
+    is_array = isinstance(shape, ArrayType)
+    variants = _open_envelope(envelope, ArrayType(VariantType()) if is_array else VariantType())
+
+    starts_right = text.rlike(r"\A\s*\[") if is_array else F.lit(True)
+    is_too_large = starts_right & _open_envelope(envelope, None).isNotNull()
+    refusal = F.raise_error(F.concat(F.lit("A misshapen value is too large for Spark in "), name))
+    unforgiven = F.coalesce(_open_envelope(envelope, shape)["values"], refusal)
+    forgiven = variants["values"].try_cast(ArrayType(shape))
+    values = F.coalesce(forgiven, F.when(is_too_large, unforgiven))
+
+    intact = (F.array_size("values") == 2) & F.get("values", 1).isNull()
     return (
         # As a generator the parse runs once. As a column it would be copied into later filters.
-        rows.select("*", F.inline(F.array(F.try_parse_json(envelope).try_cast(envelope_type))))
+        rows.withColumn("values", F.explode(F.array(values)))
         .withColumn("is_json", F.coalesce(intact & is_utf8, F.lit(False)))
         .withColumn("value", F.when(F.col("is_json"), F.get("values", 0)))
-        .drop("values", "end")
+        .drop("values")
     )
 
 
-def cast_json(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
+def cast_json(rows: DataFrame, text: Column, shape: DataType, name: str) -> DataFrame:
     """Add ``is_json``, whether ``text`` is one whole JSON value, and that ``value`` as ``shape``.
 
-    Whatever cannot be cast is null, and spoils nothing around it.
+    Whatever cannot be cast is null, and spoils nothing around it. ``name`` is the column by which
+    an error refers to the text.
     """
-    return _parse(rows, text, F.is_valid_utf8(text), shape)
+    return _parse(rows, text, F.is_valid_utf8(text), shape, name)
 
 
-def conform_json(rows: DataFrame, text: Column, shape: DataType) -> DataFrame:
+def conform_json(rows: DataFrame, text: Column, shape: DataType, name: str) -> DataFrame:
     """``cast_json`` for the fixed schema, whose text fields take strings and numbers only.
 
     Left to itself, the cast would reformat numbers and turn records and lists into text.
     """
     misfits = text.rlike(_before_text_field('[^"n]'))
     repaired = F.when(misfits, _other_shapes_as_null(numbers_as_text(text))).otherwise(text)
-    return _parse(rows, repaired, F.is_valid_utf8(text), shape)
+    with_repairs = rows.withColumn("repaired", repaired)
+    parsed = _parse(with_repairs, F.col("repaired"), F.is_valid_utf8(text), shape, name)
+    return parsed.drop("repaired")

@@ -4,6 +4,8 @@ Gzip can only be read from its start, so one task must unpack each document. Tha
 nothing else: it decodes no JSON and holds one part at a time. Every part is a JSON document of
 its own. Together the parts hold the document's objects in order, and they are all valid exactly
 if the document is. Most documents are a single part and are passed on untouched.
+
+Of several top-level members with the key of the objects, only the first array counts.
 """
 
 import gzip
@@ -18,25 +20,29 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rateatlas.functions.urls import is_gzip
 from rateatlas.schemas import STRUCTURE_KEY
 from rateatlas.sources.files import open_file
-from rateatlas.sources.web import download, is_web_address
-from rateatlas.tasks import map_batches
+from rateatlas.sources.json_text import any_spelling
+from rateatlas.tasks import in_batches, map_batches
 
 EMPTY, WRONG_COMPRESSION, BROKEN = "empty", "wrong_compression", "broken"
+UNREACHABLE = "unreachable"
 GZIP_MAGIC = b"\x1f\x8b"
 PART_BYTES = 4 * 2**20
-# The most that Spark can parse as one value. Text that goes on for longer without an end of an
-# object, as it does after a stray quote, is broken.
-LONGEST_PART = 128 * 2**20
+# The most that a value of a Spark row can hold.
+LONGEST_VALUE = 2**31 - 2**10
 PART_COLUMNS = "part_no bigint, is_only_part boolean, fault string, content binary"
 
 ESCAPE = re.compile(rb"\\.")
+STRUCTURE = re.compile(rb'[{,]\s*+("%s")\s*+:\s*+(\[?)' % any_spelling(STRUCTURE_KEY).encode())
 MARKS = b'"[]{},'
+# The marks of the empty array with which a part may begin. A cut must lie beyond them.
+LEAD_IN_MARKS = 3
 NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 
 
@@ -57,6 +63,24 @@ def _open_members(text: bytes, places: np.ndarray, steps: np.ndarray) -> list[by
     return [text[places[n - 1] + 1 if n else 0 : places[n] + 1] for n in never_closed.nonzero()[0]]
 
 
+def _structures(text: bytes, top_level: np.ndarray) -> tuple[list[re.Match], re.Match | None]:
+    """The top-level members that have the key of the objects, and the first array among them."""
+    members = list(filter(None, (STRUCTURE.match(text, place) for place in top_level)))
+    return members, next((member for member in members if member[2]), None)
+
+
+def _first_structure_only(part: bytes) -> bytes:
+    """The part with an empty key in place of every one that repeats the key of the objects."""
+    if part.count(STRUCTURE_KEY.encode()) < 2 and b"\\u00" not in part:
+        return part
+    places, steps = _outline(part)
+    members, first = _structures(part, places[steps.cumsum() == 1])
+    for member in reversed(members):
+        if member is not first:
+            part = part[: member.start(1)] + b'""' + part[member.end(1) :]
+    return part
+
+
 def _split(text: bytes) -> tuple[bytes | None, bytes]:
     """A finished part and the start of the next, cut at the last comma outside any object.
 
@@ -70,9 +94,13 @@ def _split(text: bytes) -> tuple[bytes | None, bytes]:
         opened = _open_members(text, places, steps[:cut])
         key = b"".join(opened[1:2])
         within_object = len(opened) > 2 and (STRUCTURE_KEY.encode() in key or b"\\" in key)
-        if cut > len(opened) and not within_object:
+        if cut > len(opened) + LEAD_IN_MARKS and not within_object:
             closing = b"".join(b"]" if each.endswith(b"[") else b"}" for each in reversed(opened))
             filler, at = b"null" if closing.startswith(b"]") else b'"":null', places[cut]
+            top_level = places[: cut + 1][depths[: cut + 1] == 1]
+            if (first := _structures(text, top_level[:-1])[1]) and first.end() <= top_level[-1]:
+                # The objects are over. An empty array tells the next part that any other is late.
+                opened.insert(1, b'"%s":[],' % STRUCTURE_KEY.encode())
             return text[: at + 1] + filler + closing, b"".join([*opened, filler, text[at:]])
     return None, text
 
@@ -92,44 +120,35 @@ def unpack(stream: BinaryIO, zipped: bool, part_bytes: int = PART_BYTES) -> Iter
         yield 0, True, WRONG_COMPRESSION if start else EMPTY, None
         return
     content = gzip.GzipFile(fileobj=stream, mode="rb") if zipped else stream
-    part_no, fault = 0, None
+    part_no = 0
     try:
         rest = content.read(part_bytes)
-        while len(rest) <= LONGEST_PART and (block := content.read(part_bytes)):
+        # Within a long object the reads grow, so that it is not scanned anew for each block.
+        while block := content.read(max(part_bytes, min(len(rest) // 2, LONGEST_VALUE // 8))):
             part, rest = _split(rest)
             rest += block
+            if len(rest) > LONGEST_VALUE:
+                raise OverflowError("an object is too long for a Spark row, or never ends")
             if part:
-                yield part_no, False, None, part
+                yield part_no, False, None, _first_structure_only(part)
                 part_no += 1
     except (EOFError, zlib.error, gzip.BadGzipFile):
-        rest = None
-    if rest is None or len(rest) > LONGEST_PART:
-        fault, rest = BROKEN, None
-    yield part_no, part_no == 0, fault, rest
-
-
-def _opened(source: str | bytes | None) -> BinaryIO:
-    if not isinstance(source, str):
-        return io.BytesIO(source)
-    return download(source) if is_web_address(source) else open_file(source)
+        yield part_no, part_no == 0, BROKEN, None
+    else:
+        yield part_no, part_no == 0, None, _first_structure_only(rest)
 
 
 def _parts_of(batch: pa.RecordBatch, part_bytes: int) -> Iterator[tuple[int, tuple]]:
+    are_paths = pa.types.is_string(batch["source"].type)
     for row, (source, zipped) in enumerate(zip(batch["source"], batch["zipped"].to_pylist())):
-        with _opened(source.as_py()) as stream:
-            yield from ((row, part) for part in unpack(stream, zipped, part_bytes))
-
-
-def _in_batches(parts: Iterator[tuple[int, tuple]]) -> Iterator[list]:
-    batch, size = [], 0
-    for row, part in parts:
-        batch.append((row, part))
-        size += len(part[-1] or b"")
-        if size >= PART_BYTES:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
+        if are_paths and not source.is_valid:
+            yield row, (0, True, UNREACHABLE, None)
+            continue
+        with (open_file if are_paths else io.BytesIO)(source.as_py()) as stream:
+            try:
+                yield from ((row, part) for part in unpack(stream, zipped, part_bytes))
+            except OverflowError as overflow:
+                raise OverflowError(f"In {batch['name'][row]}, {overflow}.") from None
 
 
 def document_parts(
@@ -141,11 +160,13 @@ def document_parts(
     keep, names = list(keep), output.names
 
     def unpack_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for some in _in_batches(_parts_of(batch, part_bytes)):
+        for some in in_batches(_parts_of(batch, part_bytes), lambda each: len(each[1][-1] or b"")):
             rows, parts = zip(*some)
             carried = batch.select(keep).take(list(rows)).columns
             yield pa.record_batch(carried + pa.array(parts, part_type).flatten(), names)
 
     source = documents["payload" if "payload" in documents.columns else "path"]
-    inputs = documents.select(*keep, source.alias("source"), is_gzip("source_url").alias("zipped"))
+    url = F.col("source_url")
+    about = source.alias("source"), is_gzip(url).alias("zipped"), url.alias("name")
+    inputs = documents.select(*keep, *about)
     return map_batches(inputs, unpack_batch, output).hint("rebalance", "fetch_id", "part_no")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from rateatlas.schemas import OBJECT
-from rateatlas.settings import configured
 
 OBJECT_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in OBJECT)
 
@@ -35,7 +34,7 @@ BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configured(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of new files whose batches are bounded by file count or else by size."""
     # By default Spark skips a new file whose time is a week behind, as a copied one's may be.
-    reader = configured(spark).readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
         return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.option("maxFilesPerTrigger", files_per_batch)

@@ -7,9 +7,8 @@ from pyspark.sql import SparkSession
 
 from rateatlas.runtime import scratch_path
 from rateatlas.schemas import INSURER_MONTH
-from rateatlas.settings import configured
 from rateatlas.sources.hadoop import Folder
-from rateatlas.sources.store import KeyedTable, Table
+from rateatlas.sources.dataset import Dataset
 
 INDEX_SCHEMA = """insurer string, reporting_month string, index_file_name string,
     date_index_processed timestamp, url string, network_file_name string,
@@ -18,6 +17,8 @@ PLAN_SCHEMA = """insurer string, reporting_month string, plan_id string, plan_id
     plan_name string, network_file_name string"""
 RESULT_SCHEMA = """insurer string, reporting_month string, file_name string, file_url string,
     plan_name string, plan_id string"""
+# One file of the manifest lists at most this many chunk files.
+MANIFEST_PATHS = 10_000
 
 
 def variant(name: str, *parameters: str) -> str:
@@ -29,7 +30,7 @@ class Warehouse:
     """An output root. Without a path it is a scratch folder that ends with the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = configured(spark)
+        self.spark = spark
         self.root = Folder(spark, root or scratch_path(spark, "warehouse")).uri
 
     @property
@@ -37,34 +38,37 @@ class Warehouse:
         """The folder below which chunk files land."""
         return f"{self.root}/landing"
 
+    def manifest(self) -> Dataset:
+        """The path of every chunk file that streams are to read, each once."""
+        return Dataset(self.spark, f"{self.root}/manifest", "path string", (), (), MANIFEST_PATHS)
+
+    def section(self, name: str) -> "Warehouse":
+        """A root within this one, for a job whose datasets must not mix with those of others."""
+        return Warehouse(self.spark, f"{self.root}/{name}")
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream saves its progress. No two streams share one."""
         return f"{self.root}/_checkpoints/{stream}"
 
-    def index(self, state: str | None = None) -> Table:
+    def index(self, state: str | None = None) -> Dataset:
         """The unique rate files of each insurer and month, or those of one state."""
         name = "index" if state is None else variant("index", state)
-        return self.table(name, INDEX_SCHEMA, INSURER_MONTH, ["network_file_name"])
+        return self.dataset(name, INDEX_SCHEMA, INSURER_MONTH, ["network_file_name"])
 
-    def plan(self, plan_text: str | None = None) -> Table:
+    def plan(self, plan_text: str | None = None) -> Dataset:
         """One row per link from a plan to a file, or per link of the plans of one type."""
         name = "plan" if plan_text is None else variant("plan", plan_text)
-        return self.table(name, PLAN_SCHEMA, INSURER_MONTH, ["plan_name"])
+        return self.dataset(name, PLAN_SCHEMA, INSURER_MONTH, ["plan_name"])
 
-    def result(self, state: str, plan_text: str) -> Table:
+    def result(self, state: str, plan_text: str) -> Dataset:
         """The files of one state, paired with the plans of one type that they hold."""
-        return self.table(variant("result", state, plan_text), RESULT_SCHEMA, INSURER_MONTH)
+        return self.dataset(variant("result", state, plan_text), RESULT_SCHEMA, INSURER_MONTH)
 
-    def table(
+    def dataset(
         self,
         name: str,
         schema: str,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
-    ) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, cluster_by)
-
-    def keyed_table(
-        self, name: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, partition_by)
+    ) -> Dataset:
+        return Dataset(self.spark, f"{self.root}/{name}", schema, partition_by, cluster_by)

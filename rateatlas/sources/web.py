@@ -1,45 +1,75 @@
-"""Documents read straight from the web by the task that unpacks them."""
+"""Documents fetched from the web, or from any file system, by the tasks of a Spark job."""
 
-import io
+import hashlib
+import time
+import uuid
+from collections.abc import Iterator, Sequence
 from http import HTTPStatus
-from http.client import HTTPResponse, IncompleteRead
-from typing import BinaryIO
+from http.client import HTTPException, IncompleteRead
 from urllib import error, request
 
-TIMEOUT_SECONDS = 120
-# Answers that mean there is no such document. Object stores say "forbidden" for that too.
-ABSENT = (HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND, HTTPStatus.GONE)
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from rateatlas.runtime import materialize, scratch_path, shuffle_partitions
+from rateatlas.sources.files import create_file, open_file
+from rateatlas.tasks import map_batches
 
-class _Download(io.RawIOBase):
-    """A response that fails if it ends early, so that Spark runs the task again."""
+TIMEOUT_SECONDS = 120
+BLOCK_BYTES = 2**20
+# The seconds to wait before each further attempt.
+PAUSES = (1, 5, 25)
+# Answers that mean there is no such document.
+ABSENT = (HTTPStatus.NOT_FOUND, HTTPStatus.GONE)
+FETCHED = "insurer string, source_url string, path string, digest string, failure string"
 
-    def __init__(self, response: HTTPResponse):
-        self._response = response
 
-    def readable(self) -> bool:
-        return True
+def _blocks(url: str) -> Iterator[bytes]:
+    """The bytes at ``url`` as they arrive. A document that the web does not have has none."""
+    is_web_address = url.startswith(("http://", "https://"))
+    try:
+        source = request.urlopen(url, timeout=TIMEOUT_SECONDS) if is_web_address else open_file(url)
+    except error.HTTPError as failure:
+        if failure.code in ABSENT:
+            return
+        raise
+    with source:
+        yield from iter(lambda: source.read(BLOCK_BYTES), b"")
+        if is_web_address and source.length:
+            raise IncompleteRead(b"", source.length)
 
-    def readinto(self, buffer) -> int:
-        size = self._response.readinto(buffer)
-        if not size and self._response.length:
-            raise IncompleteRead(b"", self._response.length)
-        return size
 
-    def close(self) -> None:
-        self._response.close()
-        super().close()
+def download(url: str, folder: str, pauses: Sequence[float] = PAUSES) -> tuple[str | None, ...]:
+    """The path and SHA-256 of a copy in ``folder``, or else why the last attempt failed."""
+    for pause in (0, *pauses):
+        time.sleep(pause)
+        path, digest = f"{folder}/{uuid.uuid4().hex}", hashlib.sha256()
+        try:
+            with create_file(path) as copy:
+                for block in _blocks(url):
+                    digest.update(block)
+                    copy.write(block)
+        except (OSError, HTTPException, ValueError) as failure:
+            reason = f"{type(failure).__name__}: {failure}"
+        else:
+            return path, digest.hexdigest(), None
+    return None, None, reason
 
 
-def is_web_address(uri: str) -> bool:
-    return uri.startswith(("http://", "https://"))
+def download_all(listed: DataFrame, pauses: Sequence[float] = PAUSES) -> DataFrame:
+    """Copy each distinct ``insurer`` and ``source_url`` to scratch space, side by side.
 
+    A document that cannot be fetched has a ``failure`` and no ``path``, and stops no other.
+    """
+    spark, schema = listed.sparkSession, StructType.fromDDL(FETCHED)
+    folder, names = scratch_path(spark, "downloads"), schema.names
 
-def download(url: str) -> BinaryIO:
-    """The bytes at ``url`` as they arrive. A document that is not there has none."""
-    try:
-        return io.BufferedReader(_Download(request.urlopen(url, timeout=TIMEOUT_SECONDS)))
-    except error.HTTPError as failure:
-        if failure.code not in ABSENT:
-            raise
-        return io.BytesIO()
+    def download_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        outcomes = zip(*(download(url, folder, pauses) for url in batch["source_url"].to_pylist()))
+        added = [pa.array(column, pa.string()) for column in outcomes]
+        yield pa.record_batch(batch.columns + added, names)
+
+    urls = listed.select("insurer", "source_url").dropna()
+    spread = urls.repartition(shuffle_partitions(spark), "source_url").distinct()
+    return materialize(map_batches(spread, download_batch, schema))

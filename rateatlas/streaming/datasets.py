@@ -1,38 +1,25 @@
 """Streams that append to the index, plan and result datasets, each row exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rateatlas.jobs.datasets import Delivery, extend_index, extend_plans
-from rateatlas.jobs.upserts import upsert_objects
+from rateatlas.functions.months import is_dated
+from rateatlas.jobs.datasets import Delivery, stage_index, stage_plans
 from rateatlas.operators.index import BY_FILE_NAME, INDEX_KEY, complete_index, first_document
-from rateatlas.operators.links import (
-    PLAN_ROW_FIELDS,
-    dated,
-    files_with_plans,
-    listings,
-    packed_plan_rows,
-)
+from rateatlas.operators.links import PLAN_ROW_FIELDS, dated, files_with_plans, listings
 from rateatlas.operators.lookup import in_state, match_files_to_plans, of_type
-from rateatlas.operators.skew import join_hot
+from rateatlas.operators.skew import join_hot, union_all
 from rateatlas.runtime import side_by_side
-from rateatlas.schemas import DOCUMENT
+from rateatlas.schemas import DOCUMENT, INSURER_MONTH
 from rateatlas.sources.chunks import objects_of, parse_chunks
-from rateatlas.sources.store import Table
+from rateatlas.sources.dataset import Dataset, Partition
 from rateatlas.sources.tables import OBJECT_COLUMNS
-from rateatlas.sources.warehouse import Warehouse
-from rateatlas.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    Pace,
-    counting_undated,
-    from_same_stream,
-    run_stream,
-    slim,
-)
+from rateatlas.sources.warehouse import Warehouse, variant
+from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, slim
 from rateatlas.streaming.state import first_sightings
 
 # A state and a plan text.
@@ -45,65 +32,117 @@ FILE_NAME_COLUMNS = "insurer string, reporting_month string, network_file_name s
 def stream_index(
     objects: DataFrame, warehouse: Warehouse, processed_at: datetime, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Add each URL to its month's index when it first arrives.
+    """Add each URL to its month's index when it first arrives, and record the ``undated_rows``.
 
-    The stream remembers what it has added. It reads the index only if other jobs wrote to it too.
+    The stream remembers what it has seen, so a month is read only if a batch has news for it.
     """
     index = warehouse.index()
 
-    def load_batch(new_rows: DataFrame, load: str) -> None:
-        if all(from_same_stream(load, earlier) for earlier in index.loads()):
-            index.append(new_rows, load)
-        else:
-            index.append_missing(new_rows, INDEX_KEY, load)
-
-    needed = counting_undated(slim(objects, [*DOCUMENT, "landed_at"], "plan_id"))
-    urls = first_sightings(listings(dated(needed)), INDEX_KEY, first_document())
-    rows = complete_index(urls.withColumn("date_index_processed", F.lit(processed_at)))
-    return run_stream(rows, "index", warehouse, pace, load_batch, "update")
+    def load_batch(news: DataFrame, load: str) -> None:
+        months = news.groupBy(*INSURER_MONTH).sum("rows").collect()
+        index.record(load, undated_rows=sum(rows for _, month, rows in months if month is None))
+        stamped = news.withColumn("date_index_processed", F.lit(processed_at))
+        rows = complete_index(stamped.where("reporting_month is not null"))
+        touched = {(insurer, month) for insurer, month, _ in months if month is not None}
+        index.append(index.missing(rows, INDEX_KEY, touched), load)
+
+    needed = slim(objects, [*DOCUMENT, "landed_at"], "plan_id")
+    # Under the batch's time in place of a URL, undated rows are a first sighting in every batch.
+    undated = objects.where(~is_dated("index_file_name")).select(
+        F.unix_micros(F.current_timestamp()).cast("string").alias("url")
+    )
+    sightings = union_all([listings(dated(needed)), undated])
+    news = first_sightings(sightings, INDEX_KEY, first_document(), F.count("*").alias("rows"))
+    return run_stream(news, "index", warehouse, pace, load_batch, "update")
 
 
 def stream_plans(
     objects: DataFrame, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Add one plan row per arriving link."""
+    """Add one plan row per arriving link, and record the ``undated_rows``."""
     plan = warehouse.plan()
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        plan.append(packed_plan_rows(batch), load)
+        stage_plans(Delivery.of(batch), plan, load)
+        plan.add(load)
 
-    needed = counting_undated(slim(objects, list(DOCUMENT), *PLAN_ROW_FIELDS))
+    needed = slim(objects, list(DOCUMENT), *PLAN_ROW_FIELDS)
     return run_stream(needed, "plan", warehouse, pace, load_batch)
 
 
-def _new_pairs(files: Table, plans: Table, lookup: Lookup, load: str) -> DataFrame:
-    """The pairs with a plan row of ``load``, and those of an older plan row with a file of it.
+def stream_subsets(
+    objects: DataFrame,
+    warehouse: Warehouse,
+    state: str,
+    plan_text: str,
+    processed_at: datetime,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Append to one state's index and to one plan type's dataset from one reading of the input."""
+    index, plan = warehouse.index(state), warehouse.plan(plan_text)
 
-    A plan row comes with its file, so old ones are read only where a new file has an old name.
-    """
-    state, _ = lookup
-    new_files = in_state(files.read_load(load), state)
-    old_files = in_state(files.read(files.partitions(load) | plans.partitions(load), load), state)
-    old_names = old_files.select(*BY_FILE_NAME).distinct()
-    namesakes = join_hot(new_files, old_names, BY_FILE_NAME, "left_semi")
-    old_plans = plans.read(plans.partitions_of(namesakes), before=load)
-    of_new_plans = match_files_to_plans(old_files.union(new_files), plans.read_load(load), *lookup)
-    return of_new_plans.union(match_files_to_plans(namesakes, old_plans, *lookup))
+    def load_batch(batch: DataFrame, load: str) -> None:
+        delivery = Delivery.of(batch)
+        side_by_side(
+            batch.sparkSession,
+            lambda: stage_index(delivery, index, processed_at, load, state),
+            lambda: stage_plans(delivery, plan, load, plan_text),
+        )
+        index.add(load)
+        plan.add(load)
+
+    needed = slim(objects, [*DOCUMENT, "landed_at"], *PLAN_ROW_FIELDS)
+    return run_stream(needed, variant("subsets", state, plan_text), warehouse, pace, load_batch)
 
 
-def _update_result(result: Table, files: Table, plans: Table, lookup: Lookup, load: str) -> None:
-    """Bring ``result`` up to ``load``, the newest of both ``files`` and ``plans``.
+class _Joined:
+    """Files and plans that grow by appends, and results that are kept equal to their join.
 
-    If it was in step with them, the new pairs are added. If not, because the lookup is new or
-    another job wrote to one of the three, it is answered afresh.
+    Each change of a result is named after the state of the datasets that it leads to. A result
+    that lacks the name of their present state has missed something, because its lookup is new or
+    another job wrote in between, and is answered afresh.
     """
-    if load in result.loads():
-        return
-    if result.last_load() == files.last_load(before=load) == plans.last_load(before=load):
-        result.append(_new_pairs(files, plans, lookup, load), load)
-    else:
-        pairs = match_files_to_plans(files.read(), plans.read(), *lookup)
-        result.replace(pairs, result.partitions(), load)
+
+    def __init__(self, files: Dataset, plans: Dataset, results: dict[Lookup, Dataset]):
+        self._files, self._plans, self._results = files, plans, results
+        self._catch_up()
+
+    def _state(self, result: Dataset) -> str:
+        return f"{result.version}-{self._files.version}-{self._plans.version}-{self._appends}"
+
+    def _catch_up(self) -> None:
+        self._appends = self._files.count_appends() + self._plans.count_appends()
+        for lookup, result in self._results.items():
+            if not result.has(self._state(result)) and self._plans.exists():
+                files, plans = self._files.read(), self._plans.read()
+                result.replace(match_files_to_plans(files, plans, *lookup))
+            result.add(self._state(result))
+
+    def _new_pairs(self, lookup: Lookup, load: str, touched: Collection[Partition]) -> DataFrame:
+        """The pairs with a staged plan row, and those of an older plan row with a staged file.
+
+        A plan row comes with its file, so old ones are read only where a new file has an old name.
+        """
+        state, _ = lookup
+        new_files = in_state(self._files.staged(load), state)
+        old_files = in_state(self._files.read(touched), state)
+        namesakes = join_hot(new_files, old_files.select(*BY_FILE_NAME), BY_FILE_NAME, "left_semi")
+        old_plans = self._plans.read(self._plans.partitions_of(namesakes))
+        new_plans = self._plans.staged(load)
+        of_new_plans = match_files_to_plans(old_files.union(new_files), new_plans, *lookup)
+        return of_new_plans.union(match_files_to_plans(namesakes, old_plans, *lookup))
+
+    def take(self, load: str, touched: Collection[Partition], *stage: Callable[[], None]) -> None:
+        """Add a load to all datasets, given the steps that ``stage`` its files and its plans."""
+        is_replay = self._files.has(load) or self._plans.has(load)
+        side_by_side(self._files.spark, *stage)
+        self._appends += 2
+        for lookup, result in self._results.items() if not is_replay else ():
+            result.append(self._new_pairs(lookup, load, touched), self._state(result))
+        self._files.add(load)
+        self._plans.add(load)
+        if is_replay:
+            self._catch_up()
 
 
 def stream_result(
@@ -119,67 +158,56 @@ def stream_result(
     of what it does in the state of a stream-stream join, and where a hot file name can be split.
     """
     result, by_month = warehouse.result(state, plan_text), ["reporting_month"]
-    files = warehouse.table(f"{result.name}.files", f"{FILE_NAME_COLUMNS}, url string", by_month)
-    plans = warehouse.table(
+    files = warehouse.dataset(f"{result.name}.files", f"{FILE_NAME_COLUMNS}, url string", by_month)
+    plans = warehouse.dataset(
         f"{result.name}.plans", f"{FILE_NAME_COLUMNS}, plan_name string, plan_id string", by_month
     )
+    joined = _Joined(files, plans, {(state, plan_text): result})
 
     def load_batch(listed: DataFrame, load: str) -> None:
-        urls = listed.select(*files.schema.names).distinct()
-        rows = of_type(listed.select("*", F.inline("plans")), plan_text)
-        side_by_side(
-            listed.sparkSession,
-            lambda: files.append_missing(urls, INDEX_KEY, load),
-            lambda: plans.append(rows, load),
+        months, urls = files.partitions_of(listed), listed.select(*files.schema.names).distinct()
+        joined.take(
+            load,
+            months,
+            lambda: files.stage(files.missing(urls, INDEX_KEY, months), load),
+            lambda: plans.stage(of_type(listed.select("*", F.inline("plans")), plan_text), load),
         )
-        _update_result(result, files, plans, (state, plan_text), load)
 
     listed = in_state(files_with_plans(dated(objects), "plan_id", "plan_name"), state)
     needed = listed.select(*files.schema.names, "plans")
     return run_stream(needed, result.name, warehouse, pace, load_batch)
 
 
-def stream_current_objects(
-    objects: DataFrame, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
-    """Upsert each arriving batch into the table of current objects."""
-
-    def load_batch(batch: DataFrame, _: str) -> None:
-        upsert_objects(batch, warehouse)
-
-    return run_stream(objects, "current_objects", warehouse, pace, load_batch)
-
-
-def broken_chunks(warehouse: Warehouse) -> Table:
+def broken_chunks(warehouse: Warehouse) -> Dataset:
     """The chunk files that streams set aside, with their content."""
-    return warehouse.table(
+    return warehouse.dataset(
         "broken_chunks",
         """write_id bigint, insurer string, index_file_name string, chunk_name string,
         landed_at timestamp, broken_content binary""",
     )
 
 
-def chunk_objects(warehouse: Warehouse) -> Table:
+def chunk_objects(warehouse: Warehouse) -> Dataset:
     """The objects that ``stream_objects`` has read."""
-    return warehouse.table(
+    return warehouse.dataset(
         "chunk_objects",
         f"write_id bigint, insurer string, index_file_name string, {OBJECT_COLUMNS}",
     )
 
 
-def _set_aside(parsed: DataFrame, broken: Table, load: str) -> None:
-    broken.append(parsed.where(F.col("objects").isNull()).hint("rebalance"), load)
+def _set_aside(parsed: DataFrame, warehouse: Warehouse, load: str) -> None:
+    if not (broken := parsed.where(F.col("broken_content").isNotNull())).isEmpty():
+        broken_chunks(warehouse).append(broken.hint("rebalance"), load)
 
 
 def stream_objects(
     chunks: DataFrame, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Store the objects of arriving chunk files, and set broken files aside."""
-    objects, broken = chunk_objects(warehouse), broken_chunks(warehouse)
 
     def load_batch(parsed: DataFrame, load: str) -> None:
-        objects.append(objects_of(parsed), load)
-        _set_aside(parsed, broken, load)
+        chunk_objects(warehouse).append(objects_of(parsed), load)
+        _set_aside(parsed, warehouse, load)
 
     return run_stream(parse_chunks(chunks, CHUNK), "objects", warehouse, pace, load_batch)
 
@@ -193,26 +221,20 @@ def stream_datasets(
 ) -> StreamingQuery:
     """Load index and plan from one reading of the chunks, and one result per lookup.
 
-    Each dataset records the batches it has taken. After a stop between two of them, the replayed
-    batch goes to exactly those that lack it, and a lookup that is new catches up at the start.
+    After a stop between two datasets, the replayed batch goes to exactly those that lack it, and
+    a lookup that is new catches up at the start.
     """
-    index, plan, broken = warehouse.index(), warehouse.plan(), broken_chunks(warehouse)
-    results = {lookup: warehouse.result(*lookup) for lookup in lookups}
-
-    def update_results(load: str) -> None:
-        for lookup, result in results.items():
-            _update_result(result, index, plan, lookup, load)
+    index, plan = warehouse.index(), warehouse.plan()
+    joined = _Joined(index, plan, {lookup: warehouse.result(*lookup) for lookup in lookups})
 
     def load_batch(parsed: DataFrame, load: str) -> None:
         delivery = Delivery.of(objects_of(parsed))
-        side_by_side(
-            parsed.sparkSession,
-            lambda: extend_index(delivery, index, processed_at, load),
-            lambda: extend_plans(delivery, plan, load),
-            lambda: _set_aside(parsed, broken, load),
+        joined.take(
+            load,
+            delivery.months,
+            lambda: stage_index(delivery, index, processed_at, load),
+            lambda: stage_plans(delivery, plan, load),
         )
-        update_results(load)
+        _set_aside(parsed, warehouse, load)
 
-    if (last_load := plan.last_load()) and last_load == index.last_load():
-        update_results(last_load)
     return run_stream(parse_chunks(chunks, CHUNK), "datasets", warehouse, pace, load_batch)

@@ -7,25 +7,31 @@ from pyspark.sql.streaming import StreamingQuery
 from rateatlas.functions.urls import file_name
 from rateatlas.operators.links import listings
 from rateatlas.operators.lookup import requested_links
-from rateatlas.sources.store import Table
+from rateatlas.runtime import shuffle_partitions
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.warehouse import Warehouse
 from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 from rateatlas.streaming.state import first_sightings
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
 ROW_BITS = 33
+# Each batch draws from a range of its own, which is enough for 20 years of a batch in 5 seconds.
+IDS_PER_BATCH = 2**36
+# The stored index is looked up in buckets of about this many URLs, and in no fewer buckets.
+URLS_PER_BUCKET = 500_000
+FEWEST_BUCKETS = 8
 
 
-def file_ids(warehouse: Warehouse) -> Table:
-    return warehouse.table("file_ids", "url string, network_file_name string, file_id bigint")
+def file_ids(warehouse: Warehouse) -> Dataset:
+    return warehouse.dataset("file_ids", "url string, network_file_name string, file_id bigint")
 
 
-def _number_from(urls: DataFrame, first_id: int) -> DataFrame:
+def _numbered(urls: DataFrame) -> DataFrame:
     """Give unique ids without coordination: of n tasks, each takes every n-th number.
 
     Hashing and sorting first makes a task that is run again hand out the same ids.
     """
-    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks, first_id = shuffle_partitions(urls.sparkSession), F.col("batch_id") * IDS_PER_BATCH + 1
     row = F.monotonically_increasing_id() % 2**ROW_BITS
     return (
         urls.repartition(tasks, F.xxhash64("url"))
@@ -41,18 +47,14 @@ def stream_ids(
     ids = file_ids(warehouse)
 
     def load_batch(new_urls: DataFrame, load: str) -> None:
-        last_id = ids.counters()["ids_used"]
-        numbered = _number_from(new_urls, last_id + 1)
-        highest_id = numbered.agg(F.max("file_id")).first()[0] or last_id
-        named = numbered.withColumn("network_file_name", file_name("url"))
-        ids.append(named, load, ids_used=highest_id - last_id)
+        ids.append(_numbered(new_urls).withColumn("network_file_name", file_name("url")), load)
 
     urls = first_sightings(listings(objects).where(F.col("url").isNotNull()), ["url"])
     return run_stream(urls, "file_ids", warehouse, pace, load_batch, "update")
 
 
-def alerts(warehouse: Warehouse) -> Table:
-    return warehouse.table(
+def alerts(warehouse: Warehouse) -> Dataset:
+    return warehouse.dataset(
         "alerts", "request_id bigint, insurer string, url string, network_file_name string"
     )
 
@@ -64,13 +66,19 @@ def stream_alerts(
     warehouse: Warehouse,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Alert each standing request once per matching URL that the stored index does not hold."""
+    """Alert each standing request once per matching URL that the stored index does not hold.
+
+    The stored index is put into buckets once, and a batch reads only those of its new matches.
+    """
     sent, file = alerts(warehouse), ["insurer", "url"]
+    buckets = max(FEWEST_BUCKETS, stored_index.count() // URLS_PER_BUCKET)
+    bucket = F.pmod(F.xxhash64(*file), F.lit(buckets)).cast("string")
+    schema = "insurer string, url string, bucket string"
+    known = Warehouse(warehouse.spark).dataset("known_urls", schema, ["bucket"])
+    known.replace(stored_index.select(*file).dropna().distinct().withColumn("bucket", bucket))
 
     def load_batch(matches: DataFrame, load: str) -> None:
-        # Narrowed to the batch's files first, the stored index is scanned but not shuffled.
-        indexed = stored_index.join(matches, file, "left_semi").select(*file).distinct()
-        due = matches.join(indexed, file, "left_anti")
+        due = known.missing(matches.withColumn("bucket", bucket), file)
         sent.append(due.withColumn("network_file_name", file_name("url")), load)
 
     new_matches = first_sightings(requested_links(objects, requests), ["request_id", *file])

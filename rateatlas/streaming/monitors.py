@@ -1,6 +1,7 @@
 """Streams that keep running figures on landing, exact however late or often rows arrive.
 
-Spark's state store holds the figures. Each batch upserts those that changed into a table.
+Spark's state store holds the figures. Each batch upserts those that changed into a dataset, of
+which it rewrites only the partitions that they lie in.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,28 +12,29 @@ from rateatlas.functions.chunks import CHUNK_SIZE, chunk_label, is_closing, labe
 from rateatlas.functions.months import month_folder
 from rateatlas.functions.objects import URLS, link_count, plan_count
 from rateatlas.operators.links import dated
-from rateatlas.operators.skew import join_hot
 from rateatlas.schemas import DOCUMENT, INSURER_MONTH
 from rateatlas.sources.chunks import measure_chunks
-from rateatlas.sources.store import KeyedTable
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.warehouse import Warehouse
 from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
-from rateatlas.streaming.state import once_per
 
 SESSION_GAP_MINUTES = 30
 
 
 def _keep_current(
-    figures: DataFrame, table: KeyedTable, warehouse: Warehouse, pace: Pace
+    figures: DataFrame, dataset: Dataset, key: list[str], warehouse: Warehouse, pace: Pace
 ) -> StreamingQuery:
-    return run_stream(figures, table.name, warehouse, pace, table.upsert, "update")
+    def load_batch(changed: DataFrame, _: str) -> None:
+        dataset.upsert(changed.drop("batch_id"), key)
 
+    return run_stream(figures, dataset.name, warehouse, pace, load_batch, "update")
 
-def landing_rate(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table(
+
+def landing_rate(warehouse: Warehouse) -> Dataset:
+    return warehouse.dataset(
         "landing_rate",
         "insurer string, hour_start timestamp, objects bigint, links bigint, empty_objects bigint",
-        ["insurer", "hour_start"],
+        ["insurer"],
     )
 
 
@@ -42,7 +44,7 @@ def stream_rate(
     """Count objects and their links per insurer and UTC hour of landing."""
     needed = objects.select("object_id", "insurer", "landed_at", link_count().alias("links"))
     hours = (
-        once_per(needed, ["object_id"])
+        needed.dropDuplicates(["object_id"])
         .groupBy("insurer", F.window("landed_at", "1 hour"))
         .agg(
             F.count("*").alias("objects"),
@@ -51,16 +53,15 @@ def stream_rate(
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    return _keep_current(hours, landing_rate(warehouse), warehouse, pace)
+    return _keep_current(hours, landing_rate(warehouse), ["insurer", "hour_start"], warehouse, pace)
 
 
-def file_usage(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table(
+def file_usage(warehouse: Warehouse) -> Dataset:
+    return warehouse.dataset(
         "file_usage",
         """insurer string, reporting_month string, url string, objects bigint, links bigint,
         first_landed_at timestamp, last_landed_at timestamp""",
-        [*INSURER_MONTH, "url"],
-        ["reporting_month"],
+        INSURER_MONTH,
     )
 
 
@@ -75,7 +76,7 @@ def stream_usage(
     # The list is sorted, so a URL that an object repeats follows itself.
     repeated = F.col("url").eqNullSafe(F.get("urls", F.col("at") - 1))
     usage = (
-        once_per(needed, ["object_id"])
+        needed.dropDuplicates(["object_id"])
         .select("*", F.posexplode("urls").alias("at", "url"))
         .where(F.col("url").isNotNull())
         .groupBy(*INSURER_MONTH, "url")
@@ -86,15 +87,15 @@ def stream_usage(
             F.max("landed_at").alias("last_landed_at"),
         )
     )
-    return _keep_current(usage, file_usage(warehouse), warehouse, pace)
+    return _keep_current(usage, file_usage(warehouse), [*INSURER_MONTH, "url"], warehouse, pace)
 
 
-def _landing_slots(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table(
+def _landing_slots(warehouse: Warehouse) -> Dataset:
+    return warehouse.dataset(
         "landing_slots",
         """insurer string, index_file_name string, slot timestamp, first_at timestamp,
         last_at timestamp, objects bigint, first_object_no bigint, last_object_no bigint""",
-        [*DOCUMENT, "slot"],
+        ["insurer"],
     )
 
 
@@ -108,7 +109,7 @@ def stream_sessions(
     """
     needed = objects.select("object_id", *DOCUMENT, "object_no", "landed_at")
     slots = (
-        once_per(needed, ["object_id"])
+        needed.dropDuplicates(["object_id"])
         .groupBy(*DOCUMENT, F.window("landed_at", f"{SESSION_GAP_MINUTES} minutes"))
         .agg(
             F.min("landed_at").alias("first_at"),
@@ -119,7 +120,7 @@ def stream_sessions(
         )
         .withColumn("slot", F.col("window.start"))
     )
-    return _keep_current(slots, _landing_slots(warehouse), warehouse, pace)
+    return _keep_current(slots, _landing_slots(warehouse), [*DOCUMENT, "slot"], warehouse, pace)
 
 
 def landing_sessions(warehouse: Warehouse) -> DataFrame:
@@ -143,21 +144,16 @@ def landing_sessions(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _document_progress(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table(
-        "document_progress",
+def complete_documents(warehouse: Warehouse) -> Dataset:
+    """The documents that are closed and have no gap, as far as the chunks so far show."""
+    return warehouse.dataset(
+        "complete_documents",
         """insurer string, index_file_name string, chunks bigint, objects bigint,
-        started_at timestamp, completed_at timestamp, is_complete boolean, month string""",
-        DOCUMENT,
-        ["month"],
+        started_at timestamp, completed_at timestamp""",
+        ["insurer"],
     )
 
 
-def complete_documents(warehouse: Warehouse) -> DataFrame:
-    """The documents that are closed and have no gap, as far as the chunks so far show."""
-    return _document_progress(warehouse).read().where("is_complete").drop("is_complete", "month")
-
-
 def stream_completion(
     chunks: DataFrame,
     warehouse: Warehouse,
@@ -168,13 +164,12 @@ def stream_completion(
 
     State is kept per chunk, so a document with millions of them is spread over all tasks.
     """
-    progress = _document_progress(warehouse)
-    seen = warehouse.keyed_table(
-        "document_progress.chunks",
+    complete, chunk = complete_documents(warehouse), [*DOCUMENT, "label", "month"]
+    seen = warehouse.dataset(
+        "complete_documents.chunks",
         """insurer string, index_file_name string, label string, month string,
         first struct<landed_at: timestamp, write_id: bigint, elements: bigint>""",
-        [*DOCUMENT, "label"],
-        ["month"],
+        ["insurer", "month"],
     )
     closing, number = is_closing(F.col("label")), label_number(F.col("label"), chunk_size)
     gapless = F.count(number) * chunk_size == F.coalesce(F.max(number), F.lit(0))
@@ -187,18 +182,19 @@ def stream_completion(
     ]
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        seen.upsert(batch, load)
-        touched = seen.read_load(load).select(*progress.key).distinct()
-        theirs = join_hot(seen.read(seen.partitions(load)), touched, progress.key)
-        progress.upsert(theirs.groupBy(*progress.key).agg(*figures), load)
+        seen.append(batch, load)
+        touched = batch.select(*DOCUMENT, "month").distinct()
+        firsts = seen.matching(touched, DOCUMENT).groupBy(*chunk).agg(F.min("first").alias("first"))
+        judged = firsts.groupBy(*DOCUMENT).agg(*figures)
+        complete.upsert(judged.where("is_complete"), DOCUMENT, touched)
 
     labelled = chunks.withColumns(
         {"label": chunk_label("chunk_name"), "month": month_folder("index_file_name")}
     ).where(closing | number.isNotNull())
     first_writes = (
-        measure_chunks(labelled, [*seen.key, "landed_at", "write_id"])
+        measure_chunks(labelled, [*chunk, "landed_at", "write_id"])
         .where(F.col("elements").isNotNull())
-        .groupBy(*seen.key)
+        .groupBy(*chunk)
         .agg(F.min(F.struct("landed_at", "write_id", "elements")).alias("first"))
     )
-    return run_stream(first_writes, progress.name, warehouse, pace, load_batch, "update")
+    return run_stream(first_writes, complete.name, warehouse, pace, load_batch, "update")

@@ -1,22 +1,20 @@
 """Starting, pacing and ending streams.
 
 Every batch is written under a load name that stays the same when the batch is replayed, and a
-table takes each name once. Together with Spark's checkpoint that stores each row exactly once.
+dataset takes each name once. Together with Spark's checkpoint that stores each row exactly once.
 """
 
 import logging
-import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rateatlas.functions.months import is_dated
 from rateatlas.functions.objects import URLS, plans_with
 from rateatlas.runtime import cached
+from rateatlas.settings import stream_defaults
 from rateatlas.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,19 +22,11 @@ log = logging.getLogger(__name__)
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
-
-@dataclass(frozen=True)
-class Pace:
-    """How a stream runs. The call that starts it returns once it has ended, if it does end."""
-
-    interval: str | None = None
-    single_batch: bool = False
-
-
-UNTIL_CAUGHT_UP = Pace()
-CONTINUOUSLY = Pace(interval="5 seconds")
-# The first batch starts at once, and the stream is stopped long before a second one is due.
-ONE_BATCH = Pace(interval="3650 days", single_batch=True)
+# How often a stream looks for input. Without an interval it takes what is there and ends, and the
+# call that starts it returns only then.
+Pace = str | None
+UNTIL_CAUGHT_UP = None
+CONTINUOUSLY = "5 seconds"
 
 
 @contextmanager
@@ -68,30 +58,23 @@ def run_stream(
             # Counting runs the batch once and in full, which its state needs even on a replay.
             log.info("Stream %s: batch %d has %d rows", name, batch_id, held.count())
             with _adaptive_as(batch.sparkSession, warehouse.spark):
-                handle(held, f"{name}/{query_id}/{batch_id}")
-
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .queryName(name)
-        .option("checkpointLocation", warehouse.checkpoint(name))
-        .trigger(**trigger)
-        .start()
-    )
-    if pace.single_batch:
-        while query.isActive and not query.status["message"].startswith("Waiting"):
-            time.sleep(0.05)
-        query.stop()
-    if pace.single_batch or not pace.interval:
+                handle(held, f"{query_id}-{batch_id}")
+
+    trigger = {"processingTime": pace} if pace else {"availableNow": True}
+    with stream_defaults(rows.sparkSession):
+        query = (
+            rows.writeStream.foreachBatch(on_batch)
+            .outputMode(output_mode)
+            .queryName(name)
+            .option("checkpointLocation", warehouse.checkpoint(name))
+            .trigger(**trigger)
+            .start()
+        )
+    if not pace:
         query.awaitTermination()
     return query
 
 
-def from_same_stream(load: str, other_load: str) -> bool:
-    return load.rpartition("/")[0] == other_load.rpartition("/")[0]
-
-
 def slim(objects: DataFrame, columns: list[str], *plan_fields: str) -> DataFrame:
     """Objects with only ``columns``, their URLs and ``plan_fields``.
 
@@ -102,14 +85,3 @@ def slim(objects: DataFrame, columns: list[str], *plan_fields: str) -> DataFrame
         F.arrays_zip(F.col(URLS).alias("location")).alias("in_network_files"),
         plans_with(*plan_fields).alias("reporting_plans"),
     )
-
-
-def counting_undated(objects: DataFrame) -> DataFrame:
-    """Report each batch's ``undated_rows`` in the stream's progress, where listeners get it."""
-    return objects.observe("input", F.count_if(~is_dated("index_file_name")).alias("undated_rows"))
-
-
-def undated_rows(query: StreamingQuery) -> int:
-    """The undated rows that the stream's recent batches left out."""
-    observed = (progress.observedMetrics.get("input") for progress in query.recentProgress)
-    return sum(metrics["undated_rows"] for metrics in observed if metrics)

@@ -14,6 +14,21 @@ import rateatlas
 # Task code travels with the task, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(rateatlas)
 
+BATCH_BYTES = 4 * 2**20
+
+
+def in_batches(items: Iterable, size_of: Callable[..., int]) -> Iterator[list]:
+    """Lists of consecutive items, each closed as soon as it holds ``BATCH_BYTES``."""
+    batch, size = [], 0
+    for item in items:
+        batch.append(item)
+        size += size_of(item)
+        if size >= BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
 
 def map_partitions(
     rows: DataFrame,

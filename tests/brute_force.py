@@ -56,6 +56,10 @@ def conformed(elements: list) -> list[dict]:
     return [each for each in _shaped(elements, [shape]) if each]
 
 
+def unpacked(row: dict) -> bytes:
+    return gzip.decompress(row["payload"]) if row["source_url"].endswith(".gz") else row["payload"]
+
+
 def read_document(row: dict) -> tuple[str, list[dict] | None]:
     """A fetch's intake status and, if it is readable, its objects."""
     content = row["payload"]
@@ -64,8 +68,7 @@ def read_document(row: dict) -> tuple[str, list[dict] | None]:
     if content.startswith(b"\x1f\x8b") != row["source_url"].endswith(".gz"):
         return "wrong_compression", None
     try:
-        text = (gzip.decompress(content) if row["source_url"].endswith(".gz") else content).decode()
-        value = json.loads(text, parse_constant=int)
+        value = json.loads(unpacked(row).decode(), parse_constant=int)
     except (ValueError, OSError, EOFError, zlib.error):
         return "broken", None
     if not isinstance(value, dict) or not isinstance(value.get("reporting_structure"), list):

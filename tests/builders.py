@@ -18,7 +18,7 @@ from rateatlas.sources.tables import SCHEMAS
 JANUARY, FEBRUARY = "2025-01-01_index", "2025-02-01_index"
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
-_ids = count(1)
+_ids = count(1_000)
 
 
 def at(minutes: float) -> datetime:

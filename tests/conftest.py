@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from rateatlas.settings import configured
 from rateatlas.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
 
@@ -28,12 +29,14 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield configured(session)
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

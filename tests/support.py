@@ -1,5 +1,6 @@
 """Reading test tables, interrupting writes, and comparing results as bags of rows."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.hadoop import Folder
 from rateatlas.sources.tables import SCHEMAS
 
@@ -20,28 +22,27 @@ class Crash(Exception):
     """A failure that a test brings about on purpose."""
 
 
-def crash_before_receipt(table: str, after_loads: int = 0):
-    """Within the block, ``table`` takes ``after_loads`` loads; the next dies once written."""
-    create_text, attempts = Folder.create_text, count()
+def crash_on_move(dataset: str, target: str, after: int = 0):
+    """Within the block, ``dataset`` moves things to a ``target`` only so often, and then dies."""
+    move, attempts = Folder.move, count()
 
-    def create_or_crash(folder: Folder, name: str, text: str) -> None:
-        if folder.uri.endswith(f"/{table}") and next(attempts) >= after_loads:
-            raise Crash(table)
-        create_text(folder, name, text)
+    def move_or_crash(folder: Folder, source: str, to: str) -> None:
+        concerned = folder.uri.endswith(f"/{dataset}") and re.fullmatch(target, to)
+        if concerned and next(attempts) >= after:
+            raise Crash(dataset)
+        move(folder, source, to)
 
-    return mock.patch.object(Folder, "create_text", create_or_crash)
+    return mock.patch.object(Folder, "move", move_or_crash)
 
 
-def crash_after_receipt(table: str):
-    """Within the block, the next load of ``table`` succeeds but its writer dies right after."""
-    create_text = Folder.create_text
+def crash_once_written(dataset: str, after_loads: int = 0):
+    """Within the block, ``dataset`` takes ``after_loads`` loads; the next dies before it counts."""
+    return crash_on_move(dataset, r"_staged/.*|v\d+", after_loads)
 
-    def create_and_crash(folder: Folder, name: str, text: str) -> None:
-        create_text(folder, name, text)
-        if folder.uri.endswith(f"/{table}"):
-            raise Crash(table)
 
-    return mock.patch.object(Folder, "create_text", create_and_crash)
+def plain_rows(dataset: Dataset) -> DataFrame:
+    """What a reader sees in the published folder who knows nothing but Parquet."""
+    return dataset.spark.read.parquet(dataset.path).select(*dataset.schema.names)
 
 
 def local_path(uri: str) -> Path:

@@ -20,7 +20,9 @@ from tests.support import (
     Crash,
     assert_matches_sql,
     assert_same_rows,
-    crash_before_receipt,
+    crash_once_written,
+    local_path,
+    plain_rows,
     table_rows,
 )
 
@@ -42,9 +44,9 @@ def test_a_backfill_replaces_its_months_and_leaves_others_alone(warehouse, deliv
     )
     index = rebuild_index(second, warehouse, at(2))
 
-    stamped = index.read().select("url", "date_index_processed")
+    stamped = plain_rows(index).select("url", "date_index_processed")
     assert_same_rows(stamped, [("d", at(2)), ("b", at(1))])
-    assert index.counters() == {"undated_rows": 1}
+    assert index.counts() == {"undated_rows": 1}
 
 
 def test_an_increment_appends_only_what_the_month_lacks(warehouse, deliver):
@@ -85,17 +87,35 @@ def test_lookups_and_subsets_follow_their_parameters(warehouse, deliver):
     assert answer_lookup(warehouse, "NY", "PPO").read().isEmpty()
 
 
+def test_a_lookup_for_one_month_reads_and_replaces_only_that_month(warehouse, deliver):
+    def load(plan_id):
+        months = (landed([plan_id], ["x/NY_1"], name) for name in (FEBRUARY, MARCH))
+        rebuild_datasets(deliver(*months), warehouse, START)
+
+    load("old")
+    answer_lookup(warehouse, "NY", "PPO")
+    load("new")
+    # Corrupted on purpose, so that reading the other month would fail.
+    for dataset in warehouse.index(), warehouse.plan():
+        for path in local_path(dataset.path).glob("*/reporting_month=02-2025/*.parquet"):
+            path.write_bytes(b"not Parquet")
+    for _ in range(2):
+        result = answer_lookup(warehouse, "NY", "PPO", [("acme", "03-2025")])
+    found = plain_rows(result).select("reporting_month", "plan_id")
+    assert_same_rows(found, [("02-2025", "old"), ("03-2025", "new")])
+
+
 def test_a_compaction_that_stops_midway_loses_no_url(spark, warehouse):
     index = warehouse.index()
     for minute, urls in enumerate([["a", None], ["a", None, "b"]]):
         index.append(index_rows(objects_frame(spark, [landed(["1"], urls)]), at(minute)))
-    with crash_before_receipt("index"), pytest.raises(Crash):
+    with crash_once_written("index"), pytest.raises(Crash):
         compact_index(index)
     assert warehouse.index().read().count() == 5
 
     assert_same_rows(compact_index(index).select("url", "copies"), [("a", 2), (None, 2), ("b", 1)])
     assert_same_rows(
-        warehouse.index().read().select("url", "date_index_processed"),
+        plain_rows(index).select("url", "date_index_processed"),
         [("a", at(0)), (None, at(0)), ("b", at(1))],
     )
 

@@ -1,10 +1,12 @@
 """The command line, from its arguments to what it writes and prints."""
 
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
 from rateatlas import cli
-from tests.builders import JANUARY, add_file, document, fetch, item, landed, plan
+from tests.builders import JANUARY, START, add_file, document, fetch, item, landed, plan
 from tests.support import assert_same_rows
 
 
@@ -23,9 +25,12 @@ def test_ingest_look_up_and_compact(spark, run, tmp_path, capsys):
     assert "01-2025" in capsys.readouterr().out
 
     run("compact", "--root", root)
-    assert len(capsys.readouterr().out.splitlines()) == 4
-    run("watch", "--once", "--root", root)
-    question = ["--state", "CA", "--plan-text", "HMO"]
+    assert len(capsys.readouterr().out.splitlines()) == 3
+    run("watch", "--once", "--root", root, "--landing", root / "landing")
+    run("paths", "--root", root)
+    index, plans, _ = capsys.readouterr().out.splitlines()
+    assert spark.read.parquet(index).count() == spark.read.parquet(plans).count() == 2
+    question = ["--state", "CA", "--plan-text", "HMO", "--only", "acme", "01-2025"]
     run("lookup", "--root", root, *question, "--output", tmp_path / "out")
     answer = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(answer.select("file_url"), [["x/CA_a"], ["x/CA_b"]])
@@ -51,6 +56,27 @@ def test_a_listed_document_is_landed_once_when_it_has_appeared(run, tmp_path):
         assert_same_rows(log, [("empty", None, None), ("ok", f"{JANUARY}-0.json", 1)])
 
 
+@pytest.mark.parametrize("command", ["ingest", "sync"])
+def test_one_url_and_one_insurer_are_enough(run, tmp_path, command):
+    published = tmp_path / f"{JANUARY}.json"
+    published.write_bytes(document([item(["1", "2"], ["a"])]))
+    folders = "--root", tmp_path / "root", "--output", tmp_path / "out"
+    run(command, f"file:{published}", "--insurer", "acme", *folders)
+    report = pq.read_table(tmp_path / "out", columns=["insurer", "plan_rows"])
+    assert_same_rows(report, [("acme", 2)])
+
+
+def test_rows_that_are_kept_bear_the_real_or_the_given_time(run, warehouse, tmp_path):
+    add_file(tmp_path, "toc_objects", [landed(["1"], ["a"])])
+
+    def stamp(*options):
+        run("query", "backfill_monthly_index", tmp_path, "--root", warehouse.root, *options)
+        return warehouse.index().read().first().date_index_processed.timestamp()
+
+    assert stamp() == pytest.approx(time.time(), abs=600)
+    assert stamp("--processed-at", START.isoformat()) == START.timestamp()
+
+
 def test_backfill(run, warehouse, tmp_path):
     add_file(tmp_path, "toc_objects", [landed(["1", "2"], ["a"])])
     run("backfill", tmp_path / "toc_objects.parquet", "--root", warehouse.root)

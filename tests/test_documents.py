@@ -7,8 +7,8 @@ from itertools import pairwise
 
 import pytest
 
-from rateatlas.jobs.export import export_documents
-from rateatlas.jobs.insurers import load_insurers, traced_plans
+from rateatlas.jobs.export import export_documents, latest_export
+from rateatlas.jobs.insurers import listed, load_insurers, traced_plans
 from rateatlas.jobs.landing import (
     audit_intake,
     compact_chunks,
@@ -30,8 +30,19 @@ from rateatlas.sources.documents import (
 from rateatlas.sources.parts import document_parts
 from rateatlas.sources.tables import read_objects, read_table
 from tests import brute_force as slow
-from tests.builders import FEBRUARY, JANUARY, START, chunk, document, fetch, frame, item
-from tests.support import assert_same_rows, bag, local_path, table_rows
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    START,
+    chunk,
+    document,
+    fetch,
+    frame,
+    item,
+    landed,
+    objects_frame,
+)
+from tests.support import Crash, assert_same_rows, bag, crash_on_move, local_path, table_rows
 
 
 @pytest.fixture
@@ -100,14 +111,15 @@ def test_landed_files_read_back_to_the_documents(spark, data_dir, fetches, wareh
             chunks.append((row["fetch_id"], name, row["insurer"], month, first, size))
 
     assert_same_rows(documents.land_index_documents(spark, data_dir, warehouse.root), chunks)
-    files = read_chunk_files(spark, warehouse.landing)
+    files = read_chunk_files(warehouse)
     assert_same_rows(files.select("write_id", "chunk_name", "insurer"), [c[:3] for c in chunks])
     assert_same_rows(
         landed_objects(warehouse).select("fetch_id", "object_no", *OBJECT_FIELDS), objects
     )
     assert chunk_gaps(files).where("NOT is_complete").isEmpty()
     statuses = Counter(slow.read_document(row)[0] for row in fetches)
-    assert landing_log(warehouse).counters() == {s: n for s, n in statuses.items() if s != "ok"}
+    logged = landing_log(warehouse).read().select("fetch_id", "status").distinct()
+    assert Counter(row.status for row in logged.collect()) == statuses
 
 
 def test_document_files_land_as_published_under_their_chunk_names(spark, warehouse, tmp_path):
@@ -117,9 +129,10 @@ def test_document_files_land_as_published_under_their_chunk_names(spark, warehou
     (inbox / f"{JANUARY}.json.gz").write_bytes(gzip.compress(document(items, indent=1)))
     # Cut short for the test, after its first full chunk.
     (inbox / f"{FEBRUARY}.json").write_bytes(document(items)[:-1])
+    (inbox / f"{FEBRUARY}_empty.json").touch()
 
     source = document_files(spark, str(inbox.parent))
-    assert land_documents(source, warehouse) == {"broken": 1}
+    assert land_documents(source, warehouse) == {"broken": 1, "empty": 1}
 
     landing = local_path(warehouse.landing)
     written = [path for path in landing.rglob("*") if path.is_file()]
@@ -130,8 +143,10 @@ def test_document_files_land_as_published_under_their_chunk_names(spark, warehou
         f"{JANUARY}-leftover.json": [],
     }
     assert spark.read.json(str(written[0].parent), OBJECT, mode="FAILFAST").count() == 20
-    assert_same_rows(audit_intake(source, warehouse).select("status"), [["ok"], ["broken"]])
-    assert quarantine(warehouse).read().first().path.endswith(f"{FEBRUARY}.json")
+    verdicts = audit_intake(source, warehouse)
+    assert_same_rows(verdicts.select("status"), [["ok"], ["broken"], ["empty"]])
+    held = quarantine(warehouse).read().where("status = 'broken'")
+    assert held.first().path.endswith(f"{FEBRUARY}.json")
 
 
 def test_dataset_sizes_after_the_whole_way(spark, data_dir, fetches):
@@ -176,7 +191,7 @@ def test_listed_insurers_are_loaded_from_their_newest_fetches(spark, data_dir, f
                 index_rows.add((insurer, month, url))
 
     assert_same_rows(documents.load_listed_insurers(spark, data_dir, warehouse.root), plan_rows)
-    index = warehouse.index().read()
+    index = listed(warehouse).index().read()
     assert_same_rows(index.select("insurer", "reporting_month", "url"), index_rows)
 
 
@@ -186,7 +201,7 @@ def test_later_runs_replace_only_documents_with_a_newer_readable_fetch(spark, wa
     def files_after(*rows):
         load_insurers(frame(spark, "index_documents", list(rows)), insurers, warehouse, START)
         names = bag(traced_plans(warehouse).read().select("network_file_name"))
-        assert bag(warehouse.index().read().select("url")) == names
+        assert bag(listed(warehouse).index().read().select("url")) == names
         return "".join(sorted(name for (name,) in names.elements()))
 
     def listing(url, name=JANUARY, minute=0):
@@ -196,7 +211,7 @@ def test_later_runs_replace_only_documents_with_a_newer_readable_fetch(spark, wa
     assert files_after(*first) == "abc"
     assert files_after(listing("d", minute=2), fetch([], f"{FEBRUARY}.json", minute=2)) == "bd"
     assert files_after(*first, listing("e", minute=1), fetch(b"{", minute=3)) == "bd"
-    assert len(warehouse.index().loads()) == 2
+    assert len(listed(warehouse).index().retired_paths()) == 1
 
 
 def test_exported_documents_read_back_to_the_same_lists(spark, odd_dir, tmp_path):
@@ -207,12 +222,46 @@ def test_exported_documents_read_back_to_the_same_lists(spark, odd_dir, tmp_path
         lists = row["in_network_files"], row["reporting_plans"]
         expected[row["insurer"], row["index_file_name"]].append(lists)
 
-    written = [json.loads(path.read_text()) for path in tmp_path.rglob("*") if path.is_file()]
+    published = local_path(latest_export(spark, str(tmp_path)))
+    written = [json.loads(path.read_text()) for path in published.rglob("*.json")]
     assert_same_rows([each["reporting_structure"] for each in written], expected.values())
-    assert (tmp_path / "acme").is_dir()
-    with pytest.raises(FileExistsError):
+    assert (published / "acme").is_dir()
+
+
+def test_an_export_can_be_interrupted_and_run_again(spark, tmp_path):
+    def export(plan_id):
+        objects = objects_frame(spark, [landed([plan_id], ["x/NY_1"])])
         export_documents(objects, str(tmp_path), "NY", "PPO")
 
+    def exported_plan():
+        [path] = local_path(latest_export(spark, str(tmp_path))).rglob("*.json")
+        [only] = json.loads(path.read_text())["reporting_structure"]
+        return only["reporting_plans"][0]["plan_id"]
+
+    export("1")
+    with crash_on_move(tmp_path.name, ".*_SUCCESS"), pytest.raises(Crash):
+        export("2")
+    assert exported_plan() == "1"
+    export("3")
+    assert exported_plan() == "3"
+
+
+def test_the_two_loaders_do_not_mix_their_rows_in_one_root(spark, odd_dir, warehouse):
+    of_list = bag(documents.load_listed_insurers(spark, odd_dir, warehouse.root))
+    together = documents.documents_to_datasets(spark, odd_dir, warehouse.root)
+    assert_same_rows(together, documents.documents_to_datasets(spark, odd_dir))
+    assert bag(traced_plans(warehouse).read()) == of_list
+
+
+@pytest.mark.parametrize("part_bytes", [9, 60, 10_000])
+def test_only_the_first_array_of_objects_counts_however_a_document_is_cut(spark, part_bytes):
+    arrays = (json.dumps([item([name])] * 3) for name in ("first", "second", "third"))
+    members = (f'"reporting_structure": {value}' for value in ["null", *arrays, "{}"])
+    source = frame(spark, "index_documents", [fetch(("{%s}" % ",".join(members)).encode())])
+    objects = read_documents(source, part_bytes=part_bytes).objects()
+    found = objects.select("object_no", "reporting_plans.plan_id")
+    assert_same_rows(found, [(number, ["first"]) for number in (1, 2, 3)])
+
 
 def test_compaction_lists_chunks_without_a_whole_write(spark, warehouse):
     # The texts "[{" and "" are corrupted on purpose.

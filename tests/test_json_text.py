@@ -19,7 +19,7 @@ NOT_ONE_ARRAY = [
 
 def as_chunks(spark, contents):
     rows = spark.createDataFrame(list(enumerate(contents)), "id int, content binary")
-    return rows.select("id", rows.content.cast("string").alias("json_text"))
+    return rows.selectExpr("id", "string(id) AS chunk_name", "string(content) AS json_text")
 
 
 def test_anything_but_one_array_is_not_whole(spark):

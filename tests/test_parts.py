@@ -19,6 +19,7 @@ values = st.recursive(
     lambda inner: st.lists(inner) | st.dictionaries(texts | st.just("reporting_structure"), inner),
     max_leaves=12,
 )
+KEYS = ["a", "reporting_structure", r"reporting\u005Fstructure"]
 thorough = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
 
@@ -30,7 +31,8 @@ def objects_in(content: bytes, zipped: bool = False, part_bytes: int = 7) -> lis
             value = json.loads(fault or part)
         except ValueError:
             return None
-        found += value.get("reporting_structure", []) if isinstance(value, dict) else []
+        elements = value.get("reporting_structure") if isinstance(value, dict) else None
+        found += elements if isinstance(elements, list) else []
     return [element for element in found if isinstance(element, dict)]
 
 
@@ -92,13 +94,23 @@ def test_memory_does_not_grow_with_the_document(nested):
     assert peak < 10 * 2**20
 
 
-def test_text_after_a_stray_quote_is_not_gathered_without_end(monkeypatch):
-    monkeypatch.setattr(parts, "LONGEST_PART", 1000)
+def test_a_value_too_long_for_a_row_is_an_error_and_not_gathered_without_end(monkeypatch):
+    monkeypatch.setattr(parts, "LONGEST_VALUE", 1000)
     stream = io.BytesIO(b'{"reporting_structure": ["' + b"{}," * 100_000)
-    assert list(unpack(stream, False, 100)) == [(0, True, "broken", None)]
+    with pytest.raises(OverflowError):
+        list(unpack(stream, False, 100))
     assert stream.tell() < 2000
 
 
+@thorough
+@given(st.lists(st.tuples(st.sampled_from(KEYS), values | st.lists(values))), st.integers(5, 400))
+def test_of_repeated_keys_the_first_array_counts_wherever_parts_end(members, part_bytes):
+    content = "{%s}" % ", ".join(f'"{key}" : {json.dumps(value)}' for key, value in members)
+    first = next((value for key, value in members if key != "a" and isinstance(value, list)), [])
+    expected = [element for element in first if isinstance(element, dict)]
+    assert objects_in(content.encode(), part_bytes=part_bytes) == expected
+
+
 def test_a_failing_disk_is_not_mistaken_for_a_broken_document():
     class FailingDisk(io.BytesIO):
         def read(self, size=-1):

@@ -33,6 +33,9 @@ STATED = {
     datasets.plan_type_dataset: datasets.PLAN_TYPE_DATASET_SQL,
     datasets.state_plan_lookup: datasets.STATE_PLAN_RESULT_SQL,
     datasets.stream_state_plan_result: datasets.STATE_PLAN_RESULT_SQL,
+    datasets.refresh_monthly_results: datasets.REFRESHED_RESULT_SIZES_SQL,
+    datasets.stream_state_plan_datasets: datasets.STATE_AND_PLAN_DATASETS_SQL,
+    datasets.stream_dataset_retractions: datasets.CORRECTED_DATASET_SIZES_SQL,
     datasets.plan_file_ids: datasets.PLAN_FILE_IDS_SQL,
     datasets.allowed_amount_plan_files: datasets.ALLOWED_AMOUNT_PLAN_FILES_SQL,
     audits.dropped_object_audit: audits.DROPPED_OBJECT_AUDIT_SQL,

@@ -3,6 +3,7 @@
 import json
 import os
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,35 +15,47 @@ from rateatlas.operators.links import dated, files_with_plans, plan_rows
 from rateatlas.operators.lookup import match_files_to_plans
 from rateatlas.plans import chunks, datasets, lookups, monitors
 from rateatlas.plans.datasets import PROCESSED_AT
-from rateatlas.sources.chunks import stream_chunk_files, write_chunk_files
+from rateatlas.sources.chunks import (
+    announce,
+    find_chunk_files,
+    stream_chunk_files,
+    write_chunk_files,
+)
+from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.tables import read_table, stream_table
+from rateatlas.streaming import corrections, files
 from rateatlas.streaming import datasets as loads
-from rateatlas.streaming import files
 from rateatlas.streaming import monitors as figures
-from rateatlas.streaming.runner import (
-    CONTINUOUSLY,
-    ONE_BATCH,
-    UNTIL_CAUGHT_UP,
-    run_stream,
-    undated_rows,
-)
-from rateatlas.streaming.state import once_per
+from rateatlas.streaming.runner import CONTINUOUSLY, UNTIL_CAUGHT_UP, run_stream
 from tests import brute_force as slow
-from tests.builders import JANUARY, START, add_file, at, chunk, fetch, frame, item, landed, plan
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    START,
+    add_file,
+    at,
+    chunk,
+    fetch,
+    frame,
+    item,
+    landed,
+    plan,
+)
 from tests.support import (
     Crash,
     assert_matches_sql,
     assert_same_rows,
-    crash_after_receipt,
-    crash_before_receipt,
+    crash_on_move,
+    crash_once_written,
     local_path,
+    plain_rows,
     table_rows,
 )
 
 
 def run_with_crash(start, table: str, after_loads: int = 1):
     """Run a stream until it dies while writing to ``table``, then restart it."""
-    crash = crash_before_receipt(table, after_loads)
+    crash = crash_once_written(table, after_loads)
     with crash, pytest.raises(StreamingQueryException, match="Crash"):
         start()
     return start()
@@ -82,15 +95,53 @@ def test_a_file_that_arrives_with_an_old_time_is_still_read(spark, warehouse, tm
     assert warehouse.plan().read().count() == 2
 
 
-def test_both_streams_count_undated_rows(objects, warehouse, odd_dir):
+def test_both_streams_keep_their_count_of_undated_rows(objects, warehouse, odd_dir):
     rows = table_rows(odd_dir, "toc_objects")
     expected = sum(not slow.month_of(row["index_file_name"]) for row in rows)
-    assert undated_rows(loads.stream_index(objects, warehouse, PROCESSED_AT)) == expected
-    assert undated_rows(loads.stream_plans(objects, warehouse)) == expected
+    for _ in range(2):
+        loads.stream_index(objects, warehouse, PROCESSED_AT)
+        loads.stream_plans(objects, warehouse)
+        assert warehouse.index().counts() == warehouse.plan().counts() == {"undated_rows": expected}
+
+
+@pytest.mark.parametrize("dataset", ["index+NY", "plan+PPO"])
+def test_restarted_subsets_equal_the_batch_ones(objects, warehouse, odd_dir, dataset):
+    start = partial(loads.stream_subsets, objects, warehouse, "NY", "PPO", PROCESSED_AT)
+    run_with_crash(start, dataset)
+    index, plan = warehouse.index("NY"), warehouse.plan("PPO")
+    sql = f"SELECT * EXCLUDE index_file_name FROM ({datasets.STATE_INDEX_DATASET_SQL})"
+    assert_matches_sql(index.read().drop("index_file_name"), sql, odd_dir)
+    assert_matches_sql(plan.read(), datasets.PLAN_TYPE_DATASET_SQL, odd_dir)
+    names = (row["index_file_name"] for row in table_rows(odd_dir, "toc_objects"))
+    undated = sum(not slow.month_of(name) for name in names)
+    assert index.counts() == plan.counts() == {"undated_rows": undated}
+
+
+@pytest.mark.parametrize("dataset", ["current_objects", "withdrawn_urls"])
+def test_corrections_survive_a_restart(spark, objects, warehouse, odd_dir, dataset):
+    start = partial(corrections.stream_corrected_datasets, objects, warehouse, START)
+    run_with_crash(start, dataset)
+    sizes = datasets.stream_dataset_retractions(spark, odd_dir, warehouse.root)
+    assert_matches_sql(sizes, datasets.CORRECTED_DATASET_SIZES_SQL, odd_dir)
+
+
+def test_a_url_is_withdrawn_by_a_correction_and_returns_with_the_next(spark, warehouse, tmp_path):
+    def urls_after(url, minute):
+        add_file(tmp_path, "toc_objects", [landed(["1"], [url], minute=minute, object_no=1)])
+        source = stream_table(spark, str(tmp_path), "toc_objects")
+        corrections.stream_corrected_datasets(source, warehouse, START)
+        own, withdrawn = corrections.corrected(warehouse), corrections.withdrawn_urls(warehouse)
+        stored = plain_rows(own.index()), plain_rows(own.plan()), withdrawn.read()
+        return ["".join(sorted(row.network_file_name for row in rows.collect())) for rows in stored]
+
+    assert urls_after("a", minute=1) == ["a", "a", ""]
+    assert urls_after("b", minute=3) == ["b", "b", "a"]
+    assert urls_after("c", minute=2) == ["b", "b", "ac"]
+    assert urls_after("a", minute=4) == ["a", "a", "bc"]
 
 
 def test_the_lookup_also_joins_two_streams(objects, warehouse, odd_dir):
-    urls = once_per(files_with_plans(dated(objects), "plan_id").drop("plans"), INDEX_KEY)
+    urls = files_with_plans(dated(objects), "plan_id").drop("plans").dropDuplicates(INDEX_KEY)
     pairs = match_files_to_plans(urls, plan_rows(objects), "NY", "PPO")
     result = warehouse.result("NY", "PPO")
     run_stream(pairs, "joined", warehouse, UNTIL_CAUGHT_UP, result.append)
@@ -111,12 +162,26 @@ def test_landing_rate_counts_each_object_once(objects, warehouse, odd_dir):
 
 
 def test_a_replayed_batch_changes_no_usage_total(objects, warehouse, odd_dir):
-    with crash_after_receipt("file_usage"), pytest.raises(StreamingQueryException, match="Crash"):
-        figures.stream_usage(objects, warehouse)
-    run_with_crash(partial(figures.stream_usage, objects, warehouse), "file_usage", after_loads=0)
+    upsert = Dataset.upsert
+
+    def upsert_and_die(*arguments):
+        upsert(*arguments)
+        raise Crash
+
+    with mock.patch.object(Dataset, "upsert", upsert_and_die):
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            figures.stream_usage(objects, warehouse)
+    run_with_crash(partial(figures.stream_usage, objects, warehouse), "file_usage")
     assert_matches_sql(figures.file_usage(warehouse).read(), monitors.FILE_USAGE_SQL, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_rate", "stream_usage", "stream_sessions"])
+def test_running_figures_need_no_python_step(objects, warehouse, capsys, name):
+    getattr(figures, name)(objects, warehouse).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_no_alert_repeats(spark, objects, warehouse, odd_dir):
     static = [read_table(spark, odd_dir, name) for name in ("lookup_requests", "stored_index")]
     run_with_crash(partial(files.stream_alerts, objects, *static, warehouse), "alerts")
@@ -125,8 +190,8 @@ def test_no_alert_repeats(spark, objects, warehouse, odd_dir):
 
 def test_completion_remembers_chunks_across_a_restart(spark, warehouse, odd_dir):
     source = stream_table(spark, odd_dir, "landed_chunks", files_per_batch=1)
-    run_with_crash(partial(figures.stream_completion, source, warehouse), "document_progress")
-    complete = figures.complete_documents(warehouse)
+    run_with_crash(partial(figures.stream_completion, source, warehouse), "complete_documents")
+    complete = figures.complete_documents(warehouse).read()
     assert_matches_sql(complete, chunks.STREAM_DOCUMENT_COMPLETION_SQL, odd_dir)
 
 
@@ -134,7 +199,7 @@ def test_a_later_chunk_that_reveals_a_gap_withdraws_the_document(spark, warehous
     def complete_after(*labels):
         add_file(tmp_path, "landed_chunks", [chunk(label) for label in labels])
         figures.stream_completion(stream_table(spark, str(tmp_path), "landed_chunks"), warehouse)
-        return [row.chunks for row in figures.complete_documents(warehouse).collect()]
+        return [row.chunks for row in figures.complete_documents(warehouse).read().collect()]
 
     assert complete_after(10, "leftover") == [2]
     assert complete_after(30) == []
@@ -182,20 +247,21 @@ def test_index_and_plan_run_side_by_side_under_their_names(spark, objects, wareh
     finally:
         for query in running:
             query.stop()
-    assert len(warehouse.index().loads()) == 2
+    assert warehouse.index().count_appends() == 2
     assert_matches_sql(warehouse.plan().read(), datasets.MONTHLY_PLANS_SQL, odd_dir)
 
 
 def test_files_that_land_while_running_are_read_or_set_aside(spark, warehouse):
-    source = stream_chunk_files(spark, warehouse.landing)
+    source = stream_chunk_files(warehouse)
     query = loads.stream_objects(source, warehouse, CONTINUOUSLY)
     try:
-        # The second text is cut short on purpose.
-        writes = [chunk(10, [item(["1"])]), chunk(20, "[{}, {")]
-        write_chunk_files(frame(spark, "landed_chunks", writes), warehouse.landing)
+        # The second and third text are cut short on purpose.
+        writes = [chunk(10, [item(["1"])]), chunk(20, "[{}, {"), chunk(30, "")]
+        write_chunk_files(frame(spark, "landed_chunks", writes), warehouse)
         folder = local_path(warehouse.landing) / "acme" / "01-2025" / "report_objs"
         (folder / ".draft").write_text(json.dumps([item()]))
         (folder / ".draft").rename(folder / "by_another_tool-0.json")
+        announce(find_chunk_files(warehouse, only="*/01-2025"), warehouse)
         query.processAllAvailable()
     finally:
         query.stop()
@@ -206,24 +272,28 @@ def test_files_that_land_while_running_are_read_or_set_aside(spark, warehouse):
     )
     assert_same_rows(
         loads.broken_chunks(warehouse).read().select("chunk_name", "broken_content"),
-        [(f"{JANUARY}-20.json", b"[{}, {")],
+        [(f"{JANUARY}-20.json", b"[{}, {"), (f"{JANUARY}-30.json", b"")],
     )
 
 
 def test_a_load_resumes_where_it_stopped_and_a_new_lookup_catches_up(spark, warehouse):
-    writes = [chunk(10 * n, [item([str(n)], ["x/NY_1", f"host{n}/NY_1"])]) for n in (1, 2, 3)]
-    write_chunk_files(frame(spark, "landed_chunks", writes), warehouse.landing)
-    source = stream_chunk_files(spark, warehouse.landing, files_per_batch=1)
-    load = partial(loads.stream_datasets, source, warehouse, START)
+    load = partial(loads.stream_datasets, stream_chunk_files(warehouse, 1), warehouse, START)
+
+    def land(n):
+        writes = [chunk(10 * n, [item([str(n)], ["x/NY_1", f"host{n}/NY_1"])])]
+        write_chunk_files(frame(spark, "landed_chunks", writes), warehouse)
 
     def sizes():
         return warehouse.index().read().count(), warehouse.plan().read().count()
 
-    load(pace=ONE_BATCH)
+    land(1)
+    load()
     assert sizes() == (2, 2)
-    with crash_before_receipt("index"), pytest.raises(StreamingQueryException):
+    land(2)
+    land(3)
+    with crash_on_move("index", "_added/.*"), pytest.raises(StreamingQueryException):
         load()
-    assert sizes() == (2, 4)
+    assert sizes() == (3, 2)
     load()
     assert sizes() == (4, 6)
     load([("NY", "PPO")])
@@ -234,8 +304,8 @@ def test_a_load_resumes_where_it_stopped_and_a_new_lookup_catches_up(spark, ware
 def test_a_result_stays_right_when_other_jobs_write_between_batches(spark, warehouse):
     def land_and_load(number, *lookups):
         writes = [chunk(10 * number, [item([str(number)], [f"host{number}/NY_1"])])]
-        write_chunk_files(frame(spark, "landed_chunks", writes), warehouse.landing)
-        source = stream_chunk_files(spark, warehouse.landing)
+        write_chunk_files(frame(spark, "landed_chunks", writes), warehouse)
+        source = stream_chunk_files(warehouse)
         loads.stream_datasets(source, warehouse, START, lookups)
 
     land_and_load(1)
@@ -247,7 +317,40 @@ def test_a_result_stays_right_when_other_jobs_write_between_batches(spark, wareh
         table.compact()
     land_and_load(3, ("NY", "PPO"))
     assert result.read().count() == 3 * 3
-    assert result.read_load(result.last_load()).count() == 3 * 3 - 2 * 2
+
+    published = result.path
+    land_and_load(4, ("NY", "PPO"))
+    assert (result.path, plain_rows(result).count()) == (published, 4 * 4)
+    land_and_load(5)
+    land_and_load(6, ("NY", "PPO"))
+    assert plain_rows(result).count() == 6 * 6
+
+
+@pytest.mark.parametrize("dataset", ["index", "plan", "result+NY+PPO"])
+def test_a_result_stays_right_after_a_stop_between_the_datasets(spark, warehouse, dataset):
+    def run(number):
+        fetched = [fetch([item([str(number)], [f"host{number}/NY_1"])])]
+        ingest(frame(spark, "index_documents", fetched), warehouse)
+
+    run(1)
+    with crash_on_move(dataset, "_added/.*"), pytest.raises(StreamingQueryException):
+        run(2)
+    run(3)
+    assert_same_rows(dataset_sizes(warehouse, "NY", "PPO"), [("acme", "01-2025", 3, 3, 3, 9)])
+
+
+def test_a_batch_reads_no_untouched_month_and_ingest_counts_broken_chunks(spark, warehouse):
+    def run(name):
+        fetched = [fetch([item(["1"], ["x/NY_1"])], f"{name}.json")]
+        return ingest(frame(spark, "index_documents", fetched), warehouse)
+
+    run(JANUARY)
+    # Corrupted on purpose: the stored month, so that reading it would fail, and one chunk.
+    for path in local_path(warehouse.root).glob("*/v*/*/reporting_month=01-2025/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    write_chunk_files(frame(spark, "landed_chunks", [chunk(10, "[{", FEBRUARY)]), warehouse)
+    assert run(FEBRUARY) == {"broken_chunk": 1}
+    assert warehouse.result("NY", "PPO").read([("acme", "02-2025")]).count() == 1
 
 
 def test_a_late_mirror_gets_old_plan_rows_even_if_it_brings_none(spark, warehouse, tmp_path):
@@ -266,7 +369,7 @@ def test_ingesting_again_adds_only_what_is_missing(spark, warehouse):
     def run(rows):
         return ingest(frame(spark, "index_documents", rows), warehouse, "CA", "HMO")
 
-    with crash_before_receipt("landing_log"), pytest.raises(Crash):
+    with crash_once_written("landing_log"), pytest.raises(Crash):
         run(first)
     assert run(first) == {"empty": 1}
     assert run(first + more) == {}

@@ -1,50 +1,151 @@
-"""Downloads, played back from canned HTTP answers that are made up for the tests."""
+"""Loading by URL, from files and from canned HTTP answers that are made up for the tests."""
 
-import gzip
 import io
-from http.client import HTTPResponse, IncompleteRead
+from hashlib import sha256
+from http.client import HTTPResponse
+from pathlib import Path
 from unittest import mock
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark import cloudpickle
 
-from rateatlas.sources.parts import unpack
+from rateatlas.jobs.insurers import load_insurers, traced_plans
+from rateatlas.jobs.landing import land_documents, landed_chunks
+from rateatlas.jobs.sync import sync_documents, sync_report, synced, synced_plans, urls_to_retry
+from rateatlas.plans import documents
+from rateatlas.sources.documents import document_urls
 from rateatlas.sources.web import download
-from tests.builders import document, item
+from tests import brute_force as slow
+from tests.builders import JANUARY, START, document, frame, item
+from tests.support import Crash, assert_same_rows, crash_once_written, plain_rows, table_rows
 
 URL = "https://toc.example/2025-01-01_index.json"
 CONTENT = document([item(["1"], ["a"])] * 500)
+# Corrupted on purpose.
+BROKEN = b'{"reporting_structure": ['
 
 
-def answering(body: bytes, announced: int):
-    wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n%s" % (announced, body))
+def answer(body: bytes) -> HTTPResponse:
+    wire = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n%s" % (len(CONTENT), body))
     response = HTTPResponse(mock.Mock(makefile=lambda _: wire))
     response.begin()
-    return mock.patch("urllib.request.urlopen", return_value=response)
+    return response
 
 
-def failing(code: int):
-    return mock.patch("urllib.request.urlopen", side_effect=HTTPError(URL, code, "", None, None))
+def refusal(code: int) -> HTTPError:
+    return HTTPError(URL, code, "", None, None)
 
 
-@pytest.mark.parametrize("zipped", [False, True])
-def test_a_download_is_unpacked_like_a_file(zipped):
-    body = gzip.compress(CONTENT) if zipped else CONTENT
-    as_on_an_executor = cloudpickle.loads(cloudpickle.dumps(download))
-    with answering(body, len(body)), as_on_an_executor(URL) as stream:
-        assert list(unpack(stream, zipped, 9000)) == list(unpack(io.BytesIO(body), zipped, 9000))
+@pytest.fixture
+def download_with(tmp_path):
+    def played_back(*answers):
+        as_on_an_executor = cloudpickle.loads(cloudpickle.dumps(download))
+        with mock.patch("urllib.request.urlopen", side_effect=answers):
+            return as_on_an_executor(URL, str(tmp_path), pauses=[0, 0])
 
+    return played_back
 
-@pytest.mark.parametrize("zipped", [False, True])
-def test_a_lost_connection_is_not_mistaken_for_a_broken_document(zipped):
-    body = gzip.compress(CONTENT) if zipped else CONTENT
-    with answering(body[:-20], len(body)), pytest.raises(IncompleteRead):
-        list(unpack(download(URL), zipped))
 
+def test_a_busy_server_and_a_lost_connection_are_tried_again(download_with):
+    path, digest, failure = download_with(refusal(503), answer(CONTENT[:-20]), answer(CONTENT))
+    assert Path(path).read_bytes() == CONTENT
+    assert (digest, failure) == (sha256(CONTENT).hexdigest(), None)
 
-def test_an_absent_document_is_empty_but_a_busy_server_fails_the_task():
-    with failing(404):
-        assert list(unpack(download(URL), False)) == [(0, True, "empty", None)]
-    with failing(503), pytest.raises(HTTPError):
-        download(URL)
+
+def test_an_absent_document_is_empty(download_with):
+    assert Path(download_with(refusal(404))[0]).read_bytes() == b""
+
+
+@pytest.mark.parametrize("failure", [refusal(403), refusal(500), URLError("no such host")], ids=str)
+def test_a_lasting_failure_is_reported_and_not_raised(download_with, failure):
+    path, digest, reason = download_with(*[failure] * 3)
+    assert path is digest is None and str(failure) in reason
+
+
+@pytest.fixture
+def publish(spark, tmp_path):
+    """Put contents at URLs and fetch those. A list is an object's URLs, and None is no file."""
+
+    def fetched(**contents):
+        for name, content in contents.items():
+            if content is not None:
+                text = document([item(["1"], content)]) if isinstance(content, list) else content
+                (tmp_path / f"{JANUARY}_{name}.json").write_bytes(text)
+        urls = [("acme", f"file:{tmp_path}/{JANUARY}_{name}.json") for name in contents]
+        return document_urls(spark.createDataFrame(urls, ["insurer", "source_url"]), pauses=[])
+
+    return fetched
+
+
+def test_a_failure_stops_no_other_document_and_a_repaired_one_lands(publish, warehouse):
+    rejects = land_documents(publish(one=["a"], two=BROKEN, three=None), warehouse)
+    assert rejects == {"broken": 1, "unreachable": 1}
+    assert landed_chunks(warehouse).count() == 1
+    assert land_documents(publish(one=["a"], two=["b"], three=["c"]), warehouse) == {}
+    assert landed_chunks(warehouse).count() == 3
+
+
+def test_only_the_newest_readable_version_of_a_url_stays(spark, publish, warehouse):
+    insurers = frame(spark, "insurers", [{"insurer": "acme", "is_active": True}])
+
+    def files_after(**contents):
+        load_insurers(publish(**contents), insurers, warehouse, START)
+        return sorted(row.network_file_name for row in traced_plans(warehouse).read().collect())
+
+    assert files_after(one=["old"]) == ["old"]
+    assert files_after(one=["new"]) == files_after(one=BROKEN) == ["new"]
+    assert files_after(one=["old"]) == ["old"]
+    assert files_after(two=["other"]) == ["old", "other"]
+
+
+def test_a_sync_loads_what_changed_and_remembers_what_failed(publish, warehouse):
+    index = synced(warehouse).index()
+
+    def urls_after(**contents):
+        sync_documents(publish(**contents), warehouse, START)
+        urls = sorted(row.url for row in plain_rows(index).collect())
+        assert {row.network_file_name for row in plain_rows(plans).collect()} == set(urls)
+        return "".join(urls), urls_to_retry(warehouse).count()
+
+    plans = synced_plans(warehouse)
+    assert urls_after(one=["a", "s"], two=["b", "s"], three=None) == ("abs", 1)
+    published = index.path, plans.path
+    assert urls_after(one=["a", "s"], two=BROKEN) == ("abs", 2)
+    assert (index.path, plans.path) == published
+    assert urls_after(one=["c"], three=["d"]) == ("bcds", 1)
+
+
+def expected_report(fetches):
+    reports, last_content, last, in_force = {}, {}, {}, {}
+    for row in sorted(fetches, key=lambda row: (row["fetched_at"], row["fetch_id"])):
+        name, items = (row["insurer"], row["source_url"]), slow.read_document(row)[1]
+        if not slow.month_of(slow.document_name(row)):
+            outcome = "undated"
+        elif items is None:
+            outcome = "failed"
+        elif last_content.get(name) == (content := slow.unpacked(row)):
+            outcome = "unchanged"
+        else:
+            outcome, last_content[name] = "changed" if name in in_force else "new", content
+            in_force[name] = row["fetch_id"], len(slow.links_of(items))
+        reports[row["fetch_id"]], last[name] = (*name, outcome), row["fetch_id"]
+    plan_rows, latest = dict(in_force.values()), set(last.values())
+    return [
+        (key, *report, plan_rows.get(key, 0), key in latest and report[-1] == "failed")
+        for key, report in reports.items()
+    ]
+
+
+def test_every_attempt_has_its_outcome(spark, data_dir):
+    expected = expected_report(table_rows(data_dir, "index_documents"))
+    assert_same_rows(documents.sync_document_urls(spark, data_dir), expected)
+
+
+def test_outcomes_do_not_depend_on_how_attempts_are_entered(spark, odd_dir, warehouse):
+    fetches = table_rows(odd_dir, "index_documents")
+    sync_documents(frame(spark, "index_documents", fetches[1::2]), warehouse, START)
+    with crash_once_written("ledger"), pytest.raises(Crash):
+        documents.sync_document_urls(spark, odd_dir, warehouse.root)
+    documents.sync_document_urls(spark, odd_dir, warehouse.root)
+    assert_same_rows(sync_report(warehouse), expected_report(fetches))
