@@ -3,13 +3,15 @@
 This is prefix filtering (Xiao et al., 2008) in built-in functions. With every line's words ordered
 from rare to frequent, two similar lines must share a word among their first few, so only those are
 joined. Filters on length, position and a bitmap of the words (Sandes et al., 2020) discard nearly
-all pairs inside that join, and the rest are verified on the words themselves.
+all pairs inside that join, and the rest are verified on all their words.
 
 Large groups are never paired up. Lines with equal sets of words are reduced to the first of them,
-and crowds of near copies are settled by comparing each with the crowd's first line.
+and crowds of near copies are settled beforehand, by comparing each with a few of the crowd.
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from rateatlas.llm.frames import (
     let,
     stored,
     stored_for_now,
+    total,
     unused_name,
 )
 from rateatlas.llm.texts import SPACE_CLASS, SPACES
@@ -31,23 +34,46 @@ from rateatlas.operators.skew import join_hot, union_all
 THRESHOLD = 0.8
 # Words are counted in so many hash buckets, which bounds the table that every task is given.
 RARITY_BUCKETS = 2**18
+# A token is a word's level of frequency followed by this many bits of its hash.
+HASH_BITS = 56
 # For so many words, a line's prefix gets one more word and has to share one more.
 WORDS_PER_EXTRA_MATCH = 64
-# From this many lines on, those whose prefixes end alike are a crowd.
-CROWD = 16
+# Lines of more words than this would crowd a bitmap of 64 bits, and get a second one.
+WORDS_PER_BITMAP = 32
+# From this many lines on, those with the same token in their prefixes are a crowd.
+CROWD = 256
+BITS = [1 << place for place in range(63)] + [-(1 << 63)]
 
 
-def _words(line: Column) -> Column:
-    for space in SPACES.decode().replace(" ", ""):
-        line = F.replace(line, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(line, " "), "")
+def _lines(texts: DataFrame) -> DataFrame:
+    numbered = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    return numbered.select(F.struct("doc", "number").alias("place"), "line")
+
+
+def _pieces() -> Column:
+    """A line's words, with an empty string wherever white space has no word beside it."""
+    # Splitting at a plain space takes a fraction of the time that a pattern does.
+    unusual = (F.col("line").contains(space) for space in SPACES.decode() if space not in " \n")
+    by_pattern = F.split("line", f"[{SPACE_CLASS}]")
+    return F.when(reduce(or_, unusual), by_pattern).otherwise(F.split("line", " "))
+
+
+def _word_set() -> Column:
+    """The distinct 64-bit hashes of a line's words."""
+    hashes = F.array_distinct(F.transform(_pieces(), lambda piece: F.xxhash64(piece)))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+
+
+def _level(count: Column) -> Column:
+    """A count on a logarithmic scale from 0 to 127."""
+    return (2 * F.log2(count + 1)).cast("byte")
 
 
 def _frequency_table(texts: DataFrame) -> Column:
-    """For each bucket of words, its count in all texts on a logarithmic scale from 0 to 127."""
+    """For each bucket of words, the level of its count in all texts."""
     bucket = F.xxhash64("word").bitwiseAND(RARITY_BUCKETS - 1).alias("id")
-    counts = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(bucket).count()
-    level = (2 * F.log2(F.zeroifnull("count") + 1)).cast("byte").alias("level")
+    counts = _lines(texts).select(F.explode(_pieces()).alias("word")).groupBy(bucket).count()
+    level = _level(F.zeroifnull("count")).alias("level")
     in_order = F.sort_array(F.collect_list(F.struct("id", level)))["level"]
     buckets = texts.sparkSession.range(RARITY_BUCKETS).join(counts, "id", "left")
     # One string makes a far smaller plan than as many numbers, and Spark folds it into an array.
@@ -61,6 +87,10 @@ def _share_of(size: Column, share: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(share.denominator)).cast("int")
 
 
+def _needed_overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:
+    return _share_of(size + other_size, threshold / (1 + threshold))
+
+
 def _extra_matches(size: Column) -> Column:
     return (size / WORDS_PER_EXTRA_MATCH).cast("int")
 
@@ -71,116 +101,130 @@ def _prefix_length(overlap: Fraction) -> Column:
     return F.least(size - _share_of(size, overlap) + 1 + _extra_matches(size), size)
 
 
-def _with_longer(threshold: Fraction) -> Fraction:
-    """The part of its words that a line shares with a similar one that is at least as long."""
-    return 2 * threshold / (1 + threshold)
-
-
 def _describe_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line with a word: its ``place``, and its set's ``digest``, size, bitmap and prefix."""
-    frequencies = _frequency_table(texts)
-
-    def rare_first(word: Column) -> Column:
-        hashed = F.xxhash64(word)
-        level = frequencies[hashed.bitwiseAND(RARITY_BUCKETS - 1).cast("int")]
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+    """Each line with a word: an ``id``, its ``place``, and its set's digest, size and prefix.
 
-    def bitmap(half: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            bit = F.call_function("shiftleft", token.bitwiseXOR(half).bitwiseAND(1), F.hash(token))
-            return bits.bitwiseXOR(bit)
+    Every word flips one of the ``bits``, and half of all words flip that of ``half_bits`` too.
+    """
+    frequencies = _frequency_table(texts)
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def token(word: Column) -> Column:
+        # Spark sorts an array several times faster if it knows that no element is null.
+        level = F.coalesce(frequencies[word.bitwiseAND(RARITY_BUCKETS - 1)].cast("long"), F.lit(0))
+        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - HASH_BITS))
+
+    def bitmap(bits: list[int]) -> Column:
+        table = F.lit(bits).cast("array<long>")
+        return F.aggregate(
+            "tokens",
+            F.lit(0).cast("long"),
+            lambda flipped, token: flipped.bitwiseXOR(table[token.bitwiseAND(len(bits) - 1)]),
+        )
 
-    tokens = F.sort_array(F.array_distinct(F.transform(_words(F.col("line")), rare_first)))
     return (
-        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select(F.struct("doc", "number").alias("place"), tokens.alias("tokens"))
+        _lines(texts)
+        .select("place", F.sort_array(F.transform(_word_set(), token)).alias("tokens"))
         # The explode keeps the filter below from computing the tokens a second time.
         .withColumn("tokens", F.explode(F.array("tokens")))
         .withColumn("size", F.size("tokens"))
         .where("size > 0")
         .select(
+            F.monotonically_increasing_id().alias("id"),
             "place",
             F.xxhash64("tokens").alias("digest"),
             "size",
-            bitmap(0).alias("odd_bits"),
-            bitmap(1).alias("even_bits"),
+            bitmap(BITS).alias("bits"),
+            F.when(F.col("size") > WORDS_PER_BITMAP, bitmap(BITS + [0] * 64)).alias("half_bits"),
             F.slice("tokens", 1, _prefix_length(threshold)).alias("prefix"),
         )
     )
 
 
-def _with_first(lines: DataFrame, key: list[str], fewest: int) -> DataFrame:
-    """Add the place of the ``first`` line with the same key, if ``fewest`` lines have that key."""
-    groups = lines.groupBy(*key).agg(F.count("*").alias("n"), F.min("place").alias("first"))
-    firsts = stored(groups.where(F.col("n") >= fewest).drop("n"))
-    return lines.join(broadcast_if_few(firsts), key, "left")
-
-
 def _with_line_numbers(docs: DataFrame, places: DataFrame, name: str, how: str) -> DataFrame:
-    """Add the numbers of a document's lines among the stored ``places`` as the column ``name``."""
-    key = unused_name(docs, "doc")
-    numbers = places.groupBy(F.col("place.doc").alias(key)).agg(
-        F.sort_array(F.collect_set("place.number")).alias(name)
-    )
-    if places.count() <= BROADCAST_ROWS:
-        numbers = F.broadcast(numbers)
-    return docs.join(numbers, doc_key() == F.col(key), how).drop(key)
+    """Add the numbers of a document's lines among the ``places`` as the column ``name``."""
+    key, numbers = unused_name(docs, "doc"), F.sort_array(F.collect_set("place.number"))
+    listed = stored(places.groupBy(F.col("place.doc").alias(key)).agg(numbers.alias(name)))
+    # Some twenty numbers take as much room as the rest of a row.
+    if total(listed, 1 + F.size(name) / 20) <= BROADCAST_ROWS:
+        listed = F.broadcast(listed)
+    return docs.join(listed, doc_key() == F.col(key), how).drop(key)
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``place`` of each of the pairs whose line is similar to the earlier line at ``first``."""
-    pairs = stored(pairs.select("place", "first"))
+    pairs = stored(pairs)
     places = pairs.select(F.explode(F.array("place", "first")).alias("place"))
-    lines = (
+    sets = (
         _with_line_numbers(texts, places, "numbers", "inner")
         .select("doc", "numbers", F.split("text", "\n").alias("lines"))
         .withColumn("number", F.explode("numbers"))
         .select(F.struct("doc", "number").alias("place"), F.get("lines", "number").alias("line"))
+        .dropDuplicates(["place"])
+        .select("place", _word_set().alias("words"))
     )
-    with stored_for_now(lines) as lines:
-        both = join_hot(pairs.join(lines, "place"), lines.toDF("first", "other"), ["first"])
-        words = _words(F.col("line")), _words(F.col("other"))
-        shared, union = F.size(F.array_intersect(*words)), F.size(F.array_union(*words))
-        return stored(both.where(shared >= _share_of(union, threshold)).select("place").distinct())
+    with stored_for_now(sets) as sets:
+        both = pairs.join(sets, "place").join(sets.toDF("first", "others"), "first")
+        needed = _needed_overlap(F.size("words"), F.size("others"), threshold)
+        is_similar = F.size(F.array_intersect("words", "others")) >= needed
+        return stored(both.where(is_similar).select("place").distinct())
 
 
 def _postings(lines: DataFrame, overlap: Fraction) -> DataFrame:
     tokens = F.posexplode(F.slice("prefix", 1, _prefix_length(overlap))).alias("position", "token")
-    return lines.select("digest", "size", "odd_bits", "even_bits", tokens)
+    return lines.select("id", "place", "size", "bits", "half_bits", tokens)
+
+
+def _bitmaps_fit(threshold: Fraction) -> Column:
+    """Whether lines ``x`` and ``y`` differ in no more bits than similar lines do in words."""
+    whole, half = (F.col(f"x.{of}").bitwiseXOR(F.col(f"y.{of}")) for of in ("bits", "half_bits"))
+    half, sizes = F.coalesce(half, F.lit(0)), (F.col("x.size"), F.col("y.size"))
+    differing = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+    return differing <= sum(sizes) - 2 * _needed_overlap(*sizes, threshold)
 
 
 def _candidates(shorter: DataFrame, longer: DataFrame, threshold: Fraction) -> DataFrame:
-    """The digests of a line ``x`` and a line ``y``, at least as long, that may be similar."""
-    x = _postings(shorter, _with_longer(threshold)).alias("x")
-    y = _postings(longer, threshold).alias("y")
+    """The ids of a line ``x`` and a line ``y``, at least as long, that may be similar."""
+    # The shorter of two similar lines shares a larger part of its words, so it needs fewer.
+    x = _postings(shorter, 2 * threshold / (1 + threshold)).withColumn("token", F.hash("token"))
+    y = _postings(longer, threshold).withColumn("token", F.hash("token"))
     x_size, y_size = F.col("x.size"), F.col("y.size")
-    needed, extra = _share_of(x_size + y_size, threshold / (1 + threshold)), _extra_matches(x_size)
-    odd, even = (
-        F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}")))
-        for bits in ("odd_bits", "even_bits")
-    )
-    in_order = (x_size < y_size) | (x_size == y_size) & (F.col("x.digest") < F.col("y.digest"))
-    length_fits = x_size >= needed
+    needed, extra = _needed_overlap(x_size, y_size, threshold), _extra_matches(x_size)
     words_left = F.least(x_size - F.col("x.position"), y_size - F.col("y.position"))
-    position_fits = words_left + extra >= needed
-    bitmap_fits = odd + even <= x_size + y_size - 2 * needed
-    same_token = F.col("x.token") == F.col("y.token")
+    filters = [
+        F.col("x.token") == F.col("y.token"),
+        (x_size < y_size) | (x_size == y_size) & (F.col("x.id") < F.col("y.id")),
+        x_size.cast("long") * threshold.denominator >= y_size.cast("long") * threshold.numerator,
+        words_left + extra >= needed,
+        _bitmaps_fit(threshold),
+    ]
     return (
-        x.join(y, same_token & in_order & length_fits & position_fits & bitmap_fits)
-        .groupBy(F.col("x.digest").alias("x"), F.col("y.digest").alias("y"))
+        x.alias("x")
+        .join(y.alias("y"), filters)
+        .groupBy(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
         .agg((F.count("*") >= F.min(F.least(extra + 1, needed))).alias("enough"))
         .where("enough")
     )
 
 
 def _settled_in_crowds(texts: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``place`` of each line that is similar to the first line of its crowd."""
-    lengths = _prefix_length(threshold), _prefix_length(_with_longer(threshold))
-    ends = F.xxhash64(*(F.element_at("prefix", length) for length in lengths)).alias("ends")
-    crowds = _with_first(lines.select("place", ends), ["ends"], CROWD)
-    return _verified(texts, crowds.where("place > first"), threshold)
+    """The ``place`` of each line that is similar to an earlier hub of one of its crowds.
+
+    A crowd's hubs are its first line, and the one with the fewest rarer words of its own.
+    """
+    is_frequent = F.shiftright("token", HASH_BITS) >= _level(F.lit(CROWD))
+    postings = _postings(lines, threshold).where(is_frequent)
+    crowds = stored(postings.groupBy("token").count().where(F.col("count") >= CROWD))
+    with stored_for_now(postings.join(broadcast_if_few(crowds), "token", "left_semi")) as members:
+        hub = F.struct("place", "size", "bits", "half_bits")
+        plainest = F.min_by(hub, F.struct("position", "size", "place"))
+        hubs = members.groupBy("token").agg(F.array_distinct(F.array(F.min(hub), plainest)))
+        hubs = hubs.toDF("token", "hubs").select("token", F.explode("hubs").alias("x"))
+        pairs = (
+            join_hot(members.select("token", hub.alias("y")), hubs, ["token"])
+            .where((F.col("x.place") < F.col("y.place")) & _bitmaps_fit(threshold))
+            .select("y.place", F.col("x.place").alias("first"))
+        )
+        return _verified(texts, pairs.distinct(), threshold)
 
 
 def _candidate_places(lines: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
@@ -190,24 +234,30 @@ def _candidate_places(lines: DataFrame, settled: DataFrame, threshold: Fraction)
     """
     settled = broadcast_if_few(settled)
     gone = stored(lines.join(settled, "place", "semi"))
-    others = lines.join(settled, "place", "anti")
-    sides = (others, others), (others, gone), (gone, others)
+    others = lines.join(broadcast_if_few(gone.select("id")), "id", "anti")
+    sides = (lines, others), (others, gone)
     pairs = stored(union_all([_candidates(*side, threshold) for side in sides]))
     for side in "xy":
-        pairs = pairs.join(lines.select("digest", "place").toDF(side, f"at_{side}"), side)
+        pairs = pairs.join(lines.select("id", "place").toDF(side, f"at_{side}"), side)
     both = "at_x", "at_y"
-    return pairs.select(F.greatest(*both).alias("place"), F.least(*both).alias("first"))
+    ordered = pairs.select(F.greatest(*both).alias("place"), F.least(*both).alias("first"))
+    return ordered.join(settled, "place", "anti")
 
 
 def _repeated_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``place`` of every line that is similar to an earlier one."""
-    texts, is_later = keyed(docs), F.coalesce(F.col("place") > F.col("first"), F.lit(False))
-    with stored_for_now(_describe_lines(texts, threshold)) as described:
-        lines = _with_first(described, ["digest", "odd_bits", "even_bits"], 2)
-        distinct = lines.where(~is_later).drop("first")
+    texts, same_set = keyed(docs), ["digest", "bits"]
+    first = F.min(F.struct("place", "id")).alias("first")
+    with stored_for_now(_describe_lines(texts, threshold)) as lines:
+        sets = lines.groupBy(*same_set).agg(F.count("*").alias("n"), first)
+        firsts = broadcast_if_few(stored(sets.where("n > 1").drop("n")))
+        lines = lines.join(firsts, same_set, "left")
+        # A repeated row has the first line's place under another id, and so is in neither.
+        copies = lines.where("place > first.place").select("place")
+        distinct = lines.where("first is null or id = first.id").drop("first")
         settled = _settled_in_crowds(texts, distinct, threshold)
         similar = _verified(texts, _candidate_places(distinct, settled, threshold), threshold)
-        return stored(union_all([lines.where(is_later).select("place"), settled, similar]))
+        return stored(union_all([copies, settled, similar]))
 
 
 def _without_lines(numbers: Column) -> Column:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.llm.arrays import Ragged, changes, merge_spans, mix, runs
-from rateatlas.llm.frames import map_columns, shuffle_partitions, total
+from rateatlas.llm.frames import map_columns, total
 from rateatlas.llm.texts import bytes_of, in_slices, text_slices
+from rateatlas.runtime import shuffle_partitions
 
 # The keys of this much text are compared with each other before they are shuffled.
 DEALING_BYTES = 2**24

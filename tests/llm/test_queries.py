@@ -1,16 +1,18 @@
-"""The ready-made queries on the sample documents, with odd rows added, against brute force."""
+"""The queries on the sample documents, with odd rows added, against brute force and SQL."""
 
 import zlib
 from collections import Counter, defaultdict
 from math import log10
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rateatlas.llm import queries
+from rateatlas.llm import queries, sql
 from tests.llm import brute_force as brute
 from tests.llm.corpora import by_id, tangled_texts
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,14 @@ def docs(rows):
     return [(row["doc_id"], row["text"]) for row in rows]
 
 
+def assert_matches_sql(result, statement, tables):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{tables}/documents.parquet'")
+        expected = connection.sql(statement).to_arrow_table()
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
+
+
 def is_held_out(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds == 2
 
@@ -45,6 +55,7 @@ def length_of(spans):
 
 def test_suffix_array_dedup(spark, tables, docs):
     result = queries.suffix_array_dedup(spark, tables)
+    assert_matches_sql(result, sql.BYTES_WITHOUT_REPEATS_SQL, tables)
     assert by_id(result, "n_bytes", "n_removed", "n_spans", "kept_sha256") == {
         doc_id: (len(kept) + length_of(spans), length_of(spans), len(spans), brute.digest(kept))
         for doc_id, (spans, kept) in brute.without_repeated_bytes(docs, 100).items()
@@ -61,6 +72,7 @@ def test_line_dedup(spark, tables, docs):
 
 def test_substring_dedup(spark, tables, docs):
     result = queries.substring_dedup(spark, tables)
+    assert_matches_sql(result, sql.WORDS_WITHOUT_REPEATS_SQL, tables)
     assert by_id(result, "n_words", "n_removed", "kept_sha256") == {
         doc_id: (len(brute.words(kept)) + length_of(spans), length_of(spans), brute.digest(kept))
         for doc_id, (spans, kept) in brute.without_repeated_passages(docs, 35).items()
@@ -145,4 +157,5 @@ def test_quality_rules(spark, tables, docs, sample_dir):
 
 def test_ngram_jaccard_join(spark, tables, docs):
     result = queries.ngram_jaccard_join(spark, tables)
+    assert_matches_sql(result, sql.SHINGLE_CLASSES_SQL, tables)
     assert by_id(result, "n_shingles", "component_id") == brute.similarity_classes(docs, 3, 0.9)
