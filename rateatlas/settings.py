@@ -5,7 +5,7 @@ that they are given.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,9 +69,9 @@ def configured(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Defaults for the streams started in the block, which keep a copy of the settings."""
-    filled = _fill_in(spark, STREAM_STATE | DEFAULTS | _for_one_machine(spark))
+def filled_in(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, the settings hold wherever the session has no value of its own."""
+    filled = _fill_in(spark, settings)
     try:
         yield
     finally:
@@ -79,6 +79,11 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Defaults for the streams started in the block, which keep a copy of the settings."""
+    return filled_in(spark, STREAM_STATE | DEFAULTS | _for_one_machine(spark))
+
+
 def allow_repeated_json_keys(spark: SparkSession) -> None:
     """JSON may repeat a key. Only a setting of the session makes Spark's parser accept that."""
     _fill_in(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
