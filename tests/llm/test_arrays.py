@@ -79,7 +79,7 @@ def near_copies():
     return [edited(text, n, n % 8 * len(text) // 300) for text in originals for n in range(30)]
 
 
-@pytest.mark.parametrize("threshold", map(Fraction, ["0.3", "0.8", "0.9", "1"]))
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (3, 8, 9, 10)])
 def test_neither_keys_nor_tree_lose_a_similar_pair(near_copies, threshold):
     sets = shingle_sets(column(near_copies), 3)
     keys, points = part_keys(sets, threshold), count_vectors(sets)
