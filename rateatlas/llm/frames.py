@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from rateatlas.llm.arrays import changes
 from rateatlas.operators.skew import join_hot
 from rateatlas.runtime import scratch_folder, scratch_path
+from rateatlas.settings import filled_in
 from rateatlas.tasks import map_partitions
 
 # A document is identified by its id and the hash of its text, and documents are ordered by both.
@@ -26,7 +27,7 @@ LAST_ID = 2**63 - 1
 # Up to this many rows of a few numbers each are broadcast, which is some 50 MB in memory.
 BROADCAST_ROWS = 500_000
 
-DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def doc_key() -> Column:
@@ -67,12 +68,9 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     job needs the local disk of its largest step and not that of all its steps.
     """
     spark = rows.sparkSession
-    path, before = path or scratch_path(spark, "step"), spark.conf.get(DROP_SHUFFLE_FILES)
-    spark.conf.set(DROP_SHUFFLE_FILES, "true")
-    try:
+    path = path or scratch_path(spark, "step")
+    with filled_in(spark, DROP_SHUFFLE_FILES):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
