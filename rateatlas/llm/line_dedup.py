@@ -29,7 +29,7 @@ from rateatlas.llm.frames import (
     unused_name,
 )
 from rateatlas.llm.texts import SPACE_CLASS, SPACES
-from rateatlas.operators.skew import join_hot, union_all
+from rateatlas.operators.skew import join_hot
 
 THRESHOLD = 0.8
 # Words are counted in so many hash buckets, which bounds the table that every task is given.
@@ -169,52 +169,41 @@ def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFr
         return stored(both.where(is_similar).select("place").distinct())
 
 
+def _as_shorter(threshold: Fraction) -> Fraction:
+    """The part of its words that the shorter of two similar lines shares with the other."""
+    return 2 * threshold / (1 + threshold)
+
+
 def _postings(lines: DataFrame, overlap: Fraction) -> DataFrame:
     tokens = F.posexplode(F.slice("prefix", 1, _prefix_length(overlap))).alias("position", "token")
-    return lines.select("id", "place", "size", "bits", "half_bits", tokens)
+    return lines.select("*", tokens).drop("prefix", "digest")
 
 
 def _bitmaps_fit(threshold: Fraction) -> Column:
     """Whether lines ``x`` and ``y`` differ in no more bits than similar lines do in words."""
     whole, half = (F.col(f"x.{of}").bitwiseXOR(F.col(f"y.{of}")) for of in ("bits", "half_bits"))
-    half, sizes = F.coalesce(half, F.lit(0)), (F.col("x.size"), F.col("y.size"))
-    differing = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
-    return differing <= sum(sizes) - 2 * _needed_overlap(*sizes, threshold)
+    half, most = F.coalesce(half, F.lit(0)), (1 - threshold) / (1 + threshold)
+    # Doubles hold these whole numbers exactly, and spare every pair the checks for overflow.
+    differing = F.bit_count(half).cast("double") + F.bit_count(whole.bitwiseXOR(half))
+    words = F.col("x.size").cast("double") + F.col("y.size")
+    return differing * most.denominator <= words * most.numerator
 
 
-def _candidates(shorter: DataFrame, longer: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ids of a line ``x`` and a line ``y``, at least as long, that may be similar."""
-    # The shorter of two similar lines shares a larger part of its words, so it needs fewer.
-    x = _postings(shorter, 2 * threshold / (1 + threshold)).withColumn("token", F.hash("token"))
-    y = _postings(longer, threshold).withColumn("token", F.hash("token"))
-    x_size, y_size = F.col("x.size"), F.col("y.size")
-    needed, extra = _needed_overlap(x_size, y_size, threshold), _extra_matches(x_size)
-    words_left = F.least(x_size - F.col("x.position"), y_size - F.col("y.position"))
-    filters = [
-        F.col("x.token") == F.col("y.token"),
-        (x_size < y_size) | (x_size == y_size) & (F.col("x.id") < F.col("y.id")),
-        x_size.cast("long") * threshold.denominator >= y_size.cast("long") * threshold.numerator,
-        words_left + extra >= needed,
-        _bitmaps_fit(threshold),
-    ]
-    return (
-        x.alias("x")
-        .join(y.alias("y"), filters)
-        .groupBy(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
-        .agg((F.count("*") >= F.min(F.least(extra + 1, needed))).alias("enough"))
-        .where("enough")
-    )
+def _crowds(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``token`` under which the join would find a ``count`` of ``CROWD`` lines or more."""
+    is_frequent = F.shiftright("token", HASH_BITS) >= _level(F.lit(CROWD))
+    counts = _postings(lines, _as_shorter(threshold)).where(is_frequent).groupBy("token").count()
+    return broadcast_if_few(stored(counts.where(F.col("count") >= CROWD)))
 
 
-def _settled_in_crowds(texts: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _settled_in_crowds(
+    texts: DataFrame, lines: DataFrame, crowds: DataFrame, threshold: Fraction
+) -> DataFrame:
     """The ``place`` of each line that is similar to an earlier hub of one of its crowds.
 
     A crowd's hubs are its first line, and the one with the fewest rarer words of its own.
     """
-    is_frequent = F.shiftright("token", HASH_BITS) >= _level(F.lit(CROWD))
-    postings = _postings(lines, threshold).where(is_frequent)
-    crowds = stored(postings.groupBy("token").count().where(F.col("count") >= CROWD))
-    with stored_for_now(postings.join(broadcast_if_few(crowds), "token", "left_semi")) as members:
+    with stored_for_now(_postings(lines, threshold).join(crowds, "token", "left_semi")) as members:
         hub = F.struct("place", "size", "bits", "half_bits")
         plainest = F.min_by(hub, F.struct("position", "size", "place"))
         hubs = members.groupBy("token").agg(F.array_distinct(F.array(F.min(hub), plainest)))
@@ -227,21 +216,51 @@ def _settled_in_crowds(texts: DataFrame, lines: DataFrame, threshold: Fraction)
         return _verified(texts, pairs.distinct(), threshold)
 
 
-def _candidate_places(lines: DataFrame, settled: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``place`` and the earlier ``first`` of pairs of lines that may be similar.
+def _candidates(lines: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ids of a line ``x`` and a line ``y``, at least as long, that may be similar.
 
-    Two ``settled`` lines both go anyway, so they are the one combination that is not joined.
+    Two ``settled`` lines both go anyway. Those of a crowd are listed under a key of their own,
+    which only lines that are not settled look up, so that they never meet each other.
     """
-    settled = broadcast_if_few(settled)
-    gone = stored(lines.join(settled, "place", "semi"))
-    others = lines.join(broadcast_if_few(gone.select("id")), "id", "anti")
-    sides = (lines, others), (others, gone)
-    pairs = stored(union_all([_candidates(*side, threshold) for side in sides]))
+    in_crowd, settled = F.col("count").isNotNull(), F.col("settled")
+    x, y = (
+        _postings(lines, overlap).join(crowds, "token", "left")
+        for overlap in (_as_shorter(threshold), threshold)
+    )
+    wanted = F.when(in_crowd & ~settled, F.lit([False, True])).otherwise(F.lit([False]))
+    x = x.withColumn("key", F.hash("token", in_crowd & settled))
+    y = y.withColumn("apart", F.explode(wanted)).withColumn("key", F.hash("token", "apart"))
+    x_size, y_size = F.col("x.size"), F.col("y.size")
+    needed, extra = _needed_overlap(x_size, y_size, threshold), _extra_matches(x_size)
+    words_left = F.least(x_size - F.col("x.position"), y_size - F.col("y.position"))
+    filters = [
+        F.col("x.key") == F.col("y.key"),
+        _bitmaps_fit(threshold),
+        (x_size < y_size) | (x_size == y_size) & (F.col("x.id") < F.col("y.id")),
+        x_size.cast("long") * threshold.denominator >= y_size.cast("long") * threshold.numerator,
+        words_left + extra >= needed,
+        ~(F.col("x.settled") & F.col("y.settled")),
+    ]
+    return (
+        y.alias("y")
+        .join(x.alias("x"), filters)
+        .groupBy(F.col("x.id").alias("x"), F.col("y.id").alias("y"))
+        .agg((F.count("*") >= F.min(F.least(extra + 1, needed))).alias("enough"))
+        .where("enough")
+    )
+
+
+def _similar_to_earlier(texts: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``place`` of each of the lines, all of different sets, that resembles an earlier one."""
+    crowds = _crowds(lines, threshold)
+    settled = _settled_in_crowds(texts, lines, crowds, threshold)
+    marks = broadcast_if_few(settled).withColumn("settled", F.lit(True))
+    pairs = stored(_candidates(lines.join(marks, "place", "left").fillna(False), crowds, threshold))
     for side in "xy":
         pairs = pairs.join(lines.select("id", "place").toDF(side, f"at_{side}"), side)
     both = "at_x", "at_y"
     ordered = pairs.select(F.greatest(*both).alias("place"), F.least(*both).alias("first"))
-    return ordered.join(settled, "place", "anti")
+    return settled.union(_verified(texts, ordered.join(marks, "place", "anti"), threshold))
 
 
 def _repeated_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -255,9 +274,7 @@ def _repeated_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
         # A repeated row has the first line's place under another id, and so is in neither.
         copies = lines.where("place > first.place").select("place")
         distinct = lines.where("first is null or id = first.id").drop("first")
-        settled = _settled_in_crowds(texts, distinct, threshold)
-        similar = _verified(texts, _candidate_places(distinct, settled, threshold), threshold)
-        return stored(union_all([copies, settled, similar]))
+        return stored(copies.union(_similar_to_earlier(texts, distinct, threshold)))
 
 
 def _without_lines(numbers: Column) -> Column:
