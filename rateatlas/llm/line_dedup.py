@@ -9,8 +9,10 @@ Large groups are never paired up. Lines with equal sets of words are reduced to
 and crowds of near copies are settled beforehand, by comparing each with a few of the crowd.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
+from math import log2
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -32,14 +34,14 @@ from rateatlas.llm.texts import SPACE_CLASS, SPACES
 from rateatlas.operators.skew import join_hot
 
 THRESHOLD = 0.8
-# Words are counted in so many hash buckets, which bounds the table that every task is given.
-RARITY_BUCKETS = 2**18
+# Words are counted by so many bits of their hashes, which bounds the table that every task gets.
+BUCKET_BITS = 18
 # A token is a word's level of frequency followed by this many bits of its hash.
 HASH_BITS = 56
 # For so many words, a line's prefix gets one more word and has to share one more.
 WORDS_PER_EXTRA_MATCH = 64
 # Lines of more words than this would crowd a bitmap of 64 bits, and get a second one.
-WORDS_PER_BITMAP = 32
+WORDS_PER_BITMAP = 48
 # From this many lines on, those with the same token in their prefixes are a crowd.
 CROWD = 256
 BITS = [1 << place for place in range(63)] + [-(1 << 63)]
@@ -58,10 +60,11 @@ def _pieces() -> Column:
     return F.when(reduce(or_, unusual), by_pattern).otherwise(F.split("line", " "))
 
 
-def _word_set() -> Column:
-    """The distinct 64-bit hashes of a line's words."""
-    hashes = F.array_distinct(F.transform(_pieces(), lambda piece: F.xxhash64(piece)))
-    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+def _word_set(token: Callable[[Column], Column] = lambda word: word) -> Column:
+    """The distinct tokens of a line's words, each made from the word's 64-bit hash."""
+    tokens = F.transform(F.transform(_pieces(), lambda piece: F.xxhash64(piece)), token)
+    # Spark compiles only what comes after the last lambda.
+    return F.array_remove(F.array_distinct(tokens), token(F.xxhash64(F.lit(""))))
 
 
 def _level(count: Column) -> Column:
@@ -69,13 +72,17 @@ def _level(count: Column) -> Column:
     return (2 * F.log2(count + 1)).cast("byte")
 
 
+def _bucket(word: Column) -> Column:
+    return F.shiftrightunsigned(word, 64 - BUCKET_BITS)
+
+
 def _frequency_table(texts: DataFrame) -> Column:
     """For each bucket of words, the level of its count in all texts."""
-    bucket = F.xxhash64("word").bitwiseAND(RARITY_BUCKETS - 1).alias("id")
+    bucket = _bucket(F.xxhash64("word")).alias("id")
     counts = _lines(texts).select(F.explode(_pieces()).alias("word")).groupBy(bucket).count()
     level = _level(F.zeroifnull("count")).alias("level")
     in_order = F.sort_array(F.collect_list(F.struct("id", level)))["level"]
-    buckets = texts.sparkSession.range(RARITY_BUCKETS).join(counts, "id", "left")
+    buckets = texts.sparkSession.range(2**BUCKET_BITS).join(counts, "id", "left")
     # One string makes a far smaller plan than as many numbers, and Spark folds it into an array.
     listed = buckets.agg(F.concat_ws(",", in_order.cast("array<string>"))).first()[0]
     return F.split(F.lit(listed), ",").cast("array<byte>")
@@ -110,20 +117,22 @@ def _describe_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
     def token(word: Column) -> Column:
         # Spark sorts an array several times faster if it knows that no element is null.
-        level = F.coalesce(frequencies[word.bitwiseAND(RARITY_BUCKETS - 1)].cast("long"), F.lit(0))
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - HASH_BITS))
+        level = F.coalesce(frequencies[_bucket(word)].cast("long"), F.lit(0))
+        return F.shiftleft(level, HASH_BITS) + F.shiftrightunsigned(word, 64 - HASH_BITS)
 
     def bitmap(bits: list[int]) -> Column:
-        table = F.lit(bits).cast("array<long>")
+        # Within a lambda a shift is cheaper than a mask, so the bits are repeated for each level.
+        table = F.flatten(F.array_repeat(F.lit(bits).cast("array<long>"), 2 ** (63 - HASH_BITS)))
+        unused = HASH_BITS - int(log2(len(bits)))
         return F.aggregate(
             "tokens",
             F.lit(0).cast("long"),
-            lambda flipped, token: flipped.bitwiseXOR(table[token.bitwiseAND(len(bits) - 1)]),
+            lambda flipped, token: flipped.bitwiseXOR(table[F.shiftright(token, unused)]),
         )
 
     return (
         _lines(texts)
-        .select("place", F.sort_array(F.transform(_word_set(), token)).alias("tokens"))
+        .select("place", F.sort_array(_word_set(token)).alias("tokens"))
         # The explode keeps the filter below from computing the tokens a second time.
         .withColumn("tokens", F.explode(F.array("tokens")))
         .withColumn("size", F.size("tokens"))
@@ -133,7 +142,7 @@ def _describe_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
             "place",
             F.xxhash64("tokens").alias("digest"),
             "size",
-            bitmap(BITS).alias("bits"),
+            bitmap(BITS + BITS).alias("bits"),
             F.when(F.col("size") > WORDS_PER_BITMAP, bitmap(BITS + [0] * 64)).alias("half_bits"),
             F.slice("tokens", 1, _prefix_length(threshold)).alias("prefix"),
         )
