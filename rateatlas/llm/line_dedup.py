@@ -15,7 +15,7 @@ from functools import reduce
 from math import log2
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateatlas.llm.frames import (
@@ -210,15 +210,20 @@ def _settled_in_crowds(
 ) -> DataFrame:
     """The ``place`` of each line that is similar to an earlier hub of one of its crowds.
 
-    A crowd's hubs are its first line, and the one with the fewest rarer words of its own.
+    Its hubs are the crowd's first line, the first of its own size, and the line with the fewest
+    rarer words. So a stray line with the same token does not keep near copies from being settled.
     """
-    with stored_for_now(_postings(lines, threshold).join(crowds, "token", "left_semi")) as members:
-        hub = F.struct("place", "size", "bits", "half_bits")
-        plainest = F.min_by(hub, F.struct("position", "size", "place"))
-        hubs = members.groupBy("token").agg(F.array_distinct(F.array(F.min(hub), plainest)))
-        hubs = hubs.toDF("token", "hubs").select("token", F.explode("hubs").alias("x"))
+    line, crowd = F.struct("place", "size", "bits", "half_bits"), Window.partitionBy("token")
+    postings = _postings(lines, threshold).select("token", "size", "position", line.alias("y"))
+    with stored_for_now(postings.join(crowds, "token", "left_semi")) as members:
+        by_size = members.groupBy("token", "size").agg(
+            F.min("y").alias("first"), F.min(F.struct("position", "size", "y")).alias("plainest")
+        )
+        three = F.array(F.min("first").over(crowd), "first", F.min("plainest").over(crowd)["y"])
+        hubs = by_size.select("token", "size", F.array_distinct(three).alias("hubs"))
         pairs = (
-            join_hot(members.select("token", hub.alias("y")), hubs, ["token"])
+            join_hot(members, hubs, ["token", "size"])
+            .withColumn("x", F.explode("hubs"))
             .where((F.col("x.place") < F.col("y.place")) & _bitmaps_fit(threshold))
             .select("y.place", F.col("x.place").alias("first"))
         )

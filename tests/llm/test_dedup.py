@@ -73,6 +73,21 @@ def test_similar_lines_are_those_of_brute_force(spark, monkeypatch, threshold, c
     assert by_id(found, "removed_lines", "text") == brute.without_similar_lines(docs, threshold)
 
 
+def test_a_crowd_of_lines_is_not_paired_up_though_stray_lines_come_first(spark, monkeypatch):
+    verified, counted = line_dedup._verified, []
+
+    def count_and_verify(texts, pairs, threshold):
+        counted.append(pairs.count())
+        return verified(texts, pairs, threshold)
+
+    monkeypatch.setattr(line_dedup, "_verified", count_and_verify)
+    footer = [f"word{n}" for n in range(20)]
+    lines = footer + [" ".join([*footer, f"visitor{n}"]) for n in range(1_000)]
+    kept = drop_similar_lines(frame(spark, list(enumerate(lines))))
+    assert_same_rows(kept, enumerate(lines[: len(footer) + 1]))
+    assert sum(counted) < 3 * len(lines)
+
+
 def test_similar_lines_of_tied_rows(spark):
     at_threshold = (3, f"a b c d\n\n{OTHER}\na b c d e\na b c")
     kept = drop_similar_lines(frame(spark, [*TIED, at_threshold]))
