@@ -81,25 +81,23 @@ def contracted_components(
     return expanded.select(*group, "node", F.coalesce("component", "hub").alias("component"))
 
 
-def _contracted(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """Each ``node`` with a ``hub`` that its whole component shares. The edges are read twice."""
-    # Merging into the smallest neighbour ends a star at once, and merging by lot shortens a chain.
-    lots = {end: F.xxhash64(F.lit(depth), end) if depth % 2 else F.lit(0) for end in ENDS}
-    hubs, between_hubs = _merge_neighbours(edges, [], lots)
-    between_hubs = materialize(between_hubs)
-    if between_hubs.isEmpty():
-        return hubs
-    of_hubs = _contracted(between_hubs, depth + 1).toDF("hub", "upper")
-    expanded = join_hot(hubs, of_hubs, ["hub"], "left")
-    return expanded.select("node", F.coalesce("upper", "hub").alias("hub"))
-
-
-def smallest_reachable(edges: DataFrame) -> DataFrame:
+def smallest_reachable(edges: DataFrame, depth: int = 0) -> DataFrame:
     """Each ``node`` of one graph of any size, with the smallest node of its ``component``.
 
     The edges ``source``-``target`` are read twice, and contracted by joins until none is left.
     """
-    hubs = materialize(_contracted(edges))
+    # Merging into the smallest neighbour ends a star at once, and merging by lot shortens a chain.
+    by_lot = depth % 2
+    lots = {end: F.xxhash64(F.lit(depth), end) if by_lot else F.lit(0) for end in ENDS}
+    hubs, between_hubs = _merge_neighbours(edges, [], lots)
+    between_hubs = materialize(between_hubs)
+    if not between_hubs.isEmpty():
+        of_hubs = smallest_reachable(between_hubs, depth + 1).toDF("hub", "upper")
+        expanded = join_hot(hubs, of_hubs, ["hub"], "left")
+        hubs = expanded.select("node", F.coalesce("upper", "hub").alias("hub"))
+    if not by_lot:
+        return hubs.withColumnRenamed("hub", "component")
+    hubs = materialize(hubs)
     smallest = hubs.groupBy("hub").agg(F.min("node").alias("component"))
     return join_hot(hubs, smallest, ["hub"]).drop("hub")
 
