@@ -83,17 +83,18 @@ def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _by_document(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     key = unused_name(docs, "doc")
-    keys = broadcast_if_few(stored(listed.select(F.col("doc").alias(key)).distinct()))
+    keys = listed.select(F.col("doc").alias(key))
+    keys = F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys.distinct()
     return docs.join(keys, doc_key() == F.col(key), how)
 
 
 def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is among the ``doc`` values of ``listed``."""
+    """The rows of ``docs`` whose key is a ``doc`` of the stored rows ``listed``."""
     return _by_document(docs, listed, "left_semi")
 
 
 def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not among the ``doc`` values of ``listed``."""
+    """The rows of ``docs`` whose key is no ``doc`` of the stored rows ``listed``."""
     return _by_document(docs, listed, "left_anti")
 
 

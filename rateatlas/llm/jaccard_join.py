@@ -104,7 +104,11 @@ def _shingled(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
             yield batch["doc"], shingle_sets(bytes_of(batch["text"]), width).to_binary()
 
     wanted = only_documents(texts, members).select("doc", "text")
-    return map_columns(wanted, pack_shingles, f"{DOC}, shingles binary").dropDuplicates(["doc"])
+    return map_columns(wanted, pack_shingles, f"{DOC}, shingles binary")
+
+
+def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return members.join(sets.dropDuplicates(["doc"]), "doc")
 
 
 def _tile_count(counted: Column) -> Column:
@@ -122,7 +126,7 @@ def _each_tile(members: DataFrame, sets: DataFrame) -> GroupedData:
     tilings = F.sequence(F.lit(1), F.least("n_tiles", F.lit(2)))
     both = {"indexed": F.lit(True), "probes": F.lit(True), "component": F.col("doc")}
     return (
-        members.join(sets, "doc")
+        _with_shingles(members, sets)
         .withColumn("tiling", F.explode(tilings))
         .withColumns(both | {"tile": _tile("n_tiles", "tiling")})
         .groupBy("block", "tiling", "tile")
@@ -132,7 +136,7 @@ def _each_tile(members: DataFrame, sets: DataFrame) -> GroupedData:
 def _tiles_with_probes(members: DataFrame, sets: DataFrame) -> GroupedData:
     """Every tile of a block with every tile of those of its members that are ``probing``."""
     probing = members.groupBy("block").agg(_tile_count(F.col("probing")).alias("n_probe_tiles"))
-    rows = join_hot(members, probing.where("n_probe_tiles > 0"), ["block"]).join(sets, "doc")
+    rows = _with_shingles(join_hot(members, probing.where("n_probe_tiles > 0"), ["block"]), sets)
     probes, turn = F.col("probes"), F.col("turn")
     roles = F.array_distinct(F.array(F.lit(False), "probing"))
     n_turns = F.when(probes, F.col("n_tiles")).otherwise(F.col("n_probe_tiles"))
@@ -172,6 +176,15 @@ def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
+def _in_divided_blocks(members: DataFrame) -> DataFrame:
+    """The members of blocks with several components, ``probing`` if outside the largest."""
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    sizes = members.groupBy("block", "component").count()
+    blocks = sizes.groupBy("block").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
+    outside = F.col("component") != F.col("largest")
+    return join_hot(members, blocks, ["block"]).withColumn("probing", outside).drop("largest")
+
+
 def _classes(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The rows of ``copies_of``, each with the first document of its class as ``component``."""
     copies = copies_of(texts)
@@ -179,16 +192,11 @@ def _classes(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     with stored_for_now(_shingled(texts, members, width)) as sets:
         within_tiles = _merged(_each_tile(members, sets), threshold)
         classes = _relabelled(copies.withColumn("component", F.col("first")), within_tiles)
-        split = members.where("n_tiles > 1")
-        if split.isEmpty():
+        split = members.where("n_tiles > 1").withColumn("component", F.col("doc"))
+        undecided = stored(_in_divided_blocks(_relabelled(split, within_tiles)))
+        if undecided.isEmpty():
             return classes
-
-        split = stored(_relabelled(split.withColumn("component", F.col("doc")), within_tiles))
-        largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-        leading = split.groupBy("block", "component").count().groupBy("block").agg(largest)
-        outside = F.col("component") != F.col("largest")
-        split = stored(join_hot(split, leading, ["block"]).withColumn("probing", outside))
-        return _relabelled(classes, _merged(_tiles_with_probes(split, sets), threshold))
+        return _relabelled(classes, _merged(_tiles_with_probes(undecided, sets), threshold))
 
 
 def similarity_classes(
