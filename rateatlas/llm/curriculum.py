@@ -3,6 +3,7 @@
 A source's schedule gives its weight at evenly spaced moments from the start of training to its
 end, with straight lines between. The area under it decides how many words the source supplies.
 The area up to a moment is the demand so far, so the inverse tells when each document is due.
+The sources are then merged into one order by those moments.
 """
 
 from math import ceil, inf
@@ -103,6 +104,16 @@ def _placed(sized: DataFrame, schedule: Column, budget: float, max_epochs: float
     return join_hot(queued, sources, ["source"]).withColumn("positions", positions)
 
 
+def _merged(placed: DataFrame) -> DataFrame:
+    """Per ``lot`` that is used, the ``steps`` and ``offsets`` of its uses among those of all."""
+    uses = placed.select("lot", "size", F.explode("positions").alias("position"))
+    merged = _with_totals_before(uses, ["position", "lot"], step=F.lit(1), offset=F.col("size"))
+    return merged.groupBy("lot").agg(
+        F.sort_array(F.collect_list("step")).alias("steps"),
+        F.sort_array(F.collect_list("offset")).alias("offsets"),
+    )
+
+
 def _sizing(seed: int) -> list[Column]:
     size = F.zeroifnull(F.regexp_count("text", F.lit(f"[^{SPACE_CLASS}]+"))).cast("long")
     # The row number only parts rows that repeat id and text, so it cannot change a rerun's result.
@@ -127,12 +138,21 @@ def plan_curriculum(
     from 0 to 1. A source's documents are drawn whole, in an order fixed by ``seed``, for as long as
     their middle is within the target. So a source misses it by at most half a document.
 
+    The uses of all sources form one training order, by position. For each use, ``steps`` has its
+    place in that order, from 0, and ``offsets`` the number of words that come before it.
+
     A null source is a source of its own, ranked last. A null or empty text has size 0 and is never
     taken. Repeated rows count as separate documents.
     """
-    placed = _placed(stored(docs.select("doc_id", *_sizing(seed))), schedule, budget, max_epochs)
+    sized = stored(docs.select("doc_id", *_sizing(seed)))
     taken = (F.col("size") * F.size("positions")).alias("taken")
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken, "positions")
+    placed = stored(
+        _placed(sized, schedule, budget, max_epochs).select(
+            "lot", "doc_id", "source", "size", "source_size", "target", taken, "positions"
+        )
+    )
+    lists = {name: F.coalesce(name, F.array()) for name in ("steps", "offsets")}
+    return placed.join(_merged(placed), "lot", "left").withColumns(lists).drop("lot")
 
 
 def in_training_order(

@@ -143,7 +143,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum of ``mix_schedule`` takes from each document, and when."""
     plan = plan_curriculum(read_documents(spark, data_dir), mix_schedule(), MIX_BUDGET, MIX_EPOCHS)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    uses = "positions", "steps", "offsets"
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", *uses)
 
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

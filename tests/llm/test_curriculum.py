@@ -56,3 +56,17 @@ def test_null_empty_repeated_and_very_long_rows(spark):
 def test_a_source_without_a_schedule_is_refused(spark):
     with pytest.raises(SparkRuntimeException, match="schedule needs"):
         plan_curriculum(frame(spark, [(1, "a", "new")], SOURCED), schedules(old=[1, 1]))
+
+
+def test_the_plan_merges_all_sources_into_the_training_order(spark):
+    rows = [(n, "word " * (n % 7), ["rising", "falling"][n % 2]) for n in range(200)]
+    mix = frame(spark, rows, SOURCED), schedules(rising=[1, 5], falling=[2, 0]), 1.3, 2
+    plan = plan_curriculum(*mix).collect()
+    planned = [(*use, row.doc_id) for row in plan for use in zip(row.steps, row.offsets)]
+
+    expected, words = [], 0
+    for step, row in enumerate(in_training_order(*mix).collect()):
+        expected.append((step, words, row.doc_id))
+        words += len(row.text.split())
+    assert sorted(planned) == expected
+    assert len(plan) == 200 and {len(row.steps) for row in plan} == {0, 1, 2}
