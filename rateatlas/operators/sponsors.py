@@ -9,7 +9,7 @@ An employer may change its id, but a plan has only one at a time. So a name ties
 if one insurer reports the same plan name under two ids in the same month: it is a namesake's too.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateatlas.functions.months import reporting_month
@@ -19,8 +19,8 @@ from rateatlas.functions.text import words
 from rateatlas.operators.graph import smallest_reachable
 from rateatlas.operators.links import PLAN_ROW_FIELDS, unnest
 from rateatlas.operators.networks import DISTINCTIVE_NAME_IDS
-from rateatlas.operators.skew import join_hot
-from rateatlas.runtime import materialize
+from rateatlas.operators.skew import ROWS_PER_TASK, join_hot
+from rateatlas.runtime import materialize, tasks_for
 
 # An employer's nine digits, or the issuer and state with which a HIOS id starts.
 SPONSOR_ID = r"\A(?:(?!0{9})\d{9}\z|\d{5}[A-Z]{2})"
@@ -32,6 +32,11 @@ VARYING_SHARE = 0.4
 SHORTEST_MISTYPED_NAME = 8
 
 
+def _tasks_to_explode(rows: DataFrame, length: Column) -> int:
+    """The tasks needed once each of the stored ``rows`` has become ``length`` rows."""
+    return tasks_for(rows.sparkSession, rows.agg(F.sum(length)).first()[0] or 0, ROWS_PER_TASK)
+
+
 def _product_words(plans: DataFrame) -> DataFrame:
     """The words that come and go among the plan names of one sponsor."""
     sponsor = ["own_id", "first_word"]
@@ -41,23 +46,38 @@ def _product_words(plans: DataFrame) -> DataFrame:
         .distinct()
     )
     several = names.groupBy(*sponsor).agg(F.count("*").alias("names")).where("names > 1")
-    uses = names.withColumn("word", F.explode(F.array_distinct("words"))).groupBy(*sponsor, "word")
     varying = F.count_if(F.col("count") < F.col("names"))
     is_product = (varying >= VARYING_SPONSORS) & (varying >= VARYING_SHARE * F.count("*"))
-    return join_hot(uses.count(), several, sponsor).groupBy("word").agg(is_product.alias("varies"))
+    return materialize(
+        join_hot(names, several, sponsor)
+        .select(*sponsor, "names", F.explode(F.array_distinct("words")).alias("word"))
+        .repartition(_tasks_to_explode(plans, F.array_size("words")), *sponsor, "word")
+        .groupBy(*sponsor, "word", "names")
+        .count()
+        .groupBy("word")
+        .agg(is_product.alias("varies"))
+        .where("varies")
+    )
 
 
 def _stated_names(plans: DataFrame) -> DataFrame:
-    """Per list of ``words``, the ``stated`` sponsor: all before the first product word."""
-    word = F.col("word")
-    placed = plans.select("words").distinct().select("*", F.posexplode("words").alias("at", "word"))
-    is_product = F.col("varies") | word.isin([kind.lower() for kind in PLAN_TYPES])
-    end = F.min(F.when(is_product, F.col("at")))
-    stated = F.slice("words", 1, F.coalesce(end, F.array_size("words")))
-    return (
+    """Per list of ``words``, the ``stated`` sponsor: all before the first product word.
+
+    A word travels with the number of its list, which is far shorter than the list.
+    """
+    lists = plans.select("words").distinct()
+    lists = materialize(lists.withColumn("list_no", F.monotonically_increasing_id()))
+    placed = lists.select("list_no", F.posexplode("words").alias("at", "word"))
+    is_product = F.col("varies") | F.col("word").isin([kind.lower() for kind in PLAN_TYPES])
+    ends = (
         join_hot(placed, _product_words(plans), ["word"], "left")
-        .groupBy("words")
-        .agg(F.nullif(F.array_join(stated, " "), F.lit("")).alias("stated"))
+        .where(is_product)
+        .groupBy("list_no")
+        .agg(F.min("at").alias("end"))
+    )
+    stated = F.slice("words", 1, F.coalesce("end", F.array_size("words")))
+    return lists.join(ends, "list_no", "left").select(
+        "words", F.nullif(F.array_join(stated, " "), F.lit("")).alias("stated")
     )
 
 
@@ -75,18 +95,25 @@ def _usual_spellings(plans: DataFrame, shortest: int, most_ids: int) -> DataFram
     that does may be a different sponsor, and is left to its id. Each spelling meets only the best
     one under each of its keys, so no pairs are formed.
     """
-    spellings = (
+    spellings = materialize(
         plans.where(F.col("stated").isNotNull())
         .groupBy("stated")
         .agg(F.count("*").alias("uses"), F.count_distinct("own_id").alias("ids"))
-        .withColumn("key", F.explode(_typo_keys(F.replace("stated", F.lit(" ")), shortest)))
     )
-    best = spellings.groupBy("key").agg(F.max(F.struct("uses", "stated", "ids")).alias("best"))
+    own, keys = F.struct("uses", "stated", "ids"), _typo_keys(F.col("letters"), shortest)
+    outdone = (
+        spellings.withColumn("letters", F.replace("stated", F.lit(" ")))
+        .select(*spellings.columns, F.explode(keys).alias("key"))
+        .repartition(_tasks_to_explode(spellings, F.length("stated") + 1), "key")
+        .withColumn("best", F.max(own).over(Window.partitionBy("key")))
+        .where(F.col("best.stated") != F.col("stated"))
+        .groupBy("stated")
+        .agg(F.max("best").alias("best"))
+    )
     own_name = F.when(F.col("ids") > 0, F.col("stated")).otherwise(F.col("best.stated"))
     return (
-        join_hot(spellings, best, ["key"])
-        .groupBy("stated", "ids")
-        .agg(F.max("best").alias("best"))
+        spellings.join(outdone, "stated", "left")
+        .withColumn("best", F.coalesce("best", own))
         .where(F.col("best.ids") <= most_ids)
         .select("stated", own_name.alias("own_name"))
     )

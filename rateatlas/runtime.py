@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from functools import cache
+from math import ceil
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks keep to ``rows_per_task`` and leave no core idle.
+
+    Spark sizes tasks by compressed bytes, which say little about rows that repeat long values or
+    are about to be multiplied. It leaves a stated number of tasks as it is.
+    """
+    return max(ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to a new folder, by default in shared scratch space, and read them back.
 

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateatlas.operators import sponsors
 from rateatlas.operators.index import index_rows
+from rateatlas.operators.reports import publication_totals
 from rateatlas.operators.skew import first_per_key, join_hot, number_within
 from rateatlas.plans import audits, catalogs, datasets, documents, lookups, networks, reports
 from rateatlas.sources.tables import read_objects
-from tests.builders import START
+from tests.builders import FEBRUARY, START, landed, objects_frame
 from tests.support import assert_same_rows
 
 
@@ -100,3 +102,13 @@ def test_queries_read_only_the_leaves_they_need_and_stay_in_the_jvm(spark, sampl
     scanned = " ".join(re.findall("ReadSchema: .*", plan))
     assert scanned and not re.search("description|plan_market_type|payload", scanned)
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
+
+
+def test_more_sponsor_names_are_searched_for_typos_by_more_tasks(spark):
+    def tasks(names: int) -> int:
+        name = F.repeat(F.md5(F.col("id").cast("string")), 100).alias("stated")
+        plans = spark.range(names).select(name, F.col("id").alias("own_id"))
+        plan = plan_of(sponsors._usual_spellings(plans, 8, 5))
+        return int(re.search(r"hashpartitioning\(key#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    assert tasks(20_000) >= 128 and tasks(40_000) >= 256
