@@ -2,7 +2,7 @@
 
 Files are chosen greedily, by the most plans not yet covered, and then those that later choices
 made superfluous are dropped. A month of checked size does both in one task. A larger one makes
-the very same greedy choices, many at a time, across the cluster.
+the very same greedy choices, many at a time, across the cluster, until the rest fits in a task.
 """
 
 import heapq
@@ -13,7 +13,8 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateatlas.operators.links import plan_urls
+from rateatlas.functions.objects import computed_once
+from rateatlas.operators.links import id_and_url_sets, unnest
 from rateatlas.operators.skew import (
     ROWS_PER_TASK,
     join_hot,
@@ -21,7 +22,7 @@ from rateatlas.operators.skew import (
     split_by_size,
     union_all,
 )
-from rateatlas.runtime import cached, materialize
+from rateatlas.runtime import materialize
 from rateatlas.schemas import INSURER_MONTH
 from rateatlas.tasks import solve_groups
 
@@ -58,6 +59,10 @@ def _choose_among_best(plan_ids: list[str], urls: list[str], totals: list[int])
     return ((url,) for _, url in certain)
 
 
+def _choose_rest(plan_ids: list[str], urls: list[str]) -> Iterator[tuple[str]]:
+    return ((url,) for _, url in _greedy(_plans_by_url(plan_ids, urls)))
+
+
 def _choose(plan_ids: list[str], urls: list[str]) -> Iterator[tuple[str, int]]:
     plans_of = _plans_by_url(plan_ids, urls)
     chosen = [url for _, url in _greedy(plans_of)]
@@ -113,13 +118,14 @@ def _next_choices(uncovered: DataFrame, rows_per_task: int) -> DataFrame:
 
 
 def _greedy_choice(pairs: DataFrame, rows_per_task: int) -> DataFrame:
-    """The pairs stay as they are stored. Only the list of chosen files is written anew."""
-    chosen = pairs.select(*FILE).limit(0)
-    while True:
-        with cached(_uncovered(pairs, chosen)) as uncovered:
-            if uncovered.isEmpty():
-                return chosen
-            chosen = materialize(chosen.union(_next_choices(uncovered, rows_per_task)))
+    """Each pass reads only the pairs that the last one left uncovered."""
+    chosen = []
+    while pairs is not None:
+        certain = materialize(_next_choices(pairs, rows_per_task))
+        few, pairs = split_by_size(_uncovered(pairs, certain), INSURER_MONTH, rows_per_task)
+        rest = solve_groups(few, INSURER_MONTH, _choose_rest, ["plan_id", "url"], "url string")
+        chosen += [certain, rest]
+    return materialize(union_all(chosen))
 
 
 def _needed_files(pairs: DataFrame, rows_per_task: int) -> DataFrame:
@@ -139,9 +145,36 @@ def _needed_files(pairs: DataFrame, rows_per_task: int) -> DataFrame:
         pairs = join_hot(rest, dropped, FILE, "left_anti")
 
 
+def _contending_pairs(objects: DataFrame) -> DataFrame:
+    """The distinct pairs of a ``plan_id`` and a ``url``, without files that greedy cannot take.
+
+    Files that are listed with the same lists of plans always tie, so only the smallest URL can
+    win. They are recognised by a 128-bit digest, before plans and files are multiplied out.
+    """
+    halves = "high", "low"
+    digest = F.struct(*(F.xxhash64(F.lit(half), "plan_ids").alias(half) for half in halves))
+    sets = id_and_url_sets(objects).withColumn("digest", computed_once(digest))
+    listed = unnest(sets, F.explode("urls").alias("url"))
+    sums = (F.sum(F.col("digest")[half].cast("decimal(20, 0)")).alias(half) for half in halves)
+    firsts = (
+        listed.groupBy(*FILE)
+        .agg(*sums)
+        .groupBy(*halves, *INSURER_MONTH)
+        .agg(F.min("url").alias("url"))
+    )
+    # URLs begin alike, so a join sorts them far sooner by a hash in front.
+    hashed = {"hash": F.xxhash64(*FILE)}
+    return (
+        listed.withColumns(hashed)
+        .join(firsts.withColumns(hashed), [*hashed, *FILE], "left_semi")
+        .select(*INSURER_MONTH, F.explode("plan_ids").alias("plan_id"), "url")
+        .distinct()
+    )
+
+
 def download_cover(objects: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The chosen files, each with the number of plan ids that it holds."""
-    small, large = split_by_size(plan_urls(objects), INSURER_MONTH, rows_per_task)
+    small, large = split_by_size(_contending_pairs(objects), INSURER_MONTH, rows_per_task)
     cover = _choose_per_task(small)
     if large is None:
         return cover

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from rateatlas.operators.cover import download_cover
 from rateatlas.operators.networks import network_components, similar_sets
 from rateatlas.operators.states import states_from_neighbours
 from rateatlas.plans import networks
+from rateatlas.runtime import materialize
 from tests import brute_force as slow
 from tests.builders import FEBRUARY, landed, objects_frame, states_frame
 from tests.support import assert_same_rows, table_rows
@@ -146,3 +148,10 @@ def test_no_similar_pair_is_missed(spark, threshold):
     rows = [landed([plan_id], urls) for plan_id, urls in named.items()]
     found = similar_sets(objects_frame(spark, rows), threshold)
     assert_same_rows(found.drop("insurer", "reporting_month"), expected)
+
+
+def test_files_that_always_come_together_do_not_make_a_month_too_large_for_a_task(spark):
+    rows = [landed(map(str, range(n, n + 30)), [f"{n}-{k}" for k in range(50)]) for n in (0, 20)]
+    with mock.patch("rateatlas.operators.cover._next_choices", side_effect=AssertionError):
+        cover = download_cover(objects_frame(spark, rows + rows), rows_per_task=100)
+    assert_same_rows(cover.select("url", "plan_ids"), [("0-0", 30), ("20-0", 30)])
