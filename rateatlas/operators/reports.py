@@ -59,6 +59,34 @@ def linked_values(objects: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_values(objects: DataFrame) -> DataFrame:
+    """Numbers of ``files`` and ``plan_ids`` that add up to the distinct ones at every grain.
+
+    Values with the same insurer-months are counted first, so no URL is repeated for each grain.
+    """
+    alike = (
+        linked_values(objects)
+        .distinct()
+        .groupBy(F.xxhash64("value"), "value", "is_file")
+        .agg(F.sort_array(F.collect_list(F.struct(*INSURER_MONTH))).alias("places"))
+        .groupBy("places")
+        .agg(F.count_if("is_file").alias("files"), F.count_if(~F.col("is_file")).alias("plan_ids"))
+    )
+
+    def cell(grain: str, insurer: Column | None = None, month: Column | None = None) -> Column:
+        values = (F.lit(value).cast("string") for value in (grain, insurer, month))
+        return F.struct(*map(Column.alias, values, ["grain", *INSURER_MONTH]))
+
+    insurers, months = (F.array_distinct(f"places.{name}") for name in INSURER_MONTH)
+    cells = F.concat(
+        F.transform("places", lambda at: cell("insurer_month", at.insurer, at.reporting_month)),
+        F.transform(insurers, lambda insurer: cell("insurer", insurer)),
+        F.transform(months, lambda month: cell("month", month=month)),
+        F.array(cell("all")),
+    )
+    return alike.select(F.inline(cells), "files", "plan_ids")
+
+
 def publication_totals(objects: DataFrame) -> DataFrame:
     """Documents, objects, links, distinct files and plan ids, with subtotals and a total."""
     counts = (
@@ -67,19 +95,10 @@ def publication_totals(objects: DataFrame) -> DataFrame:
         .groupBy(*DOCUMENT)
         .agg(F.lit(1).alias("documents"), F.count("*").alias("objects"), total("links"))
     )
-    # With a value's insurer-months in one task, the coarser grains need no shuffle of their own.
-    together = linked_values(objects).distinct().repartition("value")
-    values = at_every_grain(together).distinct()
     return (
-        with_overall_row(union_all([at_every_grain(dated(counts)), values]))
+        with_overall_row(union_all([at_every_grain(dated(counts)), _distinct_values(objects)]))
         .groupBy("grain", *INSURER_MONTH)
-        .agg(
-            total("documents"),
-            total("objects"),
-            total("links"),
-            F.count_if("is_file").alias("files"),
-            F.count_if(~F.col("is_file")).alias("plan_ids"),
-        )
+        .agg(*map(total, ["documents", "objects", "links", "files", "plan_ids"]))
         .withColumn("links_per_file", F.try_divide("links", "files"))
     )
 

@@ -112,3 +112,14 @@ def test_more_sponsor_names_are_searched_for_typos_by_more_tasks(spark):
         return int(re.search(r"hashpartitioning\(key#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
 
     assert tasks(20_000) >= 128 and tasks(40_000) >= 256
+
+
+def test_the_rollup_counts_values_before_it_repeats_them_for_each_grain(spark):
+    rows = [landed(["1"], ["a", "b"]), landed(["1", "a"], ["a"], FEBRUARY)]
+    rows += [landed(["2"], ["a", "c"], insurer="other")]
+    totals = publication_totals(objects_frame(spark, rows))
+    assert not re.search(r"Keys .*grain#.*value#", plan_of(totals))
+    assert_same_rows(
+        totals.where("grain != 'insurer_month'").select("grain", "files", "plan_ids"),
+        [("insurer", 2, 2), ("insurer", 2, 1), ("month", 3, 2), ("month", 1, 2), ("all", 3, 3)],
+    )
