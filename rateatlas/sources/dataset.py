@@ -12,19 +12,24 @@ but the folder.
 import json
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rateatlas.runtime import cached
+from rateatlas.runtime import cached, tasks_for
 from rateatlas.sources.files import link_folders
 from rateatlas.sources.hadoop import Folder
 
 # How Spark writes partition values into folder names: the empty one, and what it escapes.
 EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+# The writer sorts all rows of a task, so lists are dealt out by the rows that they unpack to.
+UNPACKED_ROWS_PER_TASK = 2_000_000
+# For that they are cut into pieces of at most this length.
+PIECE_LENGTH = 16
 
 Partition = tuple[str, ...]
 
@@ -37,6 +42,13 @@ def _lists(schema: StructType) -> set[str]:
     return {field.name for field in schema if isinstance(field.dataType, ArrayType)}
 
 
+def _in_pieces(rows: DataFrame, name: str) -> DataFrame:
+    """One row for each piece of the list ``name``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size(name), F.lit(1)), F.lit(PIECE_LENGTH))
+    pieces = F.transform(starts, lambda start: F.slice(name, start, PIECE_LENGTH))
+    return rows.withColumn(name, F.explode(F.when(F.array_size(name) > 0, pieces)))
+
+
 def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*order) if order else rows
 
@@ -119,7 +131,7 @@ class Dataset:
     def stage(self, rows: DataFrame, load: str) -> None:
         """Write ``rows`` aside for ``add``, unless this load was written before."""
         if not self.has(load):
-            self._home.move(self._draft(self._clustered(rows)), f"_staged/{load}")
+            self._home.move(self._draft(self._dealt(rows, self._clustered)), f"_staged/{load}")
 
     def staged(self, load: str) -> DataFrame:
         """The rows of a load that is staged. They can be read until it is added."""
@@ -144,7 +156,7 @@ class Dataset:
 
         The files of other partitions are taken over as they are.
         """
-        old, draft = self._home.last("v*"), self._draft(self._by_partition(rows))
+        old, draft = self._home.last("v*"), self._draft(self._dealt(rows, self._by_partition))
         if old and partitions is not None:
             pattern = "/".join([old, *(f"{name}=*" for name in self.partition_by)])
             replaced = {self._folder_of(old, partition) for partition in partitions}
@@ -202,12 +214,31 @@ class Dataset:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        if not self.cluster_by:
-            return self._by_partition(rows)
+        return self._in_ranges(rows) if self.cluster_by else self._by_partition(rows)
+
+    def _in_ranges(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         # The source task breaks ties, so a dominant key fills several neighbouring files.
         spread = rows.select(*self.schema.names, F.spark_partition_id().alias("source_task"))
         order = *self.partition_by, *self.cluster_by, "source_task"
-        return spread.repartitionByRange(*order).drop("source_task")
+        if tasks is None:
+            return spread.repartitionByRange(*order).drop("source_task")
+        content = F.xxhash64(*self.schema.names)
+        return spread.repartitionByRange(tasks, *order, content).drop("source_task")
+
+    def _dealt(self, rows: DataFrame, by_bytes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``by_bytes(rows)``, unless that could leave a task with too many rows to unpack."""
+        rows = pieces = rows.select(*self.schema.names)
+        if not (packed := _lists(rows.schema) - _lists(self.schema)):
+            return by_bytes(rows)
+        sizes = [F.array_size(name).cast("bigint") for name in packed]
+        cuts = [F.ceil(size / PIECE_LENGTH) for size in sizes]
+        unpacked, count = rows.agg(F.sum(prod(sizes)), F.sum(prod(cuts))).first()
+        if (unpacked or 0) <= UNPACKED_ROWS_PER_TASK:
+            return by_bytes(rows)
+        for name in packed:
+            pieces = _in_pieces(pieces, name)
+        at_most = count * PIECE_LENGTH ** len(packed)
+        return self._in_ranges(pieces, tasks_for(self.spark, at_most, UNPACKED_ROWS_PER_TASK))
 
     def _draft(self, rows: DataFrame) -> str:
         order, draft = self.partition_by + self.cluster_by, f"_drafts/{uuid.uuid4().hex}"
