@@ -30,3 +30,8 @@ def test_a_refresh_appends_plans_in_shares(spark, wide_dir, warehouse):
     [month] = datasets.refresh_monthly_results(spark, wide_dir, warehouse.root).collect()
     assert month.rows_after == PLANS * FILES
     assert_written_in_shares(warehouse.plan())
+
+
+def test_a_lookup_rebuilds_plans_in_shares(spark, wide_dir, warehouse):
+    assert datasets.state_plan_lookup(spark, wide_dir, warehouse.root).count() == PLANS * FILES
+    assert_written_in_shares(warehouse.plan())
