@@ -34,6 +34,7 @@ EMPTY, WRONG_COMPRESSION, BROKEN = "empty", "wrong_compression", "broken"
 UNREACHABLE = "unreachable"
 GZIP_MAGIC = b"\x1f\x8b"
 PART_BYTES = 4 * 2**20
+READ_BYTES = 64 * 2**10
 # The most that a value of a Spark row can hold.
 LONGEST_VALUE = 2**31 - 2**10
 PART_COLUMNS = "part_no bigint, is_only_part boolean, fault string, content binary"
@@ -113,6 +114,19 @@ def _first_bytes(stream: BinaryIO, count: int) -> bytes:
     return start
 
 
+def _read(stream: BinaryIO, count: int) -> bytes:
+    """The next ``count`` bytes, or all that are left.
+
+    A read reserves as much as it asks for. Asking every small document for a whole part would
+    fragment the heap, and the process would grow with the number of documents.
+    """
+    blocks = []
+    while count and (block := stream.read(min(count, READ_BYTES))):
+        blocks.append(block)
+        count -= len(block)
+    return b"".join(blocks)
+
+
 def unpack(stream: BinaryIO, zipped: bool, part_bytes: int = PART_BYTES) -> Iterator[tuple]:
     """The rows of ``PART_COLUMNS`` for one document. A fault may show only in the last."""
     start = _first_bytes(stream, len(GZIP_MAGIC))
@@ -122,9 +136,9 @@ def unpack(stream: BinaryIO, zipped: bool, part_bytes: int = PART_BYTES) -> Iter
     content = gzip.GzipFile(fileobj=stream, mode="rb") if zipped else stream
     part_no = 0
     try:
-        rest = content.read(part_bytes)
+        rest = _read(content, part_bytes)
         # Within a long object the reads grow, so that it is not scanned anew for each block.
-        while block := content.read(max(part_bytes, min(len(rest) // 2, LONGEST_VALUE // 8))):
+        while block := _read(content, max(part_bytes, min(len(rest) // 2, LONGEST_VALUE // 8))):
             part, rest = _split(rest)
             rest += block
             if len(rest) > LONGEST_VALUE:

@@ -5,6 +5,7 @@ import io
 import json
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -120,3 +121,12 @@ def test_a_failing_disk_is_not_mistaken_for_a_broken_document():
 
     with pytest.raises(OSError, match="connection lost"):
         list(unpack(FailingDisk(document([item()])), False))
+
+
+def test_a_small_document_does_not_reserve_the_memory_of_a_whole_part():
+    content = gzip.compress(document([item()]))
+    tracemalloc.start()
+    list(unpack(io.BytesIO(content), True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < parts.PART_BYTES / 8
