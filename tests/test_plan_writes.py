@@ -35,3 +35,8 @@ def test_a_refresh_appends_plans_in_shares(spark, wide_dir, warehouse):
 def test_a_lookup_rebuilds_plans_in_shares(spark, wide_dir, warehouse):
     assert datasets.state_plan_lookup(spark, wide_dir, warehouse.root).count() == PLANS * FILES
     assert_written_in_shares(warehouse.plan())
+
+
+def test_a_stream_appends_plans_in_shares(spark, wide_dir, warehouse):
+    datasets.stream_monthly_plans(spark, wide_dir, warehouse.root)
+    assert_written_in_shares(warehouse.plan())
