@@ -40,3 +40,8 @@ def test_a_lookup_rebuilds_plans_in_shares(spark, wide_dir, warehouse):
 def test_a_stream_appends_plans_in_shares(spark, wide_dir, warehouse):
     datasets.stream_monthly_plans(spark, wide_dir, warehouse.root)
     assert_written_in_shares(warehouse.plan())
+
+
+def test_a_stream_of_corrections_rebuilds_plans_in_shares(spark, wide_dir, warehouse):
+    assert datasets.stream_dataset_retractions(spark, wide_dir, warehouse.root).count() == FILES
+    assert_written_in_shares(datasets.corrected(warehouse).plan())
