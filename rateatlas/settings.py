@@ -30,6 +30,8 @@ STREAM_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Python is handed 10,000 rows at a time, which is too much where a row is a document or a chunk.
+SMALL_PYTHON_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def is_local(spark: SparkSession) -> bool:

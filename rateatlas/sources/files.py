@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateatlas.runtime import shuffle_partitions
+from rateatlas.settings import SMALL_PYTHON_BATCHES, filled_in
 from rateatlas.sources.hadoop import Folder
 from rateatlas.tasks import consume_rows, in_batches, map_batches
 
@@ -179,4 +180,5 @@ def write_files(
         .sortWithinPartitions("path", "position")
         .select("path", F.col("text").cast("binary"))
     )
-    consume_rows(arranged, lambda rows: _write_parts(uri, rows))
+    with filled_in(parts.sparkSession, SMALL_PYTHON_BATCHES):
+        consume_rows(arranged, lambda rows: _write_parts(uri, rows))

@@ -4,6 +4,7 @@ import gzip
 from itertools import islice
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -37,3 +38,16 @@ def test_a_task_that_dies_within_a_file_can_be_repeated(spark, tmp_path, name, r
     write()
     assert read((tmp_path / name).read_bytes()) == b"01234"
     assert (tmp_path / name).stat().st_mtime_ns == written_at
+
+
+def test_long_texts_reach_the_writer_a_few_megabytes_at_a_time(spark, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def measure(rows, _):
+        seen.extend(row.size for row in rows.mapInArrow(sizes, "size long").collect())
+
+    seen, text = [], F.expr("repeat(md5(string(id)), 3000)")
+    with mock.patch.object(files, "consume_rows", measure):
+        write_files(spark.range(200), str(tmp_path), F.lit("a.json"), text, F.col("id"))
+    assert sum(seen) > 18 * 2**20 and max(seen) < 4 * 2**20
