@@ -19,6 +19,7 @@ from rateatlas.functions.months import is_dated, reporting_month
 from rateatlas.functions.urls import document_name, file_name, is_gzip
 from rateatlas.runtime import materialize, shuffle_partitions
 from rateatlas.schemas import OBJECT, STRUCTURE_KEY
+from rateatlas.settings import SMALL_PYTHON_BATCHES, filled_in
 from rateatlas.sources.files import list_files, segment_text, write_files
 from rateatlas.sources.json_text import OUTLINE, cast_json, conform_json, numbers_as_text
 from rateatlas.sources.parts import (
@@ -150,13 +151,14 @@ def _verdicts(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _reading(parsed: DataFrame, keep: Sequence[str], items: Column) -> Reading:
     part = ["fetch_id", "part_no"]
-    rows = materialize(
-        _judge_parts(parsed).select(
-            *keep,
-            *("part_no", "is_only_part", "status", "objects", "digest"),
-            F.posexplode_outer(F.array_compact(items)).alias("at", "item"),
+    with filled_in(parsed.sparkSession, SMALL_PYTHON_BATCHES):
+        rows = materialize(
+            _judge_parts(parsed).select(
+                *keep,
+                *("part_no", "is_only_part", "status", "objects", "digest"),
+                F.posexplode_outer(F.array_compact(items)).alias("at", "item"),
+            )
         )
-    )
     parts = rows.where("at IS NULL OR at = 0")
     document = Window.partitionBy("fetch_id")
     offsets = parts.where("NOT is_only_part").select(

@@ -29,6 +29,7 @@ from rateatlas.sources.documents import (
 )
 from rateatlas.sources.parts import document_parts
 from rateatlas.sources.tables import read_objects, read_table
+from rateatlas.tasks import map_batches
 from tests import brute_force as slow
 from tests.builders import (
     FEBRUARY,
@@ -269,3 +270,20 @@ def test_compaction_lists_chunks_without_a_whole_write(spark, warehouse):
     objects, unusable = compact_chunks(frame(spark, "landed_chunks", writes), warehouse)
     assert_same_rows(objects.read().select("write_id"), [[writes[0]["write_id"]]])
     assert_same_rows(unusable.read().select("chunk_name"), [[f"{JANUARY}-20.json"]])
+
+
+@pytest.mark.parametrize("job", [land_documents, audit_intake])
+def test_documents_reach_python_a_few_megabytes_at_a_time(spark, warehouse, monkeypatch, job):
+    def map_small_batches(rows, transform, schema):
+        def checked(batch):
+            if batch.nbytes > 4 * 2**20:
+                raise MemoryError(batch.nbytes)
+            return transform(batch)
+
+        return map_batches(rows, checked, schema)
+
+    monkeypatch.setattr("rateatlas.sources.parts.map_batches", map_small_batches)
+    padded = [fetch(document([item(["1"], ["a"])]) + b" " * 2**19) for _ in range(20)]
+    job(frame(spark, "index_documents", padded).coalesce(1), warehouse)
+    assert landing_log(warehouse).read().count() == (20 if job is land_documents else 0)
+    assert quarantine(warehouse).read().isEmpty()
