@@ -9,7 +9,6 @@ Of several top-level members with the key of the objects, only the first array c
 """
 
 import gzip
-import io
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -155,10 +154,11 @@ def unpack(stream: BinaryIO, zipped: bool, part_bytes: int = PART_BYTES) -> Iter
 def _parts_of(batch: pa.RecordBatch, part_bytes: int) -> Iterator[tuple[int, tuple]]:
     are_paths = pa.types.is_string(batch["source"].type)
     for row, (source, zipped) in enumerate(zip(batch["source"], batch["zipped"].to_pylist())):
-        if are_paths and not source.is_valid:
-            yield row, (0, True, UNREACHABLE, None)
+        if not source.is_valid:
+            yield row, (0, True, UNREACHABLE if are_paths else EMPTY, None)
             continue
-        with (open_file if are_paths else io.BytesIO)(source.as_py()) as stream:
+        stream = open_file(source.as_py()) if are_paths else pa.BufferReader(source.as_buffer())
+        with stream:
             try:
                 yield from ((row, part) for part in unpack(stream, zipped, part_bytes))
             except OverflowError as overflow:

@@ -130,3 +130,14 @@ def test_a_small_document_does_not_reserve_the_memory_of_a_whole_part():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < parts.PART_BYTES / 8
+
+
+def test_a_large_payload_is_unpacked_without_being_copied_whole():
+    content = document([item(["1"], ["x" * 2000])] * 15_000)
+    batch = pa.record_batch({"source": [content, None], "zipped": [False] * 2, "name": ["a", "b"]})
+    tracemalloc.start()
+    faults = {(row, fault) for row, (_, _, fault, _) in parts._parts_of(batch, 2**20)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert faults == {(0, None), (1, parts.EMPTY)}
+    assert peak < len(content) / 2
