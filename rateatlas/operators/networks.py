@@ -105,21 +105,35 @@ def identity_clusters(objects: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     )
 
 
-def _distinct_sets(objects: DataFrame) -> DataFrame:
-    """The URLs of each distinct file set, under its smallest plan id and with its ``size``.
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` stored, each with a number of its own that can travel in its place."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _distinct_sets(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct file sets, each with its ``set_no``, ``size`` and smallest plan id, and their
+    members, as ``set_no``, ``size`` and a ``file_no`` that stands for insurer, month and URL.
 
     Sets are told apart by size and a 128-bit digest, so none is gathered in one place.
     """
-    pairs = plan_urls(objects)
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "url")).alias(seed) for seed in ("high", "low")]
-    sets = (
-        pairs.groupBy(*INSURER_MONTH, "plan_id")
+    file, plan = [*INSURER_MONTH, "url"], [*INSURER_MONTH, "plan_id"]
+    listed = unnest(id_and_url_sets(objects), F.explode("urls").alias("url")).drop("urls")
+    pairs = materialize(
+        join_hot(listed, _numbered(listed.select(*file).distinct(), "file_no"), file)
+        .select(*INSURER_MONTH, F.explode("plan_ids").alias("plan_id"), "file_no")
+        .repartition(*plan)
+        .distinct()
+    )
+    digests = [F.bit_xor(F.xxhash64(F.lit(key), "file_no")).alias(key) for key in ("high", "low")]
+    sets = _numbered(
+        pairs.groupBy(*plan)
         .agg(F.count("*").alias("size"), *digests)
-        .groupBy(*INSURER_MONTH, "size", "high", "low")
+        .groupBy("high", "low", "size", *INSURER_MONTH)
         .agg(F.min("plan_id").alias("plan_id"))
-        .drop("high", "low")
+        .drop("high", "low"),
+        "set_no",
     )
-    return join_hot(pairs, sets, [*INSURER_MONTH, "plan_id"])
+    return sets, join_hot(pairs, sets, plan).select("set_no", "size", "file_no")
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
@@ -136,19 +150,19 @@ def similar_sets(objects: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     share = Fraction(threshold).limit_denominator(1_000_000)
-    file, plan = [*INSURER_MONTH, "url"], [*INSURER_MONTH, "plan_id"]
+    sets, members = _distinct_sets(objects)
     size = F.col("size")
 
     # A set must be large enough to be similar to one with a single file more.
-    members = materialize(_distinct_sets(objects).where(_at_least(size, share, size + 1)))
-    popularity = members.groupBy(*file).agg(F.count("*").alias("sets")).where("sets > 1")
-    shareable = materialize(join_hot(members, popularity, file))
+    members = materialize(members.where(_at_least(size, share, size + 1)))
+    popularity = members.groupBy("file_no").agg(F.count("*").alias("sets")).where("sets > 1")
+    shareable = materialize(join_hot(members, popularity, ["file_no"]))
     # From a file on, a set has `rest` files left: the most it can share if that is the first.
     prefixes = materialize(
-        number_within(shareable, plan, ["sets", "url"])
+        number_within(shareable, ["set_no"], ["sets", "file_no"])
         .withColumn("rest", F.col("total") - F.col("number") + 1)
         .where(_at_least(F.col("rest"), share, size))
-        .select(*file, F.struct("size", "plan_id", "rest").alias("set"))
+        .select("file_no", F.struct("size", "set_no", "rest").alias("set"))
     )
     # The smaller set of a pair must share more of itself, so a shorter prefix of it will do.
     own_share = 2 * share / (1 + share)
@@ -156,27 +170,27 @@ def similar_sets(objects: DataFrame, threshold: float = 0.8) -> DataFrame:
     most_shared = F.least("one.rest", "other.rest")
     sizes = F.col("one.size") + F.col("other.size")
     candidates = (
-        join_hot(smaller.toDF(*file, "one"), prefixes.toDF(*file, "other"), file)
+        join_hot(smaller.toDF("file_no", "one"), prefixes.toDF("file_no", "other"), ["file_no"])
         .where((F.col("one") < F.col("other")) & _at_least(most_shared, share, sizes - most_shared))
         .withColumn("sizes", sizes)
-        .selectExpr(*INSURER_MONTH, "one.plan_id", "other.plan_id AS other", "sizes")
+        .selectExpr("one.set_no", "other.set_no AS other", "sizes")
         .distinct()
     )
 
-    files_of = shareable.select(*plan, "url")
-    files_of_other = files_of.withColumnRenamed("plan_id", "other")
+    files_of = shareable.select("set_no", "file_no")
     shared, union = F.col("shared_files"), F.col("sizes") - F.col("shared_files")
-    return (
-        join_hot(candidates, files_of, plan)
-        .join(files_of_other, [*file, "other"], "left_semi")
-        .groupBy(*plan, "other", "sizes")
+    similar = (
+        join_hot(candidates, files_of, ["set_no"])
+        .join(files_of.toDF("other", "file_no"), ["other", "file_no"], "left_semi")
+        .groupBy("set_no", "other", "sizes")
         .agg(F.count("*").alias("shared_files"))
         .where(_at_least(shared, share, union))
-        .select(
-            *INSURER_MONTH,
-            F.least("plan_id", "other").alias("plan_id_a"),
-            F.greatest("plan_id", "other").alias("plan_id_b"),
-            "shared_files",
-            (shared / union).alias("jaccard"),
-        )
+    )
+    others = sets.selectExpr("set_no AS other", "plan_id AS other_id")
+    return join_hot(join_hot(similar, others, ["other"]), sets, ["set_no"]).select(
+        *INSURER_MONTH,
+        F.least("plan_id", "other_id").alias("plan_id_a"),
+        F.greatest("plan_id", "other_id").alias("plan_id_b"),
+        "shared_files",
+        (shared / union).alias("jaccard"),
     )

@@ -155,3 +155,13 @@ def test_files_that_always_come_together_do_not_make_a_month_too_large_for_a_tas
     with mock.patch("rateatlas.operators.cover._next_choices", side_effect=AssertionError):
         cover = download_cover(objects_frame(spark, rows + rows), rows_per_task=100)
     assert_same_rows(cover.select("url", "plan_ids"), [("0-0", 30), ("20-0", 30)])
+
+
+def test_the_search_for_similar_sets_stores_each_url_once(spark):
+    urls = [f"file{n}" for n in range(12)]
+    rows = [landed(["a", "b"], urls[:10]), landed(["c"], urls), landed(["d"], urls[:5])]
+    with mock.patch("rateatlas.operators.networks.materialize", side_effect=materialize) as spy:
+        found = similar_sets(objects_frame(spark, rows))
+    stored = [call.args[0] for call in spy.call_args_list]
+    assert sum(table.count() for table in stored if "url" in table.columns) == len(urls)
+    assert_same_rows(found.drop("insurer", "reporting_month"), [("a", "c", 10, 10 / 12)])
