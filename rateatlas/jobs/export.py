@@ -32,6 +32,6 @@ def export_documents(objects: DataFrame, folder: str, state: str, plan_text: str
     exported = reduced_objects(objects, state, plan_text)
     path = F.format_string("%s/%s.json", *map(path_segment, DOCUMENT))
     target, item = exports.make(version), F.struct(*LISTS)
-    write_documents(exported, target, path, item, F.col("number"), F.col("total"))
+    write_documents(exported, target, path, item, F.col("number"))
     exports.create_text(f"{version}/{COMPLETE}", "")
     return exported.select("object_id", *DOCUMENT, F.col("number").alias("export_no"), *LISTS)

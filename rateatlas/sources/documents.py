@@ -20,7 +20,7 @@ from rateatlas.functions.urls import document_name, file_name, is_gzip
 from rateatlas.runtime import materialize, shuffle_partitions
 from rateatlas.schemas import OBJECT, STRUCTURE_KEY
 from rateatlas.settings import SMALL_PYTHON_BATCHES, filled_in
-from rateatlas.sources.files import list_files, segment_text, write_files
+from rateatlas.sources.files import Framing, list_files, segment_text, write_files
 from rateatlas.sources.json_text import OUTLINE, cast_json, conform_json, numbers_as_text
 from rateatlas.sources.parts import (
     BROKEN,
@@ -252,12 +252,13 @@ def cut_documents(
 
 
 def write_documents(
-    objects: DataFrame, folder: str, path: Column, item: Column, number: Column, total: Column
+    objects: DataFrame, folder: str, path: Column, item: Column, order: Column
 ) -> None:
-    """Write one index document per ``path``, streaming out ``item`` ``number`` 1 to ``total``."""
-    text = F.concat(
-        F.when(number == 1, f'{{"{STRUCTURE_KEY}":[').otherwise(","),
-        F.to_json(item, {"ignoreNullFields": "false"}),
-        F.when(number == total, "]}").otherwise(""),
-    )
-    write_files(objects, folder, path, text, number)
+    """Write one index document per ``path``, streaming out each ``item`` in ``order``.
+
+    The brackets are added as a file is written, so the objects need not be counted or numbered.
+    An item that comes again with the same ``order`` is written once.
+    """
+    text = F.to_json(item, {"ignoreNullFields": "false"})
+    framing = Framing(b'{"%s":[' % STRUCTURE_KEY.encode(), b",", b"]}")
+    write_files(objects, folder, path, text, order, framing, drop_copies=True)

@@ -14,10 +14,11 @@ from contextlib import suppress
 from functools import cache
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -145,11 +146,24 @@ def link_folders(spark: SparkSession, source: str, target: str, folders: Sequenc
         consume_rows(_spread(spark, folders), link)
 
 
-def _write_parts(root: str, parts: Iterator[tuple[str, bytes]]) -> None:
+class Framing(NamedTuple):
+    """What a file has before, between and after the texts of its rows."""
+
+    opening: bytes = b""
+    separator: bytes = b""
+    closing: bytes = b""
+
+    def around(self, texts: Iterator[bytes]) -> Iterator[bytes]:
+        yield self.opening + next(texts)
+        yield from (self.separator + text for text in texts)
+        yield self.closing
+
+
+def _write_parts(root: str, parts: Iterator[tuple[str, bytes]], framing: Framing) -> None:
     files, top = _locate(root)
     ensure_folder = cache(files.create_dir)
     for name, own_parts in groupby(parts, itemgetter(0)):
-        path, contents = f"{top}/{name}", map(itemgetter(1), own_parts)
+        path, contents = f"{top}/{name}", framing.around(map(itemgetter(1), own_parts))
         if files.get_file_info(path).type != FileType.NotFound:
             continue
         folder = posixpath.dirname(path)
@@ -165,20 +179,29 @@ def _write_parts(root: str, parts: Iterator[tuple[str, bytes]]) -> None:
 
 
 def write_files(
-    parts: DataFrame, root: str, path: Column, text: Column, order: Column | None = None
+    parts: DataFrame,
+    root: str,
+    path: Column,
+    text: Column,
+    order: Column | None = None,
+    framing: Framing = Framing(),
+    drop_copies: bool = False,
 ) -> None:
     """Write one file per ``path`` below ``root``: the ``text`` of its rows, in ``order``.
 
     A file is streamed out under a hidden name and then renamed, so readers never see half of
     it. Names ending in ``.gz`` are compressed. A file that is already there is left as it is.
+    With ``drop_copies``, rows that are equal in path, order and text are written once.
     """
     uri = Folder(parts.sparkSession, root).uri
     position = F.lit(0) if order is None else order
-    arranged = (
-        parts.select(path.alias("path"), position.alias("position"), text.alias("text"))
-        .repartition("path")
-        .sortWithinPartitions("path", "position")
-        .select("path", F.col("text").cast("binary"))
-    )
+    rows = parts.select(path.alias("path"), position.alias("position"), text.alias("text"))
+    rows = rows.repartition("path")
+    if drop_copies:
+        # The window shares the shuffle and the sort that the files need anyway.
+        copy_no = F.row_number().over(Window.partitionBy(*rows.columns).orderBy("position"))
+        rows = rows.withColumn("copy_no", copy_no).where("copy_no = 1")
+    in_order = rows.sortWithinPartitions("path", "position")
+    arranged = in_order.select("path", F.col("text").cast("binary"))
     with filled_in(parts.sparkSession, SMALL_PYTHON_BATCHES):
-        consume_rows(arranged, lambda rows: _write_parts(uri, rows))
+        consume_rows(arranged, lambda rows: _write_parts(uri, rows, framing))
