@@ -45,3 +45,8 @@ def test_a_stream_appends_plans_in_shares(spark, wide_dir, warehouse):
 def test_a_stream_of_corrections_rebuilds_plans_in_shares(spark, wide_dir, warehouse):
     assert datasets.stream_dataset_retractions(spark, wide_dir, warehouse.root).count() == FILES
     assert_written_in_shares(datasets.corrected(warehouse).plan())
+
+
+def test_a_stream_appends_plans_of_one_type_in_shares(spark, wide_dir, warehouse):
+    datasets.stream_state_plan_datasets(spark, wide_dir, warehouse.root)
+    assert_written_in_shares(warehouse.plan("PPO"))
