@@ -54,9 +54,10 @@ def chunk_path(write_id: str) -> Column:
 def announce(files: DataFrame, warehouse: Warehouse) -> None:
     """Add the ``path`` of each of the distinct ``files`` to the manifest, unless it is there."""
     manifest = warehouse.manifest()
-    with cached(manifest.missing(files.select("path"), ["path"], [()]).hint("rebalance")) as new:
+    with cached(manifest.missing(files.select("path"), ["path"], [()])) as new:
         if not new.isEmpty():
-            manifest.append(new)
+            # Cached rows keep their empty partitions, and an empty file would use up a batch.
+            manifest.append(new.hint("rebalance"))
 
 
 def find_chunk_files(
