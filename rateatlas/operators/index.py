@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rateatlas.functions.objects import computed_once
 from rateatlas.functions.urls import canonical_url, expires_at, file_name, first_piece, third_piece
 from rateatlas.operators.links import dated, files_with_plans, listings
-from rateatlas.operators.skew import join_hot, union_all
+from rateatlas.operators.skew import in_shares, join_hot, union_all
 from rateatlas.runtime import materialize
 from rateatlas.schemas import INSURER_MONTH, PLAN_FIELDS
 
@@ -39,7 +39,7 @@ def first_document() -> Column:
 def index_rows(objects: DataFrame, processed_at: datetime) -> DataFrame:
     """An index row for each linked URL, naming the document that brought it first."""
     return complete_index(
-        listings(dated(objects))
+        in_shares(listings(dated(objects)), INDEX_KEY)
         .groupBy(*INDEX_KEY)
         .agg(first_document())
         .withColumn("date_index_processed", F.lit(processed_at))

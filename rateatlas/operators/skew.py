@@ -6,10 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateatlas.runtime import materialize
+from rateatlas.runtime import materialize, tasks_for
 
 # The most rows of one group that a task solves in memory.
 ROWS_PER_TASK = 500_000
+# A task's share of a sort, in flat rows or in the elements of nested ones.
+SORTED_ROWS_PER_TASK = 1_000_000
+# Keys are weighed in this many slots, which shows a hot one without counting each.
+KEY_SLOTS = 4096
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -31,6 +35,22 @@ def join_hot(
     return rows.withColumn("join_key", packed).join(right, "join_key", how).drop("join_key")
 
 
+def in_shares(rows: DataFrame, key: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """``rows``, dealt out so that grouping them by ``key`` has no task sort more than its share.
+
+    Spark would sort all that an input split unpacks to, and then a fixed part of the whole. This
+    shuffle takes the place of the grouping's own. Only if a key outweighs a share does it come on
+    top, with the rows of each source task apart, so that they are combined before they meet.
+    """
+    slots = rows.groupBy(F.pmod(F.hash(*key), F.lit(KEY_SLOTS)))
+    weights = slots.agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
+    total, heaviest = weights.agg(F.sum("weight"), F.max("weight")).first()
+    if (total or 0) <= SORTED_ROWS_PER_TASK:
+        return rows
+    apart = [F.spark_partition_id()] if heaviest - total / KEY_SLOTS > SORTED_ROWS_PER_TASK else []
+    return rows.repartition(tasks_for(rows.sparkSession, total, SORTED_ROWS_PER_TASK), *key, *apart)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in ``order``. Every task sends only its own best to the shuffle."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
