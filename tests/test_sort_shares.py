@@ -33,3 +33,10 @@ def test_a_hot_key_is_combined_before_its_rows_meet(spark):
     dealt = skew.in_shares(rows, ["key"])
     assert most_in_a_task(dealt) <= 5 * SHARE
     assert_same_rows(dealt.groupBy("key").count(), [(False, 40 * SHARE)])
+
+
+def test_the_index_of_one_state_is_grouped_in_shares(spark):
+    objects = objects_frame(spark, [landed(["1"], URLS), landed(["1"], [URLS[0], "host/CA_1"])])
+    index = Delivery.of(objects).index_rows(START, "NY")
+    assert_same_rows(index.select("url"), zip(URLS))
+    assert most_in_a_task(index) <= 1.5 * SHARE
