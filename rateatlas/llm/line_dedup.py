@@ -9,15 +9,15 @@ Large groups are never paired up. Lines with equal sets of words are reduced to
 and crowds of near copies are settled beforehand, by comparing each with a few of the crowd.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
-from functools import reduce
 from math import log2
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateatlas.functions.objects import computed_once
 from rateatlas.llm.frames import (
     BROADCAST_ROWS,
     broadcast_if_few,
@@ -30,12 +30,19 @@ from rateatlas.llm.frames import (
     total,
     unused_name,
 )
-from rateatlas.llm.texts import SPACE_CLASS, SPACES
+from rateatlas.llm.texts import SPACE_CLASS
 from rateatlas.operators.skew import join_hot
+from rateatlas.runtime import cached, scratch_folder
+from rateatlas.settings import filled_in
 
 THRESHOLD = 0.8
 # Words are counted by so many bits of their hashes, which bounds the table that every task gets.
 BUCKET_BITS = 18
+# By default only a quarter of them fit the table in which Spark counts fastest.
+ROOM_FOR_ALL_BUCKETS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(BUCKET_BITS + 1),
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
 # A token is a word's level of frequency followed by this many bits of its hash.
 HASH_BITS = 56
 # For so many words, a line's prefix gets one more word and has to share one more.
@@ -55,16 +62,15 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _pieces() -> Column:
     """A line's words, with an empty string wherever white space has no word beside it."""
     # Splitting at a plain space takes a fraction of the time that a pattern does.
-    unusual = (F.col("line").contains(space) for space in SPACES.decode() if space not in " \n")
-    by_pattern = F.split("line", f"[{SPACE_CLASS}]")
-    return F.when(reduce(or_, unusual), by_pattern).otherwise(F.split("line", " "))
+    is_unusual, by_pattern = F.col("line").rlike(r"[\t-\r]"), F.split("line", f"[{SPACE_CLASS}]")
+    return F.when(is_unusual, by_pattern).otherwise(F.split("line", " "))
 
 
-def _word_set(token: Callable[[Column], Column] = lambda word: word) -> Column:
-    """The distinct tokens of a line's words, each made from the word's 64-bit hash."""
-    tokens = F.transform(F.transform(_pieces(), lambda piece: F.xxhash64(piece)), token)
+def _word_set() -> Column:
+    """The distinct 64-bit hashes of a line's words."""
+    hashes = F.transform(_pieces(), lambda piece: F.xxhash64(piece))
     # Spark compiles only what comes after the last lambda.
-    return F.array_remove(F.array_distinct(tokens), token(F.xxhash64(F.lit(""))))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _level(count: Column) -> Column:
@@ -76,16 +82,28 @@ def _bucket(word: Column) -> Column:
     return F.shiftrightunsigned(word, 64 - BUCKET_BITS)
 
 
-def _frequency_table(texts: DataFrame) -> Column:
-    """For each bucket of words, the level of its count in all texts."""
-    bucket = _bucket(F.xxhash64("word")).alias("id")
-    counts = _lines(texts).select(F.explode(_pieces()).alias("word")).groupBy(bucket).count()
-    level = _level(F.zeroifnull("count")).alias("level")
-    in_order = F.sort_array(F.collect_list(F.struct("id", level)))["level"]
-    buckets = texts.sparkSession.range(2**BUCKET_BITS).join(counts, "id", "left")
-    # One string makes a far smaller plan than as many numbers, and Spark folds it into an array.
-    listed = buckets.agg(F.concat_ws(",", in_order.cast("array<string>"))).first()[0]
-    return F.split(F.lit(listed), ",").cast("array<byte>")
+def _frequency_table(sets: DataFrame) -> Column:
+    """For each bucket of words, what flips their first byte to the level of the bucket's count."""
+    bucket = _bucket(F.col("word")).alias("id")
+    counts = sets.select(F.explode("words").alias("word")).groupBy(bucket).count()
+    first_byte = F.shiftright(F.shiftleft("id", 64 - BUCKET_BITS), HASH_BITS).cast("byte")
+    flips = F.coalesce(_level(F.col("count")).bitwiseXOR(first_byte), first_byte).alias("flips")
+    buckets = sets.sparkSession.range(2**BUCKET_BITS).join(counts, "id", "left")
+    # Tasks get a subquery's array as one block of bytes, and a literal's as so many objects.
+    return buckets.agg(F.sort_array(F.collect_list(F.struct("id", flips)))["flips"]).scalar()
+
+
+def _tokens() -> Column:
+    """The tokens of a line's ``words``, from rare to frequent by the table of ``frequencies``."""
+
+    def with_levels(table: Column) -> Column:
+        def token(word: Column) -> Column:
+            return F.shiftleft(table[_bucket(word)].cast("long"), HASH_BITS).bitwiseXOR(word)
+
+        return F.transform("words", token)
+
+    # Spark sorts an array several times faster if it knows that no element is null.
+    return F.sort_array(let(F.coalesce("frequencies", F.array()), with_levels))
 
 
 def _share_of(size: Column, share: Fraction) -> Column:
@@ -108,17 +126,11 @@ def _prefix_length(overlap: Fraction) -> Column:
     return F.least(size - _share_of(size, overlap) + 1 + _extra_matches(size), size)
 
 
-def _describe_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
+def _describe_lines(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each line with a word: an ``id``, its ``place``, and its set's digest, size and prefix.
 
     Every word flips one of the ``bits``, and half of all words flip that of ``half_bits`` too.
     """
-    frequencies = _frequency_table(texts)
-
-    def token(word: Column) -> Column:
-        # Spark sorts an array several times faster if it knows that no element is null.
-        level = F.coalesce(frequencies[_bucket(word)].cast("long"), F.lit(0))
-        return F.shiftleft(level, HASH_BITS) + F.shiftrightunsigned(word, 64 - HASH_BITS)
 
     def bitmap(bits: list[int]) -> Column:
         # Within a lambda a shift is cheaper than a mask, so the bits are repeated for each level.
@@ -131,12 +143,12 @@ def _describe_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
         )
 
     return (
-        _lines(texts)
-        .select("place", F.sort_array(_word_set(token)).alias("tokens"))
-        # The explode keeps the filter below from computing the tokens a second time.
-        .withColumn("tokens", F.explode(F.array("tokens")))
+        sets.where(F.size("words") > 0)
+        # Spark puts the subquery where this column is used, so no row carries a copy of it.
+        .withColumn("frequencies", _frequency_table(sets))
+        .select("place", _tokens().alias("tokens"))
+        .withColumn("tokens", computed_once(F.col("tokens")))
         .withColumn("size", F.size("tokens"))
-        .where("size > 0")
         .select(
             F.monotonically_increasing_id().alias("id"),
             "place",
@@ -149,6 +161,19 @@ def _describe_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+@contextmanager
+def _described_lines(texts: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
+    """``_describe_lines``, stored until the end of the block.
+
+    Words are split and hashed once, and kept only until they have been counted and ordered.
+    """
+    sets = _lines(texts).select("place", _word_set().alias("words"))
+    with scratch_folder(texts.sparkSession, "lines") as folder:
+        with cached(sets), filled_in(texts.sparkSession, ROOM_FOR_ALL_BUCKETS):
+            lines = stored(_describe_lines(sets, threshold), f"{folder}/rows")
+        yield lines
+
+
 def _with_line_numbers(docs: DataFrame, places: DataFrame, name: str, how: str) -> DataFrame:
     """Add the numbers of a document's lines among the ``places`` as the column ``name``."""
     key, numbers = unused_name(docs, "doc"), F.sort_array(F.collect_set("place.number"))
@@ -281,7 +306,7 @@ def _repeated_lines(docs: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``place`` of every line that is similar to an earlier one."""
     texts, same_set = keyed(docs), ["digest", "bits"]
     first = F.min(F.struct("place", "id")).alias("first")
-    with stored_for_now(_describe_lines(texts, threshold)) as lines:
+    with _described_lines(texts, threshold) as lines:
         sets = lines.groupBy(*same_set).agg(F.count("*").alias("n"), first)
         firsts = broadcast_if_few(stored(sets.where("n > 1").drop("n")))
         lines = lines.join(firsts, same_set, "left")

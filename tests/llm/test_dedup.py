@@ -88,6 +88,24 @@ def test_a_crowd_of_lines_is_not_paired_up_though_stray_lines_come_first(spark,
     assert sum(counted) < 3 * len(lines)
 
 
+def test_lines_are_split_once_and_their_frequencies_stay_out_of_the_plan(
+    spark, monkeypatch, capsys
+):
+    describe = line_dedup._describe_lines
+
+    def describe_and_explain(rows, threshold):
+        lines = describe(rows, threshold)
+        lines.explain("formatted")
+        return lines
+
+    monkeypatch.setattr(line_dedup, "_describe_lines", describe_and_explain)
+    kept = drop_similar_lines(frame(spark, [(1, "a b c d e"), (2, "e\td\x0bc\x0cb  a\r\nf")]))
+    assert_same_rows(kept, [(1, "a b c d e"), (2, "f")])
+    ordering, _, counting = capsys.readouterr().out.partition("Subqueries")
+    assert "InMemoryRelation" in counting and "InMemoryRelation" in ordering
+    assert len(ordering) < 2**line_dedup.BUCKET_BITS and "frequencies#" not in ordering
+
+
 def test_similar_lines_of_tied_rows(spark):
     at_threshold = (3, f"a b c d\n\n{OTHER}\na b c d e\na b c")
     kept = drop_similar_lines(frame(spark, [*TIED, at_threshold]))
