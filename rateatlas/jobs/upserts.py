@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.functions.months import month_folder
+from rateatlas.functions.objects import file_count, plan_count
 from rateatlas.operators.links import dated, listings
-from rateatlas.operators.skew import first_per_key
+from rateatlas.operators.skew import first_per_key, in_shares
 from rateatlas.runtime import materialize
 from rateatlas.schemas import DOCUMENT
 from rateatlas.sources.dataset import Dataset
@@ -40,9 +41,11 @@ def upsert_objects(objects: DataFrame, warehouse: Warehouse) -> None:
     landings = load.select(*POSITION, "object_id").distinct()
     ledger.append(ledger.missing(landings, ["object_id"], months))
 
-    versions = ledger.read(months).groupBy(*POSITION).agg(F.count("*").alias("versions"))
+    known = in_shares(ledger.read(months), POSITION)
+    versions = known.groupBy(*POSITION).agg(F.count("*").alias("versions"))
     stored = current.read(months).drop("versions")
-    rivals = stored.union(load.select(*stored.columns))
+    elements = 1 + file_count() + plan_count()
+    rivals = in_shares(stored.union(load.select(*stored.columns)), POSITION, elements)
     latest = first_per_key(rivals, POSITION, [F.desc("landed_at"), F.desc("object_id")])
     current.replace(latest.join(versions, POSITION), months)
 

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateatlas.jobs.datasets import Delivery
+from rateatlas.jobs.upserts import current_objects, upsert_objects
 from rateatlas.operators import skew
+from rateatlas.sources.dataset import Dataset
 from tests.builders import START, landed, objects_frame
 from tests.support import assert_same_rows
 
@@ -40,3 +42,22 @@ def test_the_index_of_one_state_is_grouped_in_shares(spark):
     index = Delivery.of(objects).index_rows(START, "NY")
     assert_same_rows(index.select("url"), zip(URLS))
     assert most_in_a_task(index) <= 1.5 * SHARE
+
+
+def test_current_objects_are_chosen_in_shares_of_their_elements(spark, warehouse, monkeypatch):
+    replace, largest = Dataset.replace, []
+
+    def measure_and_replace(dataset, rows, partitions):
+        largest.append(most_in_a_task(rows))
+        replace(dataset, rows, partitions)
+
+    monkeypatch.setattr(Dataset, "replace", measure_and_replace)
+    first = [landed(["1"], URLS[:8], object_no=n) for n in range(600)]
+    correction = landed(["2"], None, minute=1, object_no=0)
+    upsert_objects(objects_frame(spark, [correction, *first, first[1]]), warehouse)
+
+    assert_same_rows(
+        current_objects(warehouse).read().select("object_id", "versions"),
+        [(correction["object_id"], 2), *((row["object_id"], 1) for row in first[1:])],
+    )
+    assert 10 * max(largest) <= 2 * SHARE
