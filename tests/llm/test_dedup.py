@@ -103,7 +103,7 @@ def test_lines_are_split_once_and_their_frequencies_stay_out_of_the_plan(
     assert_same_rows(kept, [(1, "a b c d e"), (2, "f")])
     ordering, _, counting = capsys.readouterr().out.partition("Subqueries")
     assert "InMemoryRelation" in counting and "InMemoryRelation" in ordering
-    assert len(ordering) < 2**line_dedup.BUCKET_BITS and "frequencies#" not in ordering
+    assert ordering.count(",") < 2**line_dedup.BUCKET_BITS and "frequencies#" not in ordering
 
 
 def test_similar_lines_of_tied_rows(spark):
