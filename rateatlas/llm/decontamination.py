@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rateatlas.llm.frames import stored, stored_for_now, without_documents
 from rateatlas.llm.phrase_index import index_rows, indexed_documents, search_phrases, terms_of
+from rateatlas.settings import SMALL_PYTHON_BATCHES, filled_in
 
 WINDOW_WORDS = 10
 MATCH = "struct<start: long, end: long, item_id: string, exact: boolean>"
@@ -46,7 +47,10 @@ def find_contamination(
     A null text has no words, in either table. Repeated documents each get their row, rows with the
     same ``item_id`` are one item, and an item without an id is matched under null.
     """
-    with stored_for_now(index_rows(docs)) as index:
+    with (
+        filled_in(docs.sparkSession, SMALL_PYTHON_BATCHES),
+        stored_for_now(index_rows(docs)) as index,
+    ):
         return stored(match_benchmark(index, benchmark, window, slop))
 
 

@@ -40,6 +40,7 @@ from rateatlas.llm.shingles import candidate_blocks, shingle_sets
 from rateatlas.llm.texts import SPACE_CLASS, bytes_of, in_slices
 from rateatlas.operators.graph import smallest_reachable
 from rateatlas.operators.skew import join_hot
+from rateatlas.settings import SMALL_PYTHON_BATCHES, filled_in
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -152,7 +153,8 @@ def _tiles_with_probes(members: DataFrame, sets: DataFrame) -> GroupedData:
 
 def _members(texts: DataFrame, copies: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The rows of ``candidate_blocks`` whose block has company, with its ``n_tiles``."""
-    members = candidate_blocks(texts, copies, width, threshold)
+    with filled_in(texts.sparkSession, SMALL_PYTHON_BATCHES):
+        members = candidate_blocks(texts, copies, width, threshold)
     sizes = members.groupBy("block").agg(
         F.count("*").alias("n"), _tile_count(F.lit(True)).alias("n_tiles")
     )
@@ -189,7 +191,10 @@ def _classes(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The rows of ``copies_of``, each with the first document of its class as ``component``."""
     copies = copies_of(texts)
     members = _members(texts, copies, width, threshold)
-    with stored_for_now(_shingled(texts, members, width)) as sets:
+    with (
+        filled_in(texts.sparkSession, SMALL_PYTHON_BATCHES),
+        stored_for_now(_shingled(texts, members, width)) as sets,
+    ):
         within_tiles = _merged(_each_tile(members, sets), threshold)
         classes = _relabelled(copies.withColumn("component", F.col("first")), within_tiles)
         split = members.where("n_tiles > 1").withColumn("component", F.col("doc"))

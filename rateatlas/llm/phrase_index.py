@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rateatlas.llm.arrays import Ragged, bounded_slices, merge_spans, offsets_of, ranges
 from rateatlas.llm.frames import DOC, arrow_schema, keyed, map_columns, stored, to_batch
-from rateatlas.llm.texts import Words, byte_set, bytes_of, in_slices, lower_ascii, text_slices
+from rateatlas.llm.texts import Words, byte_set, bytes_of, in_lots, lower_ascii, text_slices
 from rateatlas.operators.skew import union_all
 
 TERM_BYTES = byte_set([*(digits + ascii_lowercase).encode(), *range(0x80, 0x100)])
@@ -53,29 +53,48 @@ def terms_of(text: Column | str) -> Column:
     return split_terms(text)
 
 
-def _invert(segment: int, docs: pa.RecordBatch) -> Iterator[list]:
+def _read_segment(slices: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa.ChunkedArray]:
+    """The documents with their ``n_words``, and their terms as numbers in one dictionary."""
+    docs, spelled = [], []
+    for batch in slices:
+        terms = _terms(batch["text"])
+        # A view of the ids would keep the texts that came with them in memory.
+        ids = batch.select(["doc_id", "doc"]).take(np.arange(len(batch)))
+        docs.append(pa.table(ids).append_column("n_words", terms.value_lengths()))
+        spelled.append(terms.values)
+    return pa.concat_tables(docs), pa.chunked_array(spelled).dictionary_encode()
+
+
+def _gaps(terms: pa.ChunkedArray, offsets: np.ndarray) -> Ragged:
+    """For each term, its first position and the distances between those that follow."""
+    postings, start = np.empty(len(terms), np.int64), 0
+    for chunk in terms.chunks:
+        words = np.arange(start, start + len(chunk))
+        first, end = offsets.searchsorted([start, start + len(chunk)], "right")
+        positions = words + (first - 1) + offsets[first:end].searchsorted(words, "right")
+        postings[words] = chunk.indices.to_numpy().astype(np.int64) << 32 | positions
+        start += len(chunk)
+    postings.sort()
+    lists = postings.searchsorted(np.arange((postings[-1] >> 32) + 2) << 32)
+    gaps = np.empty(len(postings), np.uint32)
+    np.subtract(postings[1:], postings[:-1], out=gaps[1:], casting="unsafe")
+    gaps[lists[:-1]] = postings[lists[:-1]].astype(np.uint32)
+    return Ragged(gaps, lists)
+
+
+def _invert(segment: int, slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """The rows of one segment: those of its terms, then those of its documents."""
-    terms = _terms(docs["text"])
-    coded, offsets = terms.values.dictionary_encode(), terms.offsets.to_numpy().astype(np.int64)
+    docs, terms = _read_segment(slices)
+    # Arrow would keep the room of the spelled words, which numpy cannot use.
+    pa.default_memory_pool().release_unused()
+    *ids, n_words = (column.combine_chunks() for column in docs.columns)
+    offsets = offsets_of(n_words.to_numpy())
+    if len(terms):
+        vocabulary, gaps = terms.chunks[-1].dictionary, _gaps(terms, offsets).to_binary()
+        blank = pa.nulls(len(vocabulary))
+        yield [np.full(len(blank), segment), vocabulary, gaps, *[blank] * 4]
     # A free position after each document keeps matches in different documents from touching.
-    n_words, first_positions = np.diff(offsets), offsets[:-1] + np.arange(len(docs))
-    postings = coded.indices.to_numpy().astype(np.int64) << 32
-    postings |= ranges(first_positions, n_words)
-    postings.sort()
-    lists = np.searchsorted(postings, np.arange(len(coded.dictionary) + 1) << 32)
-    positions = postings.astype(np.uint32)
-    gaps = np.diff(positions, prepend=np.uint32(0))
-    gaps[lists[:-1]] = positions[lists[:-1]]
-
-    blank = pa.nulls(len(coded.dictionary))
-    yield [
-        np.full(len(blank), segment),
-        coded.dictionary,
-        Ragged(gaps, lists).to_binary(),
-        *[blank] * 4,
-    ]
-    blank = pa.nulls(len(docs))
-    ids = docs["doc_id"], docs["doc"]
+    blank, first_positions = pa.nulls(len(docs)), offsets[:-1] + np.arange(len(docs))
     yield [np.full(len(blank), segment), blank, blank, *ids, first_positions, n_words]
 
 
@@ -87,8 +106,8 @@ def index_rows(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         first_segment = TaskContext.get().partitionId() << 32
-        for segment, batch in enumerate(in_slices(batches, limit=segment_bytes), first_segment):
-            yield from _invert(segment, batch)
+        for segment, slices in enumerate(in_lots(batches, segment_bytes), first_segment):
+            yield from _invert(segment, slices)
 
     return map_columns(keyed(docs), invert, INDEX)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rateatlas.llm.arrays import Ragged, changes, merge_spans, mix, runs
 from rateatlas.llm.frames import map_columns, total
-from rateatlas.llm.texts import bytes_of, in_slices, text_slices
+from rateatlas.llm.texts import bytes_of, in_lots
 from rateatlas.runtime import shuffle_partitions
 
 # The keys of this much text are compared with each other before they are shuffled.
@@ -24,6 +24,20 @@ KEYS_PER_BUCKET = 2**19
 TO_THE_END = 2**31 - 1
 
 
+def _owned_keys(
+    lot: Iterator[pa.RecordBatch], keys_of: Callable[[Ragged], Ragged]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of the lot's distinct texts, and for each key the hash of its text."""
+    seen = set()
+    for batch in lot:
+        hashes, first = np.unique(batch["hash"].to_numpy().view(np.uint64), return_index=True)
+        is_new = np.array([value not in seen for value in hashes.tolist()])
+        seen.update(hashes.tolist())
+        if is_new.any():
+            keys = keys_of(bytes_of(batch["text"].take(first[is_new])))
+            yield keys.values, np.repeat(hashes[is_new], keys.lengths)
+
+
 def _deal(keys: np.ndarray, owners: np.ndarray, n_buckets: int) -> list:
     """Per bucket, packed pairs of key and owner that are ``unsure`` or ``sure`` to be shared.
 
@@ -69,12 +83,9 @@ def shared_keys(
     n_buckets = max(2 * shuffle_partitions(texts.sparkSession), round(n_keys / KEYS_PER_BUCKET))
 
     def deal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in in_slices(batches, limit=DEALING_BYTES):
-            hashes, first = np.unique(batch["hash"].to_numpy().view(np.uint64), return_index=True)
-            distinct = batch["text"].take(first)
-            parts = [keys_of(bytes_of(distinct[part])) for part in text_slices(distinct)]
-            owners = np.repeat(hashes, np.concatenate([part.lengths for part in parts]))
-            yield _deal(np.concatenate([part.values for part in parts]), owners, n_buckets)
+        for lot in in_lots(batches, DEALING_BYTES):
+            keys, owners = map(np.concatenate, zip(*_owned_keys(lot, keys_of)))
+            yield _deal(keys, owners, n_buckets)
 
     schema = "bucket long, unsure binary, sure binary"
     shared = (

@@ -1,6 +1,7 @@
 """The bytes and words of a column of texts, found without a Python loop over either."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -46,9 +47,13 @@ def lower_ascii(texts: Ragged) -> Ragged:
     return Ragged(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.offsets)
 
 
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy() + 1
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold at most ``limit`` bytes, or a single longer text."""
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    return bounded_slices(_sizes(texts), limit)
 
 
 def in_slices(
@@ -58,6 +63,23 @@ def in_slices(
     return (batch[part] for batch in batches for part in text_slices(batch[column], limit))
 
 
+def in_lots(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """``in_slices``, in lots that hold at most ``limit`` bytes, or a single longer text.
+
+    A lot runs on across batches and is read as it is used, so its text is never held at once.
+    """
+    lot = filled = 0
+
+    def lot_of(batch: pa.RecordBatch) -> int:
+        nonlocal lot, filled
+        size = int(_sizes(batch["text"]).sum())
+        lot, filled = (lot, filled + size) if filled + size <= limit else (lot + 1, size)
+        return lot
+
+    slices = in_slices(batches, limit=min(limit, SLICE_BYTES))
+    return (members for _, members in groupby(slices, lot_of))
+
+
 class Words(NamedTuple):
     """Words as stretches of ``data``. Text ``i`` has those from ``offsets[i]`` to the next."""
 
