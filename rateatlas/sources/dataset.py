@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -28,8 +28,11 @@ EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 # The writer sorts all rows of a task, so lists are dealt out by the rows that they unpack to.
 UNPACKED_ROWS_PER_TASK = 2_000_000
+UNPACKED_BYTES_PER_TASK = 128 * 2**20
 # For that they are cut into pieces of at most this length.
 PIECE_LENGTH = 16
+# What a sort holds for each value besides its text, roughly.
+BYTES_PER_VALUE = 16
 
 Partition = tuple[str, ...]
 
@@ -49,6 +52,18 @@ def _in_pieces(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.when(F.array_size(name) > 0, pieces)))
 
 
+def _unpacked_width(rows: DataFrame, packed: Collection[str]) -> Column:
+    """About how many bytes each of the rows has that a row with ``packed`` lists stands for."""
+
+    def width(name: str) -> Column:
+        if name not in packed:
+            return F.octet_length(F.col(name).cast("string"))
+        joined = F.concat_ws("", F.col(name).cast("array<string>"))
+        return F.try_divide(F.octet_length(joined), F.array_size(name))
+
+    return sum(F.coalesce(width(name), F.lit(0)) + BYTES_PER_VALUE for name in rows.columns)
+
+
 def _in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*order) if order else rows
 
@@ -226,19 +241,21 @@ class Dataset:
         return spread.repartitionByRange(tasks, *order, content).drop("source_task")
 
     def _dealt(self, rows: DataFrame, by_bytes: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """``by_bytes(rows)``, unless that could leave a task with too many rows to unpack."""
+        """``by_bytes(rows)``, unless that could leave a task with too much to unpack."""
         rows = pieces = rows.select(*self.schema.names)
         if not (packed := _lists(rows.schema) - _lists(self.schema)):
             return by_bytes(rows)
         sizes = [F.array_size(name).cast("bigint") for name in packed]
-        cuts = [F.ceil(size / PIECE_LENGTH) for size in sizes]
-        unpacked, count = rows.agg(F.sum(prod(sizes)), F.sum(prod(cuts))).first()
-        if (unpacked or 0) <= UNPACKED_ROWS_PER_TASK:
+        # Tasks get equally many pieces, and all those of one task may be full.
+        at_most = prod(F.ceil(size / PIECE_LENGTH) * PIECE_LENGTH for size in sizes)
+        least_width = F.lit(UNPACKED_BYTES_PER_TASK / UNPACKED_ROWS_PER_TASK)
+        width = F.greatest(_unpacked_width(rows, packed), least_width)
+        unpacked, if_full = rows.agg(F.sum(prod(sizes) * width), F.sum(at_most * width)).first()
+        if (unpacked or 0) <= UNPACKED_BYTES_PER_TASK:
             return by_bytes(rows)
         for name in packed:
             pieces = _in_pieces(pieces, name)
-        at_most = count * PIECE_LENGTH ** len(packed)
-        return self._in_ranges(pieces, tasks_for(self.spark, at_most, UNPACKED_ROWS_PER_TASK))
+        return self._in_ranges(pieces, tasks_for(self.spark, int(if_full), UNPACKED_BYTES_PER_TASK))
 
     def _draft(self, rows: DataFrame) -> str:
         order, draft = self.partition_by + self.cluster_by, f"_drafts/{uuid.uuid4().hex}"

@@ -50,3 +50,18 @@ def test_a_stream_of_corrections_rebuilds_plans_in_shares(spark, wide_dir, wareh
 def test_a_stream_appends_plans_of_one_type_in_shares(spark, wide_dir, warehouse):
     datasets.stream_state_plan_datasets(spark, wide_dir, warehouse.root)
     assert_written_in_shares(warehouse.plan("PPO"))
+
+
+def test_a_stream_appends_plans_with_long_names_in_shares_of_their_bytes(
+    spark, tmp_path, monkeypatch, warehouse
+):
+    share, name = 2**19, "n" * 2_000
+    monkeypatch.setattr(dataset, "UNPACKED_BYTES_PER_TASK", share, raising=False)
+    urls = [None, *(f"host/{name}_{n}" for n in range(1, FILES))]
+    add_file(tmp_path / "tables", "toc_objects", [landed(["0", "1"], urls)])
+    datasets.stream_state_plan_datasets(spark, str(tmp_path / "tables"), warehouse.root)
+
+    plan = warehouse.plan("PPO")
+    sizes = [pq.read_metadata(path).num_rows for path in local_path(plan.path).rglob("*.parquet")]
+    assert sum(sizes) == plan.read().distinct().count() == 2 * FILES
+    assert max(sizes) * len(name) <= 1.5 * share
