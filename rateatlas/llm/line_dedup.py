@@ -2,8 +2,9 @@
 
 This is prefix filtering (Xiao et al., 2008) in built-in functions. With every line's words ordered
 from rare to frequent, two similar lines must share a word among their first few, so only those are
-joined. Filters on length, position and a bitmap of the words (Sandes et al., 2020) discard nearly
-all pairs inside that join, and the rest are verified on all their words.
+joined, and only within a class of lengths. Filters on length, position and a bitmap of the words
+(Sandes et al., 2020) discard nearly all pairs inside that join, and the rest are verified on all
+their words.
 
 Large groups are never paired up. Lines with equal sets of words are reduced to the first of them,
 and crowds of near copies are settled beforehand, by comparing each with a few of the crowd.
@@ -12,7 +13,8 @@ and crowds of near copies are settled beforehand, by comparing each with a few o
 from collections.abc import Iterator
 from contextlib import contextmanager
 from fractions import Fraction
-from math import log2
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,7 +64,8 @@ def _lines(texts: DataFrame) -> DataFrame:
 def _pieces() -> Column:
     """A line's words, with an empty string wherever white space has no word beside it."""
     # Splitting at a plain space takes a fraction of the time that a pattern does.
-    is_unusual, by_pattern = F.col("line").rlike(r"[\t-\r]"), F.split("line", f"[{SPACE_CLASS}]")
+    is_unusual = reduce(or_, map(F.col("line").contains, "\t\x0b\x0c\r"))
+    by_pattern = F.split("line", f"[{SPACE_CLASS}]")
     return F.when(is_unusual, by_pattern).otherwise(F.split("line", " "))
 
 
@@ -126,37 +129,52 @@ def _prefix_length(overlap: Fraction) -> Column:
     return F.least(size - _share_of(size, overlap) + 1 + _extra_matches(size), size)
 
 
+def _bitmap(words: Column, start: Column) -> Column:
+    """``start``, with one of its 64 bits flipped by each of the words."""
+    # Within a lambda a shift is cheaper than a mask, so the bits are listed once for each sign.
+    table = F.lit(BITS + BITS).cast("array<long>")
+    return F.aggregate(
+        words, start, lambda bits, word: bits.bitwiseXOR(table[F.shiftrightunsigned(word, 64 - 7)])
+    )
+
+
 def _describe_lines(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each line with a word: an ``id``, its ``place``, and its set's digest, size and prefix.
 
-    Every word flips one of the ``bits``, and half of all words flip that of ``half_bits`` too.
+    Every word flips one of the ``bits``. A long line's negative words go first, and what they
+    leave is kept as ``half_bits``, so that one pass over the words makes both bitmaps.
     """
-
-    def bitmap(bits: list[int]) -> Column:
-        # Within a lambda a shift is cheaper than a mask, so the bits are repeated for each level.
-        table = F.flatten(F.array_repeat(F.lit(bits).cast("array<long>"), 2 ** (63 - HASH_BITS)))
-        unused = HASH_BITS - int(log2(len(bits)))
-        return F.aggregate(
-            "tokens",
-            F.lit(0).cast("long"),
-            lambda flipped, token: flipped.bitwiseXOR(table[F.shiftright(token, unused)]),
-        )
-
+    zero, size = F.lit(0).cast("long"), F.col("size")
+    is_long, middle = size > WORDS_PER_BITMAP, F.array_position("words", zero).cast("int")
+    around_zero = F.when(is_long, F.sort_array(F.concat("words", F.array(zero))))
+    negative = F.when(is_long, F.slice("words", 1, middle - 1))
+    others = F.when(is_long, F.slice("words", middle + 1, size)).otherwise(F.col("words"))
+    halves = F.array(F.struct(negative.alias("negative"), others.alias("others")))
     return (
-        sets.where(F.size("words") > 0)
+        sets.withColumn("size", F.size("words"))
+        .where(size > 0)
         # Spark puts the subquery where this column is used, so no row carries a copy of it.
         .withColumn("frequencies", _frequency_table(sets))
-        .select("place", _tokens().alias("tokens"))
+        .select("place", "size", "words", _tokens().alias("tokens"))
         .withColumn("tokens", computed_once(F.col("tokens")))
-        .withColumn("size", F.size("tokens"))
         .select(
-            F.monotonically_increasing_id().alias("id"),
             "place",
             F.xxhash64("tokens").alias("digest"),
             "size",
-            bitmap(BITS + BITS).alias("bits"),
-            F.when(F.col("size") > WORDS_PER_BITMAP, bitmap(BITS + [0] * 64)).alias("half_bits"),
             F.slice("tokens", 1, _prefix_length(threshold)).alias("prefix"),
+            around_zero.otherwise(F.col("words")).alias("words"),
+        )
+        # Apart from the lambdas, the words are sorted and cut by compiled code.
+        .select("*", F.inline(halves))
+        .withColumn("half_bits", _bitmap(F.col("negative"), zero))
+        .select(
+            F.monotonically_increasing_id().alias("id"),
+            "place",
+            "digest",
+            "size",
+            _bitmap(F.col("others"), F.coalesce("half_bits", zero)).alias("bits"),
+            "half_bits",
+            "prefix",
         )
     )
 
@@ -213,6 +231,21 @@ def _postings(lines: DataFrame, overlap: Fraction) -> DataFrame:
     return lines.select("*", tokens).drop("prefix", "digest")
 
 
+def _length_class(size: Column) -> Column:
+    return F.log2(size).cast("int")
+
+
+def _classes_in_reach(threshold: Fraction) -> Column:
+    """The length classes of the lines, no shorter than its own, for which a posting can count.
+
+    A longer line needs a larger overlap, and only the words from this position on are left for it.
+    """
+    size, p, q = F.col("size").cast("long"), threshold.numerator, threshold.denominator
+    overlap = F.least(size - F.col("position") + _extra_matches(size), size)
+    longest = F.call_function("div", overlap * (p + q), F.lit(p)) - size
+    return F.sequence(_length_class(size), _length_class(longest))
+
+
 def _bitmaps_fit(threshold: Fraction) -> Column:
     """Whether lines ``x`` and ``y`` differ in no more bits than similar lines do in words."""
     whole, half = (F.col(f"x.{of}").bitwiseXOR(F.col(f"y.{of}")) for of in ("bits", "half_bits"))
@@ -267,8 +300,10 @@ def _candidates(lines: DataFrame, crowds: DataFrame, threshold: Fraction) -> Dat
         for overlap in (_as_shorter(threshold), threshold)
     )
     wanted = F.when(in_crowd & ~settled, F.lit([False, True])).otherwise(F.lit([False]))
-    x = x.withColumn("key", F.hash("token", in_crowd & settled))
-    y = y.withColumn("apart", F.explode(wanted)).withColumn("key", F.hash("token", "apart"))
+    x = x.withColumn("length_class", F.explode(_classes_in_reach(threshold)))
+    x = x.withColumn("key", F.hash("token", "length_class", in_crowd & settled))
+    y = y.withColumn("apart", F.explode(wanted))
+    y = y.withColumn("key", F.hash("token", _length_class(F.col("size")), "apart"))
     x_size, y_size = F.col("x.size"), F.col("y.size")
     needed, extra = _needed_overlap(x_size, y_size, threshold), _extra_matches(x_size)
     words_left = F.least(x_size - F.col("x.position"), y_size - F.col("y.position"))
@@ -295,8 +330,10 @@ def _similar_to_earlier(texts: DataFrame, lines: DataFrame, threshold: Fraction)
     settled = _settled_in_crowds(texts, lines, crowds, threshold)
     marks = broadcast_if_few(settled).withColumn("settled", F.lit(True))
     pairs = stored(_candidates(lines.join(marks, "place", "left").fillna(False), crowds, threshold))
+    paired = stored(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct())
+    places = stored(lines.select("id", "place").join(broadcast_if_few(paired), "id", "left_semi"))
     for side in "xy":
-        pairs = pairs.join(lines.select("id", "place").toDF(side, f"at_{side}"), side)
+        pairs = pairs.join(places.toDF(side, f"at_{side}"), side)
     both = "at_x", "at_y"
     ordered = pairs.select(F.greatest(*both).alias("place"), F.least(*both).alias("first"))
     return settled.union(_verified(texts, ordered.join(marks, "place", "anti"), threshold))

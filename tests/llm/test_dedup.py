@@ -1,6 +1,7 @@
 """The four ways of removing repeats, against brute force and on hot and odd input."""
 
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,29 @@ def test_lines_are_split_once_and_their_frequencies_stay_out_of_the_plan(
     assert ordering.count(",") < 2**line_dedup.BUCKET_BITS and "frequencies#" not in ordering
 
 
+def test_lines_of_very_different_lengths_do_not_meet_under_a_shared_word(spark, monkeypatch):
+    def fails_if_far_apart(threshold):
+        return F.assert_true(F.col("x.size") * 2 > F.col("y.size")).isNull()
+
+    monkeypatch.setattr(line_dedup, "_bitmaps_fit", fails_if_far_apart)
+    rows = [(n, size, [7], False) for n, size in enumerate([7, 8, 31, 33])]
+    lines = frame(spark, rows, "id long, size int, prefix array<long>, settled boolean")
+    crowds = frame(spark, [], "token long, count long")
+    pairs = line_dedup._candidates(lines, crowds, Fraction(4, 5))
+    assert_same_rows(pairs.select("x", "y"), [(0, 1), (2, 3)])
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.8])
+def test_the_longest_similar_line_is_found_for_every_length(spark, threshold):
+    def line(size, n_words):
+        return " ".join(f"{size}-{n}" for n in range(n_words))
+
+    longest = {size: int(size / Fraction(str(threshold))) for size in range(1, 140)}
+    docs = [(size, f"{line(size, size)}\n{line(size, most)}") for size, most in longest.items()]
+    kept = drop_similar_lines(frame(spark, docs), threshold)
+    assert_same_rows(kept, [(size, line(size, size)) for size in longest])
+
+
 def test_similar_lines_of_tied_rows(spark):
     at_threshold = (3, f"a b c d\n\n{OTHER}\na b c d e\na b c")
     kept = drop_similar_lines(frame(spark, [*TIED, at_threshold]))
