@@ -9,7 +9,7 @@ from rateatlas.operators.links import dated, listings
 from rateatlas.operators.skew import first_per_key, in_shares
 from rateatlas.runtime import materialize
 from rateatlas.schemas import DOCUMENT
-from rateatlas.sources.dataset import Dataset
+from rateatlas.sources.dataset import Dataset, Partition
 from rateatlas.sources.tables import OBJECT_COLUMNS
 from rateatlas.sources.warehouse import Warehouse
 
@@ -28,8 +28,8 @@ def current_objects(warehouse: Warehouse) -> Dataset:
     )
 
 
-def upsert_objects(objects: DataFrame, warehouse: Warehouse) -> None:
-    """Apply one load of landed objects to ``current_objects``.
+def upsert_objects(objects: DataFrame, warehouse: Warehouse) -> set[Partition]:
+    """Apply one load of landed objects to ``current_objects``; return the months it touched.
 
     The ids of replaced versions are remembered in a narrow table of their own, so that a
     redelivered version is not counted again.
@@ -48,6 +48,7 @@ def upsert_objects(objects: DataFrame, warehouse: Warehouse) -> None:
     rivals = in_shares(stored.union(load.select(*stored.columns)), POSITION, elements)
     latest = first_per_key(rivals, POSITION, [F.desc("landed_at"), F.desc("object_id")])
     current.replace(latest.join(versions, POSITION), months)
+    return months
 
 
 def file_registry(warehouse: Warehouse) -> Dataset:

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rateatlas.jobs.datasets import Delivery, rebuild_datasets
 from rateatlas.jobs.upserts import current_objects, upsert_objects
 from rateatlas.operators.index import INDEX_KEY
-from rateatlas.operators.links import dated, files_with_plans
-from rateatlas.schemas import INSURER_MONTH
+from rateatlas.operators.links import PLAN_ROW_FIELDS, dated, files_with_plans
+from rateatlas.runtime import cached
+from rateatlas.schemas import DOCUMENT, INSURER_MONTH
 from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.warehouse import Warehouse
-from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
+from rateatlas.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, slim
 
 URL_COLUMNS = "insurer string, reporting_month string, url string, network_file_name string"
 
@@ -50,11 +51,13 @@ def stream_corrected_datasets(
     ever_linked = own.dataset("linked_urls", URL_COLUMNS, INSURER_MONTH)
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        months = Delivery.of(batch).months
+        months = upsert_objects(batch, own)
         urls = files_with_plans(batch, "plan_id").select(*ever_linked.schema.names).distinct()
         ever_linked.append(ever_linked.missing(urls, INDEX_KEY, months), load)
-        upsert_objects(batch, own)
-        rebuild_datasets(Delivery(current_objects(own).read(months), months), own, processed_at)
+        current = current_objects(own).read(months)
+        # Sizing and writing the two datasets takes several passes, which share one scan.
+        with cached(slim(current, [*DOCUMENT, "landed_at"], *PLAN_ROW_FIELDS)) as needed:
+            rebuild_datasets(Delivery.of(needed), own, processed_at)
         gone = own.index().missing(ever_linked.read(months), INDEX_KEY, months)
         withdrawn_urls(warehouse).replace(gone, months)
 

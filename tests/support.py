@@ -11,7 +11,9 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rateatlas.sources.dataset import Dataset
 from rateatlas.sources.hadoop import Folder
@@ -40,6 +42,16 @@ def crash_once_written(dataset: str, after_loads: int = 0):
     return crash_on_move(dataset, r"_staged/.*|v\d+", after_loads)
 
 
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``tally`` whenever it is read or computed."""
+
+    def passes(_: int) -> bool:
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(passes, "boolean", useArrow=False).asNondeterministic()(F.lit(0)))
+
+
 def plain_rows(dataset: Dataset) -> DataFrame:
     """What a reader sees in the published folder who knows nothing but Parquet."""
     return dataset.spark.read.parquet(dataset.path).select(*dataset.schema.names)
