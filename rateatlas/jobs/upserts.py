@@ -7,7 +7,7 @@ from rateatlas.functions.months import month_folder
 from rateatlas.functions.objects import file_count, plan_count
 from rateatlas.operators.links import dated, listings
 from rateatlas.operators.skew import first_per_key, in_shares
-from rateatlas.runtime import materialize
+from rateatlas.runtime import materialize, shuffle_partitions
 from rateatlas.schemas import DOCUMENT
 from rateatlas.sources.dataset import Dataset, Partition
 from rateatlas.sources.tables import OBJECT_COLUMNS
@@ -45,7 +45,9 @@ def upsert_objects(objects: DataFrame, warehouse: Warehouse) -> set[Partition]:
     versions = known.groupBy(*POSITION).agg(F.count("*").alias("versions"))
     stored = current.read(months).drop("versions")
     elements = 1 + file_count() + plan_count()
-    rivals = in_shares(stored.union(load.select(*stored.columns)), POSITION, elements)
+    # With fewer tasks than a join takes, Spark would shuffle and sort all objects again for it.
+    join_tasks = shuffle_partitions(warehouse.spark)
+    rivals = in_shares(stored.union(load.select(*stored.columns)), POSITION, elements, join_tasks)
     latest = first_per_key(rivals, POSITION, [F.desc("landed_at"), F.desc("object_id")])
     current.replace(latest.join(versions, POSITION), months)
     return months

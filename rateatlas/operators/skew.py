@@ -35,7 +35,9 @@ def join_hot(
     return rows.withColumn("join_key", packed).join(right, "join_key", how).drop("join_key")
 
 
-def in_shares(rows: DataFrame, key: Sequence[str], weight: Column | None = None) -> DataFrame:
+def in_shares(
+    rows: DataFrame, key: Sequence[str], weight: Column | None = None, least_tasks: int = 1
+) -> DataFrame:
     """``rows``, dealt out so that grouping them by ``key`` has no task sort more than its share.
 
     Spark would sort all that an input split unpacks to, and then a fixed part of the whole. This
@@ -48,7 +50,8 @@ def in_shares(rows: DataFrame, key: Sequence[str], weight: Column | None = None)
     if (total or 0) <= SORTED_ROWS_PER_TASK:
         return rows
     apart = [F.spark_partition_id()] if heaviest - total / KEY_SLOTS > SORTED_ROWS_PER_TASK else []
-    return rows.repartition(tasks_for(rows.sparkSession, total, SORTED_ROWS_PER_TASK), *key, *apart)
+    tasks = max(tasks_for(rows.sparkSession, total, SORTED_ROWS_PER_TASK), least_tasks)
+    return rows.repartition(tasks, *key, *apart)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

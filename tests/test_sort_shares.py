@@ -1,5 +1,7 @@
 """However much an input file unpacks to, no task has to group more than its share of it."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +10,10 @@ from rateatlas.jobs.datasets import Delivery
 from rateatlas.jobs.upserts import current_objects, upsert_objects
 from rateatlas.operators import skew
 from rateatlas.sources.dataset import Dataset
+from rateatlas.sources.warehouse import Warehouse
 from tests.builders import START, landed, objects_frame
 from tests.support import assert_same_rows
+from tests.test_skew import plan_of
 
 SHARE = 200
 URLS = [f"host/NY_{n}" for n in range(30 * SHARE)]
@@ -61,3 +65,17 @@ def test_current_objects_are_chosen_in_shares_of_their_elements(spark, warehouse
         [(correction["object_id"], 2), *((row["object_id"], 1) for row in first[1:])],
     )
     assert 10 * max(largest) <= 2 * SHARE
+
+
+def test_objects_are_shuffled_once_to_be_chosen_and_counted(spark, tmp_path, monkeypatch):
+    session, plans = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 4)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(Dataset, "replace", lambda _, rows, months: plans.append(plan_of(rows)))
+    objects = objects_frame(session, [landed(["1"], URLS[:8]) for _ in range(40)])
+    upsert_objects(objects, Warehouse(session, str(tmp_path)))
+
+    # Subqueries for partition pruning repeat the plan, but run only with a broadcast join.
+    plan = plans[0].partition("===== Subqueries")[0]
+    steps = re.findall(r"^\(\d+\) (\w+)\nInput .*in_network_files", plan, re.MULTILINE)
+    assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
