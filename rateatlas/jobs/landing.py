@@ -49,11 +49,10 @@ def land_documents(
         judged = history.read().where(F.col("status") != UNREACHABLE).select("fetch_id").distinct()
         # With the size of the ids known, Spark need not shuffle payloads to meet a few of them.
         fresh = documents.join(materialize(judged), "fetch_id", "left_anti")
-    pieces, rejected = cut_documents(fresh, chunk_size)
-    write_chunk_files(pieces, warehouse, "fetch_id", F.col("piece_no"))
+    pieces, chunks, rejected = cut_documents(fresh, chunk_size)
+    write_chunk_files(pieces, warehouse, "fetch_id", F.col("piece_no"), chunks)
     rejects = dict(rejected.groupBy("status").count().collect())
-    chunks = pieces.where("piece_no = 0").withColumn("status", F.lit(OK))
-    history.append(union_all([chunks, rejected]))
+    history.append(union_all([chunks.withColumn("status", F.lit(OK)), rejected]))
     log.info("Landed documents in %s; rejected %s", warehouse.landing, rejects or "none")
     return rejects
 

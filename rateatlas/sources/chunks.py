@@ -73,15 +73,22 @@ def find_chunk_files(
 
 
 def write_chunk_files(
-    chunks: DataFrame, warehouse: Warehouse, write_id: str = "write_id", order: Column | None = None
+    chunks: DataFrame,
+    warehouse: Warehouse,
+    write_id: str = "write_id",
+    order: Column | None = None,
+    listed: DataFrame | None = None,
 ) -> None:
     """Put each chunk's ``json_text`` into the folder of its insurer and month, and announce it.
 
-    With an ``order``, from 0, a chunk's text may be spread over several rows.
+    With an ``order``, from 0, a chunk's text may be spread over several rows. If the chunks are
+    also ``listed``, one row each, their texts are not read again to announce them.
     """
     write_files(chunks, warehouse.landing, chunk_path(write_id), F.col("json_text"), order)
     path = F.concat(F.lit(f"{warehouse.landing}/"), chunk_path(write_id)).alias("path")
-    announce((chunks if order is None else chunks.where(order == 0)).select(path), warehouse)
+    if listed is None:
+        listed = chunks if order is None else chunks.where(order == 0)
+    announce(listed.select(path), warehouse)
 
 
 def _as_chunks(files: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ NO_STRUCTURE, READABLE, OK = "no_structure", "readable", "ok"
 # A document's status is the last of these that any of its parts has.
 STATUSES = [NO_STRUCTURE, READABLE, BROKEN, WRONG_COMPRESSION, EMPTY, UNREACHABLE]
 FETCH = ["fetch_id", "insurer", "index_file_name", "reporting_month"]
+CHUNK = ["chunk_name", "chunk_no", "first_object_no", "objects"]
 
 
 def _fetch_id(*columns: str) -> Column:
@@ -98,10 +99,12 @@ class Reading:
     ``verdicts`` has each document's ``status`` and, if it is readable, its count of ``objects``
     and a ``digest`` of its unpacked bytes.
     ``items`` has the objects of the readable ones, each as ``item``, ``object_no`` of ``total``.
+    ``spans`` has the same numbers by part: its first ``object_no`` and its count of ``objects``.
     """
 
     verdicts: DataFrame
     items: DataFrame
+    spans: DataFrame
 
     def readable(self) -> DataFrame:
         return self.verdicts.where(F.col("status") == READABLE).drop("status")
@@ -149,17 +152,24 @@ def _verdicts(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def _reading(parsed: DataFrame, keep: Sequence[str], items: Column) -> Reading:
-    part = ["fetch_id", "part_no"]
+def _stored_items(parsed: DataFrame, keep: Sequence[str], items: Column) -> DataFrame:
+    """One row per item, ``at`` its place in its part, and one for each part without any."""
     with filled_in(parsed.sparkSession, SMALL_PYTHON_BATCHES):
-        rows = materialize(
+        return materialize(
             _judge_parts(parsed).select(
                 *keep,
                 *("part_no", "is_only_part", "status", "objects", "digest"),
                 F.posexplode_outer(F.array_compact(items)).alias("at", "item"),
             )
         )
-    parts = rows.where("at IS NULL OR at = 0")
+
+
+def _one_per_part(rows: DataFrame) -> DataFrame:
+    return rows.where("at IS NULL OR at = 0").drop("item")
+
+
+def _reading(rows: DataFrame, parts: DataFrame, keep: Sequence[str]) -> Reading:
+    part = ["fetch_id", "part_no"]
     document = Window.partitionBy("fetch_id")
     offsets = parts.where("NOT is_only_part").select(
         *part,
@@ -169,13 +179,17 @@ def _reading(parsed: DataFrame, keep: Sequence[str], items: Column) -> Reading:
     )
     offsets = materialize(offsets.where(F.col("status") == READABLE).drop("status"))
     before = F.when(F.col("is_only_part"), 0).otherwise(F.col("before"))
-    numbered = rows.join(offsets, part, "left").select(
-        *keep,
-        (before + F.col("at") + 1).alias("object_no"),
-        F.coalesce("total", "objects").alias("total"),
-        "item",
-    )
-    return Reading(_verdicts(parts, keep), numbered.where("object_no IS NOT NULL"))
+
+    def numbered(placed: DataFrame, content: str) -> DataFrame:
+        with_numbers = placed.join(offsets, part, "left").select(
+            *keep,
+            (before + F.col("at") + 1).alias("object_no"),
+            F.coalesce("total", "objects").alias("total"),
+            content,
+        )
+        return with_numbers.where("object_no IS NOT NULL")
+
+    return Reading(_verdicts(parts, keep), numbered(rows, "item"), numbered(parts, "objects"))
 
 
 def read_documents(
@@ -184,7 +198,8 @@ def read_documents(
     """Read documents into the fixed schema. ``keep`` needs ``fetch_id`` and ``index_file_name``."""
     parts = document_parts(with_names(documents), keep, part_bytes)
     parsed = conform_json(parts, _text(), _holding(ArrayType(OBJECT)), "index_file_name")
-    return _reading(parsed, keep, _elements())
+    rows = _stored_items(parsed, keep, _elements())
+    return _reading(rows, _one_per_part(rows), keep)
 
 
 def _outlined(documents: DataFrame, part_bytes: int) -> DataFrame:
@@ -209,35 +224,56 @@ def check_documents(documents: DataFrame, part_bytes: int = PART_BYTES) -> DataF
     return _for_intake(verdicts).select("fetch_id", "insurer", "status", "objects")
 
 
+def _with_chunk(numbered: DataFrame, chunk_size: int) -> DataFrame:
+    """Add the ``CHUNK`` in which ``object_no`` of ``total`` lies, and its ``piece_no`` there."""
+    number = F.col("object_no")
+    piece_no = (number - 1) % chunk_size
+    before = number - 1 - piece_no
+    objects = F.least(F.col("total") - before, F.lit(chunk_size))
+    label = label_for(before + objects, objects, chunk_size)
+    return numbered.withColumns(
+        {
+            "chunk_name": chunk_name("index_file_name", label),
+            "chunk_no": F.ceil(number / chunk_size),
+            "first_object_no": F.when(objects > 0, before + 1),
+            "objects": objects,
+            "piece_no": piece_no,
+        }
+    )
+
+
 def _chunk_pieces(items: DataFrame, chunk_size: int) -> DataFrame:
     number, total, objects = F.col("object_no"), F.col("total"), F.col("objects")
     # A document that fills its last chunk gets one more piece, for the empty closing chunk.
     with_spare = F.stack(F.lit(2), number, "item", number + 1, F.lit(None))
-    piece_no = (number - 1) % chunk_size
-    before = number - 1 - piece_no
-    label = label_for(before + objects, objects, chunk_size)
+    piece_no = F.col("piece_no")
     opening = F.when(piece_no == 0, "[").otherwise(",")
     closing = F.when(piece_no + 1 >= objects, "]")
     return (
         items.select(*FETCH, total, with_spare.alias("object_no", "item"))
+        .transform(_with_chunk, chunk_size)
         .where(F.col("item").isNotNull() | ((number > total) & (piece_no == 0)))
-        .withColumn("objects", F.least(total - before, F.lit(chunk_size)))
-        .select(
-            *FETCH,
-            chunk_name("index_file_name", label).alias("chunk_name"),
-            F.ceil(number / chunk_size).alias("chunk_no"),
-            F.when(objects > 0, before + 1).alias("first_object_no"),
-            objects,
-            piece_no.alias("piece_no"),
-            F.concat_ws("", opening, "item", closing).alias("json_text"),
-        )
+        .withColumn("json_text", F.concat_ws("", opening, "item", closing))
+        .select(*FETCH, *CHUNK, "piece_no", "json_text")
     )
 
 
+def _chunk_list(spans: DataFrame, chunk_size: int) -> DataFrame:
+    """One row per chunk, from the span in which it begins."""
+    first = F.col("object_no")
+    last = first + F.col("objects") - 1
+    start = first + F.pmod(1 - first, F.lit(chunk_size))
+    # An empty closing chunk begins right after the document's last object.
+    end = F.when(last < F.col("total"), last).otherwise(last + 1)
+    starts = F.when(start <= end, F.sequence(start, end, F.lit(chunk_size)))
+    beginnings = spans.withColumn("object_no", F.explode(starts))
+    return _with_chunk(beginnings, chunk_size).select(*FETCH, *CHUNK)
+
+
 def cut_documents(
     documents: DataFrame, chunk_size: int = CHUNK_SIZE, part_bytes: int = PART_BYTES
-) -> tuple[DataFrame, DataFrame]:
-    """The chunks of the documents that are ``ok``, and the other documents with their status.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The chunks of ``ok`` documents, their list, and the other documents with their status.
 
     A chunk's ``json_text`` comes in pieces of one object, from ``piece_no`` 0, so that no chunk
     is held in memory. Objects keep all their keys, also those that the fixed schema does not know.
@@ -246,9 +282,15 @@ def cut_documents(
         raise ValueError("A chunk must hold at least one object.")
     texts = F.from_json(numbers_as_text(_text()), _holding(ArrayType(StringType())))[STRUCTURE_KEY]
     of_objects = F.zip_with(_elements(), texts, lambda shape, text: F.when(shape.isNotNull(), text))
-    reading = _reading(_outlined(documents, part_bytes), FETCH, of_objects)
-    pieces = _chunk_pieces(reading.items.where(F.col("reporting_month").isNotNull()), chunk_size)
-    return pieces, _for_intake(reading.verdicts).where(F.col("status") != OK).drop("objects")
+    rows = _stored_items(_outlined(documents, part_bytes), FETCH, of_objects)
+    # Only the pieces need the objects. All else follows from one narrow row per part.
+    reading = _reading(rows, materialize(_one_per_part(rows)), FETCH)
+    has_month = F.col("reporting_month").isNotNull()
+    return (
+        _chunk_pieces(reading.items.where(has_month), chunk_size),
+        _chunk_list(reading.spans.where(has_month), chunk_size),
+        _for_intake(reading.verdicts).where(F.col("status") != OK).drop("objects"),
+    )
 
 
 def write_documents(
